@@ -1,0 +1,40 @@
+"""The few file operations that DataFrames do not offer, on any file system Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """Hadoop file system calls with the session's configuration."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def exists(self, location: str) -> bool:
+        """Whether a file or folder is there."""
+        system, path = self._resolve(location)
+        return system.exists(path)
+
+    def names(self, folder: str) -> list[str]:
+        """The names directly inside a folder; none if it does not exist."""
+        system, path = self._resolve(folder)
+        if not system.exists(path):
+            return []
+        return [status.getPath().getName() for status in system.listStatus(path)]
+
+    def touch(self, location: str) -> None:
+        """Create an empty file and its parents. Fails if the file exists."""
+        system, path = self._resolve(location)
+        system.create(path, False).close()
+
+    def make_temporary_folder(self, location: str) -> None:
+        """Create a new folder that is removed when the application ends."""
+        system, path = self._resolve(location)
+        if system.exists(path):
+            raise FileExistsError(location)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+
+    def _resolve(self, location: str):
+        path = self._path(location)
+        return path.getFileSystem(self._configuration), path

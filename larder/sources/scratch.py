@@ -1,0 +1,46 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from larder.errors import LarderError
+from larder.sources.files import Files
+
+_CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, made ready for Spark's own checkpoints too.
+
+    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise LarderError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="larder-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder inside the shared one. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    Files(spark).make_temporary_folder(folder)
+    return folder
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them as a scratch Parquet table.
+
+    This cuts the lineage of a result that is read several times. Unlike a cache, it needs no
+    recomputing after an executor is lost, and later reads prune its columns and partitions.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)

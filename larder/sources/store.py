@@ -1,0 +1,168 @@
+"""Output folders in which a run, or a batch, appears whole or not at all.
+
+Every write goes to a new numbered folder, and counts once its marker file exists::
+
+    output/000001-run/orders/part-*.parquet
+    output/000001-run/_COMMITTED
+
+So a job that stops midway leaves the previous results readable, a rerun never doubles rows, and
+nothing is overwritten or deleted. One job at a time may write to a folder.
+"""
+
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from larder.concurrency import side_by_side
+from larder.errors import InputError
+from larder.sources.files import Files
+from larder.sources.scratch import scratch_folder
+from larder.sources.tables import empty_table
+
+_MARKER = "_COMMITTED"
+_FOLDER_NAME = re.compile(r"(\d{6,})-(.+)")
+_COMMIT_NUMBER = "_commit"
+_SNAPSHOT = "snapshot"
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table that grows batch by batch.
+
+    Attributes:
+        name: Its folder in each commit.
+        schema: Its columns, as DDL.
+        key: A row replaces the earlier row with the same key. Without a key, rows only add up.
+        sort_by: Files are sorted by these columns, so that filters on them skip row groups.
+    """
+
+    name: str
+    schema: str
+    key: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+
+
+@dataclass(frozen=True)
+class Commit:
+    """The folder of one run or batch."""
+
+    spark: SparkSession
+    path: str
+    number: int
+    label: str
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a result and return it as stored, so that later steps do not recompute it."""
+        location = f"{self.path}/{name}"
+        rows.write.parquet(location)
+        return self.spark.read.schema(rows.schema).parquet(location)
+
+    def write_all(self, **results: DataFrame) -> list[DataFrame]:
+        """:meth:`write` several results side by side."""
+        return side_by_side(self.spark, lambda result: self.write(*result), results.items())
+
+    def read(self, name: str) -> DataFrame:
+        """A result of this commit."""
+        return self.spark.read.parquet(f"{self.path}/{name}")
+
+    def merge(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add new and changed rows to a table, and return them as stored."""
+        rows = rows.select(StructType.fromDDL(table.schema).names)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.sort_by)
+        numbered = rows.withColumn(_COMMIT_NUMBER, F.lit(self.number))
+        return self.write(table.name, numbered).drop(_COMMIT_NUMBER)
+
+    def merge_all(self, changes: Iterable[tuple[Table, DataFrame]]) -> list[DataFrame]:
+        """:meth:`merge` into several tables side by side."""
+        return side_by_side(self.spark, lambda change: self.merge(*change), changes)
+
+
+class Store:
+    """The commits in one output folder. Without ``root``, that is a new scratch folder."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None, snapshot_every: int = 32):
+        self.spark = spark
+        self.root = root or scratch_folder(spark)
+        self._snapshot_every = snapshot_every
+        self._files = Files(spark)
+        self._finished: set[str] = set()
+
+    @contextmanager
+    def commit(self, label: str = "run") -> Iterator[Commit]:
+        """Open a new commit, which becomes visible if the block ends without an error."""
+        number = max((folder.number for folder in self._folders()), default=0) + 1
+        commit = Commit(self.spark, f"{self.root}/{number:06d}-{label}", number, label)
+        yield commit
+        self._files.touch(f"{commit.path}/{_MARKER}")
+
+    def commits(self) -> list[Commit]:
+        """The finished commits, oldest first."""
+        return [folder for folder in self._folders() if self._is_finished(folder)]
+
+    def latest(self) -> Commit:
+        """The newest finished commit: the current results of a job that replaces its outputs."""
+        commits = self.commits()
+        if not commits:
+            raise InputError(f"no finished run in {self.root}")
+        return commits[-1]
+
+    def apply_once(
+        self, label: str, apply: Callable[[Commit], object], tables: Sequence[Table]
+    ) -> bool:
+        """Commit the batch named ``label`` unless that has been done; tell whether it ran.
+
+        ``apply`` must merge rows, if only none, into each of ``tables``. Every so many batches,
+        the keyed ones are rewritten whole, which bounds the row versions a reader has to sift.
+        """
+        commits = self.commits()
+        if any(commit.label == label for commit in commits):
+            return False
+        if len(_since_snapshot(commits)) > self._snapshot_every:
+            with self.commit(_SNAPSHOT) as snapshot:
+                for table in tables:
+                    if table.key:
+                        snapshot.merge(table, self.read(table))
+        with self.commit(label) as commit:
+            apply(commit)
+        return True
+
+    def read(self, table: Table, including: Commit | None = None) -> DataFrame:
+        """A table's current rows, optionally with those merged by a commit that is still open."""
+        commits = self.commits() + ([including] if including else [])
+        if table.key:
+            commits = _since_snapshot(commits)
+        else:
+            commits = [commit for commit in commits if commit.label != _SNAPSHOT]
+        if not commits:
+            return empty_table(self.spark, table.schema)
+        rows = self.spark.read.schema(f"{table.schema}, {_COMMIT_NUMBER} int").parquet(
+            *(f"{commit.path}/{table.name}" for commit in commits)
+        )
+        if table.key and len(commits) > 1:
+            newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_COMMIT_NUMBER))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.drop(_COMMIT_NUMBER, "_age")
+
+    def _folders(self) -> list[Commit]:
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names(self.root)))
+        folders = (
+            Commit(self.spark, f"{self.root}/{match[0]}", int(match[1]), match[2])
+            for match in matches
+        )
+        return sorted(folders, key=lambda folder: folder.number)
+
+    def _is_finished(self, folder: Commit) -> bool:
+        if folder.path not in self._finished and self._files.exists(f"{folder.path}/{_MARKER}"):
+            self._finished.add(folder.path)
+        return folder.path in self._finished
+
+
+def _since_snapshot(commits: list[Commit]) -> list[Commit]:
+    snapshots = [index for index, commit in enumerate(commits) if commit.label == _SNAPSHOT]
+    return commits[max(snapshots, default=0) :]
