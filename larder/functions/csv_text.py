@@ -16,8 +16,12 @@ _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 def split_records(body: Column) -> Column:
     """The records of a file as text, without empty lines. Quoted fields may span lines."""
-    text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(_without_mark(body), F.lit(_RECORD), 0)
+
+
+def first_record(body: Column) -> Column:
+    """The first of :func:`split_records`, or null, without splitting the rest of the file."""
+    return F.regexp_substr(_without_mark(body), F.lit(_RECORD))
 
 
 def split_fields(record: Column) -> Column:
@@ -28,6 +32,10 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def _without_mark(body: Column) -> Column:
+    return F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,5 +1,7 @@
 """Standard names for English, German and Russian column headers."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ COLUMN_ALIASES = {
     "warehouse_id": ("lager_id",),
     "expiration_days": ("expirationdays",),
 }
+STANDARD_NAME_OF = {alias: name for name, aliases in COLUMN_ALIASES.items() for alias in aliases}
 
 # The names that mark the two columns of a user's own demand history.
 SERIES_DATE_NAMES = ("date", "day", "period")
@@ -34,20 +37,17 @@ SERIES_DEMAND_NAMES = ("demand", "quantity", "qty")
 def standard_name(header: str) -> str:
     """A header stripped, lower-cased, with underscores for spaces and its alias resolved."""
     plain = header.strip().lower().replace(" ", "_")
-    return next((name for name, aliases in COLUMN_ALIASES.items() if plain in aliases), plain)
+    return STANDARD_NAME_OF.get(plain, plain)
 
 
 def standard_names(headers: Column) -> Column:
     """:func:`standard_name` for an array of headers that arrive as data."""
+    aliases = F.from_json(F.lit(json.dumps(STANDARD_NAME_OF)), "map<string, string>")
 
     def plain(header: Column) -> Column:
         return F.translate(F.lower(F.regexp_replace(header, r"(?U)^\s+|\s+\z", "")), " ", "_")
 
-    def resolved(header: Column) -> Column:
-        matches = (F.when(header.isin(*aliases), name) for name, aliases in COLUMN_ALIASES.items())
-        return F.coalesce(*matches, header)
-
-    return F.transform(F.transform(headers, plain), resolved)
+    return F.transform(F.transform(headers, plain), lambda name: F.coalesce(aliases[name], name))
 
 
 def places_named(name: Column | str, names: Column, places: Column) -> Column:

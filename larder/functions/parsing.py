@@ -1,5 +1,7 @@
 """Dates and numbers from text. Unreadable values become null and never fail a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,13 +15,14 @@ _AS_ISO = "$3$4-$2$6-$1$7"
 _DECIMAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
-def parse_date(text: Column) -> Column:
-    """Read ``d.M.yyyy``, ``yyyy-M-d`` or ``yyyy/M/d``.
+def parse_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """Read ``d.M.yyyy``, ``yyyy-M-d`` or ``yyyy/M/d``, or else one of some other Spark patterns.
 
     Dotted dates are always day first. Padding and a trailing time are dropped before the date is
     read, so no time zone can shift the day.
     """
-    return F.regexp_replace(text, _ANY_DATE, _AS_ISO).try_cast("date")
+    usual = F.regexp_replace(text, _ANY_DATE, _AS_ISO).try_cast("date")
+    return F.coalesce(usual, *(F.try_to_date(F.trim(text), other) for other in other_formats))
 
 
 def parse_number(text: Column) -> Column:
@@ -33,3 +36,13 @@ def finite(number: Column) -> Column:
     Adding zero turns -0.0 into 0.0, which streaming state would otherwise keep apart.
     """
     return F.when(F.abs(number) < float("inf"), number + 0.0)
+
+
+def evaluated_once(costly: Column) -> Column:
+    """A column, for ``select`` or ``withColumn``, that later filters read instead of recomputing.
+
+    Spark pushes a filter below the projection of its inputs and repeats their expressions at every
+    mention, which triples the cost of a parsed column. Filters stop at a generator's output, so
+    this emits the value as a generator of one row. Filters on other columns still reach the scan.
+    """
+    return F.explode(F.array(costly))

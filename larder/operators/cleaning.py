@@ -2,13 +2,15 @@
 
 import logging
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.errors import InputError
 from larder.functions.headers import standard_name
-from larder.functions.parsing import finite, parse_date, parse_number
+from larder.functions.parsing import evaluated_once, finite, parse_date, parse_number
+from larder.operators.keyed import union_all
 from larder.schemas import COLUMN_TYPES, Kind
 
 logger = logging.getLogger(__name__)
@@ -24,6 +26,8 @@ def check_columns(raw: DataFrame, kind: Kind) -> None:
 
 def normalize_columns(raw: DataFrame) -> DataFrame:
     """Give columns their standard names. Where names collide, the leftmost non-null value wins."""
+    if raw.columns == list(dict.fromkeys(map(standard_name, raw.columns))):
+        return raw
     positional = raw.toDF(*(f"_{position}" for position in range(len(raw.columns))))
     sources = defaultdict(list)
     for header, source in zip(raw.columns, positional.columns, strict=True):
@@ -40,24 +44,22 @@ def normalize_columns(raw: DataFrame) -> DataFrame:
     return positional.select([merged(names).alias(name) for name, names in sources.items()])
 
 
-def parse_columns(rows: DataFrame) -> DataFrame:
+def parse_columns(rows: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Give the standard columns their types. Unreadable and non-finite values become null."""
-    parsed = {
-        name: _parsed(F.col(name), found, COLUMN_TYPES[name])
-        for name, found in rows.dtypes
-        if name in COLUMN_TYPES
-    }
+    parsed = {}
+    for name, found in rows.dtypes:
+        wanted = COLUMN_TYPES.get(name)
+        if wanted == "double" and found == "string":
+            parsed[name] = parse_number(F.col(name))
+        elif wanted == "double":
+            parsed[name] = finite(F.col(name).cast("double"))
+        elif wanted == "date" and found != "date":
+            parsed[name] = evaluated_once(parse_date(F.col(name).cast("string"), date_formats))
+        elif wanted == "string" and found != "string":
+            parsed[name] = F.col(name).cast("string")
     return rows.withColumns(parsed)
 
 
-def _parsed(value: Column, found: str, wanted: str) -> Column:
-    if wanted == "double":
-        return parse_number(value) if found == "string" else finite(value.cast("double"))
-    if wanted == "date" and found != "date":
-        return parse_date(value.cast("string"))
-    return value.cast(wanted)
-
-
 def unify_sku(rows: DataFrame) -> DataFrame:
     """Fill a null ``sku`` from ``product_id``, and derive whichever of the two is absent."""
     has_sku, has_product_id = "sku" in rows.columns, "product_id" in rows.columns
@@ -77,16 +79,30 @@ def with_optional(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast(COLUMN_TYPES[name]) for name in absent})
 
 
-def standardize(raw: DataFrame) -> DataFrame:
+def stack_kinds(tables: Mapping[Kind, DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+    """Clean inputs of several kinds as one table: ``keys``, ``kind`` and the standard columns."""
+    return union_all(
+        with_optional(rows, *COLUMN_TYPES).select(
+            *keys, F.lit(kind.name).alias("kind"), *COLUMN_TYPES
+        )
+        for kind, rows in tables.items()
+    )
+
+
+def standardize(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Clean each row on its own, without a shuffle. Text and unknown columns stay as they are."""
-    return unify_sku(parse_columns(normalize_columns(raw)))
+    return unify_sku(parse_columns(normalize_columns(raw), date_formats))
 
 
-def clean(raw: DataFrame, drop_repeats: bool = True) -> DataFrame:
-    """The standardized rows of a batch or a stream, each distinct row once.
+def drop_repeats(rows: DataFrame) -> DataFrame:
+    """Each distinct standardized row of a batch or a stream once.
 
-    Rows have no id, so ``received_at`` is dropped and the rest is compared after parsing: a row
-    that is sent again, even with its date spelled differently, counts once.
+    Rows have no id, so ``received_at`` is dropped and all the rest is compared: a row that is sent
+    again, even with its date spelled differently, counts once.
     """
-    rows = standardize(raw).drop("received_at")
-    return rows.distinct() if drop_repeats else rows
+    return rows.drop("received_at").distinct()
+
+
+def clean(raw: DataFrame) -> DataFrame:
+    """Standardize raw rows and drop the repeats."""
+    return drop_repeats(standardize(raw))

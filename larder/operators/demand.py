@@ -29,6 +29,20 @@ def has_series_day() -> Column:
     return F.col("store_id").isNotNull() & F.col("sku").isNotNull() & F.col("date").isNotNull()
 
 
+def slim_lines(sales: DataFrame) -> DataFrame:
+    """Standardized sale lines with their descriptive columns reduced to a 64-bit ``fingerprint``.
+
+    Dropping repeated lines is the largest shuffle of every job, and names make up most of its
+    bytes. Demand needs them only to tell apart lines of the same store, SKU, day, quantity and
+    amount, and two such lines share a fingerprint by chance once in 2^64 times.
+    """
+    kept = [name for name in (*SERIES_DAY, "quantity", "amount") if name in sales.columns]
+    others = [F.col(f"`{name}`") for name in sorted({*sales.columns} - {*kept, "received_at"})]
+    # The hash skips nulls, so it has to be told where they are.
+    fingerprint = F.xxhash64(*others, *map(F.isnull, others))
+    return sales.select(*kept, fingerprint.alias("fingerprint"))
+
+
 def sale_totals(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum and count clean sale lines per store, SKU and day, null keys included.
 

@@ -11,6 +11,7 @@ from larder.operators import replay, scores
 from larder.operators.demand import series_in_date_order
 from larder.operators.products import with_category, with_shelf_life
 from larder.operators.scenarios import Scenario, read_scenarios
+from larder.plans.deliveries import demand_series_import
 from larder.plans.outside_forecasts import forecast_attach
 from larder.plans.retail import RetailTables
 from larder.plans.training import Training
@@ -74,6 +75,34 @@ def policy_backtest_job(
         return publish_backtest(commit, backtest_ledger(spark, data_dir, settings))
 
 
+def inventory_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each store's service level, waste rate and turnover, pooled over its series' ledgers."""
+    per_series = scores.series_scores(backtest_ledger(spark, data_dir, settings))
+    pooled = scores.pooled_scores(per_series, ["store_id"])
+    return pooled.select("store_id", "series", *_TOTALS, *_RATIOS)
+
+
+def inventory_levels(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each store's replayed demand, closing stock, lost sales and waste day by day."""
+    return scores.daily_totals(backtest_ledger(spark, data_dir, settings), by=["store_id"])
+
+
+def imported_series_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The policy's scores on each demand history that a user uploaded as a ``series_*.csv`` file.
+
+    Records of one date are summed, undated ones are left out, and a file needs three days.
+    """
+    keys = ["load_id", "file_id"]
+    records = demand_series_import(spark, data_dir)
+    days = records.groupBy(*keys, "date").agg(F.sum("demand").alias("demand"))
+    replayed = _replayed(replay.mean_histories(days, keys), settings)
+    return policy_scores(replay.ledger(replayed, keys), keys)
+
+
 def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service level, waste and turnover of every configured policy over all series."""
     scenarios = read_scenarios(read_table(spark, data_dir, ORDER_POLICIES))
@@ -139,9 +168,9 @@ def mean_demand_ledger(days: DataFrame, settings: Settings) -> DataFrame:
     return replay.ledger(_replayed(replay.mean_histories(days), settings)).drop("forecast")
 
 
-def policy_scores(ledger: DataFrame) -> DataFrame:
+def policy_scores(ledger: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The totals and ratios that are published for each series of a ledger."""
-    return scores.series_scores(ledger).select(*SERIES, "days", *_TOTALS, *_RATIOS)
+    return scores.series_scores(ledger, keys).select(*keys, "days", *_TOTALS, *_RATIOS)
 
 
 def publish_backtest(commit: Commit, ledger: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The policy replays in DuckDB SQL: a recursion that keeps every batch and open order in a list."""
 
+from larder.plans.deliveries_sql import DEMAND_SERIES_IMPORT
 from larder.plans.demand_sql import BY_SERIES
 from larder.plans.features_sql import FEATURE_TABLE
 from larder.plans.intake_sql import CATEGORIES, SHELF_LIVES
@@ -12,6 +13,10 @@ FLOWS = """
 _SERVICE_LEVEL = "if(sum(demand) > 0, 1 - sum(lost_sales) / sum(demand), 1) AS service_level"
 _WASTE_RATE = "if(sum(demand) > 0, sum(waste) / sum(demand), NULL) AS waste_rate"
 _LOSSES = "sum(lost_sales) AS lost_sales, sum(waste) AS waste_quantity"
+_POOLED_TURNOVER = """
+    coalesce(total_sales / nullif(sum((stock_before + stock_after) / 2 / days), 0), 0)
+        AS inventory_turnover
+"""
 
 
 def default_policies(modes: tuple[str, ...] = ("balanced",), lead_time: int = 0) -> str:
@@ -83,7 +88,7 @@ def replayed(days: str, policies: str, series: str = "store_id, sku") -> str:
     """
 
 
-def by_mean(days: str, series: str = "store_id, sku") -> str:
+def _by_mean(days: str, series: str = "store_id, sku") -> str:
     """The days of the series that have at least three, forecast by their series' mean."""
     return f"""
     SELECT {series}, date, demand, sum(demand) OVER series / count(*) OVER series AS forecast_demand
@@ -93,7 +98,7 @@ def by_mean(days: str, series: str = "store_id, sku") -> str:
     """
 
 
-def scored(ledger: str, series: str = "store_id, sku") -> str:
+def _scored(ledger: str, series: str = "store_id, sku") -> str:
     """The totals and ratios of each series of a ledger."""
     return f"""
     SELECT {series}, count(*) AS days, sum(demand) AS total_demand,
@@ -105,7 +110,7 @@ def scored(ledger: str, series: str = "store_id, sku") -> str:
     """
 
 
-_MEAN_DAYS = by_mean(FEATURE_TABLE)
+_MEAN_DAYS = _by_mean(FEATURE_TABLE)
 
 BACKTEST_LEDGER = f"""
 SELECT store_id, sku, date, {FLOWS} FROM ({replayed(week_long(_MEAN_DAYS), default_policies())})
@@ -127,16 +132,40 @@ SELECT store_id, sku, date, forecast_demand AS forecast, {FLOWS}
 FROM ({replayed(_own_shelf_life(_DATED_DAYS), default_policies())})
 """
 
-POLICY_BACKTEST_JOB = scored(BACKTEST_LEDGER)
+POLICY_BACKTEST_JOB = _scored(BACKTEST_LEDGER)
+
+INVENTORY_KPIS = f"""
+SELECT store_id, count(DISTINCT sku) AS series, sum(demand) AS total_demand,
+    sum(actual_sales) AS total_sales, {_LOSSES}, {_SERVICE_LEVEL}, {_WASTE_RATE}, {_POOLED_TURNOVER}
+FROM (SELECT *, count(*) OVER (PARTITION BY store_id, sku) AS days FROM ({BACKTEST_LEDGER}))
+GROUP BY store_id
+"""
+
+INVENTORY_LEVELS = f"""
+SELECT store_id, date, sum(demand) AS demand, sum(stock_after) AS stock_after,
+    sum(lost_sales) AS lost_sales, sum(waste) AS waste
+FROM ({BACKTEST_LEDGER})
+GROUP BY store_id, date
+"""
+
+_FILE = "load_id, file_id"
+_IMPORTED_DAYS = f"""
+SELECT {_FILE}, date, coalesce(sum(demand), 0) AS demand
+FROM ({DEMAND_SERIES_IMPORT})
+WHERE date IS NOT NULL
+GROUP BY {_FILE}, date
+"""
+
+IMPORTED_SERIES_BACKTEST = _scored(
+    replayed(week_long(_by_mean(_IMPORTED_DAYS, _FILE)), default_policies(), _FILE), _FILE
+)
 
 _POLICY_LEDGERS = replayed(_own_shelf_life(_MEAN_DAYS), POLICIES)
 
 POLICY_COMPARISON = f"""
 SELECT policy_id, count(DISTINCT run) AS series, sum(demand) AS total_demand,
     sum(actual_sales) AS total_sales, {_LOSSES}, sum(order_placed)::BIGINT AS units_ordered,
-    {_SERVICE_LEVEL}, {_WASTE_RATE},
-    coalesce(total_sales / nullif(sum((stock_before + stock_after) / 2 / days), 0), 0)
-        AS inventory_turnover
+    {_SERVICE_LEVEL}, {_WASTE_RATE}, {_POOLED_TURNOVER}
 FROM (SELECT *, count(*) OVER (PARTITION BY run) AS days FROM ({_POLICY_LEDGERS}))
 GROUP BY policy_id
 """

@@ -1,6 +1,6 @@
 """The contents of landed feed replies and CSV files in DuckDB SQL."""
 
-from larder.functions.headers import COLUMN_ALIASES
+from larder.functions.headers import STANDARD_NAME_OF
 from larder.plans.intake_sql import date_of, number_of
 
 _CSV_FIELD = r'(?:"(?:[^"]|"")*")?[^,\r\n]*'
@@ -8,8 +8,7 @@ _CSV_FIELD = r'(?:"(?:[^"]|"")*")?[^,\r\n]*'
 
 def _standard_name(header: str) -> str:
     plain = rf"replace(lower(regexp_replace({header}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), ' ', '_')"
-    aliases = {alias: name for name, known in COLUMN_ALIASES.items() for alias in known}
-    return f"coalesce(MAP {aliases}[{plain}], {plain})"
+    return f"coalesce(MAP {STANDARD_NAME_OF}[{plain}], {plain})"
 
 
 CSV_CELLS = f"""

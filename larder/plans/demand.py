@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import censoring, demand, outliers, sketches, stock
-from larder.operators.cleaning import standardize
 from larder.operators.keyed import lookup
 from larder.operators.products import with_category, with_shelf_life
 from larder.operators.write_offs import with_written_off
@@ -108,5 +107,5 @@ def sku_demand_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def active_assortment_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, about how many SKUs and series sold in the last 30 days. A dip shows a feed gap."""
-    lines = standardize(RetailTables(spark, data_dir).raw(SALES))
+    lines = RetailTables(spark, data_dir).standardized(SALES)
     return sketches.active_assortment(lines.where(demand.has_series_day()))

@@ -1,23 +1,26 @@
 """Jobs that bring stored tables up to date one delivery at a time instead of reloading history.
 
 A delivery is what was received in one UTC calendar month. Each is one commit, named after its
-latest row. So a rerun skips those that are done, and repeats one that was cut short or has grown
-since; the rows it has seen before change nothing.
+month and size. So a rerun skips those that are done, and repeats one that was cut short or has
+grown since; the rows it has seen before change nothing.
 """
 
+import datetime
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import utc_day
 from larder.operators import upserts
 from larder.plans.retail import RetailTables
-from larder.schemas import PRODUCTS, SALES
+from larder.schemas import PRODUCTS, SALES, Kind
 from larder.settings import DEFAULTS, Settings
 from larder.sources.store import Commit, Store, Table
 
+_Merge = Callable[[DataFrame, datetime.date, Commit], None]
+
 
 def daily_demand_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -27,13 +30,13 @@ def daily_demand_upsert(
     ``first_batch`` is the delivery that created a row, ``last_batch`` the last that added to it.
     """
     store = Store(spark, output_dir)
-    sales = RetailTables(spark, data_dir).raw(SALES)
 
-    def merge(rows: DataFrame, month: Column, commit: Commit) -> None:
+    def merge(rows: DataFrame, month: datetime.date, commit: Commit) -> None:
         upserts.merge_sales(store, commit, rows, month)
 
-    _apply_deliveries(store, sales, merge, [upserts.SEEN_LINES, upserts.DEMAND])
-    return store.read(upserts.DEMAND)
+    outputs = [upserts.SEEN_LINES, upserts.DEMAND]
+    _apply_deliveries(RetailTables(spark, data_dir), SALES, store, merge, outputs)
+    return store.read(upserts.DEMAND).drop("revision")
 
 
 def feature_refresh(
@@ -44,14 +47,14 @@ def feature_refresh(
     Only the days that a delivery changes, and the rows that look back on them, are rewritten.
     """
     store = Store(spark, output_dir)
-    sales = RetailTables(spark, data_dir).raw(SALES)
     features = upserts.feature_store_table(settings.features)
 
-    def merge(rows: DataFrame, month: Column, commit: Commit) -> None:
-        changed = upserts.merge_sales(store, commit, rows, month)
-        upserts.refresh_features(store, commit, changed, settings.features)
+    def merge(rows: DataFrame, month: datetime.date, commit: Commit) -> None:
+        upserts.merge_sales(store, commit, rows, month)
+        upserts.refresh_features(store, commit, settings.features)
 
-    _apply_deliveries(store, sales, merge, [upserts.SEEN_LINES, upserts.DEMAND, features])
+    outputs = [upserts.SEEN_LINES, upserts.DEMAND, features]
+    _apply_deliveries(RetailTables(spark, data_dir, settings), SALES, store, merge, outputs)
     return store.read(features)
 
 
@@ -60,28 +63,25 @@ def product_master_upsert(
 ) -> DataFrame:
     """Keep one current record per SKU from repeated and revised deliveries, and return them."""
     store = Store(spark, output_dir)
-    products = RetailTables(spark, data_dir).raw(PRODUCTS)
 
-    def merge(rows: DataFrame, _month: Column, commit: Commit) -> None:
+    def merge(rows: DataFrame, _month: datetime.date, commit: Commit) -> None:
         upserts.merge_products(store, commit, rows)
 
-    tables = [upserts.PRODUCT_RECORDS, upserts.PRODUCTS_WITHOUT_SKU]
-    _apply_deliveries(store, products, merge, tables)
+    outputs = [upserts.PRODUCT_RECORDS, upserts.PRODUCTS_WITHOUT_SKU]
+    _apply_deliveries(RetailTables(spark, data_dir), PRODUCTS, store, merge, outputs)
     return store.read(upserts.PRODUCT_RECORDS)
 
 
 def _apply_deliveries(
-    store: Store,
-    raw: DataFrame,
-    merge: Callable[[DataFrame, Column, Commit], None],
-    tables: Sequence[Table],
+    inputs: RetailTables, kind: Kind, store: Store, merge: _Merge, outputs: Sequence[Table]
 ) -> None:
-    """Call ``merge`` with the rows and first day of each month not yet applied, oldest first."""
+    """Call ``merge`` with the standardized rows and first day of each new month, oldest first."""
     received = F.col("received_at")
-    months = raw.groupBy(F.trunc(utc_day(received), "month")).agg(
-        F.unix_micros(F.min(received)), F.unix_micros(F.max(received)), F.count("*")
-    )
-    for month, first, last, rows in sorted(months.collect()):
+    by_month = inputs.raw(kind).groupBy(F.trunc(utc_day(received), "month"))
+    micros = F.unix_micros(received)
+    deliveries = by_month.agg(F.min(micros), F.max(micros), F.count("*")).collect()
+    rows = inputs.standardized(kind)
+    for month, first, last, size in sorted(deliveries):
         span = received.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        label = f"{month:%Y-%m}-{rows}-rows-until-{last}"
-        store.apply_once(label, partial(merge, raw.where(span), F.lit(month)), tables)
+        label = f"{month:%Y-%m}-{size}-rows"
+        store.apply_once(label, partial(merge, rows.where(span), month), outputs)

@@ -10,13 +10,9 @@ from larder.plans.deliveries_sql import (
     STANDARD_COLUMNS,
 )
 from larder.plans.demand_sql import HAS_SERIES_DAY
+from larder.plans.intake_sql import STACKED_COLUMNS
 from larder.plans.ordering_sql import latest_counts, order_quantity
 
-_COLUMNS = """
-    kind, date, store_id, warehouse_id, product_id, sku, name, category, quantity, amount, reason,
-    expiration_days
-"""
-
 _CSV_RECORDS = f"""
 WITH merged AS (
     SELECT file_id, load_id, replace(file_name, '.csv', '') AS kind, line, column_name,
@@ -38,7 +34,7 @@ FROM (
 )
 """
 
-CSV_INGEST_JOB = f"SELECT load_id, {_COLUMNS} FROM ({_CSV_RECORDS})"
+CSV_INGEST_JOB = f"SELECT load_id, {STACKED_COLUMNS} FROM ({_CSV_RECORDS})"
 
 COMPLETE_LOADS = f"""
 SELECT load_id
@@ -49,7 +45,7 @@ HAVING count(DISTINCT feed) = 4
 """
 
 FEED_INGEST_JOB = f"""
-SELECT DISTINCT load_id, {_COLUMNS}
+SELECT DISTINCT load_id, {STACKED_COLUMNS}
 FROM (
     SELECT 'sales' AS kind, NULL::VARCHAR AS store_id, * FROM ({SALES_FEED_SCAN})
     UNION ALL BY NAME SELECT 'inventory' AS kind, * FROM ({INVENTORY_FEED_SCAN})
@@ -63,9 +59,10 @@ WHERE load_id IN ({COMPLETE_LOADS})
 """
 
 _LOAD_ROWS = f"""
-SELECT load_id, 'feed' AS source, {_COLUMNS}, ['quantity'] AS offered FROM ({FEED_INGEST_JOB})
+SELECT load_id, 'feed' AS source, {STACKED_COLUMNS}, ['quantity'] AS offered
+FROM ({FEED_INGEST_JOB})
 UNION ALL
-SELECT load_id, 'csv', {_COLUMNS}, offered FROM ({_CSV_RECORDS})
+SELECT load_id, 'csv', {STACKED_COLUMNS}, offered FROM ({_CSV_RECORDS})
 WHERE load_id NOT IN ({COMPLETE_LOADS})
 """
 

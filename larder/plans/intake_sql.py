@@ -51,6 +51,21 @@ SELECT DISTINCT {date_of("date")} AS date, product_id, coalesce(sku, product_id)
 FROM write_offs
 """
 
+STACKED_COLUMNS = """
+    kind, date, store_id, warehouse_id, product_id, sku, name, category, quantity, amount, reason,
+    expiration_days
+"""
+
+CLEAN_INPUTS = f"""
+SELECT {STACKED_COLUMNS}
+FROM (
+    SELECT 'sales' AS kind, * FROM ({CLEAN_SALES})
+    UNION ALL BY NAME SELECT 'inventory' AS kind, * FROM ({CLEAN_INVENTORY})
+    UNION ALL BY NAME SELECT 'products' AS kind, * FROM ({CLEAN_PRODUCTS})
+    UNION ALL BY NAME SELECT 'losses' AS kind, * FROM ({CLEAN_LOSSES})
+)
+"""
+
 PARSE_DATES = f"""
 SELECT source_table, raw_date, {date_of("raw_date")} AS parsed_date, count(*) AS row_count
 FROM (
@@ -89,7 +104,9 @@ INPUT_QUALITY_REPORT = " UNION ALL ".join(
 )
 
 SHELF_LIVES = f"""
-SELECT sku, min(coalesce(expiration_days, 7)) AS expiration_days FROM ({CLEAN_PRODUCTS}) GROUP BY sku
+SELECT sku, min(coalesce(expiration_days, 7)) AS expiration_days
+FROM ({CLEAN_PRODUCTS})
+GROUP BY sku
 """
 
 CATEGORIES = f"SELECT sku, min(category) AS category FROM ({CLEAN_PRODUCTS}) GROUP BY sku"

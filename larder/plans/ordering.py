@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.metrics import total
 from larder.operators import demand, ordering
-from larder.operators.cleaning import standardize
 from larder.operators.scenarios import read_scenarios
 from larder.plans.outside_forecasts import latest_external_forecast
 from larder.plans.progress import report
@@ -67,7 +66,7 @@ def safety_stock_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def external_forecast_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders from the outside service's forecasts for the day after the last sale."""
     tables = RetailTables(spark, data_dir)
-    lines = standardize(tables.raw(SALES)).where(demand.has_series_day())
+    lines = tables.standardized(SALES).where(demand.has_series_day())
     tomorrow = F.date_add(demand.last_date(lines), 1)
     forecasts = latest_external_forecast(spark, data_dir).where(F.col("date") == tomorrow)
     orders = tables.orders(forecasts.withColumnRenamed("forecast", "predicted_demand"))

@@ -9,7 +9,9 @@ from larder.operators import censoring, cleaning, demand, features, ordering, ou
 from larder.schemas import INVENTORY, LOSSES, PRODUCTS, SALES, Kind
 from larder.settings import DEFAULTS, CensoringMethod, InputFormat, Settings
 from larder.sources.csv_folder import read_csv_input
+from larder.sources.loads import read_load
 from larder.sources.scratch import materialize
+from larder.sources.store import Store
 from larder.sources.tables import read_table
 
 
@@ -38,16 +40,25 @@ class RetailTables:
         source = self.settings.source
         if source.format == InputFormat.CSV:
             return read_csv_input(self.spark, self.data_dir, kind, source.multi_line)
+        if source.format == InputFormat.LOAD:
+            return read_load(Store(self.spark, self.data_dir), kind, source.load_id)
         return read_table(self.spark, self.data_dir, kind.raw_table)
 
+    def standardized(self, kind: Kind) -> DataFrame:
+        """An input with standard names and typed values, repeats included."""
+        return cleaning.standardize(self.raw(kind), self.settings.source.date_formats)
+
     def clean(self, kind: Kind) -> DataFrame:
-        """An input with standard names, typed values and no repeats."""
-        return cleaning.clean(self.raw(kind), self.settings.source.drop_repeats)
+        """A standardized input without repeats, unless the settings keep them."""
+        return self._without_repeats(self.standardized(kind).drop("received_at"))
+
+    def _without_repeats(self, rows: DataFrame) -> DataFrame:
+        return cleaning.drop_repeats(rows) if self.settings.source.drop_repeats else rows
 
     @cached_property
-    def sales(self) -> DataFrame:
-        """Clean sale lines."""
-        return self.clean(SALES)
+    def sale_lines(self) -> DataFrame:
+        """Clean sale lines, with only the columns that demand needs."""
+        return self._without_repeats(demand.slim_lines(self.standardized(SALES)))
 
     @cached_property
     def inventory(self) -> DataFrame:
@@ -77,12 +88,12 @@ class RetailTables:
     @cached_property
     def daily_demand(self) -> DataFrame:
         """Daily demand as a plan over raw sales, for queries that read it once."""
-        return demand.daily_demand(self.sales)
+        return demand.daily_demand(self.sale_lines)
 
     @cached_property
     def sale_totals(self) -> DataFrame:
         """The stored sums and counts of all clean sale lines, those with null keys included."""
-        return materialize(demand.sale_totals(self.sales))
+        return materialize(demand.sale_totals(self.sale_lines))
 
     @cached_property
     def stored_demand(self) -> DataFrame:

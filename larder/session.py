@@ -11,6 +11,8 @@ _DEFAULT_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Aggregations here have far more keys than the small first-level hash map holds.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,5 +22,6 @@ def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, the launcher decides."""
-    builder = SparkSession.builder.appName("larder").config(map=_DEFAULT_CONFIG | dict(config or {}))
+    options = {**_DEFAULT_CONFIG, **(config or {})}
+    builder = SparkSession.builder.appName("larder").config(map=options)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -14,6 +14,7 @@ class InputFormat(StrEnum):
 
     PARQUET = "parquet"
     CSV = "csv"
+    LOAD = "load"
 
 
 class OutlierMethod(StrEnum):
@@ -53,14 +54,19 @@ class SourceSettings:
     """How the inputs are read.
 
     Attributes:
-        format: Raw Parquet tables, or ``sales.csv`` and its three siblings.
+        format: Raw Parquet tables; ``sales.csv`` and its three siblings; or one load in the
+            output folder of an ingestion job.
+        load_id: Which load to read in that last case.
         multi_line: Whether quoted CSV fields may span lines. Spark cannot split such files, so
             switch it off for very large files that do not need it.
+        date_formats: Spark patterns for dates that are in none of the usual spellings.
         drop_repeats: Whether rows that are equal after cleaning count once.
     """
 
     format: InputFormat = InputFormat.PARQUET
+    load_id: int = 1
     multi_line: bool = True
+    date_formats: tuple[str, ...] = ()
     drop_repeats: bool = True
 
     def __post_init__(self) -> None:
@@ -161,11 +167,10 @@ class Settings:
     policy: OrderPolicy = OrderPolicy()
     replay: ReplaySettings = ReplaySettings()
 
-    @classmethod
-    def from_toml(cls, path: str) -> Self:
-        """The defaults, overridden by a TOML file with one table per section."""
+    def with_file(self, path: str) -> Self:
+        """A copy overridden by a TOML file that has one table per section."""
         with open(path, "rb") as file:
-            return cls().override(tomllib.load(file))
+            return self.override(tomllib.load(file))
 
     def override(self, changes: Mapping[str, Mapping[str, Any]]) -> Self:
         """A copy with some values replaced, such as ``{"policy": {"mode": "waste_first"}}``.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.csv_text import split_fields, split_records
+from larder.functions.csv_text import first_record, split_fields, split_records
 from larder.functions.headers import (
     SERIES_DATE_NAMES,
     SERIES_DEMAND_NAMES,
@@ -13,7 +13,7 @@ from larder.functions.headers import (
     places_named,
     standard_names,
 )
-from larder.functions.parsing import parse_date, parse_number
+from larder.functions.parsing import evaluated_once, parse_date, parse_number
 from larder.operators.cleaning import parse_columns, unify_sku
 from larder.schemas import COLUMN_TYPES, KINDS
 
@@ -26,12 +26,13 @@ def input_files(exports: DataFrame) -> DataFrame:
 
 def _split(files: DataFrame) -> DataFrame:
     """Replace each ``body`` by its ``header`` fields and the text of the other ``records``."""
-    parts = {
-        "header": split_fields(F.get("lines", 0)),
-        "records": F.slice("lines", 2, F.array_size("lines")),
-    }
-    split = files.withColumn("lines", split_records(F.col("body")))
-    return split.withColumns(parts).drop("body", "lines")
+    body = F.col("body")
+    return (
+        files.withColumn("header", evaluated_once(first_record(body)))
+        .withColumn("header", split_fields(F.col("header")))
+        .withColumn("records", F.filter(split_records(body), lambda _, position: position > 0))
+        .drop("body")
+    )
 
 
 def header_fields(exports: DataFrame) -> DataFrame:

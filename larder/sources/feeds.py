@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from larder.errors import InputError
 from larder.functions.headers import first_value, places_named, standard_names
 from larder.functions.json_values import json_boolean, json_number, json_string
-from larder.operators.cleaning import parse_columns, unify_sku, with_optional
-from larder.operators.keyed import union_all
-from larder.schemas import COLUMN_TYPES, INVENTORY, KINDS, LOSSES, PRODUCTS, SALES, Kind
+from larder.operators.cleaning import parse_columns, stack_kinds, unify_sku
+from larder.schemas import INVENTORY, KINDS, LOSSES, PRODUCTS, SALES, Kind
 from larder.sources.replies import parse_replies
 
 # The keys under which a reply may wrap its records, in the order they are tried.
@@ -156,12 +155,7 @@ def feed_rows(responses: DataFrame, period: Period) -> DataFrame:
         "expiration_days",
     )
     tables[PRODUCTS] = products.distinct()
-    return union_all(
-        with_optional(rows, *COLUMN_TYPES).select(
-            "load_id", F.lit(kind.name).alias("kind"), *COLUMN_TYPES
-        )
-        for kind, rows in tables.items()
-    )
+    return stack_kinds(tables, ["load_id"])
 
 
 def load_status(outcomes: DataFrame) -> DataFrame:

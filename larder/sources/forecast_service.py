@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.calendar import utc_day
 from larder.functions.json_values import json_string
-from larder.functions.parsing import parse_date, parse_number
+from larder.functions.parsing import evaluated_once, parse_date, parse_number
 from larder.operators.keyed import top_rows
 from larder.schemas import SERIES, SERIES_DAY
 from larder.sources.replies import parse_replies
@@ -69,15 +69,15 @@ def forecast_points(replies: DataFrame) -> DataFrame:
         .select("*", F.posexplode(points).alias("position", "point"))
     )
     point = F.col("point")
-    return rows.where(point.isNotNull()).select(
-        "request_id",
-        "position",
-        *SERIES,
-        "requested_at",
-        "method",
+    parsed = F.struct(
         parse_date(point["date"]).alias("date"),
         *(parse_number(point[name]).alias(name) for name in ("value", "lower", "upper")),
     )
+    return (
+        rows.where(point.isNotNull())
+        .withColumn("point", evaluated_once(parsed))
+        .select("request_id", "position", *SERIES, "requested_at", "method", "point.*")
+    )
 
 
 def advance_forecasts(points: DataFrame) -> DataFrame:

@@ -27,10 +27,11 @@ def load_table(name: str, schema: str) -> Table:
     return Table(name, f"load_id bigint, revision int, {schema}", sort_by=["load_id"])
 
 
-CLEAN_TABLES = {
-    kind: load_table(kind.name, f"source string, {ddl(COLUMN_TYPES)}, extra map<string, string>")
-    for kind in KINDS
-}
+_CLEAN_SCHEMA = (
+    f"source string, {ddl(COLUMN_TYPES)}, extra map<string, string>, has_store boolean, "
+    "measure string"
+)
+CLEAN_TABLES = {kind: load_table(kind.name, _CLEAN_SCHEMA) for kind in KINDS}
 
 
 def feed_loads(status: DataFrame) -> DataFrame:
@@ -93,15 +94,19 @@ def of_kind(rows: DataFrame, kind: Kind) -> DataFrame:
     return rows.where(F.col("kind") == kind.name)
 
 
-def load_demand(rows: DataFrame) -> DataFrame:
-    """Daily demand per load, by whichever store column and ``measure`` its source offers."""
-    sales = of_kind(rows, SALES).where(F.col("measure").isNotNull())
+def _measured(sales: DataFrame) -> DataFrame:
+    """Sales with ``ALL`` for a missing store column and amounts for a missing quantity column."""
     by_amount = F.col("measure") == "amount"
-    as_delivered = {
+    stand_ins = {
         "store_id": F.when(F.col("has_store"), F.col("store_id")).otherwise(ALL_STORES),
         "quantity": F.when(by_amount, F.col("amount")).otherwise(F.col("quantity")),
     }
-    return daily_demand(sales.withColumns(as_delivered), by=["load_id", "measure"])
+    return sales.where(F.col("measure").isNotNull()).withColumns(stand_ins)
+
+
+def load_demand(rows: DataFrame) -> DataFrame:
+    """Daily demand per load, by whichever store column and ``measure`` its source offers."""
+    return daily_demand(_measured(of_kind(rows, SALES)), by=["load_id", "measure"])
 
 
 def replace_loads(
@@ -133,3 +138,19 @@ def published_rows(store: Store) -> DataFrame:
         for kind, table in CLEAN_TABLES.items()
     )
     return current_rows(store, union_all(tables))
+
+
+def read_load(store: Store, kind: Kind, load_id: int) -> DataFrame:
+    """One input of one ingested load, for a job that forecasts or orders for that site.
+
+    Raises:
+        InputError: The load was never ingested, or no source served it.
+    """
+    of_load = F.col("load_id") == load_id
+    load = store.read(LOADS).where(of_load).first()
+    if load is None or load.source is None:
+        raise InputError(f"{store.root} has no rows of load {load_id}")
+    rows = store.read(CLEAN_TABLES[kind]).where(of_load & (F.col("revision") == load.revision))
+    if kind == SALES:
+        rows = _measured(rows)
+    return rows.select(*COLUMN_TYPES, F.to_json("extra").alias("extra"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import parse_document
+from larder.functions.parsing import evaluated_once
 
 _FIRST_ERROR_STATUS = 400
 
@@ -23,7 +24,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         .when(F.col("document").isNull(), "invalid JSON")
     )
     document = F.when(status < _FIRST_ERROR_STATUS, parse_document(body))
-    return replies.withColumn("document", document).withColumn("failure", failure)
+    return replies.withColumn("document", evaluated_once(document)).withColumn("failure", failure)
 
 
 def unusable_replies(replies: DataFrame) -> DataFrame:

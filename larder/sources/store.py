@@ -14,12 +14,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.concurrency import side_by_side
 from larder.errors import InputError
+from larder.operators.keyed import top_rows
 from larder.sources.files import Files
 from larder.sources.scratch import scratch_folder
 from larder.sources.tables import empty_table
@@ -76,7 +77,12 @@ class Commit:
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.sort_by)
         numbered = rows.withColumn(_COMMIT_NUMBER, F.lit(self.number))
-        return self.write(table.name, numbered).drop(_COMMIT_NUMBER)
+        numbered.write.parquet(f"{self.path}/{table.name}")
+        return self.merged(table)
+
+    def merged(self, table: Table) -> DataFrame:
+        """The rows that this commit merged into a table."""
+        return self.spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}")
 
     def merge_all(self, changes: Iterable[tuple[Table, DataFrame]]) -> list[DataFrame]:
         """:meth:`merge` into several tables side by side."""
@@ -105,12 +111,15 @@ class Store:
         """The finished commits, oldest first."""
         return [folder for folder in self._folders() if self._is_finished(folder)]
 
-    def latest(self) -> Commit:
-        """The newest finished commit: the current results of a job that replaces its outputs."""
-        commits = self.commits()
-        if not commits:
-            raise InputError(f"no finished run in {self.root}")
-        return commits[-1]
+    def latest(self, having: str = _MARKER) -> Commit:
+        """The newest finished commit, which holds the current results of a job that replaces them.
+
+        With ``having``, it is the newest one that wrote a result of that name.
+        """
+        for commit in reversed(self.commits()):
+            if self._files.exists(f"{commit.path}/{having}"):
+                return commit
+        raise InputError(f"no finished run in {self.root} has {having}")
 
     def apply_once(
         self, label: str, apply: Callable[[Commit], object], tables: Sequence[Table]
@@ -132,8 +141,16 @@ class Store:
             apply(commit)
         return True
 
-    def read(self, table: Table, including: Commit | None = None) -> DataFrame:
-        """A table's current rows, optionally with those merged by a commit that is still open."""
+    def read(
+        self, table: Table, including: Commit | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """A table's current rows.
+
+        Args:
+            table: The table.
+            including: A commit that is still open, whose merged rows count too.
+            matching: Distinct values of some key columns; only the rows that have one are read.
+        """
         commits = self.commits() + ([including] if including else [])
         if table.key:
             commits = _since_snapshot(commits)
@@ -144,10 +161,11 @@ class Store:
         rows = self.spark.read.schema(f"{table.schema}, {_COMMIT_NUMBER} int").parquet(
             *(f"{commit.path}/{table.name}" for commit in commits)
         )
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
         if table.key and len(commits) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_COMMIT_NUMBER))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop(_COMMIT_NUMBER, "_age")
+            rows = top_rows(rows, table.key, [F.desc(_COMMIT_NUMBER)])
+        return rows.drop(_COMMIT_NUMBER)
 
     def _folders(self) -> list[Commit]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names(self.root)))

@@ -52,10 +52,9 @@ def stream_forecast_accuracy(
 
     def update(pairs: DataFrame, commit: Commit) -> None:
         changed = commit.merge(FORECAST_DAYS, pairs)
-        stored = job.store.read(FORECAST_DAYS, including=commit)
-        touched = stored.where(on_dates_of(changed, "week_start")).join(
-            changed.select(_STORE_WEEK).distinct(), _STORE_WEEK, "left_semi"
-        )
+        weeks = changed.select(_STORE_WEEK).distinct()
+        stored = job.store.read(FORECAST_DAYS, including=commit, matching=weeks)
+        touched = stored.where(on_dates_of(changed, "week_start"))
         commit.merge(WEEKLY_ACCURACY, accuracy(touched, _STORE_WEEK))
 
     pairs = days.dropna().withColumn("week_start", F.trunc("date", "week"))

@@ -49,7 +49,7 @@ def stream_feed_ingest(
         commit.merge(QUARANTINE, responses.join(failures, "response_id"))
 
         touched = outcomes.select("load_id").distinct()
-        history = store.read(OUTCOMES, including=commit).join(touched, "load_id", "left_semi")
+        history = store.read(OUTCOMES, including=commit, matching=touched)
         sources = commit.write("touched_loads", loads.feed_loads(load_status(history)))
         staged = loads.served_by(loads.FEED, store.read(STAGED_ROWS, including=commit), sources)
         loads.publish_clean_tables(commit, sources, loads.from_feed(staged.distinct()))

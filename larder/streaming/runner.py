@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.sources.store import Commit, Store, Table
 from larder.sources.tables import stream_table
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the rows of the state would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -75,8 +80,8 @@ class StreamJob:
             writer = writer.trigger(processingTime=self.pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        if self.spark.conf.get(_STATE_PROVIDER, None) is None:
-            self.spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+        for name, default in _STATE_DEFAULTS.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, default))
         query = writer.start(checkpointLocation=f"{self.store.root}/_stream")
         try:
             query.awaitTermination()

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import utc_day, utc_hour
-from larder.operators.cleaning import clean, standardize
-from larder.operators.demand import has_series_day, sale_totals
+from larder.operators.cleaning import clean, drop_repeats, standardize
+from larder.operators.demand import has_series_day, sale_totals, slim_lines
 from larder.operators.features import history_columns, latest_rows, upcoming_history
 from larder.schemas import SALES, SERIES, SERIES_DAY, ddl
 from larder.settings import FeatureSpec
@@ -39,7 +39,8 @@ HOURLY_INTAKE = Table(
 
 def usable_lines(job: StreamJob) -> DataFrame:
     """The stream of sale lines with a store, a SKU and a date, each the first time it is seen."""
-    return clean(job.read(SALES.raw_table)).where(has_series_day())
+    lines = standardize(job.read(SALES.raw_table)).where(has_series_day())
+    return drop_repeats(slim_lines(lines))
 
 
 def stream_clean_sales(
@@ -75,7 +76,7 @@ def stream_recent_demand(
     job = StreamJob(spark, data_dir, output_dir, pace)
 
     def update(changed: DataFrame, commit: Commit) -> None:
-        touched = job.store.read(LAST_DAYS).join(changed, SERIES, "left_semi")
+        touched = job.store.read(LAST_DAYS, matching=changed.select(SERIES).distinct())
         unchanged = touched.select(*SERIES, F.inline("days")).join(changed, SERIES_DAY, "left_anti")
         days = latest_rows(unchanged.unionByName(changed.drop("lines")), _SPEC.reach)
         packed = days.groupBy(SERIES).agg(F.collect_list(F.struct("date", "demand")).alias("days"))
