@@ -42,7 +42,7 @@ def remove_outliers(
 
 
 def flag_outliers_per_series(demand: DataFrame, factor: float = _FACTOR) -> DataFrame:
-    """Judge each day by its own series' quartiles, which spares goods that always sell in bulk."""
+    """Flag days outside their own series' bounds, which spares goods that always sell in bulk."""
     quartiles = F.percentile("demand", _QUARTILES).over(Window.partitionBy(*SERIES))
     low, high = _fences(F.col("quartiles")[0], F.col("quartiles")[1], factor)
     return (

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.errors import InputError
+from larder.sources.files import Files
+
 FEED_RESPONSES = "feed_responses"
 CSV_EXPORTS = "csv_exports"
 FORECAST_RESPONSES = "forecast_responses"
@@ -31,8 +34,15 @@ STREAM_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table as it lies in the folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A raw table as it lies in the folder.
+
+    Raises:
+        InputError: It is not there.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    if not Files(spark).exists(path):
+        raise InputError(f"no such table: {path}")
+    return spark.read.parquet(path)
 
 
 def stream_table(

@@ -9,7 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from larder.settings import DEFAULTS
+
+# For the tests of what surrounds the model. Its accuracy is tested with the defaults.
+FEW_TREES = DEFAULTS.override({"model": {"trees": 4}})
+
+DEMAND_SCHEMA = "store_id string, sku string, date date, demand double"
 
 _TEXT, _NUMBER, _ID, _INT = pa.string(), pa.float64(), pa.int64(), pa.int32()
 _MOMENT = pa.timestamp("us", "UTC")
@@ -106,6 +113,17 @@ def land(folder: Path, name: str, part: pa.Table) -> None:
     pq.write_table(part, table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
+def series(spark: SparkSession, *demand: float, sku: str = "A") -> DataFrame:
+    """One store's daily demand of a SKU, from day 1 on."""
+    days = [("S", sku, day(number), float(units)) for number, units in enumerate(demand, 1)]
+    return spark.createDataFrame(days, DEMAND_SCHEMA)
+
+
+def sale(number: int, quantity: float, sku: str = "A", **columns) -> dict:
+    """A raw sale line of one store on day ``number``."""
+    return {"date": str(day(number)), "store_id": "S", "sku": sku, "quantity": quantity, **columns}
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     chosen = frame.select(*columns) if columns else frame
@@ -135,7 +153,7 @@ def run_sql(sql: str, data_dir: str, **results: pa.Table) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
     actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.column_names:
