@@ -27,7 +27,7 @@ from larder.plans import (
 from larder.session import build_session
 from larder.settings import PolicyMode, Settings
 from larder.sources.feeds import Period
-from larder.sources.store import Store
+from larder.storage.store import Store
 from larder.streaming import accuracy, feeds, sales, stock
 from larder.streaming.runner import Pace
 
@@ -70,6 +70,7 @@ def jobs() -> dict[str, Job]:
         for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

@@ -67,6 +67,16 @@ def last_date(rows: DataFrame) -> Column:
     return rows.agg(F.max("date")).scalar()
 
 
+def on_dates_of(rows: DataFrame, column: str = "date") -> Column:
+    """A filter for the dates that occur in ``rows``, which the calendar keeps few.
+
+    Unlike a join, Spark pushes it below aggregations and into the scan of the table it filters.
+    """
+    [dates] = rows.agg(F.collect_set(F.col(column).cast("string"))).first()
+    literals = ", ".join(f"DATE '{date}'" for date in dates)
+    return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
+
+
 def fill_missing_dates(demand: DataFrame, fill_value: float = 0.0) -> DataFrame:
     """Give every series every day from the first to the last date of the whole table.
 

@@ -29,6 +29,11 @@ def feature_columns(spec: FeatureSpec) -> list[str]:
     return ["sku_code", *history_columns(spec), *CALENDAR_FEATURES]
 
 
+def longest_mean_column(spec: FeatureSpec) -> str:
+    """The feature that best serves as a simple forecast: the longest rolling mean, if any."""
+    return f"rolling_mean_{max(spec.windows)}" if spec.windows else "lag_1"
+
+
 def _history_features(spec: FeatureSpec, rows_ahead: int) -> dict[str, Column]:
     """Lags and rolling figures for the row that lies ``rows_ahead`` after the current one."""
     window = series_in_date_order()

@@ -38,6 +38,24 @@ def top_rows(
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
+def in_pieces(rows: DataFrame, key: str, array: str, length: int = 1000) -> DataFrame:
+    """Cut each row's ``array`` into rows of at most ``length`` elements, and deal those out evenly.
+
+    Work on the elements of one huge array is then shared by many tasks. Empty arrays give no row.
+    """
+    size = F.array_size(array)
+    pieces = F.transform(
+        F.sequence(F.lit(1), size, F.lit(length)), lambda start: F.slice(array, start, length)
+    )
+    cut = rows.select(
+        *(name for name in rows.columns if name != array),
+        F.posexplode(F.when(size > 0, pieces)).alias("_piece", array),
+    )
+    # A fixed number of partitions, since Spark would merge them by bytes and not by work.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut.repartition(tasks, key, "_piece").drop("_piece")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of several tables with the same column names."""
     return reduce(DataFrame.unionByName, tables)

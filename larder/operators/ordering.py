@@ -20,7 +20,7 @@ def _situation() -> tuple[Column, Column, Column]:
 
 def with_current_stock(rows: DataFrame, stock: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``current_stock`` from a table of stock on hand, 0 for a SKU that was never counted."""
-    keys = [*by, "sku"]
+    keys = [key for key in (*by, *SERIES) if key in stock.columns]
     return lookup(rows, stock.select(*keys, "current_stock"), keys, {"current_stock": 0.0})
 
 
@@ -29,8 +29,8 @@ def order_inputs(
 ) -> DataFrame:
     """Forecast, stock on hand and shelf life for each series with a ``predicted_demand``.
 
-    Stock has no store, so every store sees the SKU's whole stock. ``by`` names further columns
-    on which all three tables must agree.
+    Unless ``stock`` has a ``store_id``, every store sees the SKU's whole stock. ``by`` names
+    further columns on which all three tables must agree.
     """
     rows = forecasts.select(*by, *SERIES, F.col("predicted_demand").alias("forecast_demand"))
     return with_shelf_life(with_current_stock(rows, stock, by), products, by)

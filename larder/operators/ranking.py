@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from larder.sources.scratch import materialize
+from larder.storage.scratch import materialize
 
 # With this resolution, values up to a million fall into 3,600 buckets, and all doubles of either
 # sign into 364,000.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import replay, scores
 from larder.operators.demand import series_in_date_order
+from larder.operators.features import longest_mean_column
 from larder.operators.products import with_category, with_shelf_life
 from larder.operators.scenarios import Scenario, read_scenarios
 from larder.plans.deliveries import demand_series_import
@@ -17,9 +18,9 @@ from larder.plans.retail import RetailTables
 from larder.plans.training import Training
 from larder.schemas import SERIES, SERIES_DAY, ddl
 from larder.settings import DEFAULTS, OrderPolicy, PolicyMode, Settings
-from larder.sources.scratch import materialize
-from larder.sources.store import Commit, Store, Table
 from larder.sources.tables import ORDER_POLICIES, read_table
+from larder.storage.scratch import materialize
+from larder.storage.store import Commit, Store, Table
 
 POSITIONS = Table("positions", f"{ddl(SERIES)}, {replay.POSITION_SCHEMA}", key=SERIES)
 LEDGER = Table("ledger", f"{ddl(SERIES_DAY)}, {replay.LEDGER_SCHEMA}")
@@ -138,18 +139,21 @@ def backtest_resume(
     """Replay month by month from saved stock and open orders, and return each month's totals.
 
     Each day orders towards its longest rolling mean. A month's ``ledger`` rows and closing
-    ``positions`` are committed together, and a rerun goes on after the last finished month.
+    ``positions`` are committed together under its last date. A rerun goes on after that date, so
+    it also takes up a month that was still under way; days already replayed are final.
     """
+    store = Store(spark, output_dir)
     days = RetailTables(spark, data_dir, settings).feature_rows.withColumns(
         {
-            "forecast": F.col(f"rolling_mean_{max(settings.features.windows)}"),
+            "forecast": F.col(longest_mean_column(settings.features)),
             "month_start": F.trunc("date", "month"),
         }
     )
+    if finished := store.applied_batches():
+        days = days.where(F.col("date") > datetime.date.fromisoformat(finished[-1]))
     histories = materialize(
         replay.dated_histories(days, [*SERIES, "month_start"]), partition_by="month_start"
     )
-    store = Store(spark, output_dir)
 
     def advance(month: datetime.date, commit: Commit) -> None:
         this_month = histories.where(F.col("month_start") == month)
@@ -158,8 +162,9 @@ def backtest_resume(
             [(LEDGER, replay.ledger(replayed)), (POSITIONS, replay.closing_positions(replayed))]
         )
 
-    for [month] in sorted(histories.select("month_start").distinct().collect()):
-        store.apply_once(f"{month:%Y-%m}", partial(advance, month), [LEDGER, POSITIONS])
+    months = histories.groupBy("month_start").agg(F.max(F.array_max("date"))).collect()
+    for month, last_day in sorted(months):
+        store.apply_once(last_day.isoformat(), partial(advance, month), [LEDGER, POSITIONS])
     return scores.monthly_totals(store.read(LEDGER))
 
 

@@ -6,8 +6,8 @@ from larder.plans.progress import report_unusable
 from larder.schemas import INVENTORY, LOSSES, SALES
 from larder.sources import csv_exports, feeds
 from larder.sources.feeds import DEFAULT_PERIOD, Period
-from larder.sources.store import Store
 from larder.sources.tables import CSV_EXPORTS, FEED_RESPONSES, read_table
+from larder.storage.store import Store
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:

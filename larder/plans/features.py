@@ -8,7 +8,7 @@ from larder.operators.demand import fill_missing_dates, first_series
 from larder.plans.retail import RetailTables
 from larder.schemas import SERIES_DAY
 from larder.settings import DEFAULTS, Settings
-from larder.sources.scratch import materialize
+from larder.storage.scratch import materialize
 
 _BASELINE_FEATURES = ("lag_1", "rolling_mean_3", "rolling_mean_6")
 

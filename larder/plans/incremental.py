@@ -17,7 +17,7 @@ from larder.operators import upserts
 from larder.plans.retail import RetailTables
 from larder.schemas import PRODUCTS, SALES, Kind
 from larder.settings import DEFAULTS, Settings
-from larder.sources.store import Commit, Store, Table
+from larder.storage.store import Commit, Store, Table
 
 _Merge = Callable[[DataFrame, datetime.date, Commit], None]
 

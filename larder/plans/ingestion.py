@@ -16,9 +16,9 @@ from larder.settings import DEFAULTS, Settings
 from larder.sources import csv_exports, feeds, loads
 from larder.sources.feeds import DEFAULT_PERIOD, Period
 from larder.sources.replies import parse_replies
-from larder.sources.scratch import materialize
-from larder.sources.store import Store
 from larder.sources.tables import CSV_EXPORTS, FEED_RESPONSES, read_table
+from larder.storage.scratch import materialize
+from larder.storage.store import Store
 
 LOAD_ORDERS = loads.load_table(
     "orders",

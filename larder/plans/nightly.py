@@ -10,7 +10,7 @@ from larder.plans.retail import RetailTables
 from larder.plans.training import Training
 from larder.schemas import KINDS, SERIES
 from larder.settings import DEFAULTS, Settings
-from larder.sources.store import Store
+from larder.storage.store import Store
 
 
 def replenishment_job(

@@ -12,8 +12,8 @@ from larder.plans.retail import RetailTables
 from larder.plans.training import Training
 from larder.schemas import SALES, SERIES
 from larder.settings import DEFAULTS, PolicyMode, Settings
-from larder.sources.store import Store
 from larder.sources.tables import ORDER_POLICIES, read_table
+from larder.storage.store import Store
 
 _ORDER_COLUMNS = ("forecast_demand", "current_stock", "expiration_days", "order_qty")
 _WASTE_FIRST = DEFAULTS.override({"policy": {"mode": PolicyMode.WASTE_FIRST}})

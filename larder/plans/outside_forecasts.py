@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import accuracy
+from larder.operators.demand import on_dates_of
+from larder.operators.keyed import lookup
 from larder.operators.products import with_category
 from larder.plans.progress import report_unusable
 from larder.plans.retail import RetailTables
 from larder.schemas import SERIES, SERIES_DAY
 from larder.sources import forecast_service
-from larder.sources.scratch import materialize
-from larder.sources.store import Store
 from larder.sources.tables import FORECAST_RESPONSES, read_table
+from larder.storage.scratch import materialize
+from larder.storage.store import Store
 
 
 def series_payload_export(
@@ -68,10 +70,9 @@ def forecast_accuracy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_horizon_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How error and interval coverage change with days ahead, superseded forecasts included."""
     points = forecast_service.forecast_points(_replies(spark, data_dir))
-    demand = RetailTables(spark, data_dir).stored_demand
-    return accuracy.horizon_accuracy(
-        forecast_service.advance_forecasts(points).join(demand, SERIES_DAY)
-    )
+    forecasts = materialize(forecast_service.advance_forecasts(points))
+    demand = RetailTables(spark, data_dir).daily_demand.where(on_dates_of(forecasts))
+    return accuracy.horizon_accuracy(lookup(forecasts, demand, SERIES_DAY).dropna(subset="demand"))
 
 
 def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +94,9 @@ def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecast_days(tables: RetailTables, demand: DataFrame) -> DataFrame:
-    """The demand days that have an outside forecast, with the latest one."""
-    return demand.join(latest_external_forecast(tables.spark, tables.data_dir), SERIES_DAY)
+    """The demand days that have an outside forecast, with the latest one.
+
+    Forecasts cover a small part of the history, so sales of other dates go before their shuffle.
+    """
+    latest = materialize(latest_external_forecast(tables.spark, tables.data_dir))
+    return demand.where(on_dates_of(latest)).join(latest, SERIES_DAY)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import StageFailed
 from larder.sources.replies import unusable_replies
-from larder.sources.store import Commit
+from larder.storage.store import Commit
 
 logger = logging.getLogger(__name__)
 

@@ -17,8 +17,8 @@ from larder.plans.training import Training
 from larder.schemas import KINDS, SALES, Kind
 from larder.settings import DEFAULTS, Settings
 from larder.sources.exports import FILE_FORMATS, read_export, write_export
-from larder.sources.scratch import materialize
-from larder.sources.store import Store
+from larder.storage.scratch import materialize
+from larder.storage.store import Store
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from larder.schemas import INVENTORY, LOSSES, PRODUCTS, SALES, Kind
 from larder.settings import DEFAULTS, CensoringMethod, InputFormat, Settings
 from larder.sources.csv_folder import read_csv_input
 from larder.sources.loads import read_load
-from larder.sources.scratch import materialize
-from larder.sources.store import Store
 from larder.sources.tables import read_table
+from larder.storage.scratch import materialize
+from larder.storage.store import Store
 
 
 class RetailTables:

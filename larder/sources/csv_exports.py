@@ -15,6 +15,7 @@ from larder.functions.headers import (
 )
 from larder.functions.parsing import evaluated_once, parse_date, parse_number
 from larder.operators.cleaning import parse_columns, unify_sku
+from larder.operators.keyed import in_pieces
 from larder.schemas import COLUMN_TYPES, KINDS
 
 
@@ -64,11 +65,10 @@ def csv_records(exports: DataFrame) -> DataFrame:
     names, fields = F.col("names"), F.col("fields")
     unquoted = split_fields(F.col("record"))
     records = (
-        _split(input_files(exports))
+        in_pieces(_split(input_files(exports)), "file_id", "records")
         .withColumn("names", standard_names(F.col("header")))
         .withColumns(_file_layout(names))
-        .withColumn("record", F.explode_outer("records"))
-        .where(F.col("record").isNotNull())
+        .withColumn("record", F.explode("records"))
         .withColumn("fields", F.transform(unquoted, lambda field: F.when(field != "", field)))
     )
     values = {name: first_value(fields, F.col("standard")[name]) for name in COLUMN_TYPES}

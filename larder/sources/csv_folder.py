@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from larder.errors import InputError
 from larder.functions.csv_text import BYTE_ORDER_MARK
 from larder.schemas import Kind
-from larder.sources.files import Files
-from larder.sources.tables import empty_table
+from larder.storage.files import Files
+from larder.storage.scratch import empty_table
 
 logger = logging.getLogger(__name__)
 

@@ -10,6 +10,7 @@ from larder.errors import InputError
 from larder.functions.headers import first_value, places_named, standard_names
 from larder.functions.json_values import json_boolean, json_number, json_string
 from larder.operators.cleaning import parse_columns, stack_kinds, unify_sku
+from larder.operators.keyed import in_pieces
 from larder.schemas import INVENTORY, KINDS, LOSSES, PRODUCTS, SALES, Kind
 from larder.sources.replies import parse_replies
 
@@ -96,11 +97,12 @@ def scan_feed(responses: DataFrame, kind: Kind, period: Period) -> DataFrame:
     layout = F.struct(*(places_named(name, F.col("names"), keys).alias(name) for name in columns))
     records = (
         parse_replies(responses.where(F.col("feed") == kind.name))
-        .select("load_id", F.array_compact(_content("string")["entries"]).alias("records"))
+        .withColumn("records", F.array_compact(_content("string")["entries"]))
+        .transform(in_pieces, "response_id", "records")
         .withColumn("keys", F.array_distinct(F.flatten(F.transform("records", F.map_keys))))
         .withColumn("names", standard_names(keys))
         .withColumn("layout", layout)
-        .select("load_id", "layout", F.explode_outer("records").alias("record"))
+        .select("load_id", "layout", F.explode("records").alias("record"))
     )
     values = {name: first_value(record, F.col("layout")[name]) for name in columns}
     has_product_id = F.arrays_overlap("layout.product_id", F.map_keys(record))

@@ -12,7 +12,7 @@ from larder.schemas import ALL_STORES, COLUMN_TYPES, KINDS, SALES, Kind, ddl
 from larder.sources.csv_exports import accepted_records, csv_records, input_files
 from larder.sources.feeds import Period, feed_rows, load_status
 from larder.sources.replies import parse_replies
-from larder.sources.store import Commit, Store, Table
+from larder.storage.store import Commit, Store, Table
 
 FEED = "feed"
 CSV = "csv"

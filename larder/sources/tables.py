@@ -1,11 +1,9 @@
 """The raw tables: ``<name>.parquet`` in a data folder, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from larder.errors import InputError
-from larder.sources.files import Files
+from larder.storage.files import Files
 
 FEED_RESPONSES = "feed_responses"
 CSV_EXPORTS = "csv_exports"
@@ -55,10 +53,3 @@ def stream_table(
     # The file source takes a folder or a pattern. The braces make this a pattern, which also
     # matches a table that is a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which the optimizer can remove from joins and unions."""
-    fields = StructType.fromDDL(schema)
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(columns).limit(0)

@@ -14,16 +14,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.concurrency import side_by_side
 from larder.errors import InputError
-from larder.operators.keyed import top_rows
-from larder.sources.files import Files
-from larder.sources.scratch import scratch_folder
-from larder.sources.tables import empty_table
+from larder.storage.files import Files
+from larder.storage.scratch import empty_table, scratch_folder
 
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d{6,})-(.+)")
@@ -40,12 +38,14 @@ class Table:
         schema: Its columns, as DDL.
         key: A row replaces the earlier row with the same key. Without a key, rows only add up.
         sort_by: Files are sorted by these columns, so that filters on them skip row groups.
+        cluster_by: Leading key columns to shuffle by when reading, for a window that follows.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -121,6 +121,10 @@ class Store:
                 return commit
         raise InputError(f"no finished run in {self.root} has {having}")
 
+    def applied_batches(self) -> list[str]:
+        """The labels of the finished batches, oldest first."""
+        return [commit.label for commit in self.commits() if commit.label != _SNAPSHOT]
+
     def apply_once(
         self, label: str, apply: Callable[[Commit], object], tables: Sequence[Table]
     ) -> bool:
@@ -129,10 +133,9 @@ class Store:
         ``apply`` must merge rows, if only none, into each of ``tables``. Every so many batches,
         the keyed ones are rewritten whole, which bounds the row versions a reader has to sift.
         """
-        commits = self.commits()
-        if any(commit.label == label for commit in commits):
+        if label in self.applied_batches():
             return False
-        if len(_since_snapshot(commits)) > self._snapshot_every:
+        if len(_since_snapshot(self.commits())) > self._snapshot_every:
             with self.commit(_SNAPSHOT) as snapshot:
                 for table in tables:
                     if table.key:
@@ -164,7 +167,7 @@ class Store:
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if table.key and len(commits) > 1:
-            rows = top_rows(rows, table.key, [F.desc(_COMMIT_NUMBER)])
+            rows = _newest_versions(rows, table)
         return rows.drop(_COMMIT_NUMBER)
 
     def _folders(self) -> list[Commit]:
@@ -181,6 +184,14 @@ class Store:
         return folder.path in self._finished
 
 
+def _newest_versions(rows: DataFrame, table: Table) -> DataFrame:
+    """A key has at most one row per commit since the last snapshot, so no key can be hot."""
+    newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_COMMIT_NUMBER))
+    clustered = rows.repartition(*(table.cluster_by or table.key))
+    ranked = clustered.withColumn("_age", F.row_number().over(newest_first))
+    return ranked.where("_age = 1").drop("_age")
+
+
 def _since_snapshot(commits: list[Commit]) -> list[Commit]:
     snapshots = [index for index, commit in enumerate(commits) if commit.label == _SNAPSHOT]
     return commits[max(snapshots, default=0) :]

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from larder.functions.metrics import total
 from larder.operators.accuracy import accuracy
-from larder.operators.upserts import on_dates_of
+from larder.operators.demand import on_dates_of
 from larder.schemas import SERIES_DAY, ddl
 from larder.sources.forecast_service import RECENCY, advance_forecasts, forecast_points
-from larder.sources.store import Commit, Table
 from larder.sources.tables import FORECAST_RESPONSES
+from larder.storage.store import Commit, Table
 from larder.streaming.runner import Pace, StreamJob
 from larder.streaming.sales import usable_lines
 

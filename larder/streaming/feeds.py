@@ -8,8 +8,8 @@ from larder.schemas import COLUMN_TYPES, KINDS, ddl
 from larder.sources import loads
 from larder.sources.feeds import DEFAULT_PERIOD, Period, feed_rows, load_status
 from larder.sources.replies import parse_replies
-from larder.sources.store import Commit, Store, Table
 from larder.sources.tables import FEED_RESPONSES, STREAM_SCHEMAS
+from larder.storage.store import Commit, Store, Table
 from larder.streaming.runner import Pace, StreamJob
 
 OUTCOMES = Table(
@@ -48,17 +48,23 @@ def stream_feed_ingest(
         failures = outcomes.select("response_id", "failure").dropna()
         commit.merge(QUARANTINE, responses.join(failures, "response_id"))
 
-        touched = outcomes.select("load_id").distinct()
-        history = store.read(OUTCOMES, including=commit, matching=touched)
-        sources = commit.write("touched_loads", loads.feed_loads(load_status(history)))
-        staged = loads.served_by(loads.FEED, store.read(STAGED_ROWS, including=commit), sources)
-        loads.publish_clean_tables(commit, sources, loads.from_feed(staged.distinct()))
+        _publish_touched(store, commit, outcomes.select("load_id").distinct())
 
     tables = [OUTCOMES, STAGED_ROWS, QUARANTINE, loads.LOADS, *loads.CLEAN_TABLES.values()]
     job.run(job.read(FEED_RESPONSES), ingest, tables)
     return _load_standing(store)
 
 
+def _publish_touched(store: Store, commit: Commit, touched: DataFrame) -> None:
+    """Decide anew on the ``touched`` loads. Their range of ids spares reading older batches."""
+    nearby = F.col("load_id").between(*touched.agg(F.min("load_id"), F.max("load_id")).first())
+    outcomes = store.read(OUTCOMES, including=commit, matching=touched).where(nearby)
+    sources = commit.write("touched_loads", loads.feed_loads(load_status(outcomes)))
+    staged = store.read(STAGED_ROWS, including=commit).where(nearby)
+    rows = loads.served_by(loads.FEED, staged, sources).distinct()
+    loads.publish_clean_tables(commit, sources, loads.from_feed(rows))
+
+
 def _load_standing(store: Store) -> DataFrame:
     counts = {f"{kind.name}_rows": F.count_if(F.col("kind") == kind.name) for kind in KINDS}
     published = (

@@ -4,14 +4,15 @@ None of the streams has a watermark, because a line counts however late it comes
 therefore grows with the data, and is kept in RocksDB unless the session chooses otherwise.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources.store import Commit, Store, Table
 from larder.sources.tables import stream_table
+from larder.storage.store import Commit, Store, Table
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -80,10 +81,22 @@ class StreamJob:
             writer = writer.trigger(processingTime=self.pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        for name, default in _STATE_DEFAULTS.items():
-            self.spark.conf.set(name, self.spark.conf.get(name, default))
-        query = writer.start(checkpointLocation=f"{self.store.root}/_stream")
+        with _state_defaults(self.spark):
+            query = writer.start(checkpointLocation=f"{self.store.root}/_stream")
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session lacks while a starting stream copies them."""
+    lacking = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)

@@ -9,7 +9,7 @@ from larder.operators.demand import has_series_day, sale_totals, slim_lines
 from larder.operators.features import history_columns, latest_rows, upcoming_history
 from larder.schemas import SALES, SERIES, SERIES_DAY, ddl
 from larder.settings import FeatureSpec
-from larder.sources.store import Commit, Table
+from larder.storage.store import Commit, Table
 from larder.streaming.runner import Pace, StreamJob
 
 _SPEC = FeatureSpec()

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from larder.functions.metrics import total
 from larder.operators.censoring import flag_censored
 from larder.operators.cleaning import clean
-from larder.operators.demand import MIN_FORECAST_DAYS
+from larder.operators.demand import MIN_FORECAST_DAYS, on_dates_of
 from larder.operators.keyed import lookup
 from larder.operators.ordering import order_inputs, recommend_orders
 from larder.operators.stock import is_sold_out, latest_stock, stock_totals
-from larder.operators.upserts import on_dates_of
 from larder.plans.retail import RetailTables
 from larder.schemas import INVENTORY, SERIES, SERIES_DAY, SKU_DAY, ddl
-from larder.sources.store import Commit, Store, Table
+from larder.storage.store import Commit, Store, Table
 from larder.streaming.runner import Pace, StreamJob
 from larder.streaming.sales import usable_lines
 

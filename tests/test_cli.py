@@ -6,7 +6,7 @@ import pytest
 
 from larder import cli
 from larder.settings import DEFAULTS, PolicyMode
-from larder.sources.store import Store
+from larder.storage.store import Store
 from tests.support import rows, sale, write_tables
 
 

@@ -14,7 +14,7 @@ from larder.functions.csv_text import split_fields, split_records
 from larder.plans import deliveries, outside_forecasts
 from larder.sources.feeds import ENVELOPE_KEYS, Period
 from larder.sources.replies import parse_replies
-from larder.sources.store import Store
+from larder.storage.store import Store
 from tests.support import day, rows
 
 

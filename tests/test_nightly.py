@@ -12,7 +12,7 @@ from larder.plans.backtest_sql import BACKTEST_LEDGER, POLICY_BACKTEST_JOB
 from larder.plans.features_sql import FEATURE_TABLE
 from larder.plans.ordering_sql import order_quantity, with_stock_and_shelf_life
 from larder.plans.reports_sql import RUN_SUMMARY
-from larder.sources.store import Store
+from larder.storage.store import Store
 from tests.support import (
     FEW_TREES,
     assert_matches_sql,

@@ -69,6 +69,18 @@ def test_the_minimum_wins_over_the_maximum_but_not_over_enough_stock(spark):
     assert quantities(orders) == [30, 0]
 
 
+def test_stock_counted_per_store_serves_only_that_store(spark):
+    series_key = "store_id string, sku string"
+    forecasts = [("S", "A", 9.0), ("T", "A", 9.0)]
+    gathered = ordering.order_inputs(
+        spark.createDataFrame(forecasts, f"{series_key}, predicted_demand double"),
+        spark.createDataFrame([("S", "A", 4.0)], f"{series_key}, current_stock double"),
+        spark.createDataFrame([("A",)], "sku string"),
+    )
+    orders = ordering.recommend_orders(gathered)
+    assert rows(orders, "store_id", "order_qty") == [("S", 5), ("T", 9)]
+
+
 def test_safety_stock_grows_with_volatility(spark):
     demand = series(spark, 5, 5, 5).union(series(spark, 4, 5, 6, sku="B"))
     demand = demand.union(series(spark, 1, 5, 9, sku="C"))

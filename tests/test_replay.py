@@ -12,8 +12,8 @@ from larder.operators.scenarios import Scenario
 from larder.plans.backtest import policy_backtest_job
 from larder.schemas import SERIES
 from larder.settings import DEFAULTS, OrderPolicy, PolicyMode
-from larder.sources.scratch import materialize
-from larder.sources.store import Store
+from larder.storage.scratch import materialize
+from larder.storage.store import Store
 from tests.support import DEMAND_SCHEMA, assert_same_rows, by_date, day, series
 
 KEYS = ["policy_id", *SERIES]

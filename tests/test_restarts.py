@@ -13,10 +13,10 @@ from larder.operators.upserts import PRODUCTS_WITHOUT_SKU
 from larder.plans import backtest, backtest_sql, incremental, incremental_sql
 from larder.plans.ingestion_sql import FEED_INGEST_JOB
 from larder.schemas import COLUMN_TYPES
-from larder.sources.files import Files
 from larder.sources.loads import published_rows
-from larder.sources.store import Store
 from larder.sources.tables import STREAM_SCHEMAS
+from larder.storage.files import Files
+from larder.storage.store import Store
 from larder.streaming import (
     accuracy,
     accuracy_sql,
@@ -152,3 +152,16 @@ def test_a_load_is_published_only_once_a_retry_completes_it(spark, odd_dir, tmp_
     feeds.stream_feed_ingest(spark, str(tmp_path), output_dir)
     published = published_rows(store).select("load_id", "kind", *COLUMN_TYPES)
     assert_matches_sql(published, FEED_INGEST_JOB, odd_dir)
+
+
+def test_a_replay_takes_up_a_month_that_was_still_under_way(spark, tmp_path, output_dir):
+    for days in (range(1, 41), range(41, 71)):
+        land(tmp_path, "till_sales", raw_table("till_sales", [sale(n, n % 9) for n in days]))
+        months = backtest.backtest_resume(spark, str(tmp_path), output_dir)
+    assert_matches_sql(months, backtest_sql.BACKTEST_RESUME, str(tmp_path))
+
+
+def test_a_stream_keeps_its_state_in_rocksdb_without_changing_the_session(spark, odd_dir, tmp_path):
+    stock.stream_stock_on_hand(spark, odd_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "_stream/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.keyed import lookup
+from larder.operators.keyed import in_pieces, lookup
 from larder.plans import backtest, deliveries, demand, features, ordering, outside_forecasts
 
 
@@ -41,6 +41,15 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(large):
     assert max(sizes) < 30_000
 
 
+def test_one_huge_array_is_shared_out_whole(spark):
+    sizes = spark.createDataFrame([(1, 100_001), (2, 1), (3, None)], "file_id int, size int")
+    files = sizes.select("file_id", F.sequence(F.lit(1), "size").alias("records"))
+    records = in_pieces(files, "file_id", "records").select(F.explode("records").alias("record"))
+    per_task = records.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("record")).collect()
+    assert max(count for _, count, _ in per_task) < 25_000
+    assert sum(total for _, _, total in per_task) == sum(range(100_002)) + 1
+
+
 def test_repeated_lines_collapse_before_the_first_shuffle_which_carries_no_names(large, given_dir):
     *_, first_stage = plan_of(demand.daily_demand(large, given_dir)).split("Exchange ")
     shuffle, feeding_it = first_stage.splitlines()[:2]

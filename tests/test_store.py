@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from larder.errors import InputError, LarderError
-from larder.sources.scratch import materialize, shared_folder
-from larder.sources.store import Store, Table
+from larder.storage.scratch import materialize, shared_folder
+from larder.storage.store import Store, Table
 from tests.support import rows
 
 PRICES = Table("prices", "sku string, price int", key=["sku"])
