@@ -13,8 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# This is the library's only code that runs in Python workers. Sending it along with the tasks
-# means that executors do not need the library installed.
+# Sending this module along with the tasks means that executors do not need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FLOW_TYPE = (

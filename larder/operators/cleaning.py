@@ -95,7 +95,7 @@ def standardize(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
 
 
 def drop_repeats(rows: DataFrame) -> DataFrame:
-    """Each distinct standardized row of a batch or a stream once.
+    """Each distinct standardized row once.
 
     Rows have no id, so ``received_at`` is dropped and all the rest is compared: a row that is sent
     again, even with its date spelled differently, counts once.

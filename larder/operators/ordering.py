@@ -1,17 +1,17 @@
 """From forecasts to order quantities."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions import order_rules
-from larder.functions.order_rules import order_quantity, policy_terms, raw_quantity
+from larder.functions.order_rules import order_quantity, policy_terms, raw_quantity, safety_stock
 from larder.operators.keyed import lookup
 from larder.operators.products import with_shelf_life
 from larder.operators.scenarios import Scenario, under_scenarios
 from larder.schemas import SERIES
-from larder.settings import OrderPolicy, PolicyMode
+from larder.settings import OrderPolicy, PolicyMode, SafetyStock
 
 
 def _situation() -> tuple[Column, Column, Column]:
@@ -41,10 +41,10 @@ def recommend_orders(inputs: DataFrame, policy: OrderPolicy = OrderPolicy()) ->
     return inputs.withColumn("order_qty", order_quantity(*_situation(), policy_terms(policy)))
 
 
-def orders_by_mode(inputs: DataFrame) -> DataFrame:
-    """Add one ``<mode>_qty`` column per policy mode, all under the default limits."""
+def orders_by_mode(inputs: DataFrame, limits: OrderPolicy = OrderPolicy()) -> DataFrame:
+    """Add one ``<mode>_qty`` column per policy mode, all under the same limits."""
     quantities = {
-        f"{mode}_qty": order_quantity(*_situation(), policy_terms(OrderPolicy(mode)))
+        f"{mode}_qty": order_quantity(*_situation(), policy_terms(replace(limits, mode=mode)))
         for mode in PolicyMode
     }
     return inputs.withColumns(quantities)
@@ -71,11 +71,11 @@ def nearest_unit_orders(inputs: DataFrame, limits: OrderPolicy = OrderPolicy())
 
 
 def safety_stock_orders(
-    profile: DataFrame, stock: DataFrame, multiplier: float = 1.2, safety_days: float = 7
+    profile: DataFrame, stock: DataFrame, safety: SafetyStock = SafetyStock()
 ) -> DataFrame:
     """Order up to the forecast plus a buffer that grows with the series' ``demand_std``."""
     forecasts = profile.withColumnRenamed("predicted_demand", "forecast_demand")
-    buffer = order_rules.safety_stock(F.col("demand_std"), multiplier, safety_days)
+    buffer = safety_stock(F.col("demand_std"), safety.multiplier, safety.days)
     target = F.col("forecast_demand") + buffer
     return with_current_stock(forecasts, stock).select(
         *SERIES,

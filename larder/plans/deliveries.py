@@ -6,25 +6,25 @@ from larder.plans.progress import report_unusable
 from larder.schemas import INVENTORY, LOSSES, SALES
 from larder.sources import csv_exports, feeds
 from larder.sources.feeds import DEFAULT_PERIOD, Period
-from larder.sources.tables import CSV_EXPORTS, FEED_RESPONSES, read_table
+from larder.sources.landing import landed_exports, landed_responses
 from larder.storage.store import Store
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard name of each header field of every landed CSV file, and any collisions."""
-    return csv_exports.header_fields(read_table(spark, data_dir, CSV_EXPORTS))
+    return csv_exports.header_fields(landed_exports(spark, data_dir))
 
 
 def demand_series_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' own demand histories as dated series, whatever their columns are called."""
-    return csv_exports.demand_series(read_table(spark, data_dir, CSV_EXPORTS))
+    return csv_exports.demand_series(landed_exports(spark, data_dir))
 
 
 def json_envelope_unwrap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One row per record of every feed reply. Writes ``unusable_replies`` with their reasons."""
-    responses = read_table(spark, data_dir, FEED_RESPONSES)
+    responses = landed_responses(spark, data_dir)
     with Store(spark, output_dir).commit() as commit:
         report_unusable(commit, responses)
     return feeds.unwrap_envelopes(responses)
@@ -34,23 +34,23 @@ def sales_feed_scan(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each load's clean sale lines within the period."""
-    return feeds.scan_feed(read_table(spark, data_dir, FEED_RESPONSES), SALES, period)
+    return feeds.scan_feed(landed_responses(spark, data_dir), SALES, period)
 
 
 def inventory_feed_scan(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each load's stock snapshot on the last day of the period."""
-    return feeds.scan_feed(read_table(spark, data_dir, FEED_RESPONSES), INVENTORY, period)
+    return feeds.scan_feed(landed_responses(spark, data_dir), INVENTORY, period)
 
 
 def loss_feed_scan(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each load's write-offs on the last day of the period."""
-    return feeds.scan_feed(read_table(spark, data_dir, FEED_RESPONSES), LOSSES, period)
+    return feeds.scan_feed(landed_responses(spark, data_dir), LOSSES, period)
 
 
 def product_attribute_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested products feed as one typed row per listed product."""
-    return feeds.product_attributes(read_table(spark, data_dir, FEED_RESPONSES))
+    return feeds.product_attributes(landed_responses(spark, data_dir))

@@ -11,9 +11,9 @@ from larder.schemas import SALES, SKU_DAY
 from larder.settings import DEFAULTS, OutlierMethod, Settings
 
 
-def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Units sold per store, SKU and day, with repeated lines counted once and returns deducted."""
-    return RetailTables(spark, data_dir).daily_demand
+    return RetailTables(spark, data_dir, settings).daily_demand
 
 
 def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +42,9 @@ def fill_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.fill_missing_dates(RetailTables(spark, data_dir).stored_demand)
 
 
-def stockout_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each SKU's stock over all warehouses per counted day, and whether it had run out."""
-    return RetailTables(spark, data_dir).stock_days
+    return RetailTables(spark, data_dir, settings).stock_days
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:

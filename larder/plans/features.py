@@ -13,9 +13,9 @@ from larder.storage.scratch import materialize
 _BASELINE_FEATURES = ("lag_1", "rolling_mean_3", "rolling_mean_6")
 
 
-def sku_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_codes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A number for each SKU, from 0 in code point order, by which the model tells them apart."""
-    return RetailTables(spark, data_dir).sku_codes
+    return RetailTables(spark, data_dir, settings).sku_codes
 
 
 def feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,15 +27,19 @@ def feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return _coded(tables, tables.feature_rows, "demand")
 
 
-def latest_feature_row(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_feature_row(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each series' most recent row of the feature table, from which tomorrow is predicted."""
-    tables = RetailTables(spark, data_dir)
+    tables = RetailTables(spark, data_dir, settings)
     return _coded(tables, features.latest_rows(tables.feature_rows), "demand")
 
 
-def next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Features of tomorrow itself, so that the latest demand and tomorrow's weekday count."""
-    tables = RetailTables(spark, data_dir)
+    tables = RetailTables(spark, data_dir, settings)
     return _coded(tables, features.next_day_features(tables.history, tables.settings.features))
 
 
@@ -46,9 +50,9 @@ def calendar_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_calendar_features(lagged)
 
 
-def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The feature rows marked ``train`` or ``test``: the earliest 80% and the rest."""
-    rows, split = _split_rows(RetailTables(spark, data_dir))
+    rows, split = _split_rows(RetailTables(spark, data_dir, settings))
     return rows.withColumn("split", F.when(split.is_train, "train").otherwise("test"))
 
 
@@ -58,9 +62,11 @@ def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.baseline_accuracy(rows, split.is_train, _BASELINE_FEATURES, by=["store_id"])
 
 
-def first_series_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_series_history(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The feature days of the first store and SKU, for a quick look at a policy."""
-    history = first_series(RetailTables(spark, data_dir).feature_rows)
+    history = first_series(RetailTables(spark, data_dir, settings).feature_rows)
     return history.select(*SERIES_DAY, "step", "demand")
 
 

@@ -15,8 +15,8 @@ from larder.schemas import COLUMN_TYPES, INVENTORY, PRODUCTS, SERIES_DAY
 from larder.settings import DEFAULTS, Settings
 from larder.sources import csv_exports, feeds, loads
 from larder.sources.feeds import DEFAULT_PERIOD, Period
+from larder.sources.landing import landed_exports, landed_responses
 from larder.sources.replies import parse_replies
-from larder.sources.tables import CSV_EXPORTS, FEED_RESPONSES, read_table
 from larder.storage.scratch import materialize
 from larder.storage.store import Store
 
@@ -32,7 +32,7 @@ def csv_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Also writes ``rejected_records``, those longer than their header, and ``record_counts``.
     """
-    exports = read_table(spark, data_dir, CSV_EXPORTS)
+    exports = landed_exports(spark, data_dir)
     records = materialize(csv_exports.csv_records(exports), partition_by="kind")
     store = Store(spark, output_dir)
     with store.commit() as commit:
@@ -52,7 +52,7 @@ def feed_ingest_job(
 
     The others give no rows at all, and are listed in ``incomplete_loads`` with the failing feeds.
     """
-    responses = read_table(spark, data_dir, FEED_RESPONSES)
+    responses = landed_responses(spark, data_dir)
     sources = materialize(loads.feed_loads(feeds.load_status(parse_replies(responses))))
     rows = feeds.feed_rows(loads.served_by(loads.FEED, responses, sources), period)
     store = Store(spark, output_dir)
@@ -114,8 +114,8 @@ def load_order_job(
 
 def _read_loads(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame]:
     """Each load's source, stored, and the clean rows of all loads."""
-    responses = read_table(spark, data_dir, FEED_RESPONSES)
-    exports = read_table(spark, data_dir, CSV_EXPORTS)
+    responses = landed_responses(spark, data_dir)
+    exports = landed_exports(spark, data_dir)
     sources = materialize(loads.choose_sources(responses, exports))
     return sources, loads.load_rows(responses, exports, sources, period)
 

@@ -19,30 +19,34 @@ _ORDER_COLUMNS = ("forecast_demand", "current_stock", "expiration_days", "order_
 _WASTE_FIRST = DEFAULTS.override({"policy": {"mode": PolicyMode.WASTE_FIRST}})
 
 
-def mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A forecast that needs no model: the mean demand of each series with at least three days."""
-    return demand.mean_forecast(RetailTables(spark, data_dir).daily_demand)
+    return demand.mean_forecast(RetailTables(spark, data_dir, settings).daily_demand)
 
 
-def stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_on_hand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each SKU's stock over all warehouses on the date of its latest count."""
-    return RetailTables(spark, data_dir).stock_on_hand
+    return RetailTables(spark, data_dir, settings).stock_on_hand
 
 
-def order_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_inputs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Mean forecast, stock on hand and shelf life for every store and SKU."""
-    tables = RetailTables(spark, data_dir)
+    tables = RetailTables(spark, data_dir, settings)
     return tables.order_inputs(demand.mean_forecast(tables.daily_demand))
 
 
-def order_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tomorrow's orders under the balanced policy: the shortfall, as far as it sells in time."""
-    return ordering.recommend_orders(order_inputs(spark, data_dir))
+def order_recommendations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Tomorrow's orders from mean demand: by default the shortfall, if it sells in time."""
+    return ordering.recommend_orders(order_inputs(spark, data_dir, settings), settings.policy)
 
 
-def order_qty_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_qty_by_mode(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The service-first, balanced and waste-first orders side by side."""
-    return ordering.orders_by_mode(order_inputs(spark, data_dir))
+    return ordering.orders_by_mode(order_inputs(spark, data_dir, settings), settings.policy)
 
 
 def orders_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,16 +60,20 @@ def order_qty_no_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.nearest_unit_orders(order_inputs(spark, data_dir))
 
 
-def safety_stock_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def safety_stock_orders(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Orders up to the mean demand plus a safety stock that grows with its volatility."""
-    tables = RetailTables(spark, data_dir)
+    tables = RetailTables(spark, data_dir, settings)
     profile = demand.demand_profile(tables.daily_demand)
-    return ordering.safety_stock_orders(profile, tables.stock_on_hand)
+    return ordering.safety_stock_orders(profile, tables.stock_on_hand, settings.safety_stock)
 
 
-def external_forecast_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def external_forecast_orders(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Orders from the outside service's forecasts for the day after the last sale."""
-    tables = RetailTables(spark, data_dir)
+    tables = RetailTables(spark, data_dir, settings)
     lines = tables.standardized(SALES).where(demand.has_series_day())
     tomorrow = F.date_add(demand.last_date(lines), 1)
     forecasts = latest_external_forecast(spark, data_dir).where(F.col("date") == tomorrow)

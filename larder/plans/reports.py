@@ -21,9 +21,9 @@ from larder.storage.scratch import materialize
 from larder.storage.store import Store
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each step of a run keeps and removes, as one ``value`` per ``metric``."""
-    tables = RetailTables(spark, data_dir)
+    tables = RetailTables(spark, data_dir, settings)
     return run_figures(tables, tables.orders(mean_forecast(tables.stored_demand)))
 
 

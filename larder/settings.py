@@ -146,6 +146,17 @@ class OrderPolicy:
         _require_one_of(self.mode, PolicyMode)
 
 
+@dataclass(frozen=True)
+class SafetyStock:
+    """For orders with a buffer: how many deviations of how many days' demand it covers."""
+
+    multiplier: float = 1.2
+    days: float = 7.0
+
+    def __post_init__(self) -> None:
+        _require(min(self.multiplier, self.days) >= 0, "safety stock must not be negative")
+
+
 @dataclass(frozen=True)
 class ReplaySettings:
     """The conditions under which a policy is replayed on past demand."""
@@ -165,6 +176,7 @@ class Settings:
     features: FeatureSpec = FeatureSpec()
     model: ModelSettings = ModelSettings()
     policy: OrderPolicy = OrderPolicy()
+    safety_stock: SafetyStock = SafetyStock()
     replay: ReplaySettings = ReplaySettings()
 
     def with_file(self, path: str) -> Self:

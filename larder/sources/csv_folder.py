@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.errors import InputError
-from larder.functions.csv_text import BYTE_ORDER_MARK
+from larder.functions.csv_text import BYTE_ORDER_MARK, first_record, split_fields
 from larder.schemas import Kind
 from larder.storage.files import Files
 from larder.storage.scratch import empty_table
@@ -20,8 +20,8 @@ def read_csv_input(
     """One input as text columns under the file's own headers, ready for cleaning.
 
     The file may also be a folder of parts with the same header. A missing or empty file gives an
-    empty table. Short records are padded with nulls; a record with a value just beyond the last
-    header has shifted fields and is left out.
+    empty table. Short records are padded with nulls; one that is longer than the header has
+    shifted fields and is left out.
 
     Raises:
         InputError: The folder itself does not exist.
@@ -41,5 +41,11 @@ def read_csv_input(
         for position, name in enumerate(header)
     ]
     schema = "".join(f"field_{position} string, " for position in range(len(names)))
-    records = spark.read.csv(path, schema=f"{schema}overflow string", header=True, **dialect)
-    return records.where(F.col("overflow").isNull()).drop("overflow").toDF(*names)
+    # Spark puts the text of a record with too few or too many fields in ``misfit``, but can tell
+    # only if it parses every column.
+    records = spark.read.option("columnPruning", False).csv(
+        path, f"{schema}misfit string", header=True, columnNameOfCorruptRecord="misfit", **dialect
+    )
+    misfit = F.col("misfit")
+    fits = misfit.isNull() | (F.size(split_fields(first_record(misfit))) <= len(names))
+    return records.where(fits).drop("misfit").toDF(*names)

@@ -1,5 +1,8 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -27,14 +30,22 @@ class Files:
         system, path = self._resolve(location)
         system.create(path, False).close()
 
-    def make_temporary_folder(self, location: str) -> None:
-        """Create a new folder that is removed when the application ends."""
+    def temporary_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """A new folder in ``parent``, which goes when the application ends, and its remover.
+
+        The library removes nothing but the folders that it made here.
+        """
+        location = f"{parent}/scratch-{uuid.uuid4().hex}"
         system, path = self._resolve(location)
-        if system.exists(path):
-            raise FileExistsError(location)
         system.mkdirs(path)
         system.deleteOnExit(path)
 
+        def remove() -> None:
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
+        return location, remove
+
     def _resolve(self, location: str):
         path = self._path(location)
         return path.getFileSystem(self._configuration), path

@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    Files(spark).make_temporary_folder(folder)
+    folder, _ = Files(spark).temporary_folder(shared_folder(spark))
     return folder
 
 
@@ -48,6 +48,17 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized_meanwhile(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``rows`` as a scratch table of the session ``spark``, removed when the block ends."""
+    folder, remove = Files(spark).temporary_folder(shared_folder(spark))
+    try:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    finally:
+        remove()
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer can remove from joins and unions."""
     fields = StructType.fromDDL(schema)

@@ -12,8 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.tables import stream_table
+from larder.storage.scratch import materialized_meanwhile
 from larder.storage.store import Commit, Store, Table
 
+ApplyBatch = Callable[[DataFrame, Commit], object]
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,7 +41,11 @@ class Pace:
 
 
 class StreamJob:
-    """The input folder, output store and pace of one streaming job."""
+    """The input folder, output store and pace of one streaming job.
+
+    The stream's checkpoint lies in the store, so a restart goes on where it stopped. Spark may then
+    hand over the last batch again, which the store recognizes by its number.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace):
         self.spark = spark
@@ -52,29 +59,27 @@ class StreamJob:
 
     def maintain(self, table: Table, updates: DataFrame) -> DataFrame:
         """Merge a stream of new and changed rows into one table, and return that table."""
-        self.run(updates, lambda batch, commit: commit.merge(table, batch), [table])
+        self._consume(updates, lambda batch, commit: commit.merge(table, batch), [table])
         return self.store.read(table)
 
-    def run(
-        self,
-        updates: DataFrame,
-        apply: Callable[[DataFrame, Commit], object],
-        tables: Sequence[Table],
-    ) -> None:
+    def run(self, updates: DataFrame, apply: ApplyBatch, tables: Sequence[Table]) -> None:
         """Have ``apply`` merge each micro-batch of ``updates`` into ``tables``.
 
-        The stream's checkpoint lies in the store, so a restart goes on where it stopped. Spark may
-        then hand over the last batch again, which the store recognizes by its number.
+        It gets the batch as a stored table of the job's own session. So it may read it several
+        times, and its joins have the adaptive execution that Spark switches off within a stream.
         """
 
+        def apply_stored(batch: DataFrame, commit: Commit) -> None:
+            with materialized_meanwhile(batch, self.spark) as stored:
+                apply(stored, commit)
+
+        self._consume(updates, apply_stored, tables)
+
+    def _consume(self, updates: DataFrame, apply: ApplyBatch, tables: Sequence[Table]) -> None:
         def on_batch(batch: DataFrame, number: int) -> None:
-            batch.persist()
-            try:
-                # Spark saves the stream's state only for partitions that are read to the end.
-                batch.count()
-                self.store.apply_once(f"batch-{number}", partial(apply, batch), tables)
-            finally:
-                batch.unpersist()
+            if not self.store.apply_once(f"batch-{number}", partial(apply, batch), tables):
+                # Spark saves the stream's state only if the batch is read to the end.
+                batch.write.format("noop").mode("append").save()
 
         writer = updates.writeStream.outputMode("update").foreachBatch(on_batch)
         if self.pace.interval:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import utc_day, utc_hour
-from larder.operators.cleaning import clean, drop_repeats, standardize
+from larder.operators.cleaning import standardize
 from larder.operators.demand import has_series_day, sale_totals, slim_lines
 from larder.operators.features import history_columns, latest_rows, upcoming_history
 from larder.schemas import SALES, SERIES, SERIES_DAY, ddl
 from larder.settings import FeatureSpec
 from larder.storage.store import Commit, Table
+from larder.streaming.repeats import first_seen
 from larder.streaming.runner import Pace, StreamJob
 
 _SPEC = FeatureSpec()
@@ -40,7 +41,7 @@ HOURLY_INTAKE = Table(
 def usable_lines(job: StreamJob) -> DataFrame:
     """The stream of sale lines with a store, a SKU and a date, each the first time it is seen."""
     lines = standardize(job.read(SALES.raw_table)).where(has_series_day())
-    return drop_repeats(slim_lines(lines))
+    return first_seen(slim_lines(lines))
 
 
 def stream_clean_sales(
@@ -53,7 +54,8 @@ def stream_clean_sales(
         usable = has_series_day()
         commit.merge_all([(CLEAN_SALES, lines.where(usable)), (QUARANTINE, lines.where(~usable))])
 
-    job.run(clean(job.read(SALES.raw_table)), sort_out, [CLEAN_SALES, QUARANTINE])
+    new_lines = first_seen(standardize(job.read(SALES.raw_table)))
+    job.run(new_lines, sort_out, [CLEAN_SALES, QUARANTINE])
     return job.store.read(CLEAN_SALES)
 
 

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from larder.functions.metrics import total
 from larder.operators.censoring import flag_censored
-from larder.operators.cleaning import clean
+from larder.operators.cleaning import standardize
 from larder.operators.demand import MIN_FORECAST_DAYS, on_dates_of
 from larder.operators.keyed import lookup
 from larder.operators.ordering import order_inputs, recommend_orders
 from larder.operators.stock import is_sold_out, latest_stock, stock_totals
 from larder.plans.retail import RetailTables
 from larder.schemas import INVENTORY, SERIES, SERIES_DAY, SKU_DAY, ddl
+from larder.settings import DEFAULTS, Settings
 from larder.storage.store import Commit, Store, Table
+from larder.streaming.repeats import first_seen
 from larder.streaming.runner import Pace, StreamJob
 from larder.streaming.sales import usable_lines
 
@@ -45,7 +47,7 @@ def stream_stock_on_hand(
 ) -> DataFrame:
     """Keep each SKU's ``stock_on_hand`` at its latest count, in whatever order counts arrive."""
     job = StreamJob(spark, data_dir, output_dir, pace)
-    totals = stock_totals(clean(job.read(INVENTORY.raw_table)))
+    totals = stock_totals(_new_counts(job))
     job.run(totals, lambda batch, commit: _merge_stock(job.store, commit, batch), [STOCK_ON_HAND])
     return job.store.read(STOCK_ON_HAND)
 
@@ -77,9 +79,13 @@ def stream_censor_flag(
 
 
 def stream_order_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Keep tomorrow's ``orders`` current, by mean demand and the default policy.
+    """Keep tomorrow's ``orders`` current, by mean demand and ``settings.policy``.
 
     A sale line revises the order of its series, and a count that of its SKU in every store.
     """
@@ -98,7 +104,8 @@ def stream_order_updates(
             revised=restocked.select("sku"),
         )
         stock = job.store.read(STOCK_ON_HAND, including=commit)
-        commit.merge(ORDERS, recommend_orders(order_inputs(forecasts, stock, products)))
+        inputs = order_inputs(forecasts, stock, products)
+        commit.merge(ORDERS, recommend_orders(inputs, settings.policy))
 
     # Sales are totalled per series over all days, and counts per SKU and day.
     count_date = F.when(F.col("store_id").isNull(), F.col("day")).alias("date")
@@ -112,11 +119,16 @@ def stream_order_updates(
     return job.store.read(ORDERS)
 
 
+def _new_counts(job: StreamJob) -> DataFrame:
+    """The stream of warehouse counts that have a SKU, each the first time it is seen."""
+    return first_seen(standardize(job.read(INVENTORY.raw_table)).where(F.col("sku").isNotNull()))
+
+
 def _movements(job: StreamJob) -> DataFrame:
     """New sale lines and new warehouse counts as one stream. Only the sales have a store."""
     sales = usable_lines(job).select(*SERIES_DAY, "quantity")
-    counts = clean(job.read(INVENTORY.raw_table)).select(*SKU_DAY, "quantity")
-    return sales.unionByName(counts.where(F.col("sku").isNotNull()), allowMissingColumns=True)
+    counts = _new_counts(job).select(*SKU_DAY, "quantity")
+    return sales.unionByName(counts, allowMissingColumns=True)
 
 
 def _sides(changes: DataFrame) -> tuple[DataFrame, DataFrame]:

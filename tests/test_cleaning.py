@@ -58,7 +58,7 @@ def test_a_csv_folder_is_read_by_its_own_headers(spark, tmp_path):
             '01.01.2024,007,x,2,"a, ""b""\nc\\"\r\n'
             "\r\n"
             "02.01.2024,,008\r\n"
-            "03.01.2024,009,,1,d,shifted\r\n"
+            "03.01.2024,009,,1,d,,shifted\r\n"
         ).encode()
     )
     tables = RetailTables(spark, str(tmp_path), FROM_CSV)

@@ -9,7 +9,7 @@ from larder.errors import InputError
 from larder.operators import ordering
 from larder.operators.demand import demand_profile
 from larder.operators.scenarios import MAX_SCENARIOS, Scenario, read_scenarios
-from larder.settings import OrderPolicy, PolicyMode
+from larder.settings import OrderPolicy, PolicyMode, SafetyStock
 from tests.support import raw_table, rows, series
 
 # Forecast, stock and shelf life; then the orders that are service-first, balanced, waste-first,
@@ -86,7 +86,7 @@ def test_safety_stock_grows_with_volatility(spark):
     demand = demand.union(series(spark, 1, 5, 9, sku="C"))
     stock = spark.createDataFrame([("A", 9.0)], "sku string, current_stock double")
     profile = demand_profile(demand)
-    orders = ordering.safety_stock_orders(profile, stock, multiplier=2, safety_days=4)
+    orders = ordering.safety_stock_orders(profile, stock, SafetyStock(multiplier=2, days=4))
     assert quantities(orders, "safety_stock") == [0, 4, 16]
     assert quantities(orders) == [0, 9, 21]
 

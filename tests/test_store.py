@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from larder.errors import InputError, LarderError
-from larder.storage.scratch import materialize, shared_folder
+from larder.storage.scratch import materialize, materialized_meanwhile, shared_folder
 from larder.storage.store import Store, Table
 from tests.support import rows
 
@@ -67,6 +67,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_table_for_the_meantime_takes_only_its_own_files_with_it(spark):
+    lasting = materialize(spark.range(3))
+    with materialized_meanwhile(lasting, spark) as passing:
+        files = [Path(file.removeprefix("file://")) for file in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(LarderError, match="spark.checkpoint.dir"):
