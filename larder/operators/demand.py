@@ -29,6 +29,13 @@ def has_series_day() -> Column:
     return F.col("store_id").isNotNull() & F.col("sku").isNotNull() & F.col("date").isNotNull()
 
 
+def _with_stand_ins(sales: DataFrame) -> DataFrame:
+    stand_ins = {"store_id": F.lit(ALL_STORES), "quantity": F.col("amount")}
+    return sales.withColumns(
+        {name: value for name, value in stand_ins.items() if name not in sales.columns}
+    )
+
+
 def slim_lines(sales: DataFrame) -> DataFrame:
     """Standardized sale lines with their descriptive columns reduced to a 64-bit ``fingerprint``.
 
@@ -36,6 +43,7 @@ def slim_lines(sales: DataFrame) -> DataFrame:
     bytes. Demand needs them only to tell apart lines of the same store, SKU, day, quantity and
     amount, and two such lines share a fingerprint by chance once in 2^64 times.
     """
+    sales = _with_stand_ins(sales)
     kept = [name for name in (*SERIES_DAY, "quantity", "amount") if name in sales.columns]
     others = [F.col(f"`{name}`") for name in sorted({*sales.columns} - {*kept, "received_at"})]
     # The hash skips nulls, so it has to be told where they are.
@@ -49,12 +57,8 @@ def sale_totals(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Sales without a store column belong to the store ``ALL``, and sales without a quantity column
     are measured by their amount.
     """
-    if "store_id" not in sales.columns:
-        sales = sales.withColumn("store_id", F.lit(ALL_STORES))
-    measure = "quantity" if "quantity" in sales.columns else "amount"
-    return sales.groupBy(*by, *SERIES_DAY).agg(
-        total(measure).alias("demand"), F.count("*").alias("lines")
-    )
+    days = _with_stand_ins(sales).groupBy(*by, *SERIES_DAY)
+    return days.agg(total("quantity").alias("demand"), F.count("*").alias("lines"))
 
 
 def daily_demand(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.parsing import finite
 from larder.functions.stock_flow import stock_flow
 from larder.operators.demand import MIN_FORECAST_DAYS
 from larder.operators.keyed import lookup
@@ -37,10 +38,10 @@ POSITION_SCHEMA = (
 def dated_histories(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series with the arrays ``date``, ``demand`` and ``forecast`` in date order.
 
-    Rows without a date are left out, and a null demand or forecast counts as 0.
+    Rows without a date are left out, and a null or NaN demand or forecast counts as 0.
     """
     numbers = [
-        F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name)
+        F.coalesce(finite(F.col(name).cast("double")), F.lit(0.0)).alias(name)
         for name in ("demand", "forecast")
     ]
     history = F.sort_array(F.collect_list(F.struct("date", *numbers)))

@@ -74,7 +74,7 @@ def external_forecast_orders(
 ) -> DataFrame:
     """Orders from the outside service's forecasts for the day after the last sale."""
     tables = RetailTables(spark, data_dir, settings)
-    lines = tables.standardized(SALES).where(demand.has_series_day())
+    lines = demand.slim_lines(tables.standardized(SALES)).where(demand.has_series_day())
     tomorrow = F.date_add(demand.last_date(lines), 1)
     forecasts = latest_external_forecast(spark, data_dir).where(F.col("date") == tomorrow)
     orders = tables.orders(forecasts.withColumnRenamed("forecast", "predicted_demand"))

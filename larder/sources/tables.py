@@ -10,6 +10,8 @@ CSV_EXPORTS = "csv_exports"
 FORECAST_RESPONSES = "forecast_responses"
 ORDER_POLICIES = "order_policies"
 
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+
 # A stream may start on an empty folder, so the tables that are streamed have declared schemas.
 STREAM_SCHEMAS = {
     "till_sales": (
@@ -46,10 +48,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A raw table as a stream of the files that land in it."""
+    """A raw table as a stream of the files that land in it.
+
+    Without ``files_per_batch``, a backlog is worked off in batches that suit the cluster's size.
+    """
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # The file source takes a folder or a pattern. The braces make this a pattern, which also
     # matches a table that is a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

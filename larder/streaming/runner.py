@@ -31,7 +31,7 @@ class Pace:
     """How a stream takes its input.
 
     Attributes:
-        files_per_batch: The most files per table in one micro-batch; all there are if None.
+        files_per_batch: The most files per table in one micro-batch; if None, 128 MB per core.
         interval: Keep running, with a batch this often, such as ``"5 minutes"``. If None, the job
             works off what has landed and then returns.
     """

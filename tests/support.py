@@ -110,7 +110,10 @@ def land(folder: Path, name: str, part: pa.Table) -> None:
     """Add one more file to a table that is a folder of files."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(part, table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    final = table / f"part-{len(list(table.iterdir())):03d}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(part, table / "_landing")
+    (table / "_landing").rename(final)
 
 
 def series(spark: SparkSession, *demand: float, sku: str = "A") -> DataFrame:

@@ -1,5 +1,8 @@
 """The command line and the settings behind it."""
 
+import tomllib
+from dataclasses import asdict
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -98,3 +101,12 @@ def test_an_override_changes_only_what_it_names():
 def test_mistaken_settings_are_rejected(changes, message):
     with pytest.raises(ValueError, match=message):
         DEFAULTS.override(changes)
+
+
+def test_the_readme_states_the_real_defaults():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    stated = tomllib.loads(readme.split("```toml")[1].split("```")[0])
+    assert DEFAULTS.override(stated) == DEFAULTS
+    assert {name: set(section) for name, section in stated.items()} == {
+        name: set(section) for name, section in asdict(DEFAULTS).items()
+    }

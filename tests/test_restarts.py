@@ -1,6 +1,8 @@
 """Streams and incremental jobs end at the batch result, however the input is cut and stopped."""
 
 import random
+import threading
+import time
 from contextlib import contextmanager
 from unittest import mock
 
@@ -165,3 +167,19 @@ def test_a_stream_keeps_its_state_in_rocksdb_without_changing_the_session(spark,
     stock.stream_stock_on_hand(spark, odd_dir, str(tmp_path))
     assert "RocksDBStateStoreProvider" in (tmp_path / "_stream/offsets/0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_stream_with_an_interval_waits_for_more_files(spark, tmp_path, output_dir):
+    store = Store(spark, output_dir)
+
+    def land_more_after_the_first_batch() -> None:
+        deadline = time.monotonic() + 120
+        while not store.commits() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        land(tmp_path, "till_sales", raw_table("till_sales", [sale(1, 3)]))
+
+    land(tmp_path, "till_sales", raw_table("till_sales", [sale(1, 2)]))
+    threading.Thread(target=land_more_after_the_first_batch, daemon=True).start()
+    with stopped_at_commit(2, after_marker=True):
+        sales.stream_daily_demand(spark, str(tmp_path), output_dir, Pace(interval="1 second"))
+    assert rows(store.read(sales.DAILY_DEMAND), "demand", "lines") == [(5, 2)]
