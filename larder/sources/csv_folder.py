@@ -9,7 +9,7 @@ from larder.errors import InputError
 from larder.functions.csv_text import BYTE_ORDER_MARK, first_record, split_fields
 from larder.schemas import Kind
 from larder.storage.files import Files
-from larder.storage.scratch import empty_table
+from larder.storage.scratch import empty_table, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -19,9 +19,9 @@ def read_csv_input(
 ) -> DataFrame:
     """One input as text columns under the file's own headers, ready for cleaning.
 
-    The file may also be a folder of parts with the same header. A missing or empty file gives an
-    empty table. Short records are padded with nulls; one that is longer than the header has
-    shifted fields and is left out.
+    The file may also be a folder of parts with the same header. It is parsed once into a scratch
+    table. A missing or empty file gives an empty table. Short records are padded with nulls; those
+    longer than the header have shifted fields, and are left out with a warning.
 
     Raises:
         InputError: The folder itself does not exist.
@@ -41,11 +41,11 @@ def read_csv_input(
         for position, name in enumerate(header)
     ]
     schema = "".join(f"field_{position} string, " for position in range(len(names)))
-    # Spark puts the text of a record with too few or too many fields in ``misfit``, but can tell
-    # only if it parses every column.
-    records = spark.read.option("columnPruning", False).csv(
-        path, f"{schema}misfit string", header=True, columnNameOfCorruptRecord="misfit", **dialect
-    )
+    # Spark puts the text of a record with too few or too many fields in ``misfit``.
+    reader = spark.read.options(header=True, columnNameOfCorruptRecord="misfit", **dialect)
+    records = materialize(reader.csv(path, f"{schema}misfit string"))
     misfit = F.col("misfit")
-    fits = misfit.isNull() | (F.size(split_fields(first_record(misfit))) <= len(names))
-    return records.where(fits).drop("misfit").toDF(*names)
+    too_long = misfit.isNotNull() & (F.size(split_fields(first_record(misfit))) > len(names))
+    if rejected := records.where(too_long).count():
+        logger.warning("%d records of %s are longer than its header and left out", rejected, path)
+    return records.where(~too_long).drop("misfit").toDF(*names)

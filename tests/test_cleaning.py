@@ -50,7 +50,7 @@ def test_missing_required_columns_are_named(spark):
         check_columns(spark.createDataFrame([("",)], ["sku"]), SALES)
 
 
-def test_a_csv_folder_is_read_by_its_own_headers(spark, tmp_path):
+def test_a_csv_folder_is_read_by_its_own_headers(spark, tmp_path, caplog):
     # A made-up export with a byte-order mark, a repeated header, and a short and a long record.
     (tmp_path / "sales.csv").write_bytes(
         (
@@ -67,6 +67,8 @@ def test_a_csv_folder_is_read_by_its_own_headers(spark, tmp_path):
         (day(2), "008", None, None, "008"),
     ]
     assert rows(tables.daily_demand) == [("ALL", "007", day(1), 2.0), ("ALL", "008", day(2), 0.0)]
+    assert tables.raw(SALES).count() == 2
+    assert "1 records of" in caplog.text
 
 
 def test_a_missing_or_empty_csv_file_is_an_empty_table(spark, tmp_path):

@@ -1,5 +1,6 @@
 """The nightly run from end to end."""
 
+import json
 from pathlib import Path
 from unittest import mock
 
@@ -10,6 +11,7 @@ from larder.errors import InputError, StageFailed
 from larder.plans import nightly
 from larder.plans.backtest_sql import BACKTEST_LEDGER, POLICY_BACKTEST_JOB
 from larder.plans.features_sql import FEATURE_TABLE
+from larder.plans.ingestion import source_fallback_job
 from larder.plans.ordering_sql import order_quantity, with_stock_and_shelf_life
 from larder.plans.reports_sql import RUN_SUMMARY
 from larder.storage.store import Store
@@ -92,3 +94,34 @@ def test_every_stage_takes_overrides(spark, odd_dir, result):
     assert len(orders) > result.count()
     assert {order.order_qty % 12 for order in orders if order.order_qty} == {0}
     assert {order.service_level for order in orders} == {None}
+
+
+def test_a_csv_folder_with_only_the_required_columns_is_enough(spark, tmp_path, output_dir):
+    days = "".join(f"{number}.1.2024,A,5\n" for number in range(1, 15))
+    (tmp_path / "sales.csv").write_text(f"Datum,Artikel,Menge\n{days}")
+    (tmp_path / "inventory.csv").write_text("Artikel,Menge\nA,2\n")
+    (tmp_path / "products.csv").write_text("Artikel\nA\nA\n")
+    settings = FEW_TREES.override({"source": {"format": "csv"}})
+    orders = nightly.replenishment_job(spark, str(tmp_path), output_dir, settings)
+    assert rows(orders, "store_id", "sku", "expiration_days", "order_qty") == [("ALL", "A", 7, 3)]
+    summary = dict(rows(Store(spark, output_dir).latest().read("summary")))
+    assert (summary["products_duplicates"], summary["losses_rows"]) == (1, 0)
+
+
+def test_one_ingested_load_can_be_run_on_its_own(spark, tmp_path):
+    sales = [{"Период": f"{number}.1.2024", "Код": "A", "Количество": 5} for number in range(1, 15)]
+    bodies = {
+        "sales": sales,
+        "inventory": [{"Date": "31.12.2024", "Code": "A", "balance": 1}],
+        "products": {"items": [{"item_code": "A", "item_information": [{"ExpirationDays": 0.8}]}]},
+        "losses": [],
+    }
+    replies = [
+        {"response_id": n, "load_id": 7, "feed": feed, "http_status": 200, "body": json.dumps(body)}
+        for n, (feed, body) in enumerate(bodies.items())
+    ]
+    loads_dir = str(tmp_path / "loads")
+    source_fallback_job(spark, write_tables(tmp_path / "raw", feed_responses=replies), loads_dir)
+    settings = FEW_TREES.override({"source": {"format": "load", "load_id": 7}})
+    orders = nightly.replenishment_job(spark, loads_dir, settings=settings)
+    assert rows(orders, "forecast_demand", "current_stock", "order_qty") == [(5, 1, 3)]
