@@ -49,11 +49,13 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def materialized_meanwhile(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+def materialized_meanwhile(
+    rows: DataFrame, spark: SparkSession, partition_by: str | None = None
+) -> Iterator[DataFrame]:
     """``rows`` as a scratch table of the session ``spark``, removed when the block ends."""
     folder, remove = Files(spark).temporary_folder(shared_folder(spark))
     try:
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     finally:
         remove()
