@@ -37,12 +37,11 @@ def pseudonymize(
         kinds_column: Where to list the kind of each replaced value; it replaces a column so named.
     """
     rewritten = _rewritten(F.col("text"), formats, secret, direction=1)
-    beside = docs.select(F.struct("*").alias("row"), rewritten.alias("new"))
-    row = F.col("row").withField("text", F.col("new.text"))
-    if kinds_column:
-        row = row.withField(kinds_column, F.col("new.kinds"))
-    # As the output of a generator, the new text is not computed again for a filter that follows.
-    return beside.select(F.inline(F.array(row)))
+    if kinds_column is None:
+        return docs.withColumn("text", rewritten["text"])
+    both = F.col(kinds_column)
+    parted = {"text": both["text"], kinds_column: both["kinds"]}
+    return docs.withColumn(kinds_column, rewritten).withColumns(parted)
 
 
 def restore(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
