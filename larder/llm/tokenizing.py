@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -9,15 +10,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 
 from larder.llm.batches import Batches, binary_values, bounds_of, flat_values, slices
 
+_SLICE_BYTES = 12 * 2**20
 _CACHE_BYTES = 128 * 2**20
 _BYTES_PER_ENTRY = 130
 _WORDS_PER_CALL = 32
 # The first bytes of UTF-8 characters that are certainly not white space.
 _STARTS_A_WORD = np.isin(range(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_IS_LETTER = np.isin(range(256), list(string.ascii_letters.encode()))
+_ENDS_A_WORD = np.isin(range(256), list(b'!"#$%&()*+,./:;=?'))
 _PROBE = "It's  a\tprobe,\n\n of 12 345 Wörter … in the   text. \n"
 
 
@@ -50,15 +55,16 @@ def encode_batches(
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """For each slice of a task's rows: ``doc_id``, the ids of all texts, and each text's bounds."""
     encoder = Encoder(vocabulary)
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _SLICE_BYTES):
         yield batch["doc_id"], *encoder.encode(batch["text"])
 
 
 class Encoder:
     """Gives the ids that the tokenizer would, but asks it about each distinct word only once.
 
-    Byte-level and word-level tokenizers never merge across the space before a word, so a text can
-    be cut there. A tokenizer that encodes a probe text differently once it is cut gets whole texts.
+    Byte-level and word-level tokenizers never merge across the space before a word, nor a letter
+    with the punctuation after it, so a text can be cut there. A tokenizer that encodes a probe text
+    differently once it is cut gets whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -69,60 +75,71 @@ class Encoder:
         self._tokenizer.post_processor = None
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
-        words, _ = _cut_before_words(pa.array([_PROBE]))
+        probe = " ".join([*map(str, self._tokenizer.get_added_tokens_decoder().values()), _PROBE])
+        words, _ = _cut_into_words(pa.array([probe]))
         by_word = [token for word in words.to_pylist() for token in self._tokenize(word).ids]
-        self._cuts_words = by_word == self._tokenize(_PROBE).ids
+        self._cuts_words = by_word == self._tokenize(probe).ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text's ids."""
         if self._cuts_words:
-            words, first_words = _cut_before_words(texts)
+            words, first_words = _cut_into_words(texts)
         else:
             words, first_words = texts, np.arange(len(texts) + 1)
         coded = words.dictionary_encode()
-        per_word = self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = flat_values(per_word.take(coded.indices), self._vocabulary.dtype)
+        per_word = self._ids_of(coded.dictionary).take(coded.indices)
+        ids, word_bounds = flat_values(per_word, self._vocabulary.dtype)
         bounds = word_bounds[first_words]
         return np.insert(ids, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        self._learn([word for word in words if word not in self._known])
-        return pa.array([self._known[word] for word in words], pa.large_binary())
-
-    def _learn(self, words: list[str]) -> None:
-        """Tokenize several words per call, and hand each token to the word in which it starts."""
-        word_starts = bounds_of([len(word) for word in words])
-        per_call = _WORDS_PER_CALL if self._cuts_words else 1
-        calls = [
-            at
-            for at, word in enumerate(words)
-            if at % per_call == 0 or word[0] != " " or not word[1:2].strip()
-        ]
+        keys = words.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._known.get, keys)), pa.binary())
+        is_new = known.is_null()
+        new_words = words.filter(is_new)
+        learnt = self._tokenize_words(new_words)
+        self._known.update(zip(keys[np.array(is_new)], np.array(learnt), strict=True))
+        self._known_bytes += _BYTES_PER_ENTRY * len(learnt) + new_words.nbytes + learnt.nbytes
+        return pc.replace_with_mask(known, is_new, learnt)
+
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """Words that could be cut apart again share a call; each gets the tokens starting in it."""
+        data, bounds = flat_values(words)
+        joins_the_last = _safe_cuts(data, bounds)[bounds[:-1]] & self._cuts_words
+        joins_the_last[::_WORDS_PER_CALL] = False
+        calls = np.flatnonzero(~joins_the_last)
         ids, starts, counts = array("I"), array("q"), []
-        for first, end in pairwise([*calls, len(words)]):
-            tokens = self._tokenize("".join(words[first:end]))
+        for first, end in pairwise([*bounds[calls].tolist(), len(data)]):
+            tokens = self._tokenize(str(data[first:end], "utf-8"))
             ids.fromlist(tokens.ids)
             starts.fromlist([start for start, _ in tokens.offsets])
             counts.append(len(tokens))
+        word_starts = bounds_of(pc.utf8_length(words).to_numpy())
         token_starts = np.asarray(starts) + np.repeat(word_starts[calls], counts)
         flat = np.asarray(ids).astype(self._vocabulary.dtype)
-        per_word = binary_values(flat, np.searchsorted(token_starts, word_starts))
-        self._known.update(zip(words, per_word.to_numpy(zero_copy_only=False), strict=True))
-        self._known_bytes += _BYTES_PER_ENTRY * len(words) + word_starts[-1] + flat.nbytes
+        return binary_values(flat, np.searchsorted(token_starts, word_starts))
 
     def _tokenize(self, text: str) -> Encoding:
         return self._tokenizer.encode(text, add_special_tokens=False)
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All texts cut before each space that a word follows, and the bounds of each text's parts."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut wherever that is safe, and the bounds of each text's parts."""
     data, text_bounds = flat_values(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = _STARTS_A_WORD[data[spaces + 1]]
-    is_cut[text_bounds - 1] = False
+    is_cut = _safe_cuts(data, text_bounds)
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_values(data, cuts).view(pa.string()), np.searchsorted(cuts, text_bounds)
+
+
+def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Before which bytes a cut is safe. What follows a value's last byte is not its to judge by."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces] = _STARTS_A_WORD[data[spaces + 1]]
+    before_marks = np.flatnonzero((data[1:] >= ord("!")) & (data[1:] <= ord("?")))
+    is_cut[before_marks + 1] = _IS_LETTER[data[before_marks]] & _ENDS_A_WORD[data[before_marks + 1]]
+    is_cut[bounds - 1] = False
+    return is_cut
