@@ -135,10 +135,11 @@ def _write_iban(value: Column, numbers: Column) -> Column:
 
 
 def _read_american_phone(value: Column) -> Column:
-    """The ten national digits. Area code and exchange never start with 0 or 1."""
+    """The ten national digits. An area code or exchange starts with 0 or 1 only if it did."""
 
     def symbol(digit: Column, at: Column) -> Column:
-        return F.when(at.isin(0, 3), _symbol(digit, 2, 8)).otherwise(_symbol(digit, 0, 10))
+        leading = F.when(digit < 2, _symbol(digit, 0, 2)).otherwise(_symbol(digit, 2, 8))
+        return F.when(at.isin(0, 3), leading).otherwise(_symbol(digit, 0, 10))
 
     return F.transform(F.slice(_numbers(value), -10, 10), symbol)
 
@@ -224,10 +225,7 @@ FORMATS = (
     ),
     Format(
         "phone",
-        _standing_alone(
-            r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
-            r"|\+1 ?[2-9]\d\d[2-9]\d{6}"
-        ),
+        _standing_alone(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"),
         _read_american_phone,
         _write_last_digits,
     ),
