@@ -52,34 +52,36 @@ def _stock_flow(
         row = np.searchsorted(timeline, owner * _DAYS_PER_SERIES + due_date)
         return np.where(row < ends[owner], row, never)
 
-    def row_expiring(owner, arrival_row, life):
-        row = arrival_row + np.maximum(np.ceil(life), 1)
-        return np.where(row < ends[owner], row, never).astype(np.int64)
+    def rows_lasted(life):
+        return np.maximum(np.ceil(life), 1)
 
-    # Deliveries and expiries are booked ahead on the row where they will take effect. The extra
-    # slot takes those that fall after a series' last row.
-    arriving, expiring = np.zeros(never + 1, np.int64), np.zeros(never + 1)
+    # Deliveries and their expiries are booked ahead on the row where they will take effect. The
+    # extra slot takes those that fall after a series' last row.
+    arriving, expiring = np.zeros((2, never + 1), np.int64)
     owner, due_date, units = _entries(open_orders)
     np.add.at(arriving, row_due(owner, due_date), units)
-    owner, life, units = _entries(batches)
-    np.add.at(expiring, row_expiring(owner, starts[owner] - 1, life), units)
     delivery_row = row_due(series, date + terms["lead_time_days"][series] + 1)
-    expiry_row = row_expiring(series, np.arange(never), terms["shelf_life"][series])
+    expiry_row = np.arange(never) + rows_lasted(terms["shelf_life"][series])
+    expiry_row = np.where(expiry_row < ends[series], expiry_row, never).astype(np.int64)
 
     # The oldest units sell first, so the stock is always the newest units received. Whatever
-    # exceeds the deliveries that are still in date has expired; no list of batches is needed.
-    stock = np.bincount(owner, units, len(days)).astype(float)
-    in_date = stock.copy()
+    # exceeds the receipts that are still in date has expired; no list of batches is needed.
+    # Opening batches may be fractional. They are added up afresh on each row and deliveries are
+    # counted as integers, so that a batch which expires leaves no rounding error behind.
+    holder, life, opening_units = _entries(batches)
+    stock = np.bincount(holder, opening_units, len(days)).astype(float)
+    delivered = np.zeros(len(days), np.int64)
     waste, stock_before, sold = np.zeros((3, never))
     placed = np.zeros(never, np.int64)
     live = np.arange(len(days))
     for step in range(lengths.max(initial=0)):
         live = live[lengths[live] > step]
         row = starts[live] + step
-        in_date[live] -= expiring[row]
-        kept = np.clip(in_date[live], 0, stock[live])
+        opening = np.bincount(holder, opening_units * (rows_lasted(life) > step + 1), len(days))
+        delivered[live] -= expiring[row]
+        kept = np.clip(opening[live] + delivered[live], 0, stock[live])
         waste[row] = stock[live] - kept
-        in_date[live] += arriving[row]
+        delivered[live] += arriving[row]
         expiring[expiry_row[row]] += arriving[row]
         stock_before[row] = kept + arriving[row]
         sold[row] = np.clip(demand[row], 0, stock_before[row])

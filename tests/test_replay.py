@@ -1,6 +1,7 @@
 """Stock ledgers: worked examples, bookkeeping identities and resuming."""
 
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from larder.schemas import SERIES
 from larder.settings import DEFAULTS, OrderPolicy, PolicyMode
 from larder.storage.scratch import materialize
 from larder.storage.store import Store
-from tests.support import DEMAND_SCHEMA, assert_same_rows, by_date, day, series
+from tests.support import DEMAND_SCHEMA, assert_same_rows, by_date, day, rows, series
 
 KEYS = ["policy_id", *SERIES]
 SCENARIOS = [
@@ -31,10 +32,24 @@ def ledger_of(spark, demand, forecast, shelf_life=7, **conditions):
     return materialize(replay.ledger(replay.replay(histories, [scenario], shelf_life)))
 
 
-def replayed(days, positions=None):
+def replayed(days, positions=None, scenarios=SCENARIOS):
     """Days replayed under all the scenarios. Their SKU spells their shelf life."""
     shelf_life = F.col("sku").cast("double")
-    return replay.replay(replay.dated_histories(days), SCENARIOS, shelf_life, positions)
+    return replay.replay(replay.dated_histories(days), scenarios, shelf_life, positions)
+
+
+def ledger_in_three_parts(days, scenarios=SCENARIOS):
+    """Sixty days replayed twenty at a time, each part from the closing positions of the last."""
+    positions, ledgers = None, []
+    for start in (1, 21, 41):
+        twenty = days.where(F.col("date").between(day(start), day(start + 19)))
+        part = replayed(twenty, positions, scenarios)
+        ledgers.append(replay.ledger(part, KEYS))
+        closing = replay.closing_positions(part, KEYS)
+        if positions is not None:
+            closing = closing.unionByName(positions.join(closing, KEYS, "left_anti"))
+        positions = materialize(closing)
+    return ledgers[0].union(ledgers[1]).union(ledgers[2])
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +82,59 @@ def test_batches_expire_and_the_oldest_sells_first(spark):
     assert by_date(ledger, "order_placed") == [0, 10, 5, 3, 10]
 
 
+def test_an_expired_fractional_batch_leaves_no_rounding_error(spark):
+    ledger = ledger_of(spark, [30, 0, 0, 0], forecast=10, shelf_life=4, initial_stock=22.3)
+    assert by_date(ledger, "order_placed") == [10, 0, 0, 0]
+    assert by_date(ledger, "waste") == [0, 0, 0, 0]
+
+
+def orders_of_a_batch_list(days, shelf_life: float, opening: Fraction, lead_time: int) -> list[int]:
+    """Service-first orders for ``(date, demand, forecast)`` rows, in exact arithmetic."""
+    batches, open_orders, placed = [[shelf_life, opening]], [], []
+    for date, demand, forecast in days:
+        batches = [[life - 1, units] for life, units in batches if life > 1]
+        batches.append([shelf_life, sum(units for due, units in open_orders if due <= date)])
+        open_orders = [(due, units) for due, units in open_orders if due > date]
+        for batch in batches:
+            sold = min(demand, batch[1])
+            demand, batch[1] = demand - sold, batch[1] - sold
+        need = forecast - sum(units for _, units in batches)
+        placed.append(max(int(need), 1) if need > 0 else 0)
+        open_orders.append((date + lead_time + 1, placed[-1]))
+    return placed
+
+
+def test_orders_agree_with_a_plain_list_of_batches_also_when_resumed(spark):
+    chance = random.Random(5)
+    histories = {
+        (f"S{store}", life): [
+            (number, chance.choice([0, 0, 3, 7, 30]), chance.choice([10, 10, 25]))
+            for number in sorted(chance.sample(range(1, 61), 30))
+        ]
+        for store in range(20)
+        for life in ("1", "2.5", "4", "7", "15")
+    }
+    openings = [Fraction(tenths, 10) for tenths in (1, 223, 487, 3009)]
+    scenarios = [
+        Scenario(OrderPolicy(PolicyMode.SERVICE_FIRST), n % 3, float(opening), policy_id=n)
+        for n, opening in enumerate(openings)
+    ]
+    days = [
+        (*key, day(number), float(demand), float(forecast))
+        for key, history in histories.items()
+        for number, demand, forecast in history
+    ]
+    frame = spark.createDataFrame(days, f"{DEMAND_SCHEMA}, forecast double")
+    expected = [
+        units
+        for n, opening in enumerate(openings)
+        for (_, life), history in sorted(histories.items())
+        for units in orders_of_a_batch_list(history, float(life), opening, n % 3)
+    ]
+    ledger = ledger_in_three_parts(materialize(frame), scenarios)
+    assert [units for *_, units in rows(ledger, *KEYS, "date", "order_placed")] == expected
+
+
 def test_ordering_ignores_what_is_in_transit(spark):
     ledger = ledger_of(spark, [0, 0, 0, 0], forecast=10, lead_time_days=2, initial_stock=0)
     assert by_date(ledger, "order_placed") == [10, 10, 10, 0]
@@ -113,16 +181,7 @@ def test_a_replay_orders_by_the_same_rule_as_real_orders(random_days):
 
 
 def test_a_replay_in_three_parts_equals_one_in_a_single_go(random_days):
-    positions, ledgers = None, []
-    for start in (1, 21, 41):
-        days = random_days.where(F.col("date").between(day(start), day(start + 19)))
-        part = replayed(days, positions)
-        ledgers.append(replay.ledger(part, KEYS))
-        closing = replay.closing_positions(part, KEYS)
-        if positions is not None:
-            closing = closing.unionByName(positions.join(closing, KEYS, "left_anti"))
-        positions = materialize(closing)
-    in_parts = ledgers[0].union(ledgers[1]).union(ledgers[2])
+    in_parts = ledger_in_three_parts(random_days)
     assert_same_rows(in_parts.toArrow(), replay.ledger(replayed(random_days), KEYS).toArrow())
 
 
