@@ -7,32 +7,40 @@ from pyspark.sql import functions as F
 
 from larder.settings import OrderPolicy, PolicyMode
 
-# The part of the shelf life within which each mode expects stock to sell; None sets no limit.
-_SELLING_SHARE = {
-    PolicyMode.SERVICE_FIRST: None,
-    PolicyMode.BALANCED: 1.0,
-    PolicyMode.WASTE_FIRST: 0.5,
-}
+LIMITS = ("min_order_quantity", "max_order_quantity", "round_to_pallet", "pallet_size")
+
+# The part of the shelf life within which a mode expects stock to sell. The others set no limit.
+_SELLING_SHARE = {PolicyMode.BALANCED: 1.0, PolicyMode.WASTE_FIRST: 0.5}
 
 
 def policy_terms(policy: OrderPolicy) -> Column:
     """A policy as a struct, so that one plan can apply a different policy to each row."""
-    by_pallet = policy.round_to_pallet and policy.pallet_size > 0
+    return terms_of(F.lit(str(policy.mode)), *(F.lit(getattr(policy, name)) for name in LIMITS))
+
+
+def terms_of(
+    mode: Column, minimum: Column, maximum: Column, round_to_pallet: Column, pallet_size: Column
+) -> Column:
+    """:func:`policy_terms` for a mode and the ``LIMITS`` that arrive as data."""
+    shares = [F.when(mode == str(name), share) for name, share in _SELLING_SHARE.items()]
+    lot_size = F.when(round_to_pallet & (pallet_size > 0), pallet_size).otherwise(1)
     return F.struct(
-        F.lit(_SELLING_SHARE[policy.mode]).cast("double").alias("selling_share"),
-        F.lit(policy.min_order_quantity).cast("long").alias("minimum"),
-        F.lit(policy.max_order_quantity).cast("long").alias("maximum"),
-        F.lit(policy.pallet_size if by_pallet else 1).cast("long").alias("lot_size"),
+        F.coalesce(*shares).alias("selling_share"),
+        minimum.cast("long").alias("minimum"),
+        maximum.cast("long").alias("maximum"),
+        lot_size.cast("long").alias("lot_size"),
     )
 
 
-def raw_quantity(forecast: Column, stock: Column, shelf_life: Column, terms: Column) -> Column:
-    """The shortfall against the forecast, limited to what can sell before it expires.
+def raw_quantity(
+    forecast: Column, stock: Column, shelf_life: Column, terms: Column, buffer: Column | float = 0.0
+) -> Column:
+    """The shortfall against the forecast plus a buffer, limited to what can sell before it expires.
 
     A shelf life of 0 or less sets no limit. The result is fractional and never negative.
     """
     room = F.when(shelf_life > 0, terms["selling_share"] * shelf_life * forecast - stock)
-    return F.greatest(F.least(forecast - stock, room), F.lit(0.0))
+    return F.greatest(F.least(forecast + buffer - stock, room), F.lit(0.0))
 
 
 def within_limits(quantity: Column, terms: Column) -> Column:
@@ -46,16 +54,24 @@ def in_whole_lots(units: Column, terms: Column) -> Column:
 
 
 def order_quantity(
-    forecast: Column, stock: Column, shelf_life: Column, terms: Column, *, nearest: bool = False
+    forecast: Column,
+    stock: Column,
+    shelf_life: Column,
+    terms: Column,
+    *,
+    buffer: Column | float = 0.0,
+    nearest: bool = False,
 ) -> Column:
     """The units to order under :func:`policy_terms`.
 
-    It is 0 when stock covers the forecast, and null when either is unknown. Any shortfall orders
-    at least the minimum. Fractions are cut off, or with ``nearest`` rounded half to even.
+    It is 0 when stock covers the forecast and the ``buffer``, and null when one is unknown. Any
+    shortfall orders at least the minimum. Fractions are cut off, or with ``nearest`` rounded half
+    to even.
     """
-    quantity = raw_quantity(forecast, stock, shelf_life, terms)
+    quantity = raw_quantity(forecast, stock, shelf_life, terms, buffer)
     units = within_limits(F.rint(quantity) if nearest else quantity, terms)
-    return F.when(forecast > stock, in_whole_lots(units, terms)).when(forecast <= stock, 0)
+    target = forecast + buffer
+    return F.when(target > stock, in_whole_lots(units, terms)).when(target <= stock, 0)
 
 
 def safety_stock(demand_std: Column, multiplier: float, days: float) -> Column:

@@ -24,7 +24,10 @@ def attach_forecast(
     """
     if isinstance(forecast, DataFrame):
         keys = [key for key in SERIES_DAY if key in forecast.columns]
-        rows = lookup(demand, forecast.select(*keys, "forecast"), keys)
+        table = forecast.select(*keys, "forecast")
+        # On the whole key neither side has a hot value, and a plain join reuses their partitions.
+        is_whole_key = keys == SERIES_DAY
+        rows = demand.join(table, keys, "left") if is_whole_key else lookup(demand, table, keys)
     else:
         value = forecast(F.col("date")) if callable(forecast) else F.lit(forecast)
         rows = demand.withColumn("forecast", value)

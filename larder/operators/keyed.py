@@ -30,6 +30,21 @@ def lookup(
     return rows.join(table, same_key, "left").drop(*renamed.values()).withColumns(filled)
 
 
+def lookup_all(
+    rows: DataFrame,
+    tables: Sequence[DataFrame],
+    keys: Sequence[str],
+    defaults: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """:func:`lookup` in several tables with the same keys, which are first merged into one.
+
+    A second lookup on the same keys would reuse the partitions of the first, and Spark would then
+    split a hot key in neither.
+    """
+    merged = reduce(lambda left, right: left.join(right, list(keys), "full"), tables)
+    return lookup(rows, merged, keys, defaults)
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
 ) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.order_rules import order_quantity, policy_terms, raw_quantity, safety_stock
-from larder.operators.keyed import lookup
-from larder.operators.products import with_shelf_life
-from larder.operators.scenarios import Scenario, under_scenarios
+from larder.operators.keyed import lookup, lookup_all
+from larder.operators.products import NO_SHELF_LIFE, shelf_lives, with_shelf_life
+from larder.operators.scenarios import Scenarios, under_scenarios
 from larder.schemas import SERIES
 from larder.settings import OrderPolicy, PolicyMode, SafetyStock
 
+_NEVER_COUNTED = {"current_stock": 0.0}
+
 
 def _situation() -> tuple[Column, Column, Column]:
     return F.col("forecast_demand"), F.col("current_stock"), F.col("expiration_days")
@@ -21,7 +23,7 @@ def _situation() -> tuple[Column, Column, Column]:
 def with_current_stock(rows: DataFrame, stock: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``current_stock`` from a table of stock on hand, 0 for a SKU that was never counted."""
     keys = [key for key in (*by, *SERIES) if key in stock.columns]
-    return lookup(rows, stock.select(*keys, "current_stock"), keys, {"current_stock": 0.0})
+    return lookup(rows, stock.select(*keys, "current_stock"), keys, _NEVER_COUNTED)
 
 
 def order_inputs(
@@ -33,7 +35,17 @@ def order_inputs(
     further columns on which all three tables must agree.
     """
     rows = forecasts.select(*by, *SERIES, F.col("predicted_demand").alias("forecast_demand"))
-    return with_shelf_life(with_current_stock(rows, stock, by), products, by)
+    return _with_stock_and_shelf_life(rows, stock, products, by)
+
+
+def _with_stock_and_shelf_life(
+    rows: DataFrame, stock: DataFrame, products: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    if "store_id" in stock.columns:
+        return with_shelf_life(with_current_stock(rows, stock, by), products, by)
+    keys = [*by, "sku"]
+    per_sku = [stock.select(*keys, "current_stock"), shelf_lives(products, by)]
+    return lookup_all(rows, per_sku, keys, _NEVER_COUNTED | NO_SHELF_LIFE)
 
 
 def recommend_orders(inputs: DataFrame, policy: OrderPolicy = OrderPolicy()) -> DataFrame:
@@ -50,7 +62,7 @@ def orders_by_mode(inputs: DataFrame, limits: OrderPolicy = OrderPolicy()) -> Da
     return inputs.withColumns(quantities)
 
 
-def orders_by_policy(inputs: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
+def orders_by_policy(inputs: DataFrame, scenarios: Scenarios) -> DataFrame:
     """Each series' order under each of several policies."""
     return under_scenarios(inputs, scenarios).select(
         "policy_id",
@@ -86,3 +98,24 @@ def safety_stock_orders(
         target.alias("target_stock"),
         F.greatest(target - F.col("current_stock"), F.lit(0.0)).alias("order_qty"),
     )
+
+
+def buffered_orders_by_policy(
+    profile: DataFrame,
+    stock: DataFrame,
+    products: DataFrame,
+    scenarios: Scenarios,
+    safety: SafetyStock = SafetyStock(),
+) -> DataFrame:
+    """Whole units up to the forecast plus a safety stock, under each of several policies.
+
+    The buffer raises the need but not what can sell before it expires, so shelf life caps it.
+    """
+    buffer = safety_stock(F.col("demand_std"), safety.multiplier, safety.days)
+    forecasts = profile.select(
+        *SERIES, F.col("predicted_demand").alias("forecast_demand"), buffer.alias("safety_stock")
+    )
+    quantity = order_quantity(*_situation(), F.col("terms"), buffer=F.col("safety_stock"))
+    inputs = _with_stock_and_shelf_life(forecasts, stock, products)
+    columns = ["policy_id", *SERIES, "policy_mode", *_situation(), "safety_stock"]
+    return under_scenarios(inputs, scenarios).select(*columns, quantity.alias("order_qty"))

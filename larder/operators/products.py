@@ -11,25 +11,32 @@ from larder.settings import DEFAULT_SHELF_LIFE
 
 UNKNOWN = "unknown"
 
+# What stands in for a SKU that has no record.
+NO_SHELF_LIFE = {"expiration_days": DEFAULT_SHELF_LIFE}
+NO_CATEGORY = {"category": UNKNOWN}
 
-def with_shelf_life(rows: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``expiration_days``: the shortest on record for the SKU, a missing one counting as 7."""
-    keys = [*by, "sku"]
+
+def shelf_lives(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each SKU's ``expiration_days``: the shortest on record, a missing one counting as 7."""
     days = F.coalesce("expiration_days", F.lit(DEFAULT_SHELF_LIFE))
-    shortest = (
-        with_optional(products, "expiration_days")
-        .groupBy(keys)
-        .agg(F.min(days).alias("expiration_days"))
-    )
-    return lookup(rows, shortest, keys, {"expiration_days": DEFAULT_SHELF_LIFE})
+    per_sku = with_optional(products, "expiration_days").groupBy(*by, "sku")
+    return per_sku.agg(F.min(days).alias("expiration_days"))
+
+
+def categories(products: DataFrame) -> DataFrame:
+    """Each SKU's ``category``: its first in code point order."""
+    per_sku = with_optional(products, "category").groupBy("sku")
+    return per_sku.agg(F.min("category").alias("category"))
+
+
+def with_shelf_life(rows: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the SKU's ``expiration_days``, or 7."""
+    return lookup(rows, shelf_lives(products, by), [*by, "sku"], NO_SHELF_LIFE)
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``category``: the SKU's first in code point order, or ``unknown``."""
-    categories = (
-        with_optional(products, "category").groupBy("sku").agg(F.min("category").alias("category"))
-    )
-    return lookup(rows, categories, ["sku"], {"category": UNKNOWN})
+    """Add the SKU's ``category``, or ``unknown``."""
+    return lookup(rows, categories(products), ["sku"], NO_CATEGORY)
 
 
 def current_records(revisions: DataFrame) -> DataFrame:

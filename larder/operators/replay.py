@@ -13,7 +13,7 @@ from larder.functions.parsing import finite
 from larder.functions.stock_flow import stock_flow
 from larder.operators.demand import MIN_FORECAST_DAYS
 from larder.operators.keyed import lookup
-from larder.operators.scenarios import Scenario, under_scenarios
+from larder.operators.scenarios import Scenarios, under_scenarios
 from larder.schemas import SERIES
 
 LEDGER_COLUMNS = {
@@ -61,7 +61,7 @@ def mean_histories(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def replay(
     histories: DataFrame,
-    scenarios: Sequence[Scenario],
+    scenarios: Scenarios,
     shelf_life: Column | float,
     positions: DataFrame | None = None,
 ) -> DataFrame:

@@ -1,25 +1,19 @@
 """Ordering policies, with their delivery conditions, applied side by side."""
 
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.errors import InputError
-from larder.functions.order_rules import policy_terms
+from larder.functions.order_rules import LIMITS, terms_of
+from larder.functions.parsing import finite
+from larder.schemas import SERIES
 from larder.settings import OrderPolicy, PolicyMode, ReplaySettings
 
 logger = logging.getLogger(__name__)
 
-# Scenarios are settings and become part of the plan, so a table of them must stay small.
-MAX_SCENARIOS = 1000
-
-_LIMITS = ("min_order_quantity", "max_order_quantity", "round_to_pallet", "pallet_size")
-_CONDITIONS = ("policy_id", "lead_time_days", "initial_stock")
-
 
 @dataclass(frozen=True)
 class Scenario:
@@ -30,59 +24,67 @@ class Scenario:
     initial_stock: float = ReplaySettings.initial_stock
     policy_id: int = 0
 
-    def columns(self) -> dict[str, Column]:
-        """The scenario as literals by name. A negative lead time or stock counts as none."""
-        stock = self.initial_stock if 0 < self.initial_stock < math.inf else 0
-        return {
-            "policy_id": F.lit(self.policy_id).cast("long"),
-            "policy_mode": F.lit(str(self.policy.mode)),
-            "terms": policy_terms(self.policy),
-            "lead_time_days": F.lit(max(self.lead_time_days, 0)),
-            "initial_stock": F.lit(float(stock)),
+    def literals(self) -> dict[str, Column]:
+        """Its settings under the column names of a policy table."""
+        settings = {
+            "policy_id": self.policy_id,
+            "policy_mode": str(self.policy.mode),
+            **{name: getattr(self.policy, name) for name in LIMITS},
+            "lead_time_days": self.lead_time_days,
+            "initial_stock": float(self.initial_stock),
         }
+        return {name: F.lit(value) for name, value in settings.items()}
 
 
-def read_scenarios(policies: DataFrame) -> list[Scenario]:
-    """The scenarios of a policy table. Nulls take the defaults; unknown modes are balanced.
-
-    Raises:
-        InputError: The table has more than ``MAX_SCENARIOS`` rows.
-    """
-    rows = policies.take(MAX_SCENARIOS + 1)
-    if len(rows) > MAX_SCENARIOS:
-        raise InputError(f"more than {MAX_SCENARIOS} policies: compare them in several runs")
-    return [
-        Scenario(OrderPolicy(_mode(row), **_given(row, _LIMITS)), **_given(row, _CONDITIONS))
-        for row in rows
-    ]
-
-
-def _given(row: Row, names: Sequence[str]) -> dict[str, object]:
-    return {name: row[name] for name in names if row[name] is not None}
+# A few scenarios that a caller spells out, or any number of them from :func:`read_scenarios`.
+Scenarios = Sequence[Scenario] | DataFrame
 
 
-def _mode(row: Row) -> PolicyMode:
-    if row.policy_mode is None:
-        return PolicyMode.BALANCED
-    try:
-        return PolicyMode(row.policy_mode.lower())
-    except ValueError:
+def read_scenarios(policies: DataFrame) -> DataFrame:
+    """The scenarios of a policy table. Nulls take the defaults; unknown modes are balanced."""
+    mode = F.lower("policy_mode")
+    is_known = mode.isin([str(known) for known in PolicyMode])
+    unknown = policies.where(~is_known)
+    count, first = unknown.agg(F.count("*"), F.min(F.struct("policy_id", "policy_mode"))).first()
+    if count:
         logger.warning(
-            "policy %s has the unknown mode %r and counts as balanced",
-            row.policy_id,
-            row.policy_mode,
+            "policy %s has the unknown mode %r; all %d such policies count as balanced",
+            *first,
+            count,
         )
-        return PolicyMode.BALANCED
+    settings = {name: F.coalesce(name, value) for name, value in Scenario().literals().items()}
+    return policies.withColumn("policy_mode", F.when(is_known, mode)).select(_columns(settings))
 
 
-def under_scenarios(rows: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
-    """Repeat each row once per scenario, with :meth:`Scenario.columns` added. Needs no shuffle."""
+def under_scenarios(rows: DataFrame, scenarios: Scenarios) -> DataFrame:
+    """Repeat each row once per scenario, with the scenario's columns added.
+
+    They are ``policy_id``, ``policy_mode``, ``terms``, ``lead_time_days`` and ``initial_stock``.
+    """
+    if isinstance(scenarios, DataFrame):
+        return _under_table(rows, scenarios)
     if not scenarios:
-        return rows.withColumns(Scenario().columns()).limit(0)
-    if len(scenarios) == 1:
-        return rows.withColumns(scenarios[0].columns())
-    structs = [
-        F.struct(*(value.alias(name) for name, value in scenario.columns().items()))
-        for scenario in scenarios
+        return under_scenarios(rows, [Scenario()]).limit(0)
+    each = [_columns(scenario.literals()) for scenario in scenarios]
+    if len(each) == 1:
+        return rows.select("*", *each[0])
+    return rows.select("*", F.inline(F.array(*(F.struct(*columns) for columns in each))))
+
+
+def _under_table(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Spark broadcasts the table if it is small. Otherwise each share of the series gets a copy."""
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = scenarios.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    dealt = rows.withColumn("_share", F.pmod(F.hash(*SERIES), F.lit(shares)))
+    return dealt.join(copies, "_share").drop("_share")
+
+
+def _columns(settings: Mapping[str, Column]) -> list[Column]:
+    """A negative lead time or stock counts as none."""
+    return [
+        settings["policy_id"].cast("long").alias("policy_id"),
+        settings["policy_mode"].alias("policy_mode"),
+        terms_of(settings["policy_mode"], *(settings[name] for name in LIMITS)).alias("terms"),
+        F.greatest(settings["lead_time_days"], F.lit(0)).alias("lead_time_days"),
+        F.greatest(finite(settings["initial_stock"]), F.lit(0.0)).alias("initial_stock"),
     ]
-    return rows.select("*", F.inline(F.array(*structs)))

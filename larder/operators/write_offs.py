@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.metrics import total, waste_rate
-from larder.operators.keyed import lookup
 from larder.operators.products import UNKNOWN, with_category
 from larder.schemas import SKU_DAY
 
 
-def with_written_off(rows: DataFrame, losses: DataFrame) -> DataFrame:
-    """Add the units of the SKU ``written_off`` that day. Losses have no store."""
-    daily = losses.groupBy(SKU_DAY).agg(F.sum("quantity").alias("written_off"))
-    return lookup(rows, daily, SKU_DAY, {"written_off": 0.0})
+def daily_write_offs(losses: DataFrame) -> DataFrame:
+    """The units ``written_off`` per SKU and day. Losses have no store."""
+    return losses.groupBy(SKU_DAY).agg(F.sum("quantity").alias("written_off"))
 
 
 def monthly_write_off_rate(demand: DataFrame, losses: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import censoring, demand, outliers, sketches, stock
-from larder.operators.keyed import lookup
-from larder.operators.products import with_category, with_shelf_life
-from larder.operators.write_offs import with_written_off
+from larder.operators.keyed import lookup_all
+from larder.operators.products import NO_CATEGORY, NO_SHELF_LIFE, categories, shelf_lives
+from larder.operators.write_offs import daily_write_offs
 from larder.plans.retail import RetailTables
 from larder.schemas import SALES, SKU_DAY
 from larder.settings import DEFAULTS, OutlierMethod, Settings
@@ -92,12 +92,11 @@ def modeling_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand beside the SKU's stock, write-offs, category and shelf life."""
     tables = RetailTables(spark, data_dir)
     stock_days = tables.stock_days.withColumnRenamed("stockout", "censored")
-    return (
-        lookup(tables.daily_demand, stock_days, SKU_DAY, {"censored": False})
-        .transform(with_written_off, tables.losses)
-        .transform(with_category, tables.products)
-        .transform(with_shelf_life, tables.products)
-    )
+    per_day = [stock_days, daily_write_offs(tables.losses)]
+    per_sku = [categories(tables.products), shelf_lives(tables.products)]
+    uneventful = {"censored": False, "written_off": 0.0}
+    days = lookup_all(tables.daily_demand, per_day, SKU_DAY, uneventful)
+    return lookup_all(days, per_sku, ["sku"], NO_CATEGORY | NO_SHELF_LIFE)
 
 
 def sku_demand_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from larder.plans.intake_sql import CLEAN_INVENTORY, SHELF_LIVES
 from larder.plans.outside_forecasts_sql import LATEST_EXTERNAL_FORECAST
 
 
-def raw_quantity(mode: str = "'balanced'") -> str:
+def raw_quantity(mode: str = "'balanced'", target: str = "forecast_demand") -> str:
     """The unrounded order for ``forecast_demand``, ``current_stock`` and ``expiration_days``."""
-    need = "forecast_demand - current_stock"
+    need = f"{target} - current_stock"
     return f"""CASE
         WHEN {need} <= 0 THEN 0
         WHEN expiration_days <= 0 OR {mode} = 'service_first' THEN {need}
@@ -18,11 +18,15 @@ def raw_quantity(mode: str = "'balanced'") -> str:
 
 
 def order_quantity(
-    mode: str = "'balanced'", minimum: str = "1", maximum: str = "1000", pallet: str = "1"
+    mode: str = "'balanced'",
+    minimum: str = "1",
+    maximum: str = "1000",
+    pallet: str = "1",
+    target: str = "forecast_demand",
 ) -> str:
     """:func:`raw_quantity` in whole units, within the limits and rounded up to pallets."""
-    units = f"greatest({minimum}, least({maximum}, trunc({raw_quantity(mode)})))"
-    return f"if(forecast_demand > current_stock, ceil({units} / {pallet}) * {pallet}, 0)::BIGINT"
+    units = f"greatest({minimum}, least({maximum}, trunc({raw_quantity(mode, target)})))"
+    return f"if({target} > current_stock, ceil({units} / {pallet}) * {pallet}, 0)::BIGINT"
 
 
 POLICY_ORDER = order_quantity("policy_mode", "minimum", "maximum", "pallet")
@@ -107,6 +111,18 @@ JOIN (SELECT store_id, sku, stddev_samp(demand) AS demand_std FROM ({DAILY_DEMAN
     USING (store_id, sku)
 """
 
+_BUFFERED_ORDER = order_quantity(
+    "policy_mode", "minimum", "maximum", "pallet", target="forecast_demand + safety_stock"
+)
+
+SAFETY_STOCK_POLICY_ORDERS = f"""
+SELECT policy_id, store_id, sku, policy_mode, forecast_demand, current_stock, expiration_days,
+    safety_stock, {_BUFFERED_ORDER} AS order_qty
+FROM ({ORDER_INPUTS})
+JOIN (SELECT store_id, sku, safety_stock FROM ({SAFETY_STOCK_ORDERS})) USING (store_id, sku),
+    ({POLICIES})
+"""
+
 _FORECASTS_OF_TOMORROW = f"""
 SELECT store_id, sku, date, forecast AS forecast_demand
 FROM ({LATEST_EXTERNAL_FORECAST})

@@ -2,15 +2,14 @@
 
 import logging
 
-import pytest
 from pyspark.sql import functions as F
 
-from larder.errors import InputError
 from larder.operators import ordering
 from larder.operators.demand import demand_profile
-from larder.operators.scenarios import MAX_SCENARIOS, Scenario, read_scenarios
+from larder.operators.scenarios import Scenario, read_scenarios, under_scenarios
+from larder.plans.backtest import policy_comparison
 from larder.settings import OrderPolicy, PolicyMode, SafetyStock
-from tests.support import raw_table, rows, series
+from tests.support import raw_table, rows, sale, series, write_tables
 
 # Forecast, stock and shelf life; then the orders that are service-first, balanced, waste-first,
 # balanced in pallets of 48, and balanced to the nearest unit.
@@ -91,14 +90,30 @@ def test_safety_stock_grows_with_volatility(spark):
     assert quantities(orders) == [0, 9, 21]
 
 
+def test_a_safety_stock_raises_the_need_but_not_the_shelf_life_cap(spark):
+    profile = spark.createDataFrame(
+        [("S", "A", 100.0, 150.0), ("S", "B", 10.0, 15.0), ("S", "C", 10.0, 10.0)],
+        "store_id string, sku string, predicted_demand double, demand_std double",
+    )
+    stock = profile.select("sku", F.lit(20.0).alias("current_stock"))
+    products = profile.select("sku", F.lit(2.0).alias("expiration_days"))
+    modes = [Scenario(OrderPolicy(mode), policy_id=n) for n, mode in enumerate(PolicyMode)]
+    orders = ordering.buffered_orders_by_policy(profile, stock, products, modes, SafetyStock(1, 1))
+    by_sku_and_mode = [units for *_, units in rows(orders, "sku", "policy_id", "order_qty")]
+    assert by_sku_and_mode == [230, 180, 80, 5, 1, 1, 0, 0, 0]
+
+
 def test_unknown_modes_warn_and_nulls_take_the_defaults(spark, caplog):
     policies = raw_table("order_policies", [{"policy_id": 4, "policy_mode": "lean"}])
+    defaults = under_scenarios(spark.range(1).drop("id"), [Scenario(policy_id=4)])
     with caplog.at_level(logging.WARNING):
-        assert read_scenarios(spark.createDataFrame(policies)) == [Scenario(policy_id=4)]
+        assert rows(read_scenarios(spark.createDataFrame(policies))) == rows(defaults)
     assert "policy 4 has the unknown mode 'lean'" in caplog.text
 
 
-def test_an_oversized_policy_table_is_refused_and_not_cut_short(spark):
-    policies = spark.range(MAX_SCENARIOS + 1).select(F.col("id").alias("policy_id"))
-    with pytest.raises(InputError, match="more than"):
-        read_scenarios(policies)
+def test_any_number_of_policies_is_compared(spark, tmp_path):
+    policies = [{"policy_id": n, "initial_stock": n} for n in range(1001)]
+    sales = [sale(number, 5) for number in range(1, 7)]
+    data_dir = write_tables(tmp_path, till_sales=sales, order_policies=policies)
+    compared = rows(policy_comparison(spark, data_dir), "policy_id", "lost_sales")
+    assert compared == [(n, max(5 - n, 0)) for n in range(1001)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.keyed import in_pieces, lookup
 from larder.plans import backtest, deliveries, demand, features, ordering, outside_forecasts
+from tests.support import sale, write_tables
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -41,6 +42,23 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(large):
     assert max(sizes) < 30_000
 
 
+@pytest.mark.parametrize(
+    "query", [demand.modeling_dataset, ordering.order_inputs], ids=lambda query: query.__name__
+)
+def test_a_sku_that_every_store_sells_is_shared_among_tasks(large, tmp_path, query):
+    skus = ["bag" if store % 3 == 0 else str(store % 5000) for store in range(60_000)]
+    lines = [sale(n, 1, sku, store_id=str(at)) for at, sku in enumerate(skus) for n in (1, 2, 3)]
+    per_sku = [{"sku": sku, "date": "2024-01-01", "quantity": 1} for sku in set(skus)]
+    tables = dict.fromkeys(["stock_balances", "product_master", "write_offs"], per_sku)
+    result = query(large, write_tables(tmp_path, till_sales=lines, **tables))
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert max(tasks.value_counts().field("counts").to_pylist()) < len(tasks) / 10
+
+
+def test_attaching_forecasts_reuses_the_partitions_of_both_sides(large, given_dir):
+    assert plan_of(outside_forecasts.forecast_attach(large, given_dir)).count("Exchange ") <= 4
+
+
 def test_one_huge_array_is_shared_out_whole(spark):
     sizes = spark.createDataFrame([(1, 100_001), (2, 1), (3, None)], "file_id int, size int")
     files = sizes.select("file_id", F.sequence(F.lit(1), "size").alias("records"))
@@ -67,6 +85,7 @@ def test_filters_do_not_repeat_the_parsing(large, given_dir, query):
     plan = plan_of(query(large, given_dir))
     assert plan.count("<separator>[") == 1
     assert plan.count("parseJson") <= 1
+    assert plan.count('{"body":[') <= 1
 
 
 @pytest.mark.parametrize(
