@@ -1,5 +1,8 @@
 """Calendar features, and UTC periods that do not depend on the session's time zone."""
 
+import datetime
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +29,10 @@ def utc_hour(moment: Column) -> Column:
     """The start of a timestamp's UTC hour."""
     seconds = F.unix_seconds(moment)
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(_SECONDS_PER_HOUR)))
+
+
+def is_one_of(column: str, dates: Collection[datetime.date | None]) -> Column:
+    """Whether a date column has one of some values, which may include null."""
+    literals = ", ".join(f"DATE '{date}'" for date in sorted(filter(None, dates)))
+    is_listed = F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+    return is_listed | F.isnull(column) if None in dates else is_listed

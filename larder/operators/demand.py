@@ -4,24 +4,25 @@ A series, one ``(store_id, sku)``, has at most one row per calendar day from her
 makes windows and arrays over a series safe, however many raw lines a best seller has.
 """
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from larder.errors import InputError
-from larder.functions.headers import SERIES_DATE_NAMES, SERIES_DEMAND_NAMES
+from larder.functions.calendar import is_one_of
+from larder.functions.digests import row_digest
 from larder.functions.metrics import total
-from larder.functions.parsing import parse_date, parse_number
+from larder.operators.keyed import lookup
 from larder.schemas import ALL_STORES, SERIES, SERIES_DAY
 
 # A mean over fewer days than this is not used as a forecast.
 MIN_FORECAST_DAYS = 3
 
 
-def series_in_date_order() -> WindowSpec:
+def series_in_date_order(by: Sequence[str] = ()) -> WindowSpec:
     """The window that all per-series calculations share, and with it one shuffle and sort."""
-    return Window.partitionBy(*SERIES).orderBy("date")
+    return Window.partitionBy(*by, *SERIES).orderBy("date")
 
 
 def has_series_day() -> Column:
@@ -36,19 +37,17 @@ def _with_stand_ins(sales: DataFrame) -> DataFrame:
     )
 
 
-def slim_lines(sales: DataFrame) -> DataFrame:
-    """Standardized sale lines with their descriptive columns reduced to a 64-bit ``fingerprint``.
+def slim_lines(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Standardized sale lines with their descriptive columns reduced to a SHA-256 ``fingerprint``.
 
     Dropping repeated lines is the largest shuffle of every job, and names make up most of its
     bytes. Demand needs them only to tell apart lines of the same store, SKU, day, quantity and
-    amount, and two such lines share a fingerprint by chance once in 2^64 times.
+    amount. The columns named in ``keep`` stay as they are.
     """
     sales = _with_stand_ins(sales)
-    kept = [name for name in (*SERIES_DAY, "quantity", "amount") if name in sales.columns]
+    kept = [name for name in (*SERIES_DAY, "quantity", "amount", *keep) if name in sales.columns]
     others = [F.col(f"`{name}`") for name in sorted({*sales.columns} - {*kept, "received_at"})]
-    # The hash skips nulls, so it has to be told where they are.
-    fingerprint = F.xxhash64(*others, *map(F.isnull, others))
-    return sales.select(*kept, fingerprint.alias("fingerprint"))
+    return sales.select(*kept, row_digest(*others).alias("fingerprint"))
 
 
 def sale_totals(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -71,38 +70,50 @@ def last_date(rows: DataFrame) -> Column:
     return rows.agg(F.max("date")).scalar()
 
 
-def on_dates_of(rows: DataFrame, column: str = "date") -> Column:
-    """A filter for the dates that occur in ``rows``, which the calendar keeps few.
+def dates_of(rows: DataFrame, column: str = "date") -> list[datetime.date | None]:
+    """The dates that occur in ``rows``, null included. The calendar keeps them few."""
+    return [date for (date,) in rows.select(column).distinct().collect()]
+
+
+def on_dates_of(rows: DataFrame) -> Column:
+    """A filter for the dates that occur in ``rows``.
 
     Unlike a join, Spark pushes it below aggregations and into the scan of the table it filters.
     """
-    [dates] = rows.agg(F.collect_set(F.col(column).cast("string"))).first()
-    literals = ", ".join(f"DATE '{date}'" for date in dates)
-    return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
+    return is_one_of("date", dates_of(rows))
 
 
-def fill_missing_dates(demand: DataFrame, fill_value: float = 0.0) -> DataFrame:
-    """Give every series every day from the first to the last date of the whole table.
+def fill_missing_dates(
+    demand: DataFrame, fill_value: float = 0.0, by: Sequence[str] = ()
+) -> DataFrame:
+    """Give every series every day from the first to the last date of the table, or of its ``by``.
 
     Added rows are marked ``filled``. Each row is stretched over the gap that follows it, so there
     is no calendar to join and only the observed rows are shuffled.
     """
-    date, window = F.col("date"), series_in_date_order()
-    first_date = demand.agg(F.min("date")).scalar()
-    stretches = demand.select(
+    date, window = F.col("date"), series_in_date_order(by)
+    ends = [F.min(date).alias("first_date"), F.max(date).alias("last_date")]
+    if by:
+        spanned = lookup(demand, demand.groupBy(*by).agg(F.struct(*ends).alias("span")), by)
+    else:
+        spanned = demand.withColumn("span", demand.agg(F.struct(*ends)).scalar())
+    stretches = spanned.select(
+        *by,
         *SERIES,
         "demand",
+        "span",
         date.alias("observed_on"),
         F.lag(date).over(window).isNull().alias("is_first"),
         F.date_sub(F.lead(date).over(window), 1).alias("gap_end"),
     )
-    start = F.when(F.col("is_first"), first_date).otherwise(F.col("observed_on"))
-    end = F.coalesce("gap_end", last_date(demand))
+    start = F.when(F.col("is_first"), F.col("span.first_date")).otherwise(F.col("observed_on"))
+    end = F.coalesce("gap_end", "span.last_date")
     days = stretches.withColumns({"start": start, "end": end}).withColumn(
         "date", F.explode(F.sequence("start", "end"))
     )
     filled = date != F.col("observed_on")
     return days.select(
+        *by,
         *SERIES_DAY,
         F.coalesce(F.when(~filled, F.col("demand")), F.lit(float(fill_value))).alias("demand"),
         filled.alias("filled"),
@@ -129,25 +140,3 @@ def first_series(rows: DataFrame) -> DataFrame:
     smallest = rows.select(*SERIES).orderBy(*SERIES).limit(1)
     history = rows.join(F.broadcast(smallest), SERIES, "left_semi")
     return history.withColumn("step", F.row_number().over(series_in_date_order()))
-
-
-def coerce_demand_series(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Read any table as ``keys``, ``date`` and ``demand``.
-
-    Each is the leftmost column with one of its usual names; failing that, the date is the first
-    column besides the keys and the demand is the second.
-    """
-    candidates = [name for name in rows.columns if name not in keys]
-
-    def pick(usual_names: Sequence[str], position: int) -> Column:
-        named = [name for name in candidates if name.lower() in usual_names]
-        found = named or candidates[position:]
-        if not found:
-            raise InputError(f"none of {candidates} can serve as {usual_names[0]}")
-        return F.col(f"`{found[0]}`").cast("string")
-
-    return rows.select(
-        *keys,
-        parse_date(pick(SERIES_DATE_NAMES, 0)).alias("date"),
-        parse_number(pick(SERIES_DEMAND_NAMES, 1)).alias("demand"),
-    )

@@ -1,17 +1,18 @@
 """What ordering policies would have done on past demand: stock, lost sales and waste."""
 
 import datetime
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.digests import group_digest
 from larder.operators import replay, scores
 from larder.operators.demand import series_in_date_order
 from larder.operators.features import longest_mean_column
+from larder.operators.keyed import union_all
 from larder.operators.products import with_category, with_shelf_life
-from larder.operators.scenarios import Scenario, read_scenarios
+from larder.operators.scenarios import Scenario, Scenarios, read_scenarios
 from larder.plans.deliveries import demand_series_import
 from larder.plans.outside_forecasts import forecast_attach
 from larder.plans.retail import RetailTables
@@ -19,12 +20,13 @@ from larder.plans.training import Training
 from larder.schemas import SERIES, SERIES_DAY, ddl
 from larder.settings import DEFAULTS, OrderPolicy, PolicyMode, Settings
 from larder.sources.tables import ORDER_POLICIES, read_table
-from larder.storage.scratch import materialize
+from larder.storage.scratch import empty_table, materialized_meanwhile
 from larder.storage.store import Commit, Store, Table
 
 POSITIONS = Table("positions", f"{ddl(SERIES)}, {replay.POSITION_SCHEMA}", key=SERIES)
 LEDGER = Table("ledger", f"{ddl(SERIES_DAY)}, {replay.LEDGER_SCHEMA}")
 
+_REPLAYED = ("demand", "forecast")
 _TOTALS = ("total_demand", "total_sales", "lost_sales", "waste_quantity")
 _LOSSES = ("total_demand", "lost_sales", "waste_quantity")
 _RATIOS = ("service_level", "waste_rate", "inventory_turnover")
@@ -100,8 +102,7 @@ def imported_series_backtest(
     keys = ["load_id", "file_id"]
     records = demand_series_import(spark, data_dir)
     days = records.groupBy(*keys, "date").agg(F.sum("demand").alias("demand"))
-    replayed = _replayed(replay.mean_histories(days, keys), settings)
-    return policy_scores(replay.ledger(replayed, keys), keys)
+    return policy_scores(mean_demand_ledger(days, settings, keys), keys)
 
 
 def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,9 +139,9 @@ def backtest_resume(
 ) -> DataFrame:
     """Replay month by month from saved stock and open orders, and return each month's totals.
 
-    Each day orders towards its longest rolling mean. A month's ``ledger`` rows and closing
-    ``positions`` are committed together under its last date. A rerun goes on after that date, so
-    it also takes up a month that was still under way; days already replayed are final.
+    Each day orders towards its longest rolling mean. A month's ``ledger`` rows and every series'
+    closing ``positions`` are committed together, under a digest of the month's days. A rerun goes
+    on from the state before the first month that is new or has changed, as by a late line.
     """
     store = Store(spark, output_dir)
     days = RetailTables(spark, data_dir, settings).feature_rows.withColumns(
@@ -149,28 +150,64 @@ def backtest_resume(
             "month_start": F.trunc("date", "month"),
         }
     )
-    if finished := store.applied_batches():
-        days = days.where(F.col("date") > datetime.date.fromisoformat(finished[-1]))
-    histories = materialize(
-        replay.dated_histories(days, [*SERIES, "month_start"]), partition_by="month_start"
-    )
-
-    def advance(month: datetime.date, commit: Commit) -> None:
-        this_month = histories.where(F.col("month_start") == month)
-        replayed = _replayed(this_month, settings, store.read(POSITIONS))
-        commit.merge_all(
-            [(LEDGER, replay.ledger(replayed)), (POSITIONS, replay.closing_positions(replayed))]
-        )
-
-    months = histories.groupBy("month_start").agg(F.max(F.array_max("date"))).collect()
-    for month, last_day in sorted(months):
-        store.apply_once(last_day.isoformat(), partial(advance, month), [LEDGER, POSITIONS])
-    return scores.monthly_totals(store.read(LEDGER))
-
-
-def mean_demand_ledger(days: DataFrame, settings: Settings) -> DataFrame:
+    by_month = replay.dated_histories(days, [*SERIES, "month_start"])
+    with materialized_meanwhile(by_month, spark, partition_by="month_start") as histories:
+        done = _current_months(store)
+        positions = empty_table(spark, POSITIONS.schema)
+        for month, label in _month_labels(histories, done):
+            if month not in done or done[month].label != label:
+                this_month = histories.where(F.col("month_start") == month)
+                # The months after this one started from its old state, so none of them is done.
+                done = {month: _replay_month(store, label, this_month, positions, settings)}
+            positions = done[month].merged(POSITIONS)
+    return scores.monthly_totals(resumed_ledger(store))
+
+
+def resumed_ledger(store: Store) -> DataFrame:
+    """The ledger that :func:`backtest_resume` has stored, each month from its latest replay."""
+    months = [commit.merged(LEDGER) for commit in _current_months(store).values()]
+    return union_all([empty_table(store.spark, LEDGER.schema), *months])
+
+
+def _current_months(store: Store) -> dict[datetime.date, Commit]:
+    """Replaying a month voids the earlier commits of that month and of all that follow it."""
+    current: dict[datetime.date, Commit] = {}
+    for commit in store.commits():
+        replayed = datetime.date.fromisoformat(commit.label.rpartition("-")[0])
+        current = {month: kept for month, kept in current.items() if month < replayed}
+        current[replayed] = commit
+    return current
+
+
+def _month_labels(
+    histories: DataFrame, done: Iterable[datetime.date]
+) -> list[tuple[datetime.date, str]]:
+    """Each month that has days or once had some, oldest first, and a label for its content."""
+    # Rounding hides the last bits of a sum, which depend on the order of its terms.
+    numbers = (F.transform(name, lambda units: F.rint(units * 1e9)) for name in _REPLAYED)
+    content = group_digest(*map(F.col, SERIES_DAY), *numbers)
+    digests = dict.fromkeys(done, "empty")
+    digests.update(histories.groupBy("month_start").agg(content).collect())
+    return [(month, f"{month}-{digest}") for month, digest in sorted(digests.items())]
+
+
+def _replay_month(
+    store: Store, label: str, histories: DataFrame, opening: DataFrame, settings: Settings
+) -> Commit:
+    replayed = _replayed(histories, settings, opening)
+    resting = opening.join(histories, SERIES, "left_anti")
+    closing = replay.closing_positions(replayed).unionByName(resting)
+    with store.commit(label) as commit:
+        commit.merge_all([(LEDGER, replay.ledger(replayed)), (POSITIONS, closing)])
+    return commit
+
+
+def mean_demand_ledger(
+    days: DataFrame, settings: Settings, keys: Sequence[str] = SERIES
+) -> DataFrame:
     """The ledger of each series of at least three days, forecast by its mean over those days."""
-    return replay.ledger(_replayed(replay.mean_histories(days), settings)).drop("forecast")
+    replayed = _replayed(replay.mean_histories(days, keys), settings)
+    return replay.ledger(replayed, keys).drop("forecast")
 
 
 def policy_scores(ledger: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -191,7 +228,7 @@ def _replayed(
     return replay.replay(histories, [scenario], conditions.shelf_life_days, positions)
 
 
-def _scenario_scores(tables: RetailTables, scenarios: Sequence[Scenario], label: str) -> DataFrame:
+def _scenario_scores(tables: RetailTables, scenarios: Scenarios, label: str) -> DataFrame:
     """Scores per series and scenario, which ``label`` tells apart, at each SKU's own shelf life."""
     histories = with_shelf_life(replay.mean_histories(tables.feature_rows), tables.products)
     keys = [label, *SERIES]

@@ -1,8 +1,10 @@
 """Jobs that bring stored tables up to date one delivery at a time instead of reloading history.
 
 A delivery is what was received in one UTC calendar month. Each is one commit, named after its
-month and size. So a rerun skips those that are done, and repeats one that was cut short or has
-grown since; the rows it has seen before change nothing.
+month and a digest of its rows. So a rerun skips those that are done, and repeats one that was cut
+short or has changed since; the rows it has seen before change nothing.
+
+The raw table is scanned once for the digests, and once more for all pending months together.
 """
 
 import datetime
@@ -12,15 +14,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.calendar import utc_day
+from larder.functions.calendar import is_one_of, utc_day
+from larder.functions.digests import group_digest
 from larder.operators import upserts
+from larder.operators.demand import has_series_day, slim_lines
 from larder.plans.retail import RetailTables
 from larder.schemas import PRODUCTS, SALES, Kind
 from larder.settings import DEFAULTS, Settings
+from larder.storage.scratch import materialized_meanwhile
 from larder.storage.store import Commit, Store, Table
 
 _Merge = Callable[[DataFrame, datetime.date, Commit], None]
 
+_DELIVERY = "delivery"
+
 
 def daily_demand_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -53,7 +60,7 @@ def feature_refresh(
         upserts.merge_sales(store, commit, rows, month)
         upserts.refresh_features(store, commit, settings.features)
 
-    outputs = [upserts.SEEN_LINES, upserts.DEMAND, features]
+    outputs = [upserts.SEEN_LINES, upserts.DEMAND, upserts.LOOK_BACKS, features]
     _apply_deliveries(RetailTables(spark, data_dir, settings), SALES, store, merge, outputs)
     return store.read(features)
 
@@ -75,13 +82,20 @@ def product_master_upsert(
 def _apply_deliveries(
     inputs: RetailTables, kind: Kind, store: Store, merge: _Merge, outputs: Sequence[Table]
 ) -> None:
-    """Call ``merge`` with the standardized rows and first day of each new month, oldest first."""
-    received = F.col("received_at")
-    by_month = inputs.raw(kind).groupBy(F.trunc(utc_day(received), "month"))
-    micros = F.unix_micros(received)
-    deliveries = by_month.agg(F.min(micros), F.max(micros), F.count("*")).collect()
-    rows = inputs.standardized(kind)
-    for month, first, last, size in sorted(deliveries):
-        span = received.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        label = f"{month:%Y-%m}-{size}-rows"
-        store.apply_once(label, partial(merge, rows.where(span), month), outputs)
+    """Call ``merge`` with the stored rows and first day of each pending month, oldest first."""
+    raw, month = inputs.raw(kind), F.trunc(utc_day(F.col("received_at")), "month")
+    content = [F.col(f"`{name}`") for name in raw.columns if name != "received_at"]
+    digests = raw.groupBy(month).agg(group_digest(F.unix_micros("received_at"), *content))
+    applied = set(store.applied_batches())
+    labels = {start: f"{start:%Y-%m}-{digest}" for start, digest in sorted(digests.collect())}
+    pending = {start: label for start, label in labels.items() if label not in applied}
+    if not pending:
+        return
+    rows = inputs.standardized(kind).withColumn(_DELIVERY, month)
+    rows = rows.where(is_one_of(_DELIVERY, pending))
+    if kind == SALES:
+        rows = slim_lines(rows, keep=[_DELIVERY]).where(has_series_day())
+    with materialized_meanwhile(rows, store.spark, partition_by=_DELIVERY) as stored:
+        for start, label in pending.items():
+            delivery = stored.where(F.col(_DELIVERY) == start).drop(_DELIVERY)
+            store.apply_once(label, partial(merge, delivery, start), outputs)

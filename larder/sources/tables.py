@@ -11,6 +11,8 @@ FORECAST_RESPONSES = "forecast_responses"
 ORDER_POLICIES = "order_policies"
 
 _BATCH_BYTES_PER_CORE = 128 * 2**20
+# Left to its default, Spark skips a file that was last changed a week before the newest one.
+_ANY_AGE = "365000d"
 
 # A stream may start on an empty folder, so the tables that are streamed have declared schemas.
 STREAM_SCHEMAS = {
@@ -52,7 +54,7 @@ def stream_table(
 
     Without ``files_per_batch``, a backlog is worked off in batches that suit the cluster's size.
     """
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -9,8 +9,9 @@ So a job that stops midway leaves the previous results readable, a rerun never d
 nothing is overwritten or deleted. One job at a time may write to a folder.
 """
 
+import datetime
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from larder.concurrency import side_by_side
 from larder.errors import InputError
+from larder.functions.calendar import is_one_of
 from larder.storage.files import Files
 from larder.storage.scratch import empty_table, scratch_folder
 
@@ -27,6 +29,7 @@ _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d{6,})-(.+)")
 _COMMIT_NUMBER = "_commit"
 _SNAPSHOT = "snapshot"
+_MONTH = "month"
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,8 @@ class Table:
         key: A row replaces the earlier row with the same key. Without a key, rows only add up.
         sort_by: Files are sorted by these columns, so that filters on them skip row groups.
         cluster_by: Leading key columns to shuffle by when reading, for a window that follows.
+        dated_by: A date column. Files lie in one folder per month of it and are sorted by it.
+        live_rows: For a table without a key: which of its rows still count. Snapshots keep those.
     """
 
     name: str
@@ -46,6 +51,18 @@ class Table:
     key: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    dated_by: str | None = None
+    live_rows: Callable[["Store", DataFrame], DataFrame] | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of its columns."""
+        return StructType.fromDDL(self.schema).names
+
+    @property
+    def is_revised(self) -> bool:
+        """Whether later rows supersede earlier ones."""
+        return bool(self.key or self.live_rows)
 
 
 @dataclass(frozen=True)
@@ -73,16 +90,19 @@ class Commit:
 
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add new and changed rows to a table, and return them as stored."""
-        rows = rows.select(StructType.fromDDL(table.schema).names)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.sort_by)
-        numbered = rows.withColumn(_COMMIT_NUMBER, F.lit(self.number))
-        numbered.write.parquet(f"{self.path}/{table.name}")
+        rows = rows.select(table.columns).withColumn(_COMMIT_NUMBER, F.lit(self.number))
+        order, folders = list(table.sort_by), []
+        if table.dated_by:
+            rows = rows.withColumn(_MONTH, F.trunc(table.dated_by, "month"))
+            order, folders = [_MONTH, table.dated_by, *order], [_MONTH]
+        if order:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.parquet(f"{self.path}/{table.name}", partitionBy=folders)
         return self.merged(table)
 
     def merged(self, table: Table) -> DataFrame:
         """The rows that this commit merged into a table."""
-        return self.spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}")
+        return _scan(table, [self]).select(table.columns)
 
     def merge_all(self, changes: Iterable[tuple[Table, DataFrame]]) -> list[DataFrame]:
         """:meth:`merge` into several tables side by side."""
@@ -100,12 +120,17 @@ class Store:
         self._finished: set[str] = set()
 
     @contextmanager
-    def commit(self, label: str = "run") -> Iterator[Commit]:
-        """Open a new commit, which becomes visible if the block ends without an error."""
+    def commit(self, label: str = "run", needs: str | None = None) -> Iterator[Commit]:
+        """Open a new commit, which becomes visible if the block ends without an error.
+
+        If the result named by ``needs`` has no rows, the run has failed too, and the previous
+        commit stays current.
+        """
         number = max((folder.number for folder in self._folders()), default=0) + 1
         commit = Commit(self.spark, f"{self.root}/{number:06d}-{label}", number, label)
         yield commit
-        self._files.touch(f"{commit.path}/{_MARKER}")
+        if needs is None or not commit.read(needs).isEmpty():
+            self._files.touch(f"{commit.path}/{_MARKER}")
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
@@ -131,21 +156,26 @@ class Store:
         """Commit the batch named ``label`` unless that has been done; tell whether it ran.
 
         ``apply`` must merge rows, if only none, into each of ``tables``. Every so many batches,
-        the keyed ones are rewritten whole, which bounds the row versions a reader has to sift.
+        the revised ones are rewritten whole, which bounds the row versions a reader has to sift.
         """
         if label in self.applied_batches():
             return False
         if len(_since_snapshot(self.commits())) > self._snapshot_every:
             with self.commit(_SNAPSHOT) as snapshot:
                 for table in tables:
-                    if table.key:
+                    if table.is_revised:
                         snapshot.merge(table, self.read(table))
         with self.commit(label) as commit:
             apply(commit)
         return True
 
     def read(
-        self, table: Table, including: Commit | None = None, matching: DataFrame | None = None
+        self,
+        table: Table,
+        including: Commit | None = None,
+        matching: DataFrame | None = None,
+        dates: Collection[datetime.date | None] | None = None,
+        from_month: datetime.date | None = None,
     ) -> DataFrame:
         """A table's current rows.
 
@@ -153,22 +183,29 @@ class Store:
             table: The table.
             including: A commit that is still open, whose merged rows count too.
             matching: Distinct values of some key columns; only the rows that have one are read.
+            dates: For a dated table, the only dates to read. Other months' files stay closed.
+            from_month: For a dated table, the first day of the earliest month to read.
         """
         commits = self.commits() + ([including] if including else [])
-        if table.key:
+        if table.is_revised:
             commits = _since_snapshot(commits)
         else:
             commits = [commit for commit in commits if commit.label != _SNAPSHOT]
         if not commits:
             return empty_table(self.spark, table.schema)
-        rows = self.spark.read.schema(f"{table.schema}, {_COMMIT_NUMBER} int").parquet(
-            *(f"{commit.path}/{table.name}" for commit in commits)
-        )
+        rows = _scan(table, commits)
+        if dates is not None:
+            months = {date and date.replace(day=1) for date in dates}
+            rows = rows.where(is_one_of(_MONTH, months) & is_one_of(table.dated_by, dates))
+        if from_month is not None:
+            rows = rows.where(F.col(_MONTH) >= from_month)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if table.key and len(commits) > 1:
             rows = _newest_versions(rows, table)
-        return rows.drop(_COMMIT_NUMBER)
+        if table.live_rows and len(commits) > 1:
+            rows = table.live_rows(self, rows)
+        return rows.select(table.columns)
 
     def _folders(self) -> list[Commit]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names(self.root)))
@@ -184,6 +221,14 @@ class Store:
         return folder.path in self._finished
 
 
+def _scan(table: Table, commits: Sequence[Commit]) -> DataFrame:
+    """The option lets Spark find the months' folders under several roots."""
+    month = f", {_MONTH} date" if table.dated_by else ""
+    schema = f"{table.schema}, {_COMMIT_NUMBER} int{month}"
+    reader = commits[0].spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+    return reader.parquet(*(f"{commit.path}/{table.name}" for commit in commits))
+
+
 def _newest_versions(rows: DataFrame, table: Table) -> DataFrame:
     """A key has at most one row per commit since the last snapshot, so no key can be hot."""
     newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_COMMIT_NUMBER))

@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.metrics import total
 from larder.operators.accuracy import accuracy
-from larder.operators.demand import on_dates_of
+from larder.operators.demand import dates_of
 from larder.schemas import SERIES_DAY, ddl
 from larder.sources.forecast_service import RECENCY, advance_forecasts, forecast_points
 from larder.sources.tables import FORECAST_RESPONSES
 from larder.storage.store import Commit, Table
+from larder.streaming.repeats import SALE_LINES, revised_demand, usable_lines
 from larder.streaming.runner import Pace, StreamJob
-from larder.streaming.sales import usable_lines
 
 _STORE_WEEK = ["store_id", "week_start"]
 
+# A day is stored as soon as it has either figure. Of two forecasts, the greater struct is newer.
 FORECAST_DAYS = Table(
     "forecast_days",
-    f"{ddl(SERIES_DAY)}, week_start date, demand double, forecast double",
+    f"{ddl(SERIES_DAY)}, week_start date, demand double, "
+    "newest struct<requested_at: timestamp, request_id: bigint, position: int, forecast: double>",
     key=[*SERIES_DAY, "week_start"],
-    sort_by=["week_start"],
+    dated_by="week_start",
 )
 WEEKLY_ACCURACY = Table(
     "weekly_accuracy",
@@ -33,30 +34,37 @@ def stream_forecast_accuracy(
 ) -> DataFrame:
     """Keep each store's ``weekly_accuracy`` current. Late sales and newer forecasts revise it.
 
-    Both streams have the same key, so one aggregation holds a day's demand and its newest forecast
-    and takes the place of a join.
+    Both streams have the same key, so one stored row holds a day's demand and its newest forecast
+    and takes the place of a join. A batch reads only the weeks that it touches.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    sales = usable_lines(job).select(*SERIES_DAY, "quantity", F.lit(True).alias("is_sale"))
-    forecasts = advance_forecasts(forecast_points(job.read(FORECAST_RESPONSES))).select(
-        *SERIES_DAY, F.struct(*RECENCY, "forecast").alias("candidate")
-    )
-    days = (
-        sales.unionByName(forecasts, allowMissingColumns=True)
-        .groupBy(SERIES_DAY)
-        .agg(
-            F.when(F.bool_or("is_sale"), total("quantity")).alias("demand"),
-            F.max("candidate")["forecast"].alias("forecast"),
-        )
-    )
+    store, week_start = job.store, F.trunc("date", "week").alias("week_start")
 
-    def update(pairs: DataFrame, commit: Commit) -> None:
-        changed = commit.merge(FORECAST_DAYS, pairs)
-        weeks = changed.select(_STORE_WEEK).distinct()
-        stored = job.store.read(FORECAST_DAYS, including=commit, matching=weeks)
-        touched = stored.where(on_dates_of(changed, "week_start"))
-        commit.merge(WEEKLY_ACCURACY, accuracy(touched, _STORE_WEEK))
+    def update(arrivals: DataFrame, commit: Commit) -> None:
+        weeks = dates_of(arrivals.select(week_start), "week_start")
+        is_sale = F.col("newest").isNull()
+        demand = revised_demand(store, commit, arrivals.where(is_sale))
+        news = demand.select(*SERIES_DAY, F.col("demand").alias("new_demand")).unionByName(
+            arrivals.where(~is_sale).select(*SERIES_DAY, "newest"), allowMissingColumns=True
+        )
+        days = (
+            news.select("*", week_start, F.lit(True).alias("is_touched"))
+            .unionByName(store.read(FORECAST_DAYS, dates=weeks), allowMissingColumns=True)
+            .groupBy(*FORECAST_DAYS.key)
+            .agg(
+                F.coalesce(F.max("new_demand"), F.max("demand")).alias("demand"),
+                F.max("newest").alias("newest"),
+                F.bool_or("is_touched").alias("is_touched"),
+            )
+        )
+        touched = commit.merge(FORECAST_DAYS, days.where("is_touched")).select(_STORE_WEEK)
+        stored = store.read(FORECAST_DAYS, commit, matching=touched.distinct(), dates=weeks)
+        pairs = stored.select(*_STORE_WEEK, "demand", "newest.forecast").dropna()
+        commit.merge(WEEKLY_ACCURACY, accuracy(pairs, _STORE_WEEK))
 
-    pairs = days.dropna().withColumn("week_start", F.trunc("date", "week"))
-    job.run(pairs, update, [FORECAST_DAYS, WEEKLY_ACCURACY])
-    return job.store.read(WEEKLY_ACCURACY)
+    forecasts = advance_forecasts(forecast_points(job.read(FORECAST_RESPONSES))).select(
+        *SERIES_DAY, F.struct(*RECENCY, "forecast").alias("newest")
+    )
+    both = usable_lines(job).unionByName(forecasts, allowMissingColumns=True)
+    job.run(both, update, [SALE_LINES, FORECAST_DAYS, WEEKLY_ACCURACY])
+    return store.read(WEEKLY_ACCURACY)

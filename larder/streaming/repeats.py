@@ -1,22 +1,62 @@
-"""Drop repeated rows from a stream, however far apart and however many they are."""
+"""Count each streamed row once, however far apart and however often it is repeated.
 
-from collections.abc import Iterator
+The rows seen so far are stored tables, not stream state. A micro-batch is compared with the stored
+rows of its own dates, and the totals of the days that gained a row are then taken afresh.
+"""
+
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from larder.functions.metrics import total
+from larder.operators.cleaning import standardize
+from larder.operators.demand import has_series_day, slim_lines
+from larder.operators.upserts import SLIM_LINE_SCHEMA, add_unseen
+from larder.schemas import INVENTORY, SALES, SERIES_DAY, SKU_DAY, ddl
+from larder.storage.store import Commit, Store, Table
+from larder.streaming.runner import StreamJob
+
+# ``revision`` is the commit that brought a row.
+SALE_LINES = Table("sale_lines", f"{SLIM_LINE_SCHEMA}, revision int", dated_by="date")
+STOCK_COUNTS = Table("stock_counts", f"{ddl(INVENTORY.columns)}, revision int", dated_by="date")
+
+
+def usable_lines(job: StreamJob) -> DataFrame:
+    """The stream of sale lines with a store, a SKU and a date, repeats included."""
+    return slim_lines(standardize(job.read(SALES.raw_table)).where(has_series_day()))
 
 
-def first_seen(rows: DataFrame) -> DataFrame:
-    """Each standardized row of a stream the first time it comes, whatever its ``received_at``.
+def usable_counts(job: StreamJob) -> DataFrame:
+    """The stream of warehouse counts that have a SKU, repeats included."""
+    counts = standardize(job.read(INVENTORY.raw_table))
+    return counts.where(F.col("sku").isNotNull()).drop("received_at")
 
-    Unlike in a batch job, Spark shuffles every copy of a row to the one task that holds its state.
-    So each task first thins out the copies within its own Arrow batches.
+
+def revised_demand(store: Store, commit: Commit, lines: DataFrame) -> DataFrame:
+    """Store a batch's new sale lines, and return the ``demand`` of each day that gained one.
+
+    Beside it stand the day's number of ``lines``, the ``added_units`` and whether it ``is_new``.
     """
+    return _revised_totals(store, commit, SALE_LINES, lines, SERIES_DAY, "demand")
+
+
+def revised_stock(store: Store, commit: Commit, counts: DataFrame) -> DataFrame:
+    """Store a batch's new counts, and return the ``stock`` of each SKU and date that gained one."""
+    totals = _revised_totals(store, commit, STOCK_COUNTS, counts, SKU_DAY, "stock")
+    return totals.select(*SKU_DAY, "stock")
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    compared = rows.drop("received_at")
-    return compared.mapInArrow(thinned, compared.schema).distinct()
+def _revised_totals(
+    store: Store, commit: Commit, table: Table, rows: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    is_added = F.col("revision") == commit.number
+    known = add_unseen(store, commit, table, rows, revision=commit.number)
+    totals = known.groupBy(*keys).agg(
+        total("quantity").alias(name),
+        F.count("*").alias("lines"),
+        total(F.when(is_added, F.col("quantity"))).alias("added_units"),
+        F.bool_and(is_added).alias("is_new"),
+        F.bool_or(is_added).alias("is_revised"),
+    )
+    return totals.where("is_revised").drop("is_revised")

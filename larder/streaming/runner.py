@@ -1,11 +1,10 @@
 """Run a stream into a store, committing each micro-batch exactly once.
 
-None of the streams has a watermark, because a line counts however late it comes. Their state
-therefore grows with the data, and is kept in RocksDB unless the session chooses otherwise.
+None of the streams has a watermark, because a line counts however late it comes. So what they must
+remember is kept in the store's tables. Spark's own state holds no more than one row per hour.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,14 +16,6 @@ from larder.storage.store import Commit, Store, Table
 
 ApplyBatch = Callable[[DataFrame, Commit], object]
 
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # Counting the rows of the state would cost a lookup before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -86,22 +77,8 @@ class StreamJob:
             writer = writer.trigger(processingTime=self.pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        with _state_defaults(self.spark):
-            query = writer.start(checkpointLocation=f"{self.store.root}/_stream")
+        query = writer.start(checkpointLocation=f"{self.store.root}/_stream")
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session lacks while a starting stream copies them."""
-    lacking = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in lacking:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in lacking:
-            spark.conf.unset(name)

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from larder.functions.calendar import utc_day, utc_hour
 from larder.operators.cleaning import standardize
-from larder.operators.demand import has_series_day, sale_totals, slim_lines
+from larder.operators.demand import has_series_day
 from larder.operators.features import history_columns, latest_rows, upcoming_history
+from larder.operators.upserts import add_unseen
 from larder.schemas import SALES, SERIES, SERIES_DAY, ddl
 from larder.settings import FeatureSpec
 from larder.storage.store import Commit, Table
-from larder.streaming.repeats import first_seen
+from larder.streaming.repeats import SALE_LINES, revised_demand, usable_lines
 from larder.streaming.runner import Pace, StreamJob
 
 _SPEC = FeatureSpec()
 
-CLEAN_SALES = Table("sales", ddl(SALES.columns))
-QUARANTINE = Table("quarantine", ddl(SALES.columns))
+CLEAN_SALES = Table("sales", ddl(SALES.columns), dated_by="date")
+QUARANTINE = Table("quarantine", ddl(SALES.columns), dated_by="date")
 DAILY_DEMAND = Table(
     "daily_demand", f"{ddl(SERIES_DAY)}, demand double, lines bigint", key=SERIES_DAY
 )
@@ -38,12 +39,6 @@ HOURLY_INTAKE = Table(
 )
 
 
-def usable_lines(job: StreamJob) -> DataFrame:
-    """The stream of sale lines with a store, a SKU and a date, each the first time it is seen."""
-    lines = standardize(job.read(SALES.raw_table)).where(has_series_day())
-    return first_seen(slim_lines(lines))
-
-
 def stream_clean_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -51,11 +46,10 @@ def stream_clean_sales(
     job = StreamJob(spark, data_dir, output_dir, pace)
 
     def sort_out(lines: DataFrame, commit: Commit) -> None:
-        usable = has_series_day()
-        commit.merge_all([(CLEAN_SALES, lines.where(usable)), (QUARANTINE, lines.where(~usable))])
+        add_unseen(job.store, commit, CLEAN_SALES, lines.where(has_series_day()))
+        add_unseen(job.store, commit, QUARANTINE, lines.where(~has_series_day()))
 
-    new_lines = first_seen(standardize(job.read(SALES.raw_table)))
-    job.run(new_lines, sort_out, [CLEAN_SALES, QUARANTINE])
+    job.run(standardize(job.read(SALES.raw_table)), sort_out, [CLEAN_SALES, QUARANTINE])
     return job.store.read(CLEAN_SALES)
 
 
@@ -64,7 +58,12 @@ def stream_daily_demand(
 ) -> DataFrame:
     """Keep ``daily_demand`` current. A late line updates its own day; a repeat changes nothing."""
     job = StreamJob(spark, data_dir, output_dir, pace)
-    return job.maintain(DAILY_DEMAND, sale_totals(usable_lines(job)))
+
+    def update(lines: DataFrame, commit: Commit) -> None:
+        commit.merge(DAILY_DEMAND, revised_demand(job.store, commit, lines))
+
+    job.run(usable_lines(job), update, [SALE_LINES, DAILY_DEMAND])
+    return job.store.read(DAILY_DEMAND)
 
 
 def stream_recent_demand(
@@ -77,15 +76,17 @@ def stream_recent_demand(
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
 
-    def update(changed: DataFrame, commit: Commit) -> None:
+    def update(lines: DataFrame, commit: Commit) -> None:
+        revised = revised_demand(job.store, commit, lines).select(*SERIES_DAY, "demand")
+        changed = commit.write("revised_days", revised)
         touched = job.store.read(LAST_DAYS, matching=changed.select(SERIES).distinct())
         unchanged = touched.select(*SERIES, F.inline("days")).join(changed, SERIES_DAY, "left_anti")
-        days = latest_rows(unchanged.unionByName(changed.drop("lines")), _SPEC.reach)
+        days = latest_rows(unchanged.unionByName(changed), _SPEC.reach)
         packed = days.groupBy(SERIES).agg(F.collect_list(F.struct("date", "demand")).alias("days"))
         stored = commit.merge(LAST_DAYS, packed).select(*SERIES, F.inline("days"))
         commit.merge(RECENT_DEMAND, upcoming_history(stored, _SPEC))
 
-    job.run(sale_totals(usable_lines(job)), update, [LAST_DAYS, RECENT_DEMAND])
+    job.run(usable_lines(job), update, [SALE_LINES, LAST_DAYS, RECENT_DEMAND])
     return job.store.read(RECENT_DEMAND)
 
 

@@ -1,39 +1,44 @@
 """Tables that follow the stream of warehouse counts, alone or together with sales.
 
-Spark cannot join two streams whose rows are later revised. So both go through one aggregation,
-each side's totals are stored, and a batch recomputes only the results that its changes touch.
+Spark cannot join two streams whose rows are later revised. So both are read as one stream, each
+side's totals are stored, and a batch recomputes only the results that its changes touch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.metrics import total
 from larder.operators.censoring import flag_censored
-from larder.operators.cleaning import standardize
-from larder.operators.demand import MIN_FORECAST_DAYS, on_dates_of
+from larder.operators.demand import MIN_FORECAST_DAYS, dates_of
 from larder.operators.keyed import lookup
 from larder.operators.ordering import order_inputs, recommend_orders
-from larder.operators.stock import is_sold_out, latest_stock, stock_totals
+from larder.operators.stock import is_sold_out, latest_stock
 from larder.plans.retail import RetailTables
-from larder.schemas import INVENTORY, SERIES, SERIES_DAY, SKU_DAY, ddl
+from larder.schemas import SERIES, SERIES_DAY, SKU_DAY, ddl
 from larder.settings import DEFAULTS, Settings
 from larder.storage.store import Commit, Store, Table
-from larder.streaming.repeats import first_seen
+from larder.streaming.repeats import (
+    SALE_LINES,
+    STOCK_COUNTS,
+    revised_demand,
+    revised_stock,
+    usable_counts,
+    usable_lines,
+)
 from larder.streaming.runner import Pace, StreamJob
-from larder.streaming.sales import usable_lines
 
 STOCK_ON_HAND = Table(
     "stock_on_hand",
     "sku string, stock_date date, current_stock double, sold_out boolean",
     key=["sku"],
 )
-STOCK_DAYS = Table("stock_days", f"{ddl(SKU_DAY)}, stockout boolean", key=SKU_DAY, sort_by=["date"])
+STOCK_DAYS = Table("stock_days", f"{ddl(SKU_DAY)}, stockout boolean", key=SKU_DAY, dated_by="date")
 FLAGGED_DEMAND = Table(
     "flagged_demand",
     f"{ddl(SERIES_DAY)}, demand double, censored boolean",
     key=SERIES_DAY,
-    sort_by=["date"],
+    dated_by="date",
 )
+SERIES_TOTALS = Table("series_totals", f"{ddl(SERIES)}, units double, days bigint", key=SERIES)
 ORDERS = Table(
     "orders",
     f"{ddl(SERIES)}, forecast_demand double, current_stock double, expiration_days double, "
@@ -47,8 +52,11 @@ def stream_stock_on_hand(
 ) -> DataFrame:
     """Keep each SKU's ``stock_on_hand`` at its latest count, in whatever order counts arrive."""
     job = StreamJob(spark, data_dir, output_dir, pace)
-    totals = stock_totals(_new_counts(job))
-    job.run(totals, lambda batch, commit: _merge_stock(job.store, commit, batch), [STOCK_ON_HAND])
+
+    def update(counts: DataFrame, commit: Commit) -> None:
+        _merge_stock(job.store, commit, counts)
+
+    job.run(usable_counts(job), update, [STOCK_COUNTS, STOCK_ON_HAND])
     return job.store.read(STOCK_ON_HAND)
 
 
@@ -57,24 +65,24 @@ def stream_censor_flag(
 ) -> DataFrame:
     """Keep ``flagged_demand`` current. A later count can set a day's flag or clear it again."""
     job = StreamJob(spark, data_dir, output_dir, pace)
-
-    def update(changes: DataFrame, commit: Commit) -> None:
-        in_span = on_dates_of(changes)
-        sales, counts = _sides(changes)
-        recounted = commit.merge(
-            STOCK_DAYS, counts.withColumn("stockout", is_sold_out(F.col("units")))
-        )
+    store = job.store
+
+    def update(movements: DataFrame, commit: Commit) -> None:
+        dates = dates_of(movements)
+        lines, counts = _sides(movements)
+        stock = revised_stock(store, commit, counts)
+        recounted = commit.merge(STOCK_DAYS, stock.withColumn("stockout", is_sold_out(stock.stock)))
+        revised = revised_demand(store, commit, lines).select(*SERIES_DAY, "demand")
         days = _touched(
-            sales.withColumnRenamed("units", "demand"),
-            job.store.read(FLAGGED_DEMAND).where(in_span),
+            commit.write("revised_days", revised),
+            store.read(FLAGGED_DEMAND, dates=dates),
             key=SERIES_DAY,
             revised=recounted.select(*SKU_DAY),
         )
-        stock_days = job.store.read(STOCK_DAYS, including=commit).where(in_span)
+        stock_days = store.read(STOCK_DAYS, including=commit, dates=dates)
         commit.merge(FLAGGED_DEMAND, flag_censored(days, stock_days))
 
-    totals = _movements(job).groupBy(SERIES_DAY).agg(total("quantity").alias("units"))
-    job.run(totals, update, [STOCK_DAYS, FLAGGED_DEMAND])
+    job.run(_movements(job), update, [SALE_LINES, STOCK_COUNTS, STOCK_DAYS, FLAGGED_DEMAND])
     return job.store.read(FLAGGED_DEMAND)
 
 
@@ -92,9 +100,10 @@ def stream_order_updates(
     job = StreamJob(spark, data_dir, output_dir, pace)
     products = RetailTables(spark, data_dir).products
 
-    def update(changes: DataFrame, commit: Commit) -> None:
-        series, counts = _sides(changes)
-        restocked = _merge_stock(job.store, commit, counts.withColumnRenamed("units", "stock"))
+    def update(movements: DataFrame, commit: Commit) -> None:
+        lines, counts = _sides(movements)
+        restocked = _merge_stock(job.store, commit, counts)
+        series = _merge_series_totals(job.store, commit, lines)
         forecasts = _touched(
             series.where(F.col("days") >= MIN_FORECAST_DAYS).select(
                 *SERIES, (F.col("units") / F.col("days")).alias("predicted_demand")
@@ -107,34 +116,30 @@ def stream_order_updates(
         inputs = order_inputs(forecasts, stock, products)
         commit.merge(ORDERS, recommend_orders(inputs, settings.policy))
 
-    # Sales are totalled per series over all days, and counts per SKU and day.
-    count_date = F.when(F.col("store_id").isNull(), F.col("day")).alias("date")
-    totals = (
-        _movements(job)
-        .withColumnRenamed("date", "day")
-        .groupBy(*SERIES, count_date)
-        .agg(total("quantity").alias("units"), F.size(F.collect_set("day")).alias("days"))
-    )
-    job.run(totals, update, [STOCK_ON_HAND, ORDERS])
+    tables = [SALE_LINES, STOCK_COUNTS, SERIES_TOTALS, STOCK_ON_HAND, ORDERS]
+    job.run(_movements(job), update, tables)
     return job.store.read(ORDERS)
 
 
-def _new_counts(job: StreamJob) -> DataFrame:
-    """The stream of warehouse counts that have a SKU, each the first time it is seen."""
-    return first_seen(standardize(job.read(INVENTORY.raw_table)).where(F.col("sku").isNotNull()))
-
-
 def _movements(job: StreamJob) -> DataFrame:
-    """New sale lines and new warehouse counts as one stream. Only the sales have a store."""
-    sales = usable_lines(job).select(*SERIES_DAY, "quantity")
-    counts = _new_counts(job).select(*SKU_DAY, "quantity")
-    return sales.unionByName(counts, allowMissingColumns=True)
+    """Sale lines and warehouse counts as one stream. Only the sales have a store."""
+    return usable_lines(job).unionByName(usable_counts(job), allowMissingColumns=True)
 
 
-def _sides(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Totals of :func:`_movements`, as those of sales and those of counts."""
+def _sides(movements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch of :func:`_movements`, as its sale lines and its counts."""
     is_sale = F.col("store_id").isNotNull()
-    return changes.where(is_sale), changes.where(~is_sale).drop("store_id")
+    return movements.where(is_sale), movements.where(~is_sale)
+
+
+def _merge_series_totals(store: Store, commit: Commit, lines: DataFrame) -> DataFrame:
+    """Add the new lines to their series' running units and days, and return those series."""
+    added = revised_demand(store, commit, lines).select(
+        *SERIES, F.col("added_units").alias("units"), F.col("is_new").cast("long").alias("days")
+    )
+    before = store.read(SERIES_TOTALS, matching=commit.merged(SALE_LINES).select(SERIES).distinct())
+    sums = [F.sum(name).alias(name) for name in ("units", "days")]
+    return commit.merge(SERIES_TOTALS, added.unionByName(before).groupBy(SERIES).agg(*sums))
 
 
 def _touched(
@@ -145,8 +150,9 @@ def _touched(
     return changed.unionByName(affected.select(changed.columns))
 
 
-def _merge_stock(store: Store, commit: Commit, totals: DataFrame) -> DataFrame:
+def _merge_stock(store: Store, commit: Commit, counts: DataFrame) -> DataFrame:
     """Store and return each SKU's newest changed total, unless a later one is stored already."""
+    totals = revised_stock(store, commit, counts)
     stored = store.read(STOCK_ON_HAND).select("sku", F.col("stock_date").alias("stored_date"))
     is_current = F.col("stored_date").isNull() | (F.col("stock_date") >= F.col("stored_date"))
     current = lookup(latest_stock(totals), stored, ["sku"]).where(is_current)

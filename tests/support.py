@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import datetime
+import json
 import os
 from pathlib import Path
 
@@ -106,14 +107,14 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def land(folder: Path, name: str, part: pa.Table) -> None:
-    """Add one more file to a table that is a folder of files."""
+def land(folder: Path, name: str, part: pa.Table) -> Path:
+    """Add one more file to a table that is a folder of files, and return it."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     final = table / f"part-{len(list(table.iterdir())):03d}.parquet"
     # A running stream must not see the file before it is whole.
     pq.write_table(part, table / "_landing")
-    (table / "_landing").rename(final)
+    return (table / "_landing").rename(final)
 
 
 def series(spark: SparkSession, *demand: float, sku: str = "A") -> DataFrame:
@@ -127,6 +128,20 @@ def sale(number: int, quantity: float, sku: str = "A", **columns) -> dict:
     return {"date": str(day(number)), "store_id": "S", "sku": sku, "quantity": quantity, **columns}
 
 
+def feed_replies(load_id: int, **bodies: object) -> list[dict]:
+    """A successful reply of each of a load's four feeds. Those that are not given are empty."""
+    return [
+        {
+            "response_id": 4 * load_id + number,
+            "load_id": load_id,
+            "feed": feed,
+            "http_status": 200,
+            "body": json.dumps(bodies.get(feed, [])),
+        }
+        for number, feed in enumerate(["sales", "inventory", "products", "losses"])
+    ]
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     chosen = frame.select(*columns) if columns else frame

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from larder.errors import InputError
 from larder.operators import censoring, demand, outliers, stock
 from larder.plans.demand import corrected_demand
 from larder.settings import DEFAULTS, OutlierMethod
@@ -94,12 +93,7 @@ def test_each_correction_can_be_switched(spark, tmp_path, switches, units, censo
     assert corrected.where("censored").count() == censored_days
 
 
-@pytest.mark.parametrize("headers", [["id", "when", "units"], ["id", "Day", "QTY"]])
-def test_any_table_can_be_read_as_a_demand_series(spark, headers):
-    table = spark.createDataFrame([("x", "02.01.2024", 3)], headers)
-    assert rows(demand.coerce_demand_series(table, keys=["id"])) == [("x", day(2), 3.0)]
-
-
-def test_a_lone_date_column_is_no_demand_series(spark):
-    with pytest.raises(InputError, match="demand"):
-        demand.coerce_demand_series(spark.createDataFrame([("02.01.2024",)], ["date"]))
+def test_lines_that_differ_only_in_where_a_text_ends_are_not_repeats(spark):
+    texts = [("a,b", "c"), ("a", "b,c"), (None, "a"), ("a", None), ("", "a"), ("-1", "a")]
+    lines = spark.createDataFrame(texts * 2, "name string, category string")
+    assert demand.slim_lines(lines.withColumn("amount", F.lit(1.0))).distinct().count() == 6

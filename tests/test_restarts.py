@@ -1,9 +1,11 @@
 """Streams and incremental jobs end at the batch result, however the input is cut and stopped."""
 
+import os
 import random
 import threading
 import time
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pyarrow as pa
@@ -30,7 +32,7 @@ from larder.streaming import (
     stock_sql,
 )
 from larder.streaming.runner import Pace
-from tests.support import assert_matches_sql, day, land, moment, raw_table, rows, sale
+from tests.support import assert_matches_sql, day, land, moment, raw_table, rows, sale, write_tables
 
 STREAMS = {
     sales.stream_clean_sales: sales_sql.STREAM_CLEAN_SALES,
@@ -50,6 +52,17 @@ MONTHLY_JOBS = {
     backtest.backtest_resume: backtest_sql.BACKTEST_RESUME,
 }
 
+# Made-up content for a file that must not be opened again.
+SPOILT = b"no longer Parquet"
+
+
+def spoil_months(output_dir: str, pattern: str) -> None:
+    """Make any read of some months of the stored tables fail."""
+    files = list(Path(output_dir).glob(f"*/*/month={pattern}-01/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(SPOILT)
+
 
 @contextmanager
 def stopped_at_commit(number: int, after_marker: bool):
@@ -78,8 +91,10 @@ def shuffled_parts(table: pa.Table, count: int) -> list[pa.Table]:
 def test_a_stream_survives_any_order_and_two_stops(spark, odd_dir, tmp_path, output_dir, job):
     landing = tmp_path / "landing"
     land(landing, "product_master", pq.read_table(f"{odd_dir}/product_master.parquet"))
+    late_parts = {}
     for name in STREAM_SCHEMAS:
-        for part in shuffled_parts(pq.read_table(f"{odd_dir}/{name}.parquet"), 3):
+        *parts, late_parts[name] = shuffled_parts(pq.read_table(f"{odd_dir}/{name}.parquet"), 3)
+        for part in parts:
             land(landing, name, part)
 
     def run():
@@ -89,6 +104,9 @@ def test_a_stream_survives_any_order_and_two_stops(spark, odd_dir, tmp_path, out
         run()
     with stopped_at_commit(1, after_marker=True):
         run()
+    # The last files are moved in with a modification time of years ago.
+    for name, part in late_parts.items():
+        os.utime(land(landing, name, part), (10**9, 10**9))
     assert_matches_sql(run(), STREAMS[job], odd_dir)
     labels = [commit.label for commit in Store(spark, output_dir).commits()]
     assert labels == ["batch-0", "batch-1", "batch-2"]
@@ -116,6 +134,45 @@ def test_a_late_line_rewrites_only_the_features_that_see_it(spark, tmp_path, out
     assert rows(rewritten, "sku", "date") == [("A", day(number)) for number in range(4, 11)]
 
 
+def test_features_look_back_over_months_that_are_not_read_again(spark, tmp_path, output_dir):
+    deliveries = {"06": [1, 2, 3, 40, 41, 130], "07": [170, 171], "08": [100], "09": [200]}
+    for month, days in deliveries.items():
+        lines = [sale(n, n, received_at=moment(f"2024-{month}-20T12:00")) for n in days]
+        land(tmp_path, "till_sales", raw_table("till_sales", lines))
+        refreshed = incremental.feature_refresh(spark, str(tmp_path), output_dir)
+        spoil_months(output_dir, "2024-0[12]")
+    assert_matches_sql(refreshed, incremental_sql.FEATURE_REFRESH, str(tmp_path))
+
+
+def test_another_delivery_of_the_same_size_is_merged(spark, tmp_path, output_dir):
+    for number, lines in enumerate([[sale(1, 2)], [sale(1, 30)], [sale(1, 2)]]):
+        data_dir = write_tables(tmp_path / str(number), till_sales=lines)
+        demand = incremental.daily_demand_upsert(spark, data_dir, output_dir)
+    assert rows(demand, "demand") == [(32,)]
+    assert len(Store(spark, output_dir).commits()) == 2
+
+
+def test_raw_sales_are_not_read_again_once_the_first_month_is_merged(spark, tmp_path, output_dir):
+    lines = [sale(n, n, received_at=moment(f"2024-0{n}-20T12:00")) for n in (1, 2, 3)]
+    raw_file, touch = land(tmp_path, "till_sales", raw_table("till_sales", lines)), Files.touch
+
+    def touch_and_spoil(files: Files, location: str) -> None:
+        touch(files, location)
+        raw_file.write_bytes(SPOILT)
+
+    with mock.patch.object(Files, "touch", touch_and_spoil):
+        demand = incremental.daily_demand_upsert(spark, str(tmp_path), output_dir)
+    assert rows(demand, "demand") == [(1,), (2,), (3,)]
+
+
+def test_a_month_that_has_grown_sets_its_old_rows_aside_only_once(spark, tmp_path, output_dir):
+    for records in ([{"name": "no code"}], [{"sku": "A"}, {"name": "no code either"}]):
+        land(tmp_path, "product_master", raw_table("product_master", records))
+        incremental.product_master_upsert(spark, str(tmp_path), output_dir)
+    set_aside = Store(spark, output_dir).read(PRODUCTS_WITHOUT_SKU)
+    assert rows(set_aside, "name") == [("no code",), ("no code either",)]
+
+
 def test_product_rows_without_a_sku_are_set_aside(spark, odd_dir, output_dir):
     incremental.product_master_upsert(spark, odd_dir, output_dir)
     assert rows(Store(spark, output_dir).read(PRODUCTS_WITHOUT_SKU), "sku") == [(None,)] * 4
@@ -163,10 +220,23 @@ def test_a_replay_takes_up_a_month_that_was_still_under_way(spark, tmp_path, out
     assert_matches_sql(months, backtest_sql.BACKTEST_RESUME, str(tmp_path))
 
 
-def test_a_stream_keeps_its_state_in_rocksdb_without_changing_the_session(spark, odd_dir, tmp_path):
-    stock.stream_stock_on_hand(spark, odd_dir, str(tmp_path))
-    assert "RocksDBStateStoreProvider" in (tmp_path / "_stream/offsets/0").read_text()
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+def test_a_late_line_replays_its_month_and_those_after_it(spark, tmp_path, output_dir):
+    for lines in ([sale(n, n % 9) for n in range(1, 71)], [sale(35, 2)]):
+        land(tmp_path, "till_sales", raw_table("till_sales", lines))
+        months = backtest.backtest_resume(spark, str(tmp_path), output_dir)
+    assert_matches_sql(months, backtest_sql.BACKTEST_RESUME, str(tmp_path))
+    replayed = [commit.label[5:7] for commit in Store(spark, output_dir).commits()]
+    assert replayed == ["01", "02", "03", "02", "03"]
+
+
+def test_a_stream_holds_no_lines_in_its_state_and_reads_only_a_batch_s_dates(spark, tmp_path):
+    output = tmp_path / "output"
+    for lines in ([sale(1, 1), sale(40, 2)], [sale(40, 2), sale(40, 3)]):
+        land(tmp_path, "till_sales", raw_table("till_sales", lines))
+        demand = sales.stream_daily_demand(spark, str(tmp_path), str(output))
+        spoil_months(str(output), "2024-01")
+    assert rows(demand, "demand") == [(1,), (5,)]
+    assert not (output / "_stream/state").exists()
 
 
 def test_a_stream_with_an_interval_waits_for_more_files(spark, tmp_path, output_dir):
