@@ -1,26 +1,37 @@
-"""Strict JSON parsing, and typed values out of variants."""
+"""Strict JSON parsing, and typed values out of variants.
+
+A variant holds at most 128 MB, so a body never becomes one as a whole: only its entries do.
+"""
+
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larder.functions.parsing import parse_number
 
-_END_MARK = "end of body"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_document(body: Column) -> Column:
-    """The body as a variant, or null unless the whole text is exactly one JSON value.
+def is_json(body: Column) -> Column:
+    """Whether the whole text is exactly one JSON value, found by skimming it without building any.
 
-    Spark's parser stops after the first value and overlooks what follows. So the body is parsed
-    inside an array that closes with a mark, which must turn up as the second element.
+    Spark's parser stops after the first value and overlooks what follows. So the body is skipped
+    over on the way to a key that is drawn at random, which no body can spell. Whatever could follow
+    a first value inside an object is an error inside an array, and so it is tried in both.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    end = f"end_{uuid.uuid4().hex}"
+
+    def reaches_the_end(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"body":{opening}'), body, F.lit(f'{closing},"{end}":true}}'))
+        return read_json(wrapped, f"{end} boolean")[end].isNotNull()
 
-    def unwrapped(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+    return reaches_the_end("", "") & reaches_the_end("[", "]")
 
-    return F.get(F.transform(F.array(wrapped), unwrapped), 0)
+
+def read_json(body: Column, schema: str) -> Column:
+    """The parts of valid JSON that a schema names. Those that are of another type are null."""
+    return F.from_json(body, schema, _STRICT)
 
 
 def json_string(value: Column) -> Column:
@@ -36,3 +47,16 @@ def json_boolean(value: Column) -> Column:
 def json_number(value: Column) -> Column:
     """A JSON number, or a string that spells one; null for everything else."""
     return parse_number(value.try_cast("string"))
+
+
+def by_json_type(value: Column) -> list[Column]:
+    """``text_value``, ``number_value``, ``flag_value`` and ``json_value``, one of them filled."""
+    kind = F.schema_of_variant(value)
+    is_nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    is_number = ~is_nested & ~kind.isin("STRING", "BOOLEAN")
+    return [
+        json_string(value).alias("text_value"),
+        F.when(is_number, value.try_cast("double")).alias("number_value"),
+        json_boolean(value).alias("flag_value"),
+        F.when(is_nested, F.to_json(value)).alias("json_value"),
+    ]

@@ -7,6 +7,7 @@ from larder.schemas import INVENTORY, LOSSES, SALES
 from larder.sources import csv_exports, feeds
 from larder.sources.feeds import DEFAULT_PERIOD, Period
 from larder.sources.landing import landed_exports, landed_responses
+from larder.sources.replies import unusable_replies
 from larder.storage.store import Store
 
 
@@ -26,7 +27,7 @@ def json_envelope_unwrap(
     """One row per record of every feed reply. Writes ``unusable_replies`` with their reasons."""
     responses = landed_responses(spark, data_dir)
     with Store(spark, output_dir).commit() as commit:
-        report_unusable(commit, responses)
+        report_unusable(commit, unusable_replies(responses))
     return feeds.unwrap_envelopes(responses)
 
 

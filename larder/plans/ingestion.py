@@ -11,12 +11,12 @@ from larder.operators.keyed import lookup
 from larder.operators.ordering import order_inputs, recommend_orders
 from larder.operators.stock import stock_on_hand
 from larder.plans.progress import report, set_aside
-from larder.schemas import COLUMN_TYPES, INVENTORY, PRODUCTS, SERIES_DAY
+from larder.schemas import COLUMN_TYPES, INVENTORY, LOSSES, PRODUCTS, SERIES_DAY
 from larder.settings import DEFAULTS, Settings
 from larder.sources import csv_exports, feeds, loads
 from larder.sources.feeds import DEFAULT_PERIOD, Period
 from larder.sources.landing import landed_exports, landed_responses
-from larder.sources.replies import parse_replies
+from larder.sources.replies import judge_replies
 from larder.storage.scratch import materialize
 from larder.storage.store import Store
 
@@ -53,15 +53,30 @@ def feed_ingest_job(
     The others give no rows at all, and are listed in ``incomplete_loads`` with the failing feeds.
     """
     responses = landed_responses(spark, data_dir)
-    sources = materialize(loads.feed_loads(feeds.load_status(parse_replies(responses))))
+    sources = materialize(loads.feed_loads(feeds.load_status(judge_replies(responses))))
     rows = feeds.feed_rows(loads.served_by(loads.FEED, responses, sources), period)
     store = Store(spark, output_dir)
     with store.commit() as commit:
         loads.publish_clean_tables(commit, sources, loads.from_feed(rows))
-        set_aside(commit, "incomplete_loads", _unserved(sources))
+        set_aside(commit, "incomplete_loads", loads.unserved(sources))
     return loads.published_rows(store).select("load_id", "kind", *COLUMN_TYPES)
 
 
+def feed_extra_fields(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+) -> DataFrame:
+    """Ingest the feeds, and list the other fields that the clean tables keep, such as weights.
+
+    One row per distinct value, which stands in the column of its JSON type.
+    """
+    store = Store(spark, output_dir)
+    feed_ingest_job(spark, data_dir, store.root, period)
+    return feeds.listed_fields(loads.published_rows(store))
+
+
 def source_fallback_job(
     spark: SparkSession,
     data_dir: str,
@@ -73,11 +88,11 @@ def source_fallback_job(
     The ``loads`` table records each source and the reason for a fallback, and ``unserved_loads``
     lists those that neither source could serve. Returns the rows of the four clean tables.
     """
-    sources, rows = _read_loads(spark, data_dir, period)
+    sources, rows = loads.read_deliveries(spark, data_dir, period)
     store = Store(spark, output_dir)
     with store.commit() as commit:
         loads.publish_clean_tables(commit, sources, rows)
-        set_aside(commit, "unserved_loads", _unserved(sources))
+        set_aside(commit, "unserved_loads", loads.unserved(sources))
     return loads.published_rows(store).select("load_id", "source", "kind", *COLUMN_TYPES)
 
 
@@ -85,7 +100,7 @@ def load_daily_demand(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Daily demand per load, in money where its sales file has no quantities."""
-    _, rows = _read_loads(spark, data_dir, period)
+    _, rows = loads.read_deliveries(spark, data_dir, period)
     return loads.load_demand(rows).select("load_id", *SERIES_DAY, "measure", "demand")
 
 
@@ -97,7 +112,9 @@ def load_order_job(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Write and return each load's orders, from its own mean demand, stock and shelf lives only."""
-    sources, rows = _read_loads(spark, data_dir, period)
+    sources, rows = loads.read_deliveries(spark, data_dir, period)
+    needed = rows.where(F.col("kind") != LOSSES.name).drop("extra", "other_fields", "name")
+    rows = materialize(needed, partition_by="kind")
     per_load = ["load_id"]
     inputs = order_inputs(
         mean_forecast(loads.load_demand(rows), per_load),
@@ -109,16 +126,4 @@ def load_order_job(
     store = Store(spark, output_dir)
     with store.commit() as commit:
         loads.replace_loads(commit, sources, [(LOAD_ORDERS, orders)])
-    return loads.current_rows(store, store.read(LOAD_ORDERS))
-
-
-def _read_loads(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame]:
-    """Each load's source, stored, and the clean rows of all loads."""
-    responses = landed_responses(spark, data_dir)
-    exports = landed_exports(spark, data_dir)
-    sources = materialize(loads.choose_sources(responses, exports))
-    return sources, loads.load_rows(responses, exports, sources, period)
-
-
-def _unserved(sources: DataFrame) -> DataFrame:
-    return sources.where(F.col("source").isNull()).drop("source")
+    return loads.current_rows(store, LOAD_ORDERS)

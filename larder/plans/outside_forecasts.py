@@ -33,13 +33,14 @@ def external_forecast_scan(
     """Every forecast point that the service sent. Writes ``unusable_replies`` with the reasons."""
     replies = _replies(spark, data_dir)
     with Store(spark, output_dir).commit() as commit:
-        report_unusable(commit, replies)
+        report_unusable(commit, forecast_service.replies_without_forecast(replies))
     return forecast_service.forecast_points(replies)
 
 
 def latest_external_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each store, SKU and day, the newest forecast that was made before that day."""
-    points = forecast_service.forecast_points(_replies(spark, data_dir))
+    # One point per day is kept anyway, so bodies need no shuffle to drop their copies.
+    points = forecast_service.forecast_points(read_table(spark, data_dir, FORECAST_RESPONSES))
     return forecast_service.latest_forecasts(points)
 
 

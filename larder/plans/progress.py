@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import StageFailed
-from larder.sources.replies import unusable_replies
 from larder.storage.store import Commit
 
 logger = logging.getLogger(__name__)
@@ -47,5 +46,5 @@ def set_aside(commit: Commit, name: str, rows: DataFrame) -> None:
 
 
 def report_unusable(commit: Commit, replies: DataFrame) -> None:
-    """Set aside the failed and unreadable replies, each with the reason."""
-    set_aside(commit, "unusable_replies", unusable_replies(replies).drop("body"))
+    """Set aside replies that have a ``failure``, without their bodies."""
+    set_aside(commit, "unusable_replies", replies.drop("body"))

@@ -1,6 +1,7 @@
 """Rows out of the landed JSON replies of the sales, inventory, products and losses feeds."""
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +9,18 @@ from pyspark.sql import functions as F
 
 from larder.errors import InputError
 from larder.functions.headers import first_value, places_named, standard_names
-from larder.functions.json_values import json_boolean, json_number, json_string
+from larder.functions.json_values import (
+    by_json_type,
+    json_boolean,
+    json_number,
+    json_string,
+    read_json,
+)
+from larder.functions.parsing import evaluated_once
 from larder.operators.cleaning import parse_columns, stack_kinds, unify_sku
 from larder.operators.keyed import in_pieces
 from larder.schemas import INVENTORY, KINDS, LOSSES, PRODUCTS, SALES, Kind
-from larder.sources.replies import parse_replies
+from larder.sources.replies import usable_replies
 
 # The keys under which a reply may wrap its records, in the order they are tried.
 ENVELOPE_KEYS = ("data", "items", "results", "records", "result")
@@ -34,7 +42,10 @@ _ATTRIBUTES = {
     "need_freezer": ("Needfreezer", json_boolean),
 }
 
-_OBJECTS = "array<map<string, variant>>"
+# The attributes that become standard columns of the clean products.
+_STANDARD_ATTRIBUTES = ("ExpirationDays", "ProductGroup")
+
+_OBJECT = "map<string, variant>"
 
 
 @dataclass(frozen=True)
@@ -54,32 +65,44 @@ class Period:
 DEFAULT_PERIOD = Period(datetime.date(2024, 1, 1), datetime.date(2024, 12, 31))
 
 
-def _content(value_type: str) -> Column:
-    """A document's ``envelope`` and its ``entries`` as maps, null where they are no objects."""
-    record_type = f"map<string, {value_type}>"
-    paths = {"array": "$", **{key: f"$.{key}" for key in ENVELOPE_KEYS}}
-    arrays = [
-        F.struct(
-            F.lit(envelope).alias("envelope"),
-            F.try_variant_get("document", path, f"array<{record_type}>").alias("entries"),
-        )
-        for envelope, path in paths.items()
-    ]
-    found = F.get(F.filter(F.array(*arrays), lambda array: array["entries"].isNotNull()), 0)
-    lone_object = F.struct(
-        F.lit("object").alias("envelope"),
-        F.array(F.try_variant_get("document", "$", record_type)).alias("entries"),
+def _content() -> Column:
+    """A usable body's ``envelope`` and its ``entries`` as variants."""
+    body = F.col("body")
+
+    def content(envelope: str, entries: Column) -> Column:
+        return F.struct(F.lit(envelope).alias("envelope"), entries.alias("entries"))
+
+    def first_array(under: Column) -> Column:
+        found = (F.when(under[key].isNotNull(), content(key, under[key])) for key in ENVELOPE_KEYS)
+        return F.coalesce(*found, content("object", F.array(F.try_parse_json(body))))
+
+    arrays = read_json(body, ", ".join(f"{key} array<variant>" for key in ENVELOPE_KEYS))
+    bare = content("array", read_json(body, "array<variant>"))
+    wrapped = F.transform(F.array(arrays), first_array)[0]
+    return F.when(body.rlike(r"^\s*+\["), bare).otherwise(wrapped)
+
+
+def _with_entries(responses: DataFrame) -> DataFrame:
+    usable = usable_replies(responses)
+    return usable.select("response_id", "load_id", "feed", F.inline(F.array(_content())))
+
+
+def _objects(replies: DataFrame) -> DataFrame:
+    """One row per object among the ``entries``, as a map ``entry`` with its ``position``."""
+    placed = F.transform(
+        "entries", lambda entry, at: F.struct(at.alias("position"), entry.alias("entry"))
+    )
+    pieces = in_pieces(replies.withColumn("entries", placed), "response_id", "entries")
+    return (
+        pieces.select(*pieces.drop("entries").columns, F.inline("entries"))
+        .withColumn("entry", evaluated_once(F.col("entry").try_cast(_OBJECT)))
+        .where(F.col("entry").isNotNull())
     )
-    return F.coalesce(found, lone_object)
 
 
 def unwrap_envelopes(responses: DataFrame) -> DataFrame:
     """One row per object in the usable replies, whatever their envelope, as JSON text."""
-    contents = parse_replies(responses).withColumn("content", _content("variant"))
-    entries = contents.select("response_id", "load_id", "feed", "content.*").select(
-        "*", F.posexplode_outer("entries").alias("position", "entry")
-    )
-    return entries.where(F.col("entry").isNotNull()).select(
+    return _objects(_with_entries(responses)).select(
         "response_id",
         "position",
         "load_id",
@@ -92,36 +115,65 @@ def unwrap_envelopes(responses: DataFrame) -> DataFrame:
 
 def scan_feed(responses: DataFrame, kind: Kind, period: Period) -> DataFrame:
     """The distinct clean rows per load of the sales, inventory or losses feed."""
+    return _clean_records(responses, kind, period).drop("other_fields").distinct()
+
+
+def _clean_records(responses: DataFrame, kind: Kind, period: Period) -> DataFrame:
     columns = FEED_COLUMNS[kind]
-    keys, record = F.col("keys"), F.col("record")
-    layout = F.struct(*(places_named(name, F.col("names"), keys).alias(name) for name in columns))
+    keys, names, record = F.col("keys"), F.col("names"), F.col("record")
+    layout = F.struct(*(places_named(name, names, keys).alias(name) for name in columns))
+    objects = F.array_compact(F.transform("entries", lambda entry: entry.try_cast(_OBJECT)))
     records = (
-        parse_replies(responses.where(F.col("feed") == kind.name))
-        .withColumn("records", F.array_compact(_content("string")["entries"]))
-        .transform(in_pieces, "response_id", "records")
+        _with_entries(responses.where(F.col("feed") == kind.name))
+        .transform(in_pieces, "response_id", "entries")
+        .withColumn("records", objects)
         .withColumn("keys", F.array_distinct(F.flatten(F.transform("records", F.map_keys))))
         .withColumn("names", standard_names(keys))
-        .withColumn("layout", layout)
-        .select("load_id", "layout", F.explode("records").alias("record"))
+        .withColumns({"layout": layout, "others": _other_places(names, keys, columns)})
+        .select("load_id", "layout", "others", F.explode("records").alias("record"))
+        .withColumn("texts", F.transform_values(record, lambda _, value: value.try_cast("string")))
     )
-    values = {name: first_value(record, F.col("layout")[name]) for name in columns}
+    values = {name: first_value(F.col("texts"), F.col("layout")[name]) for name in columns}
     has_product_id = F.arrays_overlap("layout.product_id", F.map_keys(record))
     values["product_id"] = F.when(has_product_id, values["product_id"]).otherwise(values["sku"])
-    rows = unify_sku(parse_columns(records.withColumns(values).select("load_id", *columns)))
+    values["other_fields"] = _other_fields(record, F.col("others"))
+    rows = unify_sku(parse_columns(records.withColumns(values).select("load_id", *values)))
     first_day = period.start if kind == SALES else period.end
-    return rows.where(F.col("date").between(first_day, period.end)).distinct()
+    return rows.where(F.col("date").between(first_day, period.end))
+
+
+def _other_places(names: Column, keys: Column, standard: Sequence[str] = ()) -> Column:
+    """Each renamed key that is not ``standard``, in order, with the ``keys`` that spell it."""
+    others = F.sort_array(F.array_except(names, F.lit(list(standard)).cast("array<string>")))
+    return F.transform(
+        others,
+        lambda name: F.struct(name.alias("name"), places_named(name, names, keys).alias("keys")),
+    )
+
+
+def _other_fields(record: Column, places: Column) -> Column:
+    """A record's non-null values at :func:`_other_places`, as the text of one JSON object."""
+
+    def field(place: Column) -> Column:
+        values = F.transform(place["keys"], lambda key: F.try_element_at(record, key))
+        given = F.filter(values, lambda value: value.isNotNull() & ~F.is_variant_null(value))
+        return F.struct(place["name"], F.get(given, 0).alias("value"))
+
+    fields = F.filter(F.transform(places, field), lambda found: found["value"].isNotNull())
+    return F.to_json(F.map_from_entries(fields))
 
 
 def product_attributes(responses: DataFrame) -> DataFrame:
     """One typed row per item of the products feed, with its attribute objects merged in order."""
-    item, attributes = F.col("item"), F.col("attributes")
-    items = parse_replies(responses.where(F.col("feed") == PRODUCTS.name)).select(
-        "response_id",
-        "load_id",
-        F.posexplode(F.try_variant_get("document", "$.items", _OBJECTS)).alias("position", "item"),
-    )
-    merged = items.where(item.isNotNull()).withColumn(
-        "attributes", _merged_objects(item["item_information"].try_cast(_OBJECTS))
+    return _products(responses).drop("attributes")
+
+
+def _products(responses: DataFrame) -> DataFrame:
+    item, attributes = F.col("entry"), F.col("attributes")
+    items = evaluated_once(read_json(F.col("body"), "items array<variant>")["items"])
+    usable = usable_replies(responses.where(F.col("feed") == PRODUCTS.name))
+    merged = _objects(usable.select("response_id", "load_id", items.alias("entries"))).withColumn(
+        "attributes", _merged_objects(item["item_information"].try_cast(f"array<{_OBJECT}>"))
     )
     return merged.select(
         "response_id",
@@ -131,6 +183,7 @@ def product_attributes(responses: DataFrame) -> DataFrame:
         json_string(item["item_name"]).alias("item_name"),
         *(read(attributes[key]).alias(name) for name, (key, read) in _ATTRIBUTES.items()),
         F.size(attributes).alias("attribute_count"),
+        attributes,
     )
 
 
@@ -145,19 +198,49 @@ def _merged_objects(objects: Column) -> Column:
     return F.coalesce(F.aggregate(F.array_compact(objects), empty, overlay), empty)
 
 
-def feed_rows(responses: DataFrame, period: Period) -> DataFrame:
-    """The distinct clean rows of all four feeds: ``load_id``, ``kind`` and the standard columns."""
-    tables = {kind: scan_feed(responses, kind, period) for kind in FEED_COLUMNS}
-    products = product_attributes(responses).select(
+def feed_records(responses: DataFrame, period: Period) -> DataFrame:
+    """The clean records of all four feeds, repeats included.
+
+    They have ``load_id``, ``kind``, the standard columns, and their ``other_fields`` as JSON.
+    """
+    tables = {kind: _clean_records(responses, kind, period) for kind in FEED_COLUMNS}
+    keys = F.array_except(F.map_keys("attributes"), F.lit(list(_STANDARD_ATTRIBUTES)))
+    products = _products(responses).withColumns({"keys": keys, "names": standard_names(keys)})
+    others = _other_places(F.col("names"), F.col("keys"))
+    tables[PRODUCTS] = products.select(
         "load_id",
         F.col("item_code").alias("product_id"),
         F.col("item_code").alias("sku"),
         F.col("item_name").alias("name"),
         F.col("product_group").alias("category"),
         "expiration_days",
+        _other_fields(F.col("attributes"), others).alias("other_fields"),
+    )
+    return stack_kinds(tables, ["load_id", "other_fields"])
+
+
+def distinct_rows(records: DataFrame) -> DataFrame:
+    """:func:`feed_records` that agree in their standard columns, as one row.
+
+    ``other_fields`` becomes the list of their different JSON objects, so that no value is lost.
+    """
+    rows = records.groupBy(records.drop("other_fields").columns)
+    return rows.agg(F.sort_array(F.collect_set("other_fields")).alias("other_fields"))
+
+
+def feed_rows(responses: DataFrame, period: Period) -> DataFrame:
+    """The :func:`distinct_rows` of all four feeds."""
+    return distinct_rows(feed_records(responses, period))
+
+
+def listed_fields(rows: DataFrame) -> DataFrame:
+    """Each distinct value among the ``other_fields`` of clean rows, in the column of its type."""
+    keys = ["load_id", "kind", "date", "sku"]
+    objects = rows.select(*keys, F.explode("other_fields").alias("object"))
+    fields = objects.select(
+        *keys, F.explode(read_json(F.col("object"), _OBJECT)).alias("field", "value")
     )
-    tables[PRODUCTS] = products.distinct()
-    return stack_kinds(tables, ["load_id"])
+    return fields.select(*keys, "field", *by_json_type(F.col("value"))).distinct()
 
 
 def load_status(outcomes: DataFrame) -> DataFrame:

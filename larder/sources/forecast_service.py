@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import utc_day
-from larder.functions.json_values import json_string
+from larder.functions.json_values import json_string, read_json
 from larder.functions.parsing import evaluated_once, parse_date, parse_number
 from larder.operators.keyed import top_rows
 from larder.schemas import SERIES, SERIES_DAY
-from larder.sources.replies import parse_replies
+from larder.sources.replies import unusable_replies, usable_replies
 
 # Of two forecasts for a day, the one that is greater in these columns is the newer.
 RECENCY = ("requested_at", "request_id", "position")
 
-_POINTS = "array<struct<date: string, value: string, lower: string, upper: string>>"
+_DOCUMENT = "method variant, forecast array<variant>"
+_POINT = "struct<date: string, value: string, lower: string, upper: string>"
 
 
 def request_documents(
@@ -59,14 +60,26 @@ def _period_start(frequency: str) -> Column:
     return F.trunc("date", units[frequency])
 
 
+def _documents(replies: DataFrame) -> DataFrame:
+    document = evaluated_once(read_json(F.col("body"), _DOCUMENT))
+    return usable_replies(replies).withColumn("document", document)
+
+
+def replies_without_forecast(replies: DataFrame) -> DataFrame:
+    """The replies that are unusable or hold no ``forecast`` array, each with its ``failure``."""
+    evasive = _documents(replies).where(F.col("document.forecast").isNull()).drop("document")
+    reported = evasive.withColumn("failure", F.lit("no forecast"))
+    return unusable_replies(replies).unionByName(reported)
+
+
 def forecast_points(replies: DataFrame) -> DataFrame:
     """One row per object in the ``forecast`` array of the usable replies. Bad fields are null."""
-    method = json_string(F.try_variant_get("document", "$.method", "variant"))
-    points = F.try_variant_get("document", "$.forecast", _POINTS)
     rows = (
-        parse_replies(replies)
-        .withColumn("method", F.coalesce(method, F.lit("unknown")))
-        .select("*", F.posexplode(points).alias("position", "point"))
+        _documents(replies)
+        .withColumn("method", F.coalesce(json_string(F.col("document.method")), F.lit("unknown")))
+        .withColumn("entries", F.col("document.forecast"))
+        .select("*", F.posexplode("entries").alias("position", "entry"))
+        .withColumn("point", evaluated_once(F.col("entry").try_cast(_POINT)))
     )
     point = F.col("point")
     parsed = F.struct(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.errors import InputError
@@ -11,7 +11,9 @@ from larder.operators.keyed import lookup, union_all
 from larder.schemas import ALL_STORES, COLUMN_TYPES, KINDS, SALES, Kind, ddl
 from larder.sources.csv_exports import accepted_records, csv_records, input_files
 from larder.sources.feeds import Period, feed_rows, load_status
-from larder.sources.replies import parse_replies
+from larder.sources.landing import landed_exports, landed_responses
+from larder.sources.replies import judge_replies
+from larder.storage.scratch import materialize
 from larder.storage.store import Commit, Store, Table
 
 FEED = "feed"
@@ -25,12 +27,20 @@ LOADS = Table(
 
 def load_table(name: str, schema: str) -> Table:
     """A table whose rows are replaced load by load; see :func:`replace_loads`."""
-    return Table(name, f"load_id bigint, revision int, {schema}", sort_by=["load_id"])
+    schema = f"load_id bigint, revision int, {schema}"
+    return Table(name, schema, sort_by=["load_id"], live_rows=_of_latest_revisions)
 
 
+def _of_latest_revisions(store: Store, rows: DataFrame) -> DataFrame:
+    latest = store.read(LOADS).select("load_id", F.col("revision").alias("latest"))
+    return lookup(rows, latest, ["load_id"]).where(F.col("revision") == F.col("latest"))
+
+
+# ``extra`` has a row's unknown columns or fields as text. A feed row may stand for records that
+# differ in those, so it also has all of them, with their types, as JSON in ``other_fields``.
 _CLEAN_SCHEMA = (
-    f"source string, {ddl(COLUMN_TYPES)}, extra map<string, string>, has_store boolean, "
-    "measure string"
+    f"source string, {ddl(COLUMN_TYPES)}, extra map<string, string>, other_fields array<string>, "
+    "has_store boolean, measure string"
 )
 CLEAN_TABLES = {kind: load_table(kind.name, _CLEAN_SCHEMA) for kind in KINDS}
 
@@ -50,7 +60,7 @@ def csv_loads(exports: DataFrame) -> DataFrame:
 
 def choose_sources(responses: DataFrame, exports: DataFrame) -> DataFrame:
     """Each load's ``source``: the feed if all of it answered, else CSV files if there are any."""
-    by_feed = feed_loads(load_status(parse_replies(responses))).alias("feed")
+    by_feed = feed_loads(load_status(judge_replies(responses))).alias("feed")
     loads = by_feed.join(csv_loads(exports).alias("csv"), "load_id", "full")
     failure = F.coalesce("feed.feed_failure", F.lit("no replies"))
     return loads.select(
@@ -70,7 +80,7 @@ def from_feed(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {
             "source": F.lit(FEED),
-            "extra": F.create_map().cast("map<string, string>"),
+            "extra": F.from_json(F.get("other_fields", 0), "map<string, string>"),
             "has_store": F.lit(False),
             "measure": F.lit("quantity"),
         }
@@ -79,15 +89,23 @@ def from_feed(rows: DataFrame) -> DataFrame:
 
 def from_csv(records: DataFrame) -> DataFrame:
     """Mark the accepted CSV records, and drop what feed rows do not have."""
-    return accepted_records(records).drop("file_id", "copies").withColumn("source", F.lit(CSV))
+    marks = {"source": F.lit(CSV), "other_fields": F.lit(None).cast("array<string>")}
+    return accepted_records(records).drop("file_id", "copies").withColumns(marks)
 
 
-def load_rows(
-    responses: DataFrame, exports: DataFrame, loads: DataFrame, period: Period
-) -> DataFrame:
-    """Every load's clean rows from its one source. The other source's records are not parsed."""
+def read_deliveries(
+    spark: SparkSession, data_dir: str, period: Period
+) -> tuple[DataFrame, DataFrame]:
+    """Each load's source, stored, and its clean rows from that source. The other is not parsed."""
+    responses, exports = landed_responses(spark, data_dir), landed_exports(spark, data_dir)
+    loads = materialize(choose_sources(responses, exports))
     feed = from_feed(feed_rows(served_by(FEED, responses, loads), period))
-    return feed.unionByName(from_csv(csv_records(served_by(CSV, exports, loads))))
+    return loads, feed.unionByName(from_csv(csv_records(served_by(CSV, exports, loads))))
+
+
+def unserved(loads: DataFrame) -> DataFrame:
+    """The loads that have no source, with the reason why the feed failed."""
+    return loads.where(F.col("source").isNull()).drop("source")
 
 
 def of_kind(rows: DataFrame, kind: Kind) -> DataFrame:
@@ -112,33 +130,40 @@ def load_demand(rows: DataFrame) -> DataFrame:
 
 def replace_loads(
     commit: Commit, loads: DataFrame, contents: Sequence[tuple[Table, DataFrame]]
-) -> None:
-    """Make ``contents`` the only rows of ``loads``. Other loads keep the rows they have."""
-    changes = [(LOADS, loads), *contents]
+) -> list[DataFrame]:
+    """Make ``contents`` the only rows of ``loads``, and return them as stored.
+
+    Other loads keep the rows they have.
+    """
+    return add_to_loads(commit, [(LOADS, loads), *contents])[1:]
+
+
+def add_to_loads(commit: Commit, contents: Sequence[tuple[Table, DataFrame]]) -> list[DataFrame]:
+    """Write further tables of the loads that this commit replaces, and return them as stored."""
     revision = F.lit(commit.number)
-    commit.merge_all((table, rows.withColumn("revision", revision)) for table, rows in changes)
+    stamped = ((table, rows.withColumn("revision", revision)) for table, rows in contents)
+    return [rows.drop("revision") for rows in commit.merge_all(stamped)]
 
 
-def publish_clean_tables(commit: Commit, loads: DataFrame, rows: DataFrame) -> None:
-    """Replace the loads' rows in the four clean tables."""
+def publish_clean_tables(commit: Commit, loads: DataFrame, rows: DataFrame) -> DataFrame:
+    """Replace the loads' rows in the four clean tables, and return them as stored."""
     contents = [(table, of_kind(rows, kind)) for kind, table in CLEAN_TABLES.items()]
-    replace_loads(commit, loads, contents)
+    return _stacked(replace_loads(commit, loads, contents))
 
 
-def current_rows(store: Store, rows: DataFrame) -> DataFrame:
-    """Of the rows read from a :func:`load_table`, those of each load's latest revision."""
-    latest = store.read(LOADS).select("load_id", F.col("revision").alias("latest"))
-    current = lookup(rows, latest, ["load_id"]).where(F.col("revision") == F.col("latest"))
-    return current.drop("revision", "latest")
+def current_rows(store: Store, table: Table) -> DataFrame:
+    """The rows of each load's latest revision in a :func:`load_table`."""
+    return store.read(table).drop("revision")
 
 
 def published_rows(store: Store) -> DataFrame:
     """The current rows of the four clean tables together, told apart by ``kind``."""
-    tables = (
-        store.read(table).withColumn("kind", F.lit(kind.name))
-        for kind, table in CLEAN_TABLES.items()
-    )
-    return current_rows(store, union_all(tables))
+    return _stacked([current_rows(store, table) for table in CLEAN_TABLES.values()])
+
+
+def _stacked(tables: Sequence[DataFrame]) -> DataFrame:
+    by_kind = zip(CLEAN_TABLES, tables, strict=True)
+    return union_all(rows.withColumn("kind", F.lit(kind.name)) for kind, rows in by_kind)
 
 
 def read_load(store: Store, kind: Kind, load_id: int) -> DataFrame:

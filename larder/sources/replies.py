@@ -3,30 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.json_values import parse_document
+from larder.functions.json_values import is_json
 from larder.functions.parsing import evaluated_once
 
 _FIRST_ERROR_STATUS = 400
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
-def parse_replies(replies: DataFrame) -> DataFrame:
-    """Add either the parsed ``document`` or the ``failure`` that makes the reply unusable.
-
-    JSON allows an object to repeat a key. Spark has only a session setting to accept that, and it
-    is switched on here.
-    """
-    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def judge_replies(replies: DataFrame) -> DataFrame:
+    """Add the ``failure`` that makes a reply unusable, or null."""
     status, body = F.col("http_status"), F.col("body")
     failure = (
         F.when(status.isNull(), "timeout")
         .when(status >= _FIRST_ERROR_STATUS, F.concat(F.lit("HTTP "), status))
         .when(body.isNull() | (body == ""), "empty body")
-        .when(F.col("document").isNull(), "invalid JSON")
+        .when(~is_json(body), "invalid JSON")
     )
-    document = F.when(status < _FIRST_ERROR_STATUS, parse_document(body))
-    return replies.withColumn("document", evaluated_once(document)).withColumn("failure", failure)
+    return replies.withColumn("failure", evaluated_once(failure))
+
+
+def usable_replies(replies: DataFrame) -> DataFrame:
+    """The replies whose bodies can be read.
+
+    JSON allows an object to repeat a key, and Spark has only a session setting to accept that. It
+    is switched on here, unless the session has made its own choice.
+    """
+    settings = replies.sparkSession.conf
+    if settings.get(_REPEATED_KEYS, None) is None:
+        settings.set(_REPEATED_KEYS, "true")
+    return judge_replies(replies).where(F.col("failure").isNull()).drop("failure")
 
 
 def unusable_replies(replies: DataFrame) -> DataFrame:
     """The replies that carry no data, each with its ``failure``."""
-    return parse_replies(replies).drop("document").where(F.col("failure").isNotNull())
+    return judge_replies(replies).where(F.col("failure").isNotNull())

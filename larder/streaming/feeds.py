@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from larder.operators.keyed import lookup
 from larder.schemas import COLUMN_TYPES, KINDS, ddl
 from larder.sources import loads
-from larder.sources.feeds import DEFAULT_PERIOD, Period, feed_rows, load_status
-from larder.sources.replies import parse_replies
+from larder.sources.feeds import DEFAULT_PERIOD, Period, distinct_rows, feed_records, load_status
+from larder.sources.replies import judge_replies
 from larder.sources.tables import FEED_RESPONSES, STREAM_SCHEMAS
 from larder.storage.store import Commit, Store, Table
 from larder.streaming.runner import Pace, StreamJob
@@ -20,7 +20,7 @@ OUTCOMES = Table(
 QUARANTINE = Table("quarantine", f"{STREAM_SCHEMAS[FEED_RESPONSES]}, failure string")
 STAGED_ROWS = Table(
     "staged_rows",
-    f"load_id bigint, kind string, {ddl(COLUMN_TYPES)}",
+    f"load_id bigint, kind string, {ddl(COLUMN_TYPES)}, other_fields string",
     sort_by=["kind", "load_id"],
 )
 
@@ -42,8 +42,9 @@ def stream_feed_ingest(
     store = job.store
 
     def ingest(responses: DataFrame, commit: Commit) -> None:
+        records = feed_records(responses, period)
         outcomes, _ = commit.merge_all(
-            [(OUTCOMES, parse_replies(responses)), (STAGED_ROWS, feed_rows(responses, period))]
+            [(OUTCOMES, judge_replies(responses)), (STAGED_ROWS, records)]
         )
         failures = outcomes.select("response_id", "failure").dropna()
         commit.merge(QUARANTINE, responses.join(failures, "response_id"))
@@ -61,7 +62,7 @@ def _publish_touched(store: Store, commit: Commit, touched: DataFrame) -> None:
     outcomes = store.read(OUTCOMES, including=commit, matching=touched).where(nearby)
     sources = commit.write("touched_loads", loads.feed_loads(load_status(outcomes)))
     staged = store.read(STAGED_ROWS, including=commit).where(nearby)
-    rows = loads.served_by(loads.FEED, staged, sources).distinct()
+    rows = distinct_rows(loads.served_by(loads.FEED, staged, sources))
     loads.publish_clean_tables(commit, sources, loads.from_feed(rows))
 
 

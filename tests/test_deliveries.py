@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from larder.errors import InputError
 from larder.functions.csv_text import split_fields, split_records
 from larder.plans import deliveries, outside_forecasts
-from larder.sources.feeds import ENVELOPE_KEYS, Period
-from larder.sources.replies import parse_replies
+from larder.sources.feeds import ENVELOPE_KEYS, Period, unwrap_envelopes
+from larder.sources.replies import judge_replies
 from larder.storage.store import Store
-from tests.support import day, rows
+from tests.support import day, rows, write_tables
 
 
 def split_in_spark(spark, bodies: list[str]) -> list[list[list[str]]]:
@@ -82,14 +82,27 @@ def test_envelopes_unwrap_as_in_python(request, spark, folder):
 def test_a_body_must_be_exactly_one_json_value(spark):
     # Made-up damaged bodies.
     invalid = ['{"a": 1} x', "[1]]", "1, 2", "[1,]", "{'a': 1}", "NaN", " ", '"open', '1,"x"']
+    invalid += ['[{"a":1}],"end of body"] junk', '1,"x":2', '1],"x":[2', "1}", '{"a":"\\q"}', "01"]
     valid = ["null", " 12 ", '{"a": 1, "a": 2}', "[\n]"]
     replies = spark.createDataFrame(
         [(200, body) for body in invalid + valid], "http_status int, body string"
     )
-    failures = dict(parse_replies(replies).select("body", "failure").collect())
+    failures = dict(judge_replies(replies).select("body", "failure").collect())
     assert failures == dict.fromkeys(invalid, "invalid JSON") | dict.fromkeys(valid)
 
 
+def test_a_reply_too_large_for_one_variant_gives_all_its_records(spark):
+    note = F.repeat(F.col("id").cast("string"), 50_000)
+    record = F.concat(F.lit('{"note":"'), note, F.lit('"},'))
+    body = F.concat(F.lit('{"data":['), F.repeat(record, 3000), F.lit("{}]}"))
+    constants = {"response_id": 1, "load_id": 1, "feed": "sales", "http_status": 200}
+    reply = spark.range(1, numPartitions=1).select(
+        body.alias("body"), *(F.lit(value).alias(name) for name, value in constants.items())
+    )
+    records = unwrap_envelopes(reply)
+    assert records.agg(F.count("*"), F.sum(F.length("record"))).first() == (3001, 150_033_002)
+
+
 def test_unusable_feed_replies_are_reported_with_the_reason(spark, odd_dir, output_dir):
     deliveries.json_envelope_unwrap(spark, odd_dir, output_dir)
     report = Store(spark, output_dir).latest().read("unusable_replies")
@@ -111,6 +124,16 @@ def test_reported_forecast_replies_give_no_points(spark, odd_dir, output_dir):
     assert set(reported).isdisjoint(rows(points, "request_id"))
 
 
+def test_a_forecast_reply_without_a_forecast_array_is_reported(spark, tmp_path, output_dir):
+    bodies = ['{"forecast": []}', '{"note": "too short"}', '{"forecast": {"a": [1]}}', "[]", "{"]
+    replies = [{"request_id": n, "http_status": 200, "body": body} for n, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path / "input", forecast_responses=replies)
+    outside_forecasts.external_forecast_scan(spark, data_dir, output_dir)
+    report = Store(spark, output_dir).latest().read("unusable_replies")
+    expected = [*((n, "no forecast") for n in (1, 2, 3)), (4, "invalid JSON")]
+    assert rows(report, "request_id", "failure") == expected
+
+
 def test_the_period_selects_sales_within_it_and_stock_at_its_end(spark, odd_dir):
     period = Period(day(364), day(365))
     sales = deliveries.sales_feed_scan(spark, odd_dir, period)
