@@ -10,16 +10,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_MAX_CONCURRENT_JOBS = 8
-
 
 def side_by_side(
-    spark: SparkSession, run: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, run: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
     """``run`` each item in a thread, so that one job's idle cores work for the others.
 
     Results keep the order of the items. The threads inherit the caller's job group and pool.
     """
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
         return [future.result() for future in futures]

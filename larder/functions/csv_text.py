@@ -11,17 +11,18 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
 def split_records(body: Column) -> Column:
     """The records of a file as text, without empty lines. Quoted fields may span lines."""
-    return F.regexp_extract_all(_without_mark(body), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(without_mark(body), F.lit(_RECORD), 0)
 
 
 def first_record(body: Column) -> Column:
     """The first of :func:`split_records`, or null, without splitting the rest of the file."""
-    return F.regexp_substr(_without_mark(body), F.lit(_RECORD))
+    return F.regexp_substr(without_mark(body), F.lit(_RECORD))
 
 
 def split_fields(record: Column) -> Column:
@@ -32,7 +33,13 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def _without_mark(body: Column) -> Column:
+def has_open_quote(line: Column) -> Column:
+    """Whether a line ends inside a quoted field, as when that field goes on in the next line."""
+    return line.contains('"') & ~line.rlike(rf"^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+
+
+def without_mark(body: Column) -> Column:
+    """The text without a leading byte-order mark."""
     return F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
 
 

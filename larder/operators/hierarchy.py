@@ -8,29 +8,33 @@ from pyspark.sql import functions as F
 
 from larder.functions.metrics import total
 from larder.operators.keyed import lookup
+from larder.settings import ModelSettings
 
-_WEEKS = 4
-_DAYS = 7 * _WEEKS
 
-
-def weekday_forecast(demand: DataFrame, keys: Sequence[str], day: datetime.date) -> DataFrame:
-    """A ``base_forecast`` of ``day`` per key from the four weeks before, and its ``variance``.
+def weekday_forecast(
+    demand: DataFrame,
+    keys: Sequence[str],
+    day: datetime.date,
+    weeks: int = ModelSettings.weekday_weeks,
+) -> DataFrame:
+    """A ``base_forecast`` of ``day`` per key from the ``weeks`` before, and its ``variance``.
 
     Days without a row count as zero. The forecast is the mean, moved towards the mean of the same
     weekday by the share of that gap which noise does not explain. Large groups thus follow their
     weekly pattern, while a sparse series stays near its mean.
     """
+    days = 7 * weeks
     age = F.datediff(F.lit(day).cast("date"), "date")
-    recent = F.when(age.between(1, _DAYS), F.col("demand"))
+    recent = F.when(age.between(1, days), F.col("demand"))
     sums = demand.groupBy(*keys).agg(
-        (total(recent) / _DAYS).alias("mean"),
-        (total(recent * recent) / _DAYS).alias("mean_square"),
-        (total(F.when(age % 7 == 0, recent)) / _WEEKS).alias("weekday_mean"),
+        (total(recent) / days).alias("mean"),
+        (total(recent * recent) / days).alias("mean_square"),
+        (total(F.when(age % 7 == 0, recent)) / weeks).alias("weekday_mean"),
     )
     mean = F.col("mean")
     variance = F.greatest(F.col("mean_square") - mean * mean, F.lit(0.0))
     gap = F.col("weekday_mean") - mean
-    trust = F.coalesce(F.try_divide(gap * gap, gap * gap + variance / _WEEKS), F.lit(0.0))
+    trust = F.coalesce(F.try_divide(gap * gap, gap * gap + variance / weeks), F.lit(0.0))
     return sums.select(
         *keys,
         F.greatest(mean + trust * gap, F.lit(0.0)).alias("base_forecast"),

@@ -6,15 +6,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.settings import ModelSettings
+
 LOW_MIDDLE_HIGH = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
-_MAX_BANDS = 20
 _MIN_ROWS_PER_BAND = 200
 _RANK_ERROR = 0.001
 
 
 def with_quantiles(
-    predictions: DataFrame, calibration: DataFrame, levels: Mapping[str, float] = LOW_MIDDLE_HIGH
+    predictions: DataFrame,
+    calibration: DataFrame,
+    levels: Mapping[str, float] = LOW_MIDDLE_HIGH,
+    max_bands: int = ModelSettings.calibration_bands,
 ) -> DataFrame:
     """Add one column per quantile level to rows with a ``predicted_demand``.
 
@@ -23,7 +27,7 @@ def with_quantiles(
     plus that quantile of the errors in its band. Quantiles found this way never cross.
     """
     predicted = F.col("predicted_demand")
-    bands = min(math.ceil(calibration.count() / _MIN_ROWS_PER_BAND), _MAX_BANDS)
+    bands = min(math.ceil(calibration.count() / _MIN_ROWS_PER_BAND), max_bands)
     shares = [index / bands for index in range(bands)]
     starts = sorted(set(calibration.approxQuantile("predicted_demand", shares, _RANK_ERROR)))
     # Every band starts at a value that occurs, so none is empty. The first is open downwards.

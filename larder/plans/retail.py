@@ -27,6 +27,7 @@ class RetailTables:
         self.data_dir = data_dir
         self.settings = settings
         self._raw: dict[Kind, DataFrame] = {}
+        self._stored: dict[Kind, DataFrame] = {}
 
     def raw(self, kind: Kind) -> DataFrame:
         """An input as delivered, checked for the columns that a run needs."""
@@ -39,7 +40,7 @@ class RetailTables:
     def _read(self, kind: Kind) -> DataFrame:
         source = self.settings.source
         if source.format == InputFormat.CSV:
-            return read_csv_input(self.spark, self.data_dir, kind, source.multi_line)
+            return read_csv_input(self.spark, self.data_dir, kind, source)
         if source.format == InputFormat.LOAD:
             return read_load(Store(self.spark, self.data_dir), kind, source.load_id)
         return read_table(self.spark, self.data_dir, kind.raw_table)
@@ -50,8 +51,14 @@ class RetailTables:
 
     def clean(self, kind: Kind) -> DataFrame:
         """A standardized input without repeats, unless the settings keep them."""
+        if kind in self._stored:
+            return self._stored[kind]
         return self._without_repeats(self.standardized(kind).drop("received_at"))
 
+    def store_clean(self, kind: Kind) -> None:
+        """Clean an input now, for a job that is going to read it several times."""
+        self._stored[kind] = materialize(self.clean(kind))
+
     def _without_repeats(self, rows: DataFrame) -> DataFrame:
         return cleaning.drop_repeats(rows) if self.settings.source.drop_repeats else rows
 

@@ -57,15 +57,18 @@ class SourceSettings:
         format: Raw Parquet tables; ``sales.csv`` and its three siblings; or one load in the
             output folder of an ingestion job.
         load_id: Which load to read in that last case.
-        multi_line: Whether quoted CSV fields may span lines. Spark cannot split such files, so
-            switch it off for very large files that do not need it.
+        multi_line: Whether quoted CSV fields may span lines. Each file is then read by a single
+            task. Without it, such a field is an error.
+        rejected_dir: Where CSV records that are longer than their header are written. If it is
+            empty, they go to the cluster's shared folder.
         date_formats: Spark patterns for dates that are in none of the usual spellings.
         drop_repeats: Whether rows that are equal after cleaning count once.
     """
 
     format: InputFormat = InputFormat.PARQUET
     load_id: int = 1
-    multi_line: bool = True
+    multi_line: bool = False
+    rejected_dir: str = ""
     date_formats: tuple[str, ...] = ()
     drop_repeats: bool = True
 
@@ -116,7 +119,16 @@ class FeatureSpec:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The boosted-tree demand model and its evaluation."""
+    """The boosted-tree demand model and its evaluation.
+
+    Attributes:
+        training_tasks: The train rows are spread over this many tasks if each then has 10,000, and
+            over more if it would have a million. The trees depend on it, and not on the cluster.
+        concurrent_fits: How many models a comparison fits at once. Each caches its own rows.
+        calibration_bands: Into how many bands of like forecasts the errors behind quantiles are
+            cut. There are fewer if a band would have under 200 rows.
+        weekday_weeks: The weeks of history behind a reconciled category forecast.
+    """
 
     train_fraction: float = 0.8
     trees: int = 100
@@ -125,11 +137,17 @@ class ModelSettings:
     learning_rate: float = 0.1
     seed: int = 42
     retrain_interval_days: int = 7
+    training_tasks: int = 8
+    concurrent_fits: int = 4
+    calibration_bands: int = 20
+    weekday_weeks: int = 4
 
     def __post_init__(self) -> None:
         _require(0 < self.train_fraction < 1, "train_fraction must lie between 0 and 1")
         _require(self.trees >= 1, "trees must be at least 1")
         _require(self.retrain_interval_days >= 1, "retrain_interval_days must be at least 1")
+        for name in ("training_tasks", "concurrent_fits", "calibration_bands", "weekday_weeks"):
+            _require(getattr(self, name) >= 1, f"{name} must be at least 1")
 
 
 @dataclass(frozen=True)
