@@ -1,15 +1,19 @@
 """The nightly run: from the four raw inputs to a model, forecasts, orders and policy scores."""
 
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.concurrency import side_by_side
 from larder.plans.backtest import mean_demand_ledger, publish_backtest
 from larder.plans.progress import report, stage
-from larder.plans.reports import run_figures
+from larder.plans.reports import order_figures, preparation_figures
 from larder.plans.retail import RetailTables
 from larder.plans.training import Training
-from larder.schemas import KINDS, SERIES
+from larder.schemas import INVENTORY, KINDS, SERIES
 from larder.settings import DEFAULTS, Settings
+from larder.storage.scratch import materialize
 from larder.storage.store import Store
 
 
@@ -26,22 +30,32 @@ def replenishment_job(
     """
     tables = RetailTables(spark, data_dir, settings)
     training = Training(tables)
-    with Store(spark, output_dir).commit() as commit:
+    with Store(spark, output_dir).commit(needs="orders") as commit:
         with stage(spark, "check inputs"):
             for kind in KINDS:
                 tables.raw(kind)
         with stage(spark, "build features"):
-            features = training.features
-        with stage(spark, "train"):
-            training.publish(commit)
+            preparations = [lambda: training.features, lambda: tables.store_clean(INVENTORY)]
+            features, _ = side_by_side(spark, call, preparations)
+
+        def train() -> None:
+            with stage(spark, "train"):
+                training.publish(commit)
+
+        def replay_and_count() -> tuple[DataFrame, DataFrame]:
+            with stage(spark, "replay"):
+                days = features.where(F.lit(settings.replay.enabled))
+                replayed = publish_backtest(commit, mean_demand_ledger(days, settings))
+            with stage(spark, "count"):
+                return replayed, materialize(preparation_figures(tables, features))
+
+        # Boosting is hundreds of short jobs, whose gaps the work that needs no model can fill.
+        _, (scores, figures) = side_by_side(spark, call, [train, replay_and_count])
         with stage(spark, "forecast"):
             forecasts = commit.write("forecasts", training.forecasts)
         with stage(spark, "order"):
             orders = commit.write("orders", tables.orders(forecasts))
-        with stage(spark, "replay"):
-            days = features.where(F.lit(settings.replay.enabled))
-            scores = publish_backtest(commit, mean_demand_ledger(days, settings))
         with stage(spark, "summarize"):
-            report(commit, "summary", run_figures(tables, orders))
+            report(commit, "summary", figures.unionByName(order_figures(orders)))
     record = scores.select(*SERIES, "service_level", "lost_sales", "waste_quantity")
     return orders.join(record, SERIES, "left")

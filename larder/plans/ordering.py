@@ -1,5 +1,7 @@
 """How much of each SKU each store should order for tomorrow."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +71,20 @@ def safety_stock_orders(
     return ordering.safety_stock_orders(profile, tables.stock_on_hand, settings.safety_stock)
 
 
+def safety_stock_policy_orders(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whole-unit orders with a safety stock, within shelf life and each policy's limits."""
+    tables = RetailTables(spark, data_dir, settings)
+    return ordering.buffered_orders_by_policy(
+        demand.demand_profile(tables.daily_demand),
+        tables.stock_on_hand,
+        tables.products,
+        read_scenarios(read_table(spark, data_dir, ORDER_POLICIES)),
+        settings.safety_stock,
+    )
+
+
 def external_forecast_orders(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -93,13 +109,14 @@ def policy_order_job(
     """
     tables = RetailTables(spark, data_dir, settings)
     mode = F.lit(str(settings.policy.mode)).alias("policy_mode")
-    orders = tables.orders(Training(tables).forecasts).select(*SERIES, mode, *_ORDER_COLUMNS)
-    with Store(spark, output_dir).commit() as commit:
+    orders = tables.orders(Training(tables).tomorrow).select(*SERIES, mode, *_ORDER_COLUMNS)
+    with Store(spark, output_dir).commit(needs="orders") as commit:
         orders = commit.write("orders", orders)
         report(commit, "order_totals", order_totals(orders))
     return orders
 
 
-def order_totals(orders: DataFrame) -> DataFrame:
-    """One row: the number of order lines, those for nothing included, and the units ordered."""
-    return orders.agg(F.count("*").alias("order_rows"), total("order_qty").alias("order_units"))
+def order_totals(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of order lines, those for nothing included, and the units ordered."""
+    totals = [F.count("*").alias("order_rows"), total("order_qty").alias("order_units")]
+    return orders.groupBy(*by).agg(*totals)

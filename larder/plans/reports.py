@@ -24,11 +24,12 @@ from larder.storage.store import Store
 def run_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each step of a run keeps and removes, as one ``value`` per ``metric``."""
     tables = RetailTables(spark, data_dir, settings)
-    return run_figures(tables, tables.orders(mean_forecast(tables.stored_demand)))
+    orders = tables.orders(mean_forecast(tables.stored_demand))
+    return preparation_figures(tables, tables.feature_rows).unionByName(order_figures(orders))
 
 
-def run_figures(tables: RetailTables, orders: DataFrame) -> DataFrame:
-    """The counts of inputs, repeats, outliers, stockout days, features and ``orders`` of a run."""
+def preparation_figures(tables: RetailTables, feature_rows: DataFrame) -> DataFrame:
+    """The counts of inputs, repeats, outliers, stockout days and features of a run."""
     rows = F.count("*")
     plausible_rows = tables.plausible_demand.agg(rows).scalar()
     figures = [
@@ -37,10 +38,18 @@ def run_figures(tables: RetailTables, orders: DataFrame) -> DataFrame:
             "outliers_removed", F.col("demand_rows") - plausible_rows
         ),
         tables.flagged_demand.agg(F.count_if("censored").alias("censored_rows")),
-        tables.feature_rows.agg(rows.alias("feature_rows")),
-        order_totals(orders),
+        feature_rows.agg(rows.alias("feature_rows")),
     ]
-    return union_all(figure.unpivot([], figure.columns, "metric", "value") for figure in figures)
+    return union_all(map(_by_metric, figures))
+
+
+def order_figures(orders: DataFrame) -> DataFrame:
+    """The number of order lines and of ordered units, as two more figures of a run."""
+    return _by_metric(order_totals(orders))
+
+
+def _by_metric(figures: DataFrame) -> DataFrame:
+    return figures.unpivot([], figures.columns, "metric", "value")
 
 
 def _input_figures(tables: RetailTables, kind: Kind) -> DataFrame:

@@ -4,24 +4,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULT_CONFIG = {
+# These can only be set before the session starts.
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_CHOSEN = {
     "spark.sql.session.timeZone": "UTC",
     # Lookups by SKU or load rely on adaptive execution to split a hot key's partition.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Aggregations here have far more keys than the small first-level hash map holds.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    # Recording the Python call site of every expression slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. Without ``master``, the launcher decides."""
-    options = {**_DEFAULT_CONFIG, **(config or {})}
-    builder = SparkSession.builder.appName("larder").config(map=options)
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session, or join the running one. Without ``master``, the launcher decides.
+
+    SQL settings from ``config``, the launcher or the running session win over the library's.
+    """
+    builder = SparkSession.builder.appName("larder").config(map={**_AT_START, **(config or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _UNLESS_CHOSEN.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

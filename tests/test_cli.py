@@ -47,9 +47,19 @@ def test_a_plain_query_is_written_under_its_name(spark, run, odd_dir, output_dir
         ("policy_order_job", "there are no orders"),
     ],
 )
-def test_a_job_without_a_result_reports_failure(run, empty_dir, caplog, job, message):
+def test_a_job_without_a_result_fails_and_leaves_the_last_run_current(
+    spark, run, empty_dir, output_dir, caplog, job, message
+):
+    with Store(spark, output_dir).commit() as last_run:
+        pass
     assert run(job, empty_dir) == 1
     assert message in caplog.text
+    assert Store(spark, output_dir).latest() == last_run
+
+
+def test_the_library_s_session_defaults_yield_to_what_is_set_already(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    assert cli.build_session().conf.get("spark.sql.session.timeZone") == zone != "UTC"
 
 
 def test_a_missing_input_reports_failure(run, tmp_path, caplog):
