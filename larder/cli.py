@@ -23,6 +23,7 @@ from larder.plans import (
     ordering,
     outside_forecasts,
     reports,
+    site_runs,
 )
 from larder.session import build_session
 from larder.settings import PolicyMode, Settings
@@ -37,6 +38,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     nightly,
+    site_runs,
     intake,
     deliveries,
     ingestion,

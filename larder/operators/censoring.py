@@ -25,7 +25,7 @@ def exclude_censored(flagged: DataFrame) -> DataFrame:
 
 
 def impute_censored(
-    flagged: DataFrame, window: int = 7, uncensored_only: bool = False
+    flagged: DataFrame, window: int = 7, uncensored_only: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:
     """Replace censored demand by the mean of the series' last ``window`` rows, its own included.
 
@@ -34,8 +34,9 @@ def impute_censored(
     """
     observed, censored = F.col("observed"), F.col("censored")
     evidence = F.when(~censored, observed) if uncensored_only else observed
-    estimate = F.avg(evidence).over(series_in_date_order().rowsBetween(1 - window, 0))
+    estimate = F.avg(evidence).over(series_in_date_order(by).rowsBetween(1 - window, 0))
     return flagged.withColumnRenamed("demand", "observed").select(
+        *by,
         *SERIES_DAY,
         observed,
         censored,
@@ -43,7 +44,9 @@ def impute_censored(
     )
 
 
-def correct_censored(flagged: DataFrame, method: CensoringMethod) -> DataFrame:
+def correct_censored(
+    flagged: DataFrame, method: CensoringMethod, by: Sequence[str] = ()
+) -> DataFrame:
     """Apply one of the censoring methods to flagged demand."""
     match CensoringMethod(method):
         case CensoringMethod.FLAG_ONLY:
@@ -51,7 +54,7 @@ def correct_censored(flagged: DataFrame, method: CensoringMethod) -> DataFrame:
         case CensoringMethod.EXCLUDE:
             return exclude_censored(flagged)
         case CensoringMethod.IMPUTE:
-            return impute_censored(flagged).select(*SERIES_DAY, "demand", "censored")
+            return impute_censored(flagged, by=by).select(*by, *SERIES_DAY, "demand", "censored")
 
 
 def hidden_demand(imputed: DataFrame, by: Sequence[str] = ("sku",)) -> DataFrame:

@@ -1,6 +1,8 @@
 """Model features of a demand series. Lags and windows count rows, not calendar days."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import CALENDAR_FEATURES, calendar_features
@@ -16,6 +18,8 @@ WEEKLY_SPEC = FeatureSpec(lags=(1, 7, 14), windows=(7, 14))
 # The code of a SKU that did not exist when the codes were assigned.
 UNSEEN_SKU_CODE = -1
 
+_RECENT_ROWS = 6
+
 
 def history_columns(spec: FeatureSpec) -> list[str]:
     """The names of the lags and rolling figures."""
@@ -34,9 +38,11 @@ def longest_mean_column(spec: FeatureSpec) -> str:
     return f"rolling_mean_{max(spec.windows)}" if spec.windows else "lag_1"
 
 
-def _history_features(spec: FeatureSpec, rows_ahead: int) -> dict[str, Column]:
+def _history_features(
+    spec: FeatureSpec, rows_ahead: int, by: Sequence[str] = ()
+) -> dict[str, Column]:
     """Lags and rolling figures for the row that lies ``rows_ahead`` after the current one."""
-    window = series_in_date_order()
+    window = series_in_date_order(by)
     features = {f"lag_{lag}": F.lag("demand", lag - rows_ahead).over(window) for lag in spec.lags}
     for size in spec.windows:
         preceding = window.rowsBetween(rows_ahead - size, rows_ahead - 1)
@@ -55,20 +61,21 @@ def with_calendar_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns(calendar_features(F.col("date")))
 
 
-def complete_features(demand: DataFrame, spec: FeatureSpec) -> DataFrame:
+def complete_features(demand: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()) -> DataFrame:
     """History and calendar features of the rows that have enough history for all of them.
 
     The rows are picked by position and not by testing for nulls, so a query that does not select
     a feature does not compute it.
     """
-    position = F.row_number().over(series_in_date_order())
-    rows = demand.withColumns({**_history_features(spec, rows_ahead=0), "_position": position})
+    position = F.row_number().over(series_in_date_order(by))
+    features = _history_features(spec, rows_ahead=0, by=by)
+    rows = demand.withColumns({**features, "_position": position})
     return with_calendar_features(rows.where(F.col("_position") > spec.warm_up).drop("_position"))
 
 
-def latest_rows(rows: DataFrame, count: int = 1) -> DataFrame:
+def latest_rows(rows: DataFrame, count: int = 1, by: Sequence[str] = ()) -> DataFrame:
     """The last ``count`` rows of each series by date."""
-    return top_rows(rows, SERIES, [F.desc("date")], count)
+    return top_rows(rows, [*by, *SERIES], [F.desc("date")], count)
 
 
 def upcoming_history(demand: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -95,6 +102,18 @@ def sku_codes(demand: DataFrame) -> DataFrame:
     return numbered.withColumn("sku_code", F.col("sku_code").cast("int"))
 
 
+def sku_codes_within(demand: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`sku_codes` that start from 0 in each group, such as the assortment of one site."""
+    code = F.row_number().over(Window.partitionBy(*by).orderBy("sku")) - 1
+    return demand.select(*by, "sku").distinct().withColumn("sku_code", code)
+
+
+def recent_means(demand: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each series' ``recent_mean`` over its last six rows, to hold a forecast against."""
+    recent = latest_rows(demand, _RECENT_ROWS, by)
+    return recent.groupBy(*by, *SERIES).agg(F.avg("demand").alias("recent_mean"))
+
+
 def with_sku_code(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Add each row's ``sku_code``."""
     return lookup(rows, codes, ["sku"], {"sku_code": UNSEEN_SKU_CODE})

@@ -3,9 +3,12 @@
 The pooled rules first measure their input and then filter it, so give them a stored table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.keyed import lookup
 from larder.operators.ranking import exact_quantiles
 from larder.schemas import SERIES
 from larder.settings import DemandSettings, OutlierMethod
@@ -41,6 +44,24 @@ def remove_outliers(
     return demand.where(F.col("demand").between(*bounds)) if bounds else demand
 
 
+def remove_outliers_within(
+    demand: DataFrame,
+    by: Sequence[str],
+    method: OutlierMethod = OutlierMethod.IQR,
+    factor: float = _FACTOR,
+) -> DataFrame:
+    """:func:`remove_outliers` with the bounds of each group, such as one site's load."""
+    if OutlierMethod(method) == OutlierMethod.IQR:
+        quartiles = F.percentile("demand", _QUARTILES)
+        low, high = _fences(quartiles[0], quartiles[1], factor)
+    else:
+        margin = F.nullif(F.stddev_samp("demand"), F.lit(0.0)) * factor
+        low, high = F.avg("demand") - margin, F.avg("demand") + margin
+    bounds = demand.groupBy(*by).agg(low.alias("low"), high.alias("high"))
+    inside = F.col("low").isNull() | F.col("demand").between(F.col("low"), F.col("high"))
+    return lookup(demand, bounds, by).where(inside).drop("low", "high")
+
+
 def flag_outliers_per_series(demand: DataFrame, factor: float = _FACTOR) -> DataFrame:
     """Flag days outside their own series' bounds, which spares goods that always sell in bulk."""
     quartiles = F.percentile("demand", _QUARTILES).over(Window.partitionBy(*SERIES))
