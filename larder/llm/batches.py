@@ -12,7 +12,9 @@ _SLICE_BYTES = 4 * 2**20
 _PUNCTUATION = r"([^\pL\pM\pN\s\pZ])"
 
 
-def slices(batches: Batches, column: str, max_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Batches, column: str, max_bytes: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``max_bytes`` in ``column``, or with a single row."""
     for batch in batches:
         if batch.num_rows > 1 and batch[column].nbytes > max_bytes:

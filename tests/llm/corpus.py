@@ -55,8 +55,8 @@ ODD_TEXTS = [
     "Two WORDS",
     "two words",
     "\n\nblank  lines \n\n\nand   spaces \n",
-    "no break spaces\u0085and separators\x1c here",
-    "Ünï ÇÖDÉ İstanbul ΟΔΟΣ 日本語のテキスト 🙂🙂 é \x00 nul",
+    "no\u00a0break\u2003spaces\u0085and\u2028separators\x1c here",
+    "Ünï ÇÖDÉ İstanbul ΟΔΟΣ 日本語のテキスト 🙂🙂 e\u0301 \x00 nul",
     "it's <|endoftext|> 12345 #$% a|b <tag>",
     "same line\nsame line\nsame line\r\n",
     "ho " * 300,

@@ -36,9 +36,10 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, corpus_di
     assert not found
     sizes = {name: sum(row.size for row in own) for name, own in members.items()}
     for name, target in plain_targets(sizes).items():
-        own = members[name]
-        assert all((row.source_size, row.target) == pytest.approx((sizes[name], target)) for row in own)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        for row in members[name]:
+            assert (row.source_size, row.target) == pytest.approx((sizes[name], target))
+        miss = abs(sum(row.taken for row in members[name]) - target)
+        assert miss <= max(row.size for row in members[name]) / 2 + 1e-6
 
 
 def test_a_deep_tree_is_as_exact_and_ignores_the_partitioning(spark):

@@ -37,10 +37,8 @@ def assert_numbered_by_bucket(sequences) -> None:
 
 def test_pieces_are_the_binary_digits_of_each_length(spark, corpus_dir, vocabulary):
     result = binary_packing(spark, corpus_dir)
-    expected = [
-        (doc_id, start, length, zlib.crc32(ids), total, 0)
-        for doc_id, start, length, ids, total in plain_pieces(read_corpus(corpus_dir), vocabulary, 2048)
-    ]
+    pieces = plain_pieces(read_corpus(corpus_dir), vocabulary, 2048)
+    expected = [(*place, zlib.crc32(ids), total, 0) for *place, ids, total in pieces]
     assert rows(result.drop("sequence_id")) == sorted(expected)
     assert_numbered_by_bucket(result)
 

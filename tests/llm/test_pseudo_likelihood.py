@@ -48,7 +48,8 @@ def test_a_token_sees_both_sides_but_no_further_and_no_other_text():
     ids, bounds = np.arange(12), np.array([0, 8, 12])
     before = NETWORK.log_probabilities(random_weights(), ids, bounds)
     for changed, affected in ((3, [1, 2, 3, 4, 5]), (7, [5, 6, 7])):
-        after = NETWORK.log_probabilities(random_weights(), np.where(ids == changed, 50, ids), bounds)
+        other_ids = np.where(ids == changed, 50, ids)
+        after = NETWORK.log_probabilities(random_weights(), other_ids, bounds)
         assert np.flatnonzero(np.abs(after - before) > 1e-12).tolist() == affected
 
 
@@ -77,9 +78,9 @@ def test_a_score_is_the_sum_over_all_tokens(spark, model):
     text = " ".join(map(counting_text, range(100)))
     own_ids = {token: 64 + rank for rank, token in enumerate(model.vocabulary.to_pylist())}
     ids = np.array([own_ids[word] for word in text.split()] + [ord("é") % 64])
-    windows = (slice(max(at - 2, 0), at + 3) for at in range(len(ids)))
+    windows = (ids[max(at - 2, 0) : at + 3] for at in range(len(ids)))
     expected = sum(
-        NETWORK.log_probabilities(model.weights, ids[near], np.array([0, len(ids[near])]))[min(at, 2)]
+        NETWORK.log_probabilities(model.weights, near, np.array([0, len(near)]))[min(at, 2)]
         for at, near in enumerate(windows)
     )
     [found] = score_documents(of_texts(spark, [f"{text.upper()} café"]), model).collect()
@@ -94,7 +95,8 @@ def test_the_model_does_not_depend_on_the_partitioning(corpus, model):
 def test_every_token_of_a_corpus_is_scored(spark, corpus_dir):
     found = by_id(pseudo_likelihood_scores(spark, corpus_dir))
     token = regex.compile(r"[\pL\pM\pN]+|[^\s\x1c-\x1f]")
-    counts = {row["doc_id"]: len(token.findall(row["text"] or "")) for row in read_corpus(corpus_dir)}
+    documents = read_corpus(corpus_dir)
+    counts = {row["doc_id"]: len(token.findall(row["text"] or "")) for row in documents}
     assert {doc_id: row.n_tokens for doc_id, row in found.items()} == counts
     for row in found.values():
         if row.n_tokens:

@@ -9,7 +9,7 @@ import pytest
 from larder.llm.quality import Threshold, assess_quality, keep_good_documents
 from larder.llm.quality_sql import QUALITY_RULES
 from larder.llm.queries import quality_rules
-from tests.llm.corpus import by_id, of_texts, physical_plan, prose, read_corpus
+from tests.llm.corpus import of_texts, physical_plan, prose, read_corpus
 from tests.support import assert_same_rows, rows, run_sql
 
 

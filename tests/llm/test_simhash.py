@@ -36,7 +36,7 @@ def smallest_reachable(nodes, links) -> dict:
 
 
 def clustered_points(centres: int) -> np.ndarray:
-    """Random fingerprints, each with variants of one to five flipped bits, and one dense cluster."""
+    """Random fingerprints, with variants of one to five flipped bits, and one dense cluster."""
     random = np.random.default_rng(1)
     points = list(range(200))
     for centre in random.integers(0, 2**64, centres, np.uint64).tolist():
@@ -58,7 +58,8 @@ def test_groups_equal_those_of_all_pairs(spark, corpus_dir):
 @pytest.mark.parametrize("max_distance", [0, 1, 3, 4])
 def test_a_tree_finds_every_close_pair_once(max_distance):
     points = clustered_points(400)
-    found = [tuple(pair) for leaf in close_pairs(points, max_distance) for pair in np.c_[leaf].tolist()]
+    leaves = close_pairs(points, max_distance)
+    found = [tuple(pair) for leaf in leaves for pair in np.column_stack(leaf).tolist()]
     assert sorted(found) == sorted(all_close_pairs(points, max_distance))
 
 

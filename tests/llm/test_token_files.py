@@ -25,7 +25,11 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def plain_ids(vocabulary):
     library = Tokenizer.from_str(vocabulary.definition)
-    return lambda text: np.array(library.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
+
+    def ids_of(text: str | None) -> np.ndarray:
+        return np.array(library.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
+
+    return ids_of
 
 
 def skewed_ids(count: int) -> np.ndarray:

@@ -14,11 +14,15 @@ from larder.llm.batches import slices
 from larder.llm.tokenizing import Encoder, Vocabulary
 from tests.llm.corpus import ODD_TEXTS, prose
 
-FRAGMENTS = [
-    *" \n\t\r \u0085 　᠎​\x1f.,1aÉİΣ語🙂̣́가क़",
-    *("  ", " a", "'s", "'ll", "word", "<|endoftext|>"),
-]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
+# Kinds of white space and near white space, combining marks, and letters that change when folded.
+FRAGMENTS = st.sampled_from(
+    [
+        *" \n\t\r\u00a0\u0085\u2028\u3000\u180e\u200b\x1f",
+        *".,!1aÉİΣ語🙂\u0301\u0323\u1100\u1161\u0958",
+        *("  ", " a", "'s", "'ll", "word", "<|endoftext|>"),
+    ]
+)
+TEXTS = st.lists(FRAGMENTS | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
 @cache
