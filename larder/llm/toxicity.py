@@ -42,6 +42,8 @@ class ToxicitySettings:
         max_terms: The most terms in the vocabulary. With ``max_examples`` it bounds the index.
         min_association: The G-test statistic that a term must reach. Chance reaches 20 about once
             in 250,000 terms.
+        min_lift: How many times as often as clean ones toxic examples must hold a term. With many
+            examples, everyday words are significant too, and would drown the telling ones.
         neighbours: How many examples vote.
         evidence: How many of them are reported.
     """
@@ -49,6 +51,7 @@ class ToxicitySettings:
     max_examples: int = 20_000
     max_terms: int = 2048
     min_association: float = 20.0
+    min_lift: float = 4.0
     neighbours: int = 15
     evidence: int = 3
 
@@ -149,7 +152,7 @@ def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame
 
 
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The terms that toxic examples hold significantly more often, the most significant first."""
+    """The terms that toxic examples hold far more often, the most significant first."""
 
     def log_likelihood(hits: Column, trials: int) -> Column:
         return sum(F.when(n > 0, n * F.log(n / trials)).otherwise(0) for n in (hits, trials - hits))
@@ -161,7 +164,7 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
         examples.mapInArrow(_count_holders, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(toxic * n_clean > clean * n_toxic)
+        .where(toxic * n_clean > clean * n_toxic * settings.min_lift)
         .withColumn("association", 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean)))
         .where(F.col("association") >= settings.min_association)
         .orderBy(F.desc("association"), "term")

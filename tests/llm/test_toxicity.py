@@ -95,6 +95,12 @@ def test_held_out_scores_of_the_given_tables_are_accurate_and_calibrated(spark):
     assert abs(score.mean() - toxic.mean()) < 0.03
 
 
+def test_an_everyday_word_is_left_out_however_significant(spark):
+    texts = (row["text"] + " today" * (row["doc_id"] % 5 < 3) for row in DOCUMENTS)
+    fitted = fit_toxicity(of_texts(spark, texts), labels_frame(spark))
+    assert sorted(fitted.vocabulary.to_pylist()) == sorted(INSULTS)
+
+
 def test_odd_texts_get_a_score_and_long_ones_are_read_to_the_end(spark, model):
     texts = [*ODD_TEXTS, prose(1, 30_000) + " GROBNIK…zzarg"]
     *harmless, abusive = rows(score_toxicity(of_texts(spark, texts), model), "doc_id", "score")
