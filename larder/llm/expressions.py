@@ -14,8 +14,8 @@ def whole_text() -> Column:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and a ``text`` that is never null, so that no other column is read."""
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    """Only ``doc_id`` and a ``text`` that is never null. Bytes that are no UTF-8 become U+FFFD."""
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
 
 
 def word_count(text: Column) -> Column:

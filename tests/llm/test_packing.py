@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from larder.llm.packing import pack, write_buckets
 from larder.llm.queries import binary_packing
 from larder.llm.tokenizing import Vocabulary
-from tests.llm.corpus import UNRULY_DOCUMENTS, read_corpus
+from tests.llm.corpus import UNRULY_DOCUMENTS, of_texts, read_corpus
 from tests.support import rows
 
 
@@ -52,6 +52,13 @@ def test_every_copy_of_a_row_reaches_the_buckets(spark, unruly, vocabulary, outp
     assert_numbered_by_bucket(written)
 
 
+def test_bytes_that_are_no_utf8_are_read_as_the_replacement_character(spark, vocabulary):
+    # The damaged text is made up for the test.
+    damaged = spark.sql("SELECT 0 AS doc_id, cast(X'61FF62' AS string) AS text")
+    repaired = of_texts(spark, ["a\N{REPLACEMENT CHARACTER}b"])
+    assert rows(pack(damaged, vocabulary)) == rows(pack(repaired, vocabulary))
+
+
 def test_the_longest_sequence_must_be_a_power_of_two(unruly, vocabulary):
     with pytest.raises(ValueError, match="power of two"):
         pack(unruly, vocabulary, max_length=1000)
