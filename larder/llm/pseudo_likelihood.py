@@ -9,17 +9,18 @@ train copies of it on shards of the corpus, and the copies are averaged through
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.batches import Batches, binary_values, bounds_of, flat_values, slices, terms
 from larder.llm.expressions import texts_of
+from larder.llm.saved_arrays import load_arrays, save_arrays
 from larder.llm.window_network import WindowNetwork
 from larder.storage.scratch import materialized_meanwhile
 
@@ -69,6 +70,19 @@ class MaskedModel:
     vocabulary: pa.Array
     sharers: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        arrays = {"weights": self.weights, "vocabulary": self.vocabulary, "sharers": self.sharers}
+        save_arrays(spark, path, network=[asdict(self.network)], **arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MaskedModel":
+        """Read what :meth:`save` wrote."""
+        saved = load_arrays(spark, path)
+        weights, sharers = (saved[name].to_numpy() for name in ("weights", "sharers"))
+        network = WindowNetwork(**saved["network"][0].as_py())
+        return cls(network, weights, saved["vocabulary"], sharers)
+
 
 def train_masked_model(
     docs: DataFrame, settings: TrainingSettings = TrainingSettings()

@@ -7,22 +7,24 @@ every task, so scoring needs no shuffle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.batches import Batches, bounds_of, slices, terms
 from larder.llm.block_max import BlockMaxIndex
 from larder.llm.expressions import texts_of
+from larder.llm.saved_arrays import load_arrays, save_arrays
 from larder.storage.scratch import materialized_meanwhile
 
 _VECTOR_SCHEMA = "terms array<long>, counts array<long>"
+_EXAMPLE_COLUMNS = ("doc_id", "toxic", "terms", "counts")
 _EVIDENCE = pa.list_(
     pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
 )
@@ -56,18 +58,46 @@ class ToxicitySettings:
     evidence: int = 3
 
 
-@dataclass(frozen=True)
+@dataclass
 class ToxicityModel:
-    """A fitted classifier: its vocabulary, its indexed examples and the calibration of votes."""
+    """A fitted classifier.
+
+    Attributes:
+        settings: How it was built.
+        vocabulary: The terms that it knows.
+        idf: Their inverse document frequencies.
+        examples: ``doc_id``, ``toxic``, ``terms`` and ``counts`` of the examples that hold any.
+        calibration: The slope and intercept of the logistic curve from votes to scores.
+    """
 
     settings: ToxicitySettings
     vocabulary: pa.Array
     idf: np.ndarray
-    index: BlockMaxIndex
-    example_ids: np.ndarray
-    is_toxic: np.ndarray
-    slope: float = 0.0
-    intercept: float = -np.inf
+    examples: pa.Table
+    calibration: tuple[float, float] = (0.0, -np.inf)
+
+    def __post_init__(self):
+        self.index = BlockMaxIndex(*_unit_vectors(self.examples, self.idf), len(self.vocabulary))
+        self.example_ids = self.examples["doc_id"].to_numpy()
+        self.is_toxic = self.examples["toxic"].to_numpy()
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        columns = {name: self.examples[name].combine_chunks() for name in _EXAMPLE_COLUMNS}
+        fitted = {"vocabulary": self.vocabulary, "idf": self.idf, "calibration": self.calibration}
+        save_arrays(spark, path, settings=[asdict(self.settings)], **fitted, **columns)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read what :meth:`save` wrote."""
+        saved = load_arrays(spark, path)
+        return cls(
+            ToxicitySettings(**saved["settings"][0].as_py()),
+            saved["vocabulary"],
+            saved["idf"].to_numpy(),
+            pa.table({name: saved[name] for name in _EXAMPLE_COLUMNS}),
+            tuple(saved["calibration"].to_pylist()),
+        )
 
 
 def fit_toxicity(
@@ -91,14 +121,7 @@ def fit_toxicity(
         indexed = vectors.where(F.size("terms") > 0).withColumn("lead", F.col("terms")[0]).toArrow()
         indexed = indexed.sort_by([("lead", "ascending"), ("text_hash", "ascending")])
         idf = _inverse_document_frequencies(texts, vocabulary)
-        model = ToxicityModel(
-            settings,
-            vocabulary,
-            idf,
-            BlockMaxIndex(*_unit_vectors(indexed, idf), len(vocabulary)),
-            indexed["doc_id"].to_numpy(),
-            indexed["toxic"].to_numpy(),
-        )
+        model = ToxicityModel(settings, vocabulary, idf, indexed.select(_EXAMPLE_COLUMNS))
         votes = vectors.mapInArrow(
             partial(_votes_of_the_others, model=model), "vote double, toxic boolean"
         )
@@ -126,7 +149,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "score": _logistic(model.slope * votes + model.intercept),
+                    "score": _logistic(np.polyval(model.calibration, votes)),
                     "vote": votes,
                     "evidence": pa.array(evidence, _EVIDENCE),
                 }
@@ -268,7 +291,7 @@ def _calibrated(model: ToxicityModel, votes: pa.Table) -> ToxicityModel:
         curvature = inputs.T @ (inputs * (fitted * (1 - fitted))[:, None]) + 1e-9 * np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (targets - fitted))
         curve += step / max(1.0, np.abs(step).max())
-    return replace(model, slope=float(curve[0]), intercept=float(curve[1]))
+    return replace(model, calibration=tuple(curve.tolist()))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -7,7 +7,12 @@ import numpy as np
 import pytest
 import regex
 
-from larder.llm.pseudo_likelihood import TrainingSettings, score_documents, train_masked_model
+from larder.llm.pseudo_likelihood import (
+    MaskedModel,
+    TrainingSettings,
+    score_documents,
+    train_masked_model,
+)
 from larder.llm.queries import pseudo_likelihood_scores
 from larder.llm.window_network import WindowNetwork
 from tests.llm.corpus import by_id, of_texts, read_corpus
@@ -87,6 +92,12 @@ def test_a_score_is_the_sum_over_all_tokens(spark, model):
     assert (found.n_tokens, found.log_likelihood) == pytest.approx((6001, expected), rel=1e-5)
 
 
+def test_a_saved_model_scores_alike(spark, corpus, model, output_dir):
+    model.save(spark, output_dir)
+    loaded = MaskedModel.load(spark, output_dir)
+    assert rows(score_documents(corpus, loaded)) == rows(score_documents(corpus, model))
+
+
 def test_the_model_does_not_depend_on_the_partitioning(corpus, model):
     again = train_masked_model(corpus.repartition(5), replace(SETTINGS, learning_rate=0.3))
     np.testing.assert_allclose(again.weights, model.weights, atol=1e-5)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.block_max import BlockMaxIndex
 from larder.llm.queries import toxicity_scores
-from larder.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
+from larder.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, document, frame, of_texts, prose, write_corpus
 from tests.support import given_tables, rows
 
@@ -78,6 +78,12 @@ def test_evidence_has_the_exact_cosines(spark, model):
         assert [cosines[example.doc_id] for example in row.evidence] == pytest.approx(expected)
 
 
+def test_a_saved_model_scores_alike(spark, model, output_dir):
+    model.save(spark, output_dir)
+    docs, loaded = frame(spark, DOCUMENTS), ToxicityModel.load(spark, output_dir)
+    assert by_id(score_toxicity(docs, loaded)) == by_id(score_toxicity(docs, model))
+
+
 def test_held_out_labels_are_predicted_and_never_read(spark, tmp_path):
     flipped = {doc_id: label ^ is_held_out(doc_id) for doc_id, label in LABELS.items()}
     found = by_id(toxicity_scores(spark, write_corpus(tmp_path / "a", DOCUMENTS, LABELS)))
