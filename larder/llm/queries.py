@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.expressions import whole_text
+from larder.llm.merkle import fingerprint_documents
 from larder.llm.mixing import plan_mixture
 from larder.llm.packing import pack
 from larder.llm.pseudo_likelihood import score_documents, train_masked_model
@@ -139,6 +140,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def merkle_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and tree, to be compared with those of a later snapshot."""
+    return fingerprint_documents(read_documents(spark, data_dir))
+
+
 def binary_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place and checksum of every training sequence of the corpus."""
     return training_sequences(read_documents(spark, data_dir)).drop("ids")
