@@ -1,13 +1,16 @@
 """From raw documents to training sequences: filter, deduplicate, pseudonymize, mix and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return rows with the columns of ``documents``.
+but the last return rows with the columns of ``documents``. From the command line::
+
+    python corpus_pipeline.py run --input data/ --output out/
 """
 
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.llm.cli import main
 from larder.llm.mixing import apply_mixture, plan_mixture
 from larder.llm.pseudonyms import pseudonymize
 from larder.llm.quality import keep_good_documents
@@ -62,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.enter_context(materialized_meanwhile(stage(spark, docs, sf_dir), spark))
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(jobs=[run]))
