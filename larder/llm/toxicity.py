@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from larder.llm.batches import Batches, bounds_of, slices, terms
 from larder.llm.block_max import BlockMaxIndex
-from larder.llm.expressions import texts_of
+from larder.llm.expressions import texts_of, uniform_draw
 from larder.llm.saved_arrays import load_arrays, save_arrays
-from larder.storage.scratch import materialized_meanwhile
+from larder.storage.scratch import materialize, materialized_meanwhile
 
 _VECTOR_SCHEMA = "terms array<long>, counts array<long>"
 _EXAMPLE_COLUMNS = ("doc_id", "toxic", "terms", "counts")
@@ -159,17 +159,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The labelled texts with the lowest hashes. Only the chosen ones are shuffled as texts."""
+    """Distinct labelled texts, drawn by hash. Only the chosen ones are shuffled as texts."""
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
-    chosen = (
+    candidates = materialize(
         hashed.drop("text")
         .join(known, "doc_id")
         .groupBy("text_hash")
         .agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic"))
-        .orderBy("text_hash")
-        .limit(max_examples)
     )
+    # Without this first cut, every partition would send a full sample to the one task that picks.
+    draw, ample = uniform_draw("text_hash"), 2 * max_examples + 100
+    shortlist = candidates.where(draw < ample / max(candidates.count(), 1))
+    chosen = shortlist.orderBy(draw).limit(max_examples)
     examples = hashed.join(F.broadcast(chosen), ["doc_id", "text_hash"])
     return examples.dropDuplicates(["text_hash"]).select("doc_id", "toxic", "text_hash", "text")
 
