@@ -140,8 +140,8 @@ def backtest_resume(
     """Replay month by month from saved stock and open orders, and return each month's totals.
 
     Each day orders towards its longest rolling mean. A month's ``ledger`` rows and every series'
-    closing ``positions`` are committed together, under a digest of the month's days. A rerun goes
-    on from the state before the first month that is new or has changed, as by a late line.
+    closing ``positions`` are committed together, under a digest of its days and settings. A rerun
+    goes on from the state before the first month that is new or has changed, as by a late line.
     """
     store = Store(spark, output_dir)
     days = RetailTables(spark, data_dir, settings).feature_rows.withColumns(
@@ -154,7 +154,7 @@ def backtest_resume(
     with materialized_meanwhile(by_month, spark, partition_by="month_start") as histories:
         done = _current_months(store)
         positions = empty_table(spark, POSITIONS.schema)
-        for month, label in _month_labels(histories, done):
+        for month, label in _month_labels(histories, done, settings):
             if month not in done or done[month].label != label:
                 this_month = histories.where(F.col("month_start") == month)
                 # The months after this one started from its old state, so none of them is done.
@@ -180,12 +180,13 @@ def _current_months(store: Store) -> dict[datetime.date, Commit]:
 
 
 def _month_labels(
-    histories: DataFrame, done: Iterable[datetime.date]
+    histories: DataFrame, done: Iterable[datetime.date], settings: Settings
 ) -> list[tuple[datetime.date, str]]:
     """Each month that has days or once had some, oldest first, and a label for its content."""
     # Rounding hides the last bits of a sum, which depend on the order of its terms.
     numbers = (F.transform(name, lambda units: F.rint(units * 1e9)) for name in _REPLAYED)
-    content = group_digest(*map(F.col, SERIES_DAY), *numbers)
+    conditions = F.lit(repr((settings.policy, settings.replay)))
+    content = group_digest(*map(F.col, SERIES_DAY), *numbers, conditions)
     digests = dict.fromkeys(done, "empty")
     digests.update(histories.groupBy("month_start").agg(content).collect())
     return [(month, f"{month}-{digest}") for month, digest in sorted(digests.items())]

@@ -17,6 +17,7 @@ from larder.operators.upserts import PRODUCTS_WITHOUT_SKU
 from larder.plans import backtest, backtest_sql, incremental, incremental_sql
 from larder.plans.ingestion_sql import FEED_INGEST_JOB
 from larder.schemas import COLUMN_TYPES
+from larder.settings import DEFAULTS
 from larder.sources.loads import published_rows
 from larder.sources.tables import STREAM_SCHEMAS
 from larder.storage.files import Files
@@ -229,6 +230,14 @@ def test_a_late_line_replays_its_month_and_those_after_it(spark, tmp_path, outpu
     assert replayed == ["01", "02", "03", "02", "03"]
 
 
+def test_a_replay_under_other_settings_starts_afresh(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "input", till_sales=[sale(n, 5) for n in range(1, 7)])
+    for opening, lost in ((50, 0), (1, 4)):
+        settings = DEFAULTS.override({"replay": {"initial_stock": opening}})
+        months = backtest.backtest_resume(spark, data_dir, output_dir, settings)
+        assert rows(months, "lost_sales") == [(lost,)]
+
+
 def test_a_stream_holds_no_lines_in_its_state_and_reads_only_a_batch_s_dates(spark, tmp_path):
     output = tmp_path / "output"
     for lines in ([sale(1, 1), sale(40, 2)], [sale(40, 2), sale(40, 3)]):
