@@ -3,7 +3,7 @@
 There is no shuffle and no Python on the executors. A document costs ``n log n`` in its words.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -110,42 +110,67 @@ def _assessment(thresholds: Sequence[Threshold], stop_words: Sequence[str]) -> C
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> Column:
-    def matching(values: Column, pattern: str) -> Column:
-        return F.size(F.filter(values, lambda value: value.rlike(pattern)))
+    def lines_like(pattern: str) -> Column:
+        return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+
+    # The first test of each pair is cheap, and settles most words.
+    def is_stop_word(word: Column) -> Column:
+        longest = max(map(len, stop_words), default=0)
+        return (F.length(word) <= longest) & F.lower(word).isin(*stop_words)
+
+    def has_letter(word: Column) -> Column:
+        return word.between("a", "z") | word.rlike(r"\p{L}")
 
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
-        "n_letter_words": matching(words, r"\p{L}"),
+        "n_stop_words": F.size(F.filter(words, is_stop_word)),
+        "n_letter_words": F.size(F.filter(words, has_letter)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_bullet_lines": matching(lines, r"^[ \t]*[-*•‣◦] "),
-        "n_ellipsis_lines": matching(lines, r"(\.\.\.|…)[ \t\r]*\z"),
+        "n_bullet_lines": lines_like(r"^[ \t]*[-*•‣◦] "),
+        "n_ellipsis_lines": lines_like(r"(\.\.\.|…)[ \t\r]*\z"),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting makes equal windows neighbours."""
+    """How many words lie in a window that occurs twice.
+
+    Sorting makes equal windows neighbours. All windows are first sorted as plain numbers, their
+    hash above their start; only the few that share a hash are then compared as words.
+    """
 
-    def window(word: Column, start: Column) -> Column:
-        following = (words[start + step] for step in range(1, _WINDOW_WORDS))
-        return F.struct(F.concat_ws(" ", word, *following).alias("words"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_WINDOW_WORDS)]
 
-    def covered(windows: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            before, after = (F.get(windows, at + step)["words"] for step in (-1, 1))
-            return (own["words"] == before) | (own["words"] == after)
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
-        def positions(own: Column) -> Column:
-            return F.array(*(own["start"] + step for step in range(_WINDOW_WORDS)))
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-        repeated = F.filter(windows, has_twin)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions))))
+    def positions(own: Column) -> Column:
+        return F.array(*(own["start"] + step for step in range(_WINDOW_WORDS)))
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window)), covered)
+    suspects = _twins(F.transform(first_words, hashed), lambda number: F.shiftright(number, 32))
+    repeated = _twins(F.transform(suspects, spelled), lambda own: own["words"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions))))
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key``, by which they sort first, is also that of another."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+            return (key(own) == before) | (key(own) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), among)

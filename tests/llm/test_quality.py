@@ -50,6 +50,12 @@ def test_each_kind_of_junk_fails_its_own_rule(spark):
     assert [failed for _, failed in found] == [[], *([rule] for rule in junk)]
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(spark):
+    """Among 300,000 different windows, about ten pairs agree in 32 bits of their hash."""
+    text = " ".join(f"w{number}" for number in range(300_000))
+    assert assess_quality(of_texts(spark, [f"{text} w7 w8 w9"])).first().n_repeat_words == 6
+
+
 def test_a_value_on_the_threshold_passes(spark):
     docs = of_texts(spark, ["a", "a b", "a b c", "a b c d"])
     kept = keep_good_documents(docs, [Threshold("n_words", minimum=2, maximum=3)])
@@ -70,5 +76,5 @@ def test_repeated_rows_null_ids_and_clashing_columns_pass_through(unruly):
 def test_texts_are_measured_once_without_a_shuffle_or_python(spark, given_dir):
     plan = physical_plan(quality_rules(spark, given_dir))
     assert not re.search("Exchange|Python|Arrow|Pandas", plan)
-    assert plan.count("sort_array") == 1
+    assert plan.count("xxhash64") == 1
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
