@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+# As it reads back from Parquet. Joining on any other type would cast, and lose the partitioning.
+KEY_TYPE = "struct<unnamed: boolean, doc_id: long, text_hash: long>"
 
 
 def whole_text() -> Column:
@@ -28,11 +30,7 @@ def document_key() -> Column:
 
     It is never null, tells apart different texts under one id, and sorts by id with nulls last.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def uniform_draw(*inputs: Column | str) -> Column:

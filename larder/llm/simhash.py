@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.batches import Batches
 from larder.llm.components import connected_components
-from larder.llm.expressions import document_key, whole_text
+from larder.llm.expressions import KEY_TYPE, document_key, whole_text
 from larder.llm.vantage_trees import close_links
 from larder.operators.keyed import lookup
 from larder.storage.scratch import materialize
@@ -52,7 +52,7 @@ def drop_near_duplicates(
     """
     members = _members(docs, shingle_words, max_distance, sharding)
     keyed = docs.select(document_key().alias("first"), F.struct("*").alias("row"))
-    kept = keyed.join(_first_members(members), "first", "left_semi")
+    kept = keyed.join(_first_members(members).select("first"), "first")
     return kept.dropDuplicates(["first"]).select("row.*")
 
 
@@ -81,8 +81,7 @@ def _members(
             yield pa.record_batch({"key": batch["key"], "fingerprint": pa.array(bits, pa.int64())})
 
     texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
-    schema = texts.select("key").schema.toNullable().add("fingerprint", "long")
-    prints = materialize(texts.mapInArrow(fingerprint, schema))
+    prints = materialize(texts.mapInArrow(fingerprint, f"key {KEY_TYPE}, fingerprint long"))
     distinct = materialize(prints.select("fingerprint").distinct())
     labels = connected_components(close_links(distinct, max_distance, **sharding))
     labelled = lookup(prints, labels.withColumnRenamed("node", "fingerprint"), ["fingerprint"])

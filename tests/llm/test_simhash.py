@@ -8,10 +8,10 @@ import pytest
 import xxhash
 
 from larder.llm.components import connected_components
-from larder.llm.queries import simhash_groups
+from larder.llm.queries import read_documents, simhash_groups
 from larder.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from larder.llm.vantage_trees import close_links, close_pairs, grow_forest, route
-from tests.llm.corpus import of_texts, prose, read_corpus
+from tests.llm.corpus import of_texts, physical_plan, prose, read_corpus
 from tests.support import rows
 
 
@@ -97,6 +97,14 @@ def test_the_first_of_exact_and_near_copies_stays(spark):
     assert rows(drop_near_duplicates(of_texts(spark, texts)), "doc_id") == [(0,), (1,)]
 
 
+def test_texts_are_shuffled_once_to_drop_the_copies(spark, given_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(drop_near_duplicates(read_documents(session, given_dir)))
+    after_the_join, _ = plan.split("SortMergeJoin", 1)
+    assert "Exchange" not in after_the_join
+
+
 def test_repeated_rows_shared_ids_and_null_ids_have_a_defined_result(unruly):
     groups = rows(near_duplicate_groups(unruly), "doc_id", "component_id")
     assert groups == [(None, None), (None, 5), (1, 1), (1, 1), (2, 2), (2, 2), (5, 5)]
