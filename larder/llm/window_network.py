@@ -7,15 +7,15 @@ picks among its ``branches`` members, so a token costs the root of the vocabular
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import prod
 
 import numpy as np
 
-from larder.llm.batches import bounds_of
-
 _LARGEST_LOGIT = 40
-_SCORED_AT_ONCE = 4096
+_SORTED_AT_ONCE = 65_536
+# With so few rows, a layer stays in the processor's cache and BLAS skips repacking it.
+_COMPUTED_AT_ONCE = 456
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class WindowNetwork:
 
     Attributes:
         reach: How many tokens on each side are seen.
-        embedding: The numbers per token seen.
+        embedding: The numbers per token seen; it must be even.
         hidden: The width of the hidden layer.
         branches: The root of the number of token ids.
     """
@@ -53,10 +53,11 @@ class WindowNetwork:
         self, weights: np.ndarray, ids: np.ndarray, bounds: np.ndarray
     ) -> np.ndarray:
         """For every token of the texts between ``bounds``: its log-probability given its window."""
-        found = np.empty(len(ids))
-        for at, windows in self._batches(ids, bounds, np.arange(len(ids)), _SCORED_AT_ONCE):
-            *_, probabilities, chosen = self._forward(weights, windows, ids[at])
-            found[at] = np.log(probabilities[chosen]).sum(axis=0)
+        layers, found = self._layers(weights), np.empty(len(ids))
+        for at, windows in self._batches(ids, bounds, np.arange(len(ids)), _SORTED_AT_ONCE):
+            for rows, classes, chosen in self._runs(ids[at]):
+                *_, odds, totals = self._forward(layers, windows[rows], classes)
+                found[at[rows]] = np.log(odds.take(chosen) / totals).sum(axis=0)
         return found
 
     def train(
@@ -72,61 +73,78 @@ class WindowNetwork:
         order = np.random.default_rng(len(ids)).permutation(len(ids))
         for at, windows in self._batches(ids, bounds, order, batch_tokens):
             gradient = self.gradient(weights, windows, ids[at])
-            squares += gradient * gradient
-            weights -= learning_rate * gradient / np.sqrt(squares)
+            step = np.square(gradient)
+            squares += step
+            np.divide(gradient, np.sqrt(squares, out=step), out=step)
+            weights -= np.multiply(step, learning_rate, out=step)
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of the summed negative log-probability of ``targets``, which are sorted by class."""
-        inputs, hidden, errors, chosen = self._forward(weights, windows, targets)
-        errors[chosen] -= 1
-        _, to_hidden, to_class, to_member = self._layers(weights)
+        _, to_hidden, to_class, to_member = layers = self._layers(weights)
+        from_hidden, from_class = to_hidden.T.copy(), to_class.T.copy()
         gradient = np.zeros_like(weights)
         of_embeddings, of_hidden, of_class, of_member = self._layers(gradient)
-        of_class[:] = hidden.T @ errors[0]
-        blame = errors[0] @ to_class.T
-        for group, rows in self._by_class(targets):
-            np.dot(hidden[rows].T, errors[1, rows], out=of_member[group])
-            blame[rows] += errors[1, rows] @ to_member[group].T
-        blame *= 1 - hidden * hidden
-        of_hidden[:] = inputs.T @ blame
-        cells = windows[:, :, None] * self.embedding + np.arange(self.embedding)
-        np.add.at(of_embeddings.reshape(-1), cells.ravel(), (blame @ to_hidden.T).ravel())
+        # Scattered additions are fast only on flat arrays, and a complex one adds two numbers.
+        pairs = of_embeddings.view(np.result_type(weights, np.complex64))
+        cells = np.arange(pairs.size).reshape(pairs.shape)
+        for rows, classes, chosen in self._runs(targets):
+            inputs, hidden, errors, totals = self._forward(layers, windows[rows], classes)
+            # The errors stay multiplied by the totals, which the narrower arrays are divided by.
+            errors.reshape(-1)[chosen] -= totals
+            shares = (1 / totals)[:, :, None]
+            scaled = hidden * shares
+            blames = np.empty_like(scaled)
+            of_class += scaled[0].T @ errors[0]
+            np.dot(errors[0], from_class, out=blames[0])
+            for group, members in classes:
+                of_member[group] += scaled[1, members].T @ errors[1, members]
+                np.dot(errors[1, members], to_member[group].T, out=blames[1, members])
+            blames *= shares
+            blame = (blames[0] + blames[1]) * (1 - hidden * hidden)
+            of_hidden += inputs.T @ blame
+            seen = cells.take(windows[rows], axis=0).ravel()
+            np.add.at(pairs.ravel(), seen, (blame @ from_hidden).view(pairs.dtype).ravel())
         return gradient
 
-    def _forward(self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> tuple:
-        """Inputs, hidden layer, both softmaxes, and the index of the targets in those."""
-        embeddings, to_hidden, to_class, to_member = self._layers(weights)
-        inputs = embeddings.take(windows, axis=0).reshape(len(targets), -1)
+    def _forward(self, layers: list, windows: np.ndarray, classes: list) -> tuple:
+        """Inputs, hidden layer, and for both softmaxes the odds of each branch and their totals."""
+        embeddings, to_hidden, to_class, to_member = layers
+        inputs = embeddings.take(windows, axis=0).reshape(len(windows), -1)
         hidden = np.tanh(inputs @ to_hidden)
         # The last unit is always on, which makes its outgoing weights the biases.
         hidden[:, -1] = 1
-        outputs = np.empty((2, len(targets), self.branches), weights.dtype)
-        np.dot(hidden, to_class, out=outputs[0])
-        for group, rows in self._by_class(targets):
-            np.dot(hidden[rows], to_member[group], out=outputs[1, rows])
-        np.exp(outputs.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=outputs), out=outputs)
-        outputs *= 1 / (outputs @ np.ones((self.branches, 1), weights.dtype))
-        member, group = np.divmod(targets, self.branches)
-        chosen = (np.arange(2)[:, None], np.arange(len(targets)), np.stack([group, member]))
-        return inputs, hidden, outputs, chosen
+        odds = np.empty((2, len(windows), self.branches), hidden.dtype)
+        np.matmul(hidden, to_class, out=odds[0])
+        for group, members in classes:
+            np.matmul(hidden[members], to_member[group], out=odds[1, members])
+        np.exp(odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
+        return inputs, hidden, odds, odds @ np.ones(self.branches, hidden.dtype)
 
     def _batches(
         self, ids: np.ndarray, bounds: np.ndarray, order: np.ndarray, size: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Runs of ``order``, each sorted by class, with the window around each of its tokens."""
+        """Stretches of ``order``, each sorted by class, with the window around each token."""
         padded = np.insert(ids.astype(np.int32), np.repeat(bounds, self.reach), self.n_ids)
         places = np.flatnonzero(padded != self.n_ids)
         around = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
         for start in range(0, len(order), size):
             at = order[start : start + size]
-            at = at[np.argsort(ids[at] % self.branches, kind="stable")]
-            yield at, padded[places[at, None] + around].astype(np.intp)
+            at = at[np.argsort((ids[at] % self.branches).astype(np.uint8), kind="stable")]
+            yield at, padded.take(around[:, None] + places[at]).T.astype(np.intp, order="C")
 
-    def _by_class(self, targets: np.ndarray) -> Iterator[tuple[int, slice]]:
-        bounds = np.searchsorted(targets % self.branches, np.arange(self.branches + 1))
-        for group, (start, end) in enumerate(pairwise(bounds.tolist())):
-            if start < end:
-                yield group, slice(start, end)
+    def _runs(self, targets: np.ndarray) -> Iterator[tuple[slice, list, np.ndarray]]:
+        """Short runs of targets: their rows, those of each class, and their places in the odds."""
+        member, group = np.divmod(targets, self.branches)
+        branches = np.stack([group, member])
+        bounds = np.searchsorted(group, np.arange(self.branches + 1)).tolist()
+        for start in range(0, len(targets), _COMPUTED_AT_ONCE):
+            end = min(start + _COMPUTED_AT_ONCE, len(targets))
+            classes = [
+                (own, slice(max(bounds[own] - start, 0), bounds[own + 1] - start))
+                for own in range(group[start], group[end - 1] + 1)
+            ]
+            first_places = np.arange(2 * (end - start)).reshape(2, -1) * self.branches
+            yield slice(start, end), classes, first_places + branches[:, start:end]
 
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
@@ -138,5 +156,5 @@ class WindowNetwork:
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         shapes = self._shapes()
-        parts = np.split(weights, bounds_of(list(map(prod, shapes)))[1:-1])
+        parts = (weights[a:b] for a, b in pairwise(accumulate(map(prod, shapes), initial=0)))
         return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
