@@ -40,11 +40,11 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, max_length: int = 2048) -> Dat
     pieces = materialize(
         texts_of(docs).mapInArrow(cut, _PIECE_SCHEMA).withColumn("task", F.spark_partition_id())
     )
-    # One row per task and power of two, however many documents there are.
+    # One row per task and power of two. Once stored, Spark broadcasts them only if they are small.
     counts = pieces.groupBy("length", "task").count()
     so_far = F.sum("count").over(Window.orderBy(F.desc("length"), "task"))
     first_ids = counts.select("length", "task", (so_far - F.col("count")).alias("first_id"))
-    return pieces.join(F.broadcast(first_ids), ["length", "task"]).select(
+    return pieces.join(materialize(first_ids), ["length", "task"]).select(
         "doc_id",
         "start",
         "length",

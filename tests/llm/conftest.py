@@ -29,3 +29,13 @@ def corpus_dir(request):
 @pytest.fixture
 def unruly(spark):
     return with_clashing_columns(frame(spark, UNRULY_DOCUMENTS))
+
+
+@pytest.fixture
+def large(spark):
+    """A session that treats every table as too large to broadcast or to merge into one task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from larder.llm.packing import pack, write_buckets
 from larder.llm.queries import binary_packing
 from larder.llm.tokenizing import Vocabulary
-from tests.llm.corpus import UNRULY_DOCUMENTS, of_texts, read_corpus
+from tests.llm.corpus import UNRULY_DOCUMENTS, of_texts, physical_plan, read_corpus
 from tests.support import rows
 
 
@@ -52,6 +52,12 @@ def test_every_copy_of_a_row_reaches_the_buckets(spark, unruly, vocabulary, outp
     assert_numbered_by_bucket(written)
 
 
+def test_sequences_are_numbered_without_a_broadcast_if_that_is_too_large(large, vocabulary):
+    sequences = pack(of_texts(large, ["one two", "", "three four five"]), vocabulary)
+    assert "Broadcast" not in physical_plan(sequences)
+    assert_numbered_by_bucket(sequences)
+
+
 def test_bytes_that_are_no_utf8_are_read_as_the_replacement_character(spark, vocabulary):
     # The damaged text is made up for the test.
     damaged = spark.sql("SELECT 0 AS doc_id, cast(X'61FF62' AS string) AS text")
