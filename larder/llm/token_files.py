@@ -35,21 +35,24 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> N
 
     Documents are coded before they are sorted, so the one shuffle moves compressed blocks. A null
     or empty text is the end id alone, and a long one takes several blocks. Every row is written:
-    null ids come first, and rows with one id follow each other in the order of their coded bytes.
-    Other columns are ignored, and no rows give files that read back as no rows.
+    null ids come first, and rows with one id follow each other in an order that their texts fix,
+    over several parts if they are many. Other columns are ignored, and no rows give files that read
+    back as no rows.
     """
     spark = docs.sparkSession
+    tie_breakers = {"content": F.xxhash64("blocks"), "copy": F.monotonically_increasing_id()}
     tokenize = partial(_tokenize, vocabulary=vocabulary)
     tokenized = texts_of(docs).mapInArrow(tokenize, "doc_id long, ids binary")
     with ExitStack() as scratch:
         with materialized_meanwhile(tokenized, spark) as plain:
             frequencies = _frequencies(plain, vocabulary)
             encode = partial(_encode, frequencies=frequencies, dtype=vocabulary.dtype)
-            coded = plain.mapInArrow(encode, _CODED_SCHEMA)
+            coded = plain.mapInArrow(encode, _CODED_SCHEMA).withColumns(tie_breakers)
             coded = scratch.enter_context(materialized_meanwhile(coded, spark))
         (
-            coded.repartitionByRange("doc_id")
-            .sortWithinPartitions("doc_id", "blocks")
+            coded.repartitionByRange("doc_id", *tie_breakers)
+            .sortWithinPartitions("doc_id", *tie_breakers)
+            .drop(*tie_breakers)
             .mapInArrow(_with_offsets, f"offset long, {_CODED_SCHEMA}")
             .select(F.spark_partition_id().alias("part"), "*")
             .write.parquet(f"{folder}/documents", compression="none")
@@ -74,8 +77,8 @@ def read_token_files(
     documents = spark.read.parquet(f"{folder}/documents")
     if id_range:
         documents = documents.where(F.col("doc_id").between(*id_range))
-    # One row per written file.
-    parts = F.broadcast(spark.read.parquet(f"{folder}/parts"))
+    # One row per written file. Spark knows their size, and broadcasts them only if it is small.
+    parts = spark.read.parquet(f"{folder}/parts")
     placed = documents.join(parts, "part").select(
         "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "blocks"
     )

@@ -13,7 +13,14 @@ from larder.llm.queries import coded_token_files
 from larder.llm.rans import BLOCK_IDS, BlockCoder, scale_frequencies
 from larder.llm.token_files import read_token_files, write_token_files
 from larder.llm.tokenizing import Vocabulary
-from tests.llm.corpus import ODD_DOCUMENTS, UNRULY_DOCUMENTS, frame, read_corpus
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    UNRULY_DOCUMENTS,
+    document,
+    frame,
+    physical_plan,
+    read_corpus,
+)
 from tests.support import rows
 
 
@@ -68,6 +75,15 @@ def test_repeated_rows_and_null_ids_are_all_written(spark, unruly, vocabulary, p
     assert sorted(bytes(ids) for *_, ids in found) == sorted(expected)
 
 
+def test_copies_of_one_row_share_parts_that_need_no_broadcast(large, vocabulary, tmp_path):
+    write_token_files(frame(large, [document(None, "the")] * 400), str(tmp_path), vocabulary)
+    parts = pq.read_table(tmp_path / "documents")["part"].to_numpy()
+    assert np.bincount(parts).max() < 200
+    decoded = read_token_files(large, str(tmp_path))
+    assert "Broadcast" not in physical_plan(decoded)
+    assert rows(decoded, "start", "n_tokens") == [(2 * at, 2) for at in range(400)]
+
+
 @pytest.mark.parametrize("ids", [skewed_ids(9000), np.full(9000, 7, "<u2")], ids=["many", "one"])
 def test_blocks_of_any_length_decode_together_and_alone(ids):
     bounds = bounds_of([1, 2, 3, 4, 5, BLOCK_IDS, 700, BLOCK_IDS - 1, 1])
