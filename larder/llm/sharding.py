@@ -20,19 +20,19 @@ def assign_shards(
 
     Shards differ by at most one row, and the result does not depend on the partitioning. All
     columns travel through two sorts, so select the needed ones first; any named ``shard`` or
-    ``slot`` are replaced. Texts are not looked at. Null is a stratum of its own. Rows with the same
-    stratum and ``doc_id``, null included, each get a place, in either order. With fewer rows than
-    shards, some shards stay empty.
+    ``slot`` are replaced. Null is a stratum of its own. Rows with the same stratum and ``doc_id``,
+    null included, each get a place, in an order drawn from their other columns; beyond that, texts
+    play no part. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     drawn = docs.select(
         F.struct(stratum).alias("stratum"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-        "doc_id",
+        F.xxhash64(F.lit(seed), F.struct("*").cast("string")).alias("second_draw"),
         F.struct("*").alias("row"),
     )
-    shuffled = number_rows(drawn, ["stratum", "draw", "doc_id"], "position")
+    shuffled = number_rows(drawn, ["stratum", "draw", "second_draw"], "position")
     strata = shuffled.groupBy("stratum").agg(
         F.min("position").alias("first"), F.count("*").alias("members")
     )

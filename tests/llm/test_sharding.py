@@ -3,6 +3,8 @@
 import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from larder.llm.queries import stratified_shards
 from larder.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import by_id, document, frame, read_corpus
@@ -46,6 +48,14 @@ def test_sources_of_one_document_spread_over_all_shards(spark):
     assert len(per_shard) == 4 and max(per_shard.values()) < 40
 
 
+def test_rows_without_ids_are_shuffled_alike_in_whatever_order_they_come(spark):
+    docs = frame(spark, (document(None, f"{n:03d}") for n in range(100)))
+    placed = rows(assign_shards(docs, 2), "shard", "slot", "text")
+    texts = [text for *_, text in placed]
+    assert texts != sorted(texts)
+    assert rows(assign_shards(docs.orderBy(F.desc("text")), 2), "shard", "slot", "text") == placed
+
+
 def test_repeated_rows_and_other_columns_reach_the_files(spark, unruly, output_dir):
     write_shards(assign_shards(unruly, 10), output_dir)
     written = spark.read.parquet(output_dir)
