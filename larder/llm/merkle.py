@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -38,14 +38,35 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     """The :func:`compare_trees` fields for each ``doc_id`` whose root differs in two snapshots.
 
     Both come from :func:`fingerprint_documents`. Ids that are null or in one snapshot only are
-    left out, and repeated rows count once.
+    left out, and repeated rows count once. Where an id has several texts, those in both snapshots
+    are no edit, and the others are paired one to one in the order of their roots. Only trees that
+    changed go beyond the first shuffle.
     """
 
-    def trees(snapshot: DataFrame, name: str) -> DataFrame:
-        distinct = snapshot.dropDuplicates(["doc_id", "fingerprint"])
-        return distinct.select("doc_id", F.col("tree").alias(name))
-
-    changed = trees(old, "old").join(trees(new, "new"), "doc_id").where("old.root != new.root")
+    def marked(snapshot: DataFrame, as_new: bool) -> DataFrame:
+        return snapshot.select("doc_id", "fingerprint", "tree", F.lit(as_new).alias("is_new"))
+
+    is_new = F.col("is_new")
+    one_sided = (
+        marked(old, as_new=False)
+        .union(marked(new, as_new=True))
+        .dropna(subset="doc_id")
+        .groupBy("doc_id", "fingerprint")
+        .agg(
+            F.any_value("tree").alias("tree"),
+            F.bool_or(is_new).alias("is_new"),
+            F.bool_or(~is_new).alias("is_old"),
+        )
+        .where(is_new != F.col("is_old"))
+    )
+    turn = F.row_number().over(Window.partitionBy("doc_id", "is_new").orderBy("fingerprint"))
+    sides = {"old": F.when(~is_new, F.col("tree")), "new": F.when(is_new, F.col("tree"))}
+    changed = (
+        one_sided.withColumn("turn", turn)
+        .groupBy("doc_id", "turn")
+        .agg(*(F.first(tree, ignorenulls=True).alias(name) for name, tree in sides.items()))
+        .dropna()
+    )
     comparison = compare_trees(F.col("old"), F.col("new"))
     return changed.select("doc_id", comparison.alias("edits")).select("doc_id", "edits.*")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.merkle import compare_versions, fingerprint_documents, locate_edits
 from larder.llm.queries import read_documents
-from tests.llm.corpus import by_id, of_texts, prose, read_corpus
+from tests.llm.corpus import by_id, document, frame, of_texts, prose, read_corpus
 from tests.support import rows
 
 
@@ -53,6 +53,16 @@ def test_differing_branches_lead_to_the_edited_paragraphs(spark):
     assert 0.98 < found[1].likeness < 1 and found[6].likeness == 0
 
 
+def test_texts_under_one_id_are_paired_one_to_one(spark):
+    def snapshot(word: str, count: int):
+        texts = ["kept", *(f"{word} {n}" for n in range(count))]
+        docs = (document(doc_id, text) for doc_id in (7, None) for text in texts)
+        return fingerprint_documents(frame(spark, docs))
+
+    edits = locate_edits(snapshot("old", 5), snapshot("newer", 6))
+    assert rows(edits) == [(7, 0, [(0, 5)], [(0, 7)])] * 5
+
+
 def test_an_insertion_leaves_the_other_sections_alone(spark):
     text = prose(2, words=4000)
     old, new = by_id(fingerprint_documents(of_texts(spark, [text, f"title\n{text}"]))).values()
