@@ -54,7 +54,7 @@ def _standing_alone(pattern: str) -> str:
     return rf"(?=[\dA-Z(+])(?<![\p{{L}}\d_])(?<!\d[./-])(?:{pattern})(?![\p{{L}}\d_]|[.-]\d)"
 
 
-def _symbol(number: Column, low: int, size: int) -> Column:
+def _symbol(number: Column, low: Column | int, size: int) -> Column:
     return F.struct(
         number.cast("int").alias("number"), F.lit(low).alias("low"), F.lit(size).alias("size")
     )
@@ -202,6 +202,44 @@ def _date_format(pattern: str, order: str) -> Format:
     return Format("date", pattern, read, write, lambda value: day_of(value).isNotNull())
 
 
+def _is_date_either_way(value: Column) -> Column:
+    first, second, year = (_numbers(value, r"\d+")[part] for part in range(3))
+    readings = (F.concat_ws("-", year, *fields) for fields in ((first, second), (second, first)))
+    return F.coalesce(*(reading.try_cast("date") for reading in readings)).isNotNull()
+
+
+def _read_loose_date(value: Column) -> Column:
+    """Day and month, in either order, move only as far as keeps their widths and their roles.
+
+    Not every month has a 29th, 30th or 31st, so of those dates only the year moves, and that of 29
+    February among the leap years. The year is read as a number of steps and the length of a step.
+    """
+    first, second, year = (_numbers(value, r"\d+")[part] for part in range(3))
+    higher = F.greatest(first, second)
+
+    def symbol(field: Column) -> Column:
+        return (
+            F.when(higher > 28, _symbol(field, field, 1))
+            .when(field < 10, _symbol(field, 1, 9))
+            .when(field < 13, _symbol(field, 10, 3))
+            .otherwise(_symbol(field, 13, 16))
+        )
+
+    leap_years = F.array(_symbol(year / 4, 1904 // 4, 49), _symbol(F.lit(4), 4, 1))
+    all_years = F.array(_symbol(year, 1900, 200), _symbol(F.lit(1), 1, 1))
+    is_leap_day = (higher == 29) & (F.least(first, second) == 2)
+    years = F.when(is_leap_day, leap_years).otherwise(all_years)
+    return F.concat(F.transform(F.array(first, second), symbol), years)
+
+
+def _write_loose_date(value: Column, numbers: Column) -> Column:
+    def as_wide(old: Column, number: Column) -> Column:
+        return F.lpad(number.cast("string"), F.length(old), "0")
+
+    fields = F.array(numbers[0], numbers[1], numbers[2] * numbers[3])
+    return fill(value, r"\d+", F.zip_with(F.split(value, r"\D"), fields, as_wide))
+
+
 FORMATS = (
     Format(
         "email",
@@ -250,4 +288,12 @@ FORMATS = (
     _date_format(rf"(?<![\w.-]){_YEAR}(?:-\d\d-|/\d\d/)\d\d(?:(?=T\d)|(?!\w|[.-]\d))", "ymd"),
     _date_format(_standing_alone(rf"\d\d\.\d\d\.{_YEAR}"), "dmy"),
     _date_format(_standing_alone(rf"\d\d/\d\d/{_YEAR}"), "mdy"),
+    # Whatever the formats above leave, such as 5.1.1987, 25/12/1987 and 12-25-1987.
+    Format(
+        "loose_date",
+        _standing_alone(rf"\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d?-){_YEAR}"),
+        _read_loose_date,
+        _write_loose_date,
+        _is_date_either_way,
+    ),
 )

@@ -27,8 +27,9 @@ def pseudonymize(
     """Replace the valid personal values in each ``text``; its length and the rest of it stay.
 
     Candidates that fail their check, such as a wrong check digit or 30 February, are left alone.
-    Null and empty texts stay as they are, long ones are searched in full, and every row is kept,
-    repeated or not, with its other columns.
+    ``05/01/1987`` is read month first and ``05.01.1987`` day first. Null and empty texts stay as
+    they are, long ones are searched in full, and every row is kept, repeated or not, with its other
+    columns.
 
     Args:
         docs: Rows with a ``text``.

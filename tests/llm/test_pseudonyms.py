@@ -34,6 +34,11 @@ VALID = {
     "02/29/2024": "date",
     "1900-01-01": "date",
     "2099-12-31": "date",
+    "5.1.1987": "loose_date",
+    "1/05/1987": "loose_date",
+    "25/12/1987": "loose_date",
+    "12-31-1987": "loose_date",
+    "29/02/2024": "loose_date",
 }
 INVALID = [
     "4111111111111112",
@@ -43,6 +48,9 @@ INVALID = [
     "1.192.0.2.33",
     "2023-02-29",
     "31.04.2024",
+    "29.2.1900",
+    "13/13/1987",
+    "0-5-1987",
     "id4111111111111111",
     "CC BY-NC 4.0",
     "someone@localhost",
@@ -110,6 +118,24 @@ def test_a_whole_domain_is_permuted(spark):
     assert sum(old == new for old, new in zip(addresses, permuted, strict=True)) < 10
 
 
+def test_dates_of_any_width_and_order_stay_valid_distinct_and_restorable(spark):
+    days = [datetime.date(2024, 1, 1) + datetime.timedelta(number) for number in range(366)]
+    spellings = [
+        ("%d.%m.%Y", [f"{day.day}.{day.month}.{day.year}" for day in days]),
+        ("%m-%d-%Y", [f"{day.month}-{day.day}-{day.year}" for day in days]),
+        ("%d/%m/%Y", [f"{day:%d/%m/%Y}" for day in days if day.day > 12]),
+        # With slashes, a date that can be read month first is read so.
+        ("%m/%d/%Y", [f"{day:%d/%m/%Y}" for day in days if day.day <= 12]),
+    ]
+    originals = [" ".join(values) for _, values in spellings]
+    hidden = texts_of(pseudonymize(of_texts(spark, originals), SECRET))
+    for (layout, values), old, new in zip(spellings, originals, hidden, strict=True):
+        parsed = {datetime.datetime.strptime(value, layout) for value in new.split()}
+        assert (shape(new), len(parsed)) == (shape(old), len(values))
+        assert sum(date.year == 2024 for date in parsed) < 15
+    assert texts_of(restore(of_texts(spark, hidden), SECRET)) == originals
+
+
 def test_only_the_same_secret_restores_the_texts(spark):
     values = ", ".join([*VALID, *INVALID, "at 2024-02-29T10:00"])
     originals = [None, "", values, f"{prose(1, 30_000)} {values}", "a" * 50_000 + "@", "7" * 50_000]
