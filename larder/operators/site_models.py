@@ -1,22 +1,29 @@
 """One small boosted-tree model per group, such as one site's load, all trained in one Spark job.
 
 MLlib fits a single model with hundreds of jobs, which does not carry over to thousands of sites.
-Here each site's feature rows go to one task, which fits trees on binned features in NumPy. A site
-has at most one row per series and day; for one that outgrows a task, use the ``Forecaster``.
+Here each site's feature rows go to one task, which fits trees on binned features in NumPy. The few
+sites that outgrow a task get the distributed ``Forecaster``, with the same settings and split.
 """
 
 import sys
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
+from larder.concurrency import side_by_side
 from larder.operators.features import feature_columns
-from larder.operators.forecaster import MIN_TRAINING_ROWS
+from larder.operators.forecaster import MIN_TRAINING_ROWS, Forecaster
+from larder.operators.keyed import union_all
+from larder.operators.splitting import time_split
 from larder.schemas import SERIES, SERIES_DAY
 from larder.settings import FeatureSpec, ModelSettings
+from larder.storage.scratch import materialize
 
 # Sending this module along with the tasks means that executors do not need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,8 +37,37 @@ def predict_per_group(
     """Split each group's feature rows in time order, train on the earlier ones and predict all.
 
     Returns ``by``, series, date, ``demand``, ``is_train`` and ``predicted_demand``. A group that is
-    too small to learn from gives no rows. Nothing is drawn at random, so every run agrees.
+    too small to learn from gives no rows, and one above ``max_site_rows`` is never gathered in a
+    task. Every run agrees. ``rows`` is read several times.
     """
+
+    def is_in(group: Row) -> Column:
+        return reduce(and_, (F.col(name).eqNullSafe(group[name]) for name in by))
+
+    def across_tasks(group: Row) -> DataFrame:
+        return _predict_across_tasks(rows.where(is_in(group)), by, spec, settings)
+
+    # At most one group per ``max_site_rows`` rows is collected.
+    large = rows.groupBy(*by).count().where(F.col("count") > settings.max_site_rows).collect()
+    others = rows.where(reduce(and_, (~is_in(group) for group in large), F.lit(True)))
+    fitted = side_by_side(rows.sparkSession, across_tasks, large, settings.concurrent_fits)
+    return union_all([_predict_within_tasks(others, by, spec, settings), *fitted])
+
+
+def _predict_across_tasks(
+    group: DataFrame, by: Sequence[str], spec: FeatureSpec, settings: ModelSettings
+) -> DataFrame:
+    split = time_split(group, settings.train_fraction)
+    untrained = Forecaster(spec, group.select("sku", "sku_code").distinct())
+    model = untrained.fit(group.where(split.is_train), split.train_rows, settings)
+    return model.predict(group).select(
+        *by, *SERIES_DAY, "demand", split.is_train.alias("is_train"), "predicted_demand"
+    )
+
+
+def _predict_within_tasks(
+    rows: DataFrame, by: Sequence[str], spec: FeatureSpec, settings: ModelSettings
+) -> DataFrame:
     features, fraction = feature_columns(spec), settings.train_fraction
     shape = (settings.trees, settings.max_depth, settings.min_rows_per_leaf, settings.learning_rate)
     kept = [*by, *SERIES_DAY, "demand"]

@@ -1,6 +1,7 @@
 """The nightly run for every site at once: from landed deliveries to model-based orders.
 
-``load_id`` is part of every key, so loads never mix and no step loops over them.
+``load_id`` is part of every key, so loads never mix and all share the same Spark jobs. Only a load
+too large for one task has jobs of its own, to train its model.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,7 +110,7 @@ def _flagged_demand(rows: DataFrame, options: DemandSettings) -> DataFrame:
 def _predictions(history: DataFrame, settings: Settings) -> DataFrame:
     rows = features.complete_features(history, settings.features, _LOAD)
     coded = lookup(rows, features.sku_codes_within(history, _LOAD), [*_LOAD, "sku"])
-    return predict_per_group(coded, _LOAD, settings.features, settings.model)
+    return predict_per_group(materialize(coded), _LOAD, settings.features, settings.model)
 
 
 def _metrics(predictions: DataFrame) -> DataFrame:

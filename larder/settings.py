@@ -125,6 +125,8 @@ class ModelSettings:
         training_tasks: The train rows are spread over this many tasks if each then has 10,000, and
             over more if it would have a million. The trees depend on it, and not on the cluster.
         concurrent_fits: How many models a comparison fits at once. Each caches its own rows.
+        max_site_rows: In a run for all sites, one with more feature rows than this is trained by
+            many tasks instead of one. It learns from all its train rows either way.
         calibration_bands: Into how many bands of like forecasts the errors behind quantiles are
             cut. There are fewer if a band would have under 200 rows.
         weekday_weeks: The weeks of history behind a reconciled category forecast.
@@ -139,6 +141,7 @@ class ModelSettings:
     retrain_interval_days: int = 7
     training_tasks: int = 8
     concurrent_fits: int = 4
+    max_site_rows: int = 1_000_000
     calibration_bands: int = 20
     weekday_weeks: int = 4
 
@@ -146,6 +149,10 @@ class ModelSettings:
         _require(0 < self.train_fraction < 1, "train_fraction must lie between 0 and 1")
         _require(self.trees >= 1, "trees must be at least 1")
         _require(self.retrain_interval_days >= 1, "retrain_interval_days must be at least 1")
+        _require(
+            self.max_site_rows * self.train_fraction >= 10,
+            "max_site_rows must leave at least 10 rows to learn from",
+        )
         for name in ("training_tasks", "concurrent_fits", "calibration_bands", "weekday_weeks"):
             _require(getattr(self, name) >= 1, f"{name} must be at least 1")
 
