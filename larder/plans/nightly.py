@@ -38,10 +38,22 @@ def replenishment_job(
             preparations = [lambda: training.features, lambda: tables.store_clean(INVENTORY)]
             features, _ = side_by_side(spark, call, preparations)
 
-        def train() -> None:
+        def train_and_order() -> DataFrame:
             with stage(spark, "train"):
+                training.fit()
+            _, ordered = side_by_side(spark, call, [save_model, forecast_and_order])
+            return ordered
+
+        def save_model() -> None:
+            with stage(spark, "save model"):
                 training.publish(commit)
 
+        def forecast_and_order() -> DataFrame:
+            with stage(spark, "forecast"):
+                forecasts = commit.write("forecasts", training.forecasts)
+            with stage(spark, "order"):
+                return commit.write("orders", tables.orders(forecasts))
+
         def replay_and_count() -> tuple[DataFrame, DataFrame]:
             with stage(spark, "replay"):
                 days = features.where(F.lit(settings.replay.enabled))
@@ -50,11 +62,7 @@ def replenishment_job(
                 return replayed, materialize(preparation_figures(tables, features))
 
         # Boosting is hundreds of short jobs, whose gaps the work that needs no model can fill.
-        _, (scores, figures) = side_by_side(spark, call, [train, replay_and_count])
-        with stage(spark, "forecast"):
-            forecasts = commit.write("forecasts", training.forecasts)
-        with stage(spark, "order"):
-            orders = commit.write("orders", tables.orders(forecasts))
+        orders, (scores, figures) = side_by_side(spark, call, [train_and_order, replay_and_count])
         with stage(spark, "summarize"):
             report(commit, "summary", figures.unionByName(order_figures(orders)))
     record = scores.select(*SERIES, "service_level", "lost_sales", "waste_quantity")
