@@ -2,7 +2,9 @@
 
 Every token is hidden in turn and predicted from both sides; a document's score is the sum of those
 log-probabilities. Tokens are lower-cased words and single punctuation marks. The most frequent have
-ids of their own. The others share an id by their last character, and its probability equally.
+ids of their own. The others share an id by their last character, and divide its probability by
+their own counts, as in a class-based model (Brown et al., 1992). Every token's count is kept, in a
+table that grows with the corpus. One is added to each, which leaves a share for an unseen token.
 
 The model learns from all documents, by iterative parameter mixing (McDonald et al., 2010): tasks
 train copies of it on shards of the corpus, and the copies are averaged through a tree.
@@ -22,11 +24,15 @@ from larder.llm.batches import Batches, binary_values, bounds_of, flat_values, s
 from larder.llm.expressions import texts_of
 from larder.llm.saved_arrays import load_arrays, save_arrays
 from larder.llm.window_network import WindowNetwork
-from larder.storage.scratch import materialized_meanwhile
+from larder.storage.scratch import materialize, materialized_meanwhile
 
 # A code point and the last byte of its UTF-8 agree in their lowest six bits.
 _SHARED_IDS = 64
 _COPY_SCHEMA = "shard long, tokens long, state binary"
+_PARTIAL_SCORE_SCHEMA = (
+    "doc_id long, n_tokens long, log_likelihood double, "
+    "pending array<struct<token: string, repeats: long>>"
+)
 _INITIAL_SQUARES = 10.0
 
 
@@ -63,25 +69,36 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A network with its weights, the tokens that have own ids, and how many share each id."""
+    """A trained model.
+
+    Attributes:
+        network: The shape of the network that predicts ids.
+        weights: Its weights.
+        vocabulary: The tokens that have ids of their own.
+        shared_uses: Per id, the sum of the smoothed counts that share it; 1 if it is not shared.
+        token_counts: Every ``token`` of the corpus with its ``uses``.
+    """
 
     network: WindowNetwork
     weights: np.ndarray
     vocabulary: pa.Array
-    sharers: np.ndarray
+    shared_uses: np.ndarray
+    token_counts: DataFrame
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
-        arrays = {"weights": self.weights, "vocabulary": self.vocabulary, "sharers": self.sharers}
-        save_arrays(spark, path, network=[asdict(self.network)], **arrays)
+        arrays = {name: getattr(self, name) for name in ("weights", "vocabulary", "shared_uses")}
+        save_arrays(spark, f"{path}/arrays", network=[asdict(self.network)], **arrays)
+        self.token_counts.write.parquet(f"{path}/token_counts")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MaskedModel":
         """Read what :meth:`save` wrote."""
-        saved = load_arrays(spark, path)
-        weights, sharers = (saved[name].to_numpy() for name in ("weights", "sharers"))
+        saved = load_arrays(spark, f"{path}/arrays")
+        weights, shared_uses = (saved[name].to_numpy() for name in ("weights", "shared_uses"))
         network = WindowNetwork(**saved["network"][0].as_py())
-        return cls(network, weights, saved["vocabulary"], sharers)
+        token_counts = spark.read.parquet(f"{path}/token_counts")
+        return cls(network, weights, saved["vocabulary"], shared_uses, token_counts)
 
 
 def train_masked_model(
@@ -108,32 +125,92 @@ def train_masked_model(
     return replace(model, weights=state[0])
 
 
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: MaskedModel, cached_counts: int = 2**18) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     The perplexity is per token, and lower for text that is more like the corpus. A text without
     tokens, null included, has log-likelihood 0 and a null perplexity; a long one is scored in full.
     Each row is scored alone, so null ids and repeated rows pass through. Other columns are ignored,
     and no rows give no rows.
-    """
 
-    def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        log_sharers = np.log(model.sharers)
-        for batch in slices(batches, "text"):
-            ids, bounds = _encode(batch["text"], model.vocabulary)
-            each = model.network.log_probabilities(model.weights, ids, bounds) - log_sharers[ids]
-            n_tokens = np.diff(bounds)
-            sums = np.zeros(batch.num_rows)
-            sums[n_tokens > 0] = np.add.reduceat(each, bounds[:-1][n_tokens > 0])
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_tokens": n_tokens, "log_likelihood": sums}
-            )
-
-    scores = texts_of(docs).mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
+    Up to ``cached_counts`` of the highest token counts travel with the tasks, and all others are
+    joined. That keeps common tokens out of the shuffle, and has no bearing on the scores.
+    """
+    score = partial(
+        _partial_scores,
+        network=model.network,
+        weights=model.weights,
+        vocabulary=model.vocabulary,
+        shared_uses=model.shared_uses,
+        cached=_highest_counts(model.token_counts, cached_counts),
+    )
+    begun = texts_of(docs).mapInArrow(score, _PARTIAL_SCORE_SCHEMA)
+    begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
+    # Decimals add up to the same sum in any order.
+    log_counts = (F.col("repeats") * F.log1p("uses")).cast("decimal(28, 12)")
+    joined = (
+        begun.select("row", F.inline("pending"))
+        .join(model.token_counts, "token")
+        .groupBy("row")
+        .agg(F.sum(log_counts).cast("double").alias("log_counts"))
+    )
+    whole = F.col("log_likelihood") + F.coalesce("log_counts", F.lit(0.0))
+    scores = begun.join(joined, "row", "left").select(
+        "doc_id", "n_tokens", whole.alias("log_likelihood")
+    )
     per_token = F.try_divide("log_likelihood", "n_tokens")
     return scores.withColumn("pseudo_perplexity", F.exp(-per_token))
 
 
+def _highest_counts(token_counts: DataFrame, at_most: int) -> pa.Table:
+    """The rows of the most used tokens. Equally used ones are taken all or none, without a sort."""
+    left_out = 0
+    for uses, tokens in sorted(token_counts.groupBy("uses").count().collect(), reverse=True):
+        at_most -= tokens
+        if at_most < 0:
+            left_out = uses
+            break
+    return token_counts.where(F.col("uses") > left_out).toArrow().combine_chunks()
+
+
+def _partial_scores(
+    batches: Batches,
+    network: WindowNetwork,
+    weights: np.ndarray,
+    vocabulary: pa.Array,
+    shared_uses: np.ndarray,
+    cached: pa.Table,
+) -> Iterator[pa.RecordBatch]:
+    """Scores that treat the ``pending`` tokens, whose counts are not ``cached``, as unseen."""
+    log_shared_uses, log_counts = np.log(shared_uses), np.log1p(cached["uses"].to_numpy())
+    for batch in slices(batches, "text"):
+        tokens, rows = terms(batch["text"], punctuation=True)
+        ids, n_tokens = _ids_of(tokens, vocabulary), np.bincount(rows, minlength=batch.num_rows)
+        each = network.log_probabilities(weights, ids, bounds_of(n_tokens)) - log_shared_uses[ids]
+        sharing = np.flatnonzero(ids < _SHARED_IDS)
+        place = pc.index_in(tokens.take(sharing), cached["token"]).fill_null(-1).to_numpy()
+        each[sharing[place >= 0]] += log_counts[place[place >= 0]]
+        pending = sharing[place < 0]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_tokens": n_tokens,
+                "log_likelihood": np.bincount(rows, each, batch.num_rows).astype(float),
+                "pending": _tallies(tokens.take(pending), rows[pending], batch.num_rows),
+            }
+        )
+
+
+def _tallies(tokens: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:
+    """Per row, its distinct tokens and how often it holds each."""
+    coded = tokens.dictionary_encode()
+    size = max(len(coded.dictionary), 1)
+    pairs, repeats = np.unique(rows * size + coded.indices.to_numpy(), return_counts=True)
+    row, code = np.divmod(pairs, size)
+    found = pa.StructArray.from_arrays([coded.dictionary.take(code), repeats], ["token", "repeats"])
+    return pa.ListArray.from_arrays(bounds_of(np.bincount(row, minlength=n_rows)), found)
+
+
 def _untrained_model(texts: DataFrame, settings: TrainingSettings) -> tuple[MaskedModel, int]:
     """A model that knows how often each token occurs, and the number of all tokens."""
 
@@ -144,38 +221,38 @@ def _untrained_model(texts: DataFrame, settings: TrainingSettings) -> tuple[Mask
 
     network = settings.network
     partial_counts = texts.select("text").mapInArrow(count_tokens, "token string, uses long")
-    totals = partial_counts.groupBy("token").agg(F.sum("uses").alias("uses"))
-    with materialized_meanwhile(totals, texts.sparkSession) as tokens:
-        tokens = tokens.withColumn("ending", F.ascii(F.substring("token", -1, 1)) % _SHARED_IDS)
-        frequent = tokens.orderBy(F.desc("uses"), "token").take(network.n_ids - _SHARED_IDS)
-        endings = tokens.groupBy("ending").agg(F.sum("uses"), F.count("*")).collect()
+    token_counts = materialize(partial_counts.groupBy("token").agg(F.sum("uses").alias("uses")))
+    tokens = token_counts.withColumn("ending", F.ascii(F.substring("token", -1, 1)) % _SHARED_IDS)
+    frequent = tokens.orderBy(F.desc("uses"), "token").take(network.n_ids - _SHARED_IDS)
+    endings = tokens.groupBy("ending").agg(F.sum("uses"), F.count("*")).collect()
 
     # Each shared id keeps one place for a token that the corpus does not have.
-    uses, sharers = np.zeros(network.n_ids, np.int64), np.ones(network.n_ids, np.int64)
+    uses, shared_uses = np.zeros(network.n_ids, np.int64), np.ones(network.n_ids, np.int64)
     for ending, all_uses, different in endings:
         uses[ending] += all_uses
-        sharers[ending] += different
+        shared_uses[ending] += all_uses + different
     for own_id, token in enumerate(frequent, _SHARED_IDS):
         uses[own_id] = token.uses
         uses[token.ending] -= token.uses
-        sharers[token.ending] -= 1
+        shared_uses[token.ending] -= token.uses + 1
     vocabulary = pa.array([row.token for row in frequent], pa.string())
     weights = network.initial_weights(uses, settings.seed)
-    return MaskedModel(network, weights, vocabulary, sharers), int(uses.sum())
+    return MaskedModel(network, weights, vocabulary, shared_uses, token_counts), int(uses.sum())
 
 
-def _encode(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all tokens of some texts, and the bounds of each text's."""
-    tokens, rows = terms(texts, punctuation=True)
+def _ids_of(tokens: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Each token's own id, or else the one that it shares."""
     data, token_bounds = flat_values(tokens)
     rank = pc.index_in(tokens, vocabulary).fill_null(-1).to_numpy()
     ids = np.where(rank < 0, data[token_bounds[1:] - 1] % _SHARED_IDS, rank + _SHARED_IDS)
-    return ids.astype("<u2"), bounds_of(np.bincount(rows, minlength=len(texts)))
+    return ids.astype("<u2")
 
 
 def _encode_rows(batches: Batches, vocabulary: pa.Array) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        ids = binary_values(*_encode(batch["text"], vocabulary))
+        tokens, rows = terms(batch["text"], punctuation=True)
+        bounds = bounds_of(np.bincount(rows, minlength=batch.num_rows))
+        ids = binary_values(_ids_of(tokens, vocabulary), bounds)
         yield pa.record_batch({"draw": batch["draw"], "ids": ids})
 
 

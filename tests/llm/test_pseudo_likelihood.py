@@ -39,6 +39,14 @@ def model(corpus):
     return train_masked_model(corpus, replace(SETTINGS, learning_rate=0.3))
 
 
+@pytest.fixture(scope="module")
+def crowded_model(spark):
+    """All 36 own ids are taken, so three rarer words with one ending share an id."""
+    common = " ".join(f"w{number}" for number in range(36))
+    rare = ["cat " * 9, "hat " * 3, "mat"]
+    return train_masked_model(of_texts(spark, [common] * 20 + rare), SETTINGS)
+
+
 def random_weights() -> np.ndarray:
     return NETWORK.initial_weights(np.arange(NETWORK.n_ids), seed=0).astype(float)
 
@@ -92,6 +100,26 @@ def test_a_score_is_the_sum_over_all_tokens(spark, model):
     assert (found.n_tokens, found.log_likelihood) == pytest.approx((6001, expected), rel=1e-5)
 
 
+def test_tokens_divide_a_shared_id_by_their_own_counts(spark, crowded_model):
+    scores = score_documents(of_texts(spark, ["cat", "hat", "mat", "rat"]), crowded_model)
+    found = [row.log_likelihood for row in scores.orderBy("doc_id").collect()]
+    shared_id = np.array([ord("t") % 64])
+    [of_id] = NETWORK.log_probabilities(crowded_model.weights, shared_id, np.array([0, 1]))
+    assert np.exp(found - of_id) == pytest.approx(np.array([10, 4, 2, 1]) / 17, rel=1e-5)
+
+
+@pytest.mark.parametrize("cached_counts", [0, 37])
+def test_saved_and_joined_counts_score_like_cached_ones(
+    spark, crowded_model, output_dir, cached_counts
+):
+    texts = [(1, "cat hat hat w3 rat")] * 2 + [(1, "mat"), (None, "hat cat cat"), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    crowded_model.save(spark, output_dir)
+    joined = score_documents(docs, MaskedModel.load(spark, output_dir), cached_counts)
+    cached = rows(score_documents(docs, crowded_model))
+    assert len(cached) == 5 and rows(joined) == [pytest.approx(row) for row in cached]
+
+
 def test_a_saved_model_scores_alike(spark, corpus, model, output_dir):
     model.save(spark, output_dir)
     loaded = MaskedModel.load(spark, output_dir)
