@@ -31,9 +31,12 @@ class BlockMaxIndex:
         cells = terms.astype(np.int64) * self._n_blocks + examples // block_size
         order = np.argsort(cells, kind="stable")
         self._places, self._weights = (examples % block_size)[order], weights[order]
-        self._starts = np.searchsorted(cells[order], np.arange(n_terms * self._n_blocks + 1))
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, weights)
+        self._cells = cells[order]
+        # Only the blocks in which a term occurs have a maximum, so rare terms take little room.
+        filled, firsts = np.unique(self._cells, return_index=True)
+        self._maxima = np.maximum.reduceat(self._weights, firsts)
+        self._blocks = filled % self._n_blocks
+        self._term_starts = np.searchsorted(filled, np.arange(n_terms + 1) * self._n_blocks)
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, count: int
@@ -42,7 +45,9 @@ class BlockMaxIndex:
 
         Ties go to the earlier example. Examples that share no term with the query are left out.
         """
-        bounds = weights @ self._maxima[terms]
+        lengths = self._term_starts[terms + 1] - self._term_starts[terms]
+        held = ranges(self._term_starts[terms], lengths)
+        bounds = np.bincount(self._blocks[held], np.repeat(weights, lengths) * self._maxima[held])
         blocks = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         best, similarity = np.empty(0, np.int64), np.empty(0)
         wave, to_beat = _FIRST_BLOCKS, 10.0**-_DECIMALS
@@ -62,8 +67,9 @@ class BlockMaxIndex:
     def _products(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """The query's dot product with every example of some blocks, one row per block."""
         cells = (terms * self._n_blocks + blocks[:, None]).ravel()
-        lengths = self._starts[cells + 1] - self._starts[cells]
-        postings = ranges(self._starts[cells], lengths)
+        starts = np.searchsorted(self._cells, cells)
+        lengths = np.searchsorted(self._cells, cells, side="right") - starts
+        postings = ranges(starts, lengths)
         block, term = np.divmod(np.repeat(np.arange(len(cells)), lengths), len(terms))
         sums = np.bincount(
             block * self._block_size + self._places[postings],

@@ -2,8 +2,9 @@
 
 A few abusive words make a long text toxic, but hardly move its cosine over all words. So the
 vocabulary is first narrowed to the terms that go with the label, as is usual for nearest-neighbour
-text classifiers (Yang and Pedersen, 1997). The examples are a bounded sample whose index travels to
-every task, so scoring needs no shuffle.
+text classifiers (Yang and Pedersen, 1997). All of those are kept, however few examples hold them,
+and each is weighed by how sure its link with the label is. The examples are a bounded sample whose
+index travels to every task, so scoring needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -41,9 +42,8 @@ class ToxicitySettings:
 
     Attributes:
         max_examples: The most labelled texts to learn from. They are chosen by a hash of the text.
-        max_terms: The most terms in the vocabulary. With ``max_examples`` it bounds the index.
-        min_association: The G-test statistic that a term must reach. Chance reaches 20 about once
-            in 250,000 terms.
+        half_weight_association: The G-test statistic at which a term has half of the full weight.
+            Chance reaches 20 about once in 250,000 terms.
         min_lift: How many times as often as clean ones toxic examples must hold a term. With many
             examples, everyday words are significant too, and would drown the telling ones.
         neighbours: How many examples vote.
@@ -51,8 +51,7 @@ class ToxicitySettings:
     """
 
     max_examples: int = 20_000
-    max_terms: int = 2048
-    min_association: float = 20.0
+    half_weight_association: float = 20.0
     min_lift: float = 4.0
     neighbours: int = 15
     evidence: int = 3
@@ -66,6 +65,7 @@ class ToxicityModel:
         settings: How it was built.
         vocabulary: The terms that it knows.
         idf: Their inverse document frequencies.
+        relevance: Their weights, up to 1, by the strength of their link with the label.
         examples: ``doc_id``, ``toxic``, ``terms`` and ``counts`` of the examples that hold any.
         calibration: The slope and intercept of the logistic curve from votes to scores.
     """
@@ -73,18 +73,21 @@ class ToxicityModel:
     settings: ToxicitySettings
     vocabulary: pa.Array
     idf: np.ndarray
+    relevance: np.ndarray
     examples: pa.Table
     calibration: tuple[float, float] = (0.0, -np.inf)
 
     def __post_init__(self):
-        self.index = BlockMaxIndex(*_unit_vectors(self.examples, self.idf), len(self.vocabulary))
+        self.scales = self.idf * self.relevance
+        self.index = BlockMaxIndex(*_unit_vectors(self.examples, self.scales), len(self.vocabulary))
         self.example_ids = self.examples["doc_id"].to_numpy()
         self.is_toxic = self.examples["toxic"].to_numpy()
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
         columns = {name: self.examples[name].combine_chunks() for name in _EXAMPLE_COLUMNS}
-        fitted = {"vocabulary": self.vocabulary, "idf": self.idf, "calibration": self.calibration}
+        names = ("vocabulary", "idf", "relevance", "calibration")
+        fitted = {name: getattr(self, name) for name in names}
         save_arrays(spark, path, settings=[asdict(self.settings)], **fitted, **columns)
 
     @classmethod
@@ -95,6 +98,7 @@ class ToxicityModel:
             ToxicitySettings(**saved["settings"][0].as_py()),
             saved["vocabulary"],
             saved["idf"].to_numpy(),
+            saved["relevance"].to_numpy(),
             pa.table({name: saved[name] for name in _EXAMPLE_COLUMNS}),
             tuple(saved["calibration"].to_pylist()),
         )
@@ -112,7 +116,7 @@ def fit_toxicity(
     texts = texts_of(docs)
     sample = _sample(texts, labels, settings.max_examples)
     with materialized_meanwhile(sample, docs.sparkSession) as examples:
-        vocabulary = _telling_terms(examples, settings)
+        vocabulary, relevance = _telling_terms(examples, settings)
         vectors = examples.mapInArrow(
             partial(_with_term_counts, vocabulary=vocabulary),
             f"doc_id long, toxic boolean, text_hash long, {_VECTOR_SCHEMA}",
@@ -121,7 +125,9 @@ def fit_toxicity(
         indexed = vectors.where(F.size("terms") > 0).withColumn("lead", F.col("terms")[0]).toArrow()
         indexed = indexed.sort_by([("lead", "ascending"), ("text_hash", "ascending")])
         idf = _inverse_document_frequencies(texts, vocabulary)
-        model = ToxicityModel(settings, vocabulary, idf, indexed.select(_EXAMPLE_COLUMNS))
+        model = ToxicityModel(
+            settings, vocabulary, idf, relevance, indexed.select(_EXAMPLE_COLUMNS)
+        )
         votes = vectors.mapInArrow(
             partial(_votes_of_the_others, model=model), "vote double, toxic boolean"
         )
@@ -141,7 +147,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         shown = slice(model.settings.evidence)
         for batch in _with_term_counts(batches, model.vocabulary):
             votes, evidence = np.zeros(batch.num_rows), [[]] * batch.num_rows
-            for row, query in _queries(batch, model.idf):
+            for row, query in _queries(batch, model.scales):
                 found, similarity = model.index.nearest(*query, model.settings.neighbours)
                 votes[row] = _vote(similarity, model.is_toxic[found])
                 columns = (model.example_ids[found], similarity, model.is_toxic[found])
@@ -176,8 +182,11 @@ def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame
     return examples.dropDuplicates(["text_hash"]).select("doc_id", "toxic", "text_hash", "text")
 
 
-def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The terms that toxic examples hold far more often, the most significant first."""
+def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[pa.Array, np.ndarray]:
+    """The terms that toxic examples hold far more often and their relevance, the highest first.
+
+    If no term stands out, as without clean examples, all those of the toxic examples are taken.
+    """
 
     def log_likelihood(hits: Column, trials: int) -> Column:
         return sum(F.when(n > 0, n * F.log(n / trials)).otherwise(0) for n in (hits, trials - hits))
@@ -185,17 +194,20 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     toxic, clean = F.col("toxic"), F.col("clean")
     n_toxic, n_clean = examples.agg(F.count_if(toxic), F.count_if(~toxic)).first()
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
-    telling = (
+    of_toxic = (
         examples.mapInArrow(_count_holders, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(toxic * n_clean > clean * n_toxic * settings.min_lift)
+        .where(toxic > 0)
         .withColumn("association", 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean)))
-        .where(F.col("association") >= settings.min_association)
-        .orderBy(F.desc("association"), "term")
-        .limit(settings.max_terms)
     )
-    return pa.array([row.term for row in telling.collect()], pa.string())
+    telling = of_toxic.where(toxic * n_clean > clean * n_toxic * settings.min_lift).toArrow()
+    if not telling.num_rows:
+        telling = of_toxic.toArrow()
+    telling = telling.sort_by([("association", "descending"), ("term", "ascending")])
+    # Half the statistic is the log-likelihood ratio of a link against none.
+    log_odds = (telling["association"].to_numpy() - settings.half_weight_association) / 2
+    return telling["term"].combine_chunks(), _logistic(log_odds)
 
 
 def _count_holders(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -240,17 +252,17 @@ def _count_pairs(rows: np.ndarray, codes: np.ndarray, size: int) -> tuple[np.nda
     return *np.divmod(pairs, max(size, 1)), counts
 
 
-def _unit_vectors(vectors: pa.Table | pa.RecordBatch, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+def _unit_vectors(vectors: pa.Table | pa.RecordBatch, scales: np.ndarray) -> tuple[np.ndarray, ...]:
     """Entries ``(row, term, weight)`` with logarithmic term frequencies and rows of length 1."""
     rows = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["terms"]).to_numpy())
     term, count = (pc.list_flatten(vectors[name]).to_numpy() for name in ("terms", "counts"))
-    weights = (1 + np.log(count)) * idf[term]
+    weights = (1 + np.log(count)) * scales[term]
     return rows, term, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
-def _queries(batch: pa.RecordBatch, idf: np.ndarray) -> Iterator[tuple[int, tuple]]:
+def _queries(batch: pa.RecordBatch, scales: np.ndarray) -> Iterator[tuple[int, tuple]]:
     """The number, and the terms and weights, of each row that has any."""
-    rows, term, weights = _unit_vectors(batch, idf)
+    rows, term, weights = _unit_vectors(batch, scales)
     bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1))
     for row, (start, end) in enumerate(pairwise(bounds.tolist())):
         if start < end:
@@ -271,7 +283,7 @@ def _votes_of_the_others(batches: Batches, model: ToxicityModel) -> Iterator[pa.
     neighbours = model.settings.neighbours
     for batch in batches:
         votes, own_ids = np.zeros(batch.num_rows), batch["doc_id"].to_numpy()
-        for row, query in _queries(batch, model.idf):
+        for row, query in _queries(batch, model.scales):
             found, similarity = model.index.nearest(*query, neighbours + 1)
             others = np.flatnonzero(model.example_ids[found] != own_ids[row])[:neighbours]
             votes[row] = _vote(similarity[others], model.is_toxic[found[others]])

@@ -32,6 +32,10 @@ def labels_frame(spark):
     return spark.createDataFrame(list(LABELS.items()), "doc_id long, toxic int")
 
 
+def weighty_terms(model: ToxicityModel) -> list[str]:
+    return sorted(model.vocabulary.filter(model.relevance >= 0.5).to_pylist())
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_toxicity(frame(spark, DOCUMENTS), labels_frame(spark))
@@ -65,11 +69,20 @@ def test_the_index_skips_blocks_that_cannot_win(monkeypatch):
 
 def test_evidence_has_the_exact_cosines(spark, model):
     vocabulary = model.vocabulary.to_pylist()
-    assert sorted(vocabulary) == sorted(INSULTS)
+    assert weighty_terms(model) == sorted(INSULTS)
     counted = [Counter(re.findall(r"\w+", row["text"])) for row in DOCUMENTS]
+    toxic, clean = (
+        Counter(term for n, own in enumerate(counted) if LABELS[n] == label for term in own)
+        for label in (1, 0)
+    )
+    assert sorted(vocabulary) == sorted(t for t in toxic if toxic[t] * 320 > 4 * clean[t] * 80)
+    seen = np.array([[[toxic[t], clean[t]], [80 - toxic[t], 320 - clean[t]]] for t in vocabulary])
+    by_chance = seen.sum(axis=1, keepdims=True) * seen.sum(axis=2, keepdims=True) / 400
+    g_test = 2 * (seen * np.log(np.maximum(seen, 1) / by_chance)).sum(axis=(1, 2))
+    relevance = 1 / (1 + np.exp((20 - g_test) / 2))
     counts = np.array([[own[term] for term in vocabulary] for own in counted])
     idf = 1 + np.log(401 / (1 + (counts > 0).sum(axis=0)))
-    vectors = (1 + np.log(np.maximum(counts, 1))) * (counts > 0) * idf
+    vectors = (1 + np.log(np.maximum(counts, 1))) * (counts > 0) * idf * relevance
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     for doc_id, row in by_id(score_toxicity(frame(spark, DOCUMENTS), model)).items():
         cosines = vectors @ vectors[doc_id]
@@ -104,7 +117,25 @@ def test_held_out_scores_of_the_given_tables_are_accurate_and_calibrated(spark):
 def test_an_everyday_word_is_left_out_however_significant(spark):
     texts = (row["text"] + " today" * (row["doc_id"] % 5 < 3) for row in DOCUMENTS)
     fitted = fit_toxicity(of_texts(spark, texts), labels_frame(spark))
-    assert sorted(fitted.vocabulary.to_pylist()) == sorted(INSULTS)
+    assert "today" not in fitted.vocabulary.to_pylist()
+    assert weighty_terms(fitted) == sorted(INSULTS)
+
+
+def test_an_insult_that_few_examples_hold_is_found_beside_common_ones(spark):
+    # A further insult that is made up for the test.
+    rare = {n: document(n, f"{prose(n, 80)} blorgle!") for n in (0, 5, 10, 15)}
+    docs = frame(spark, (rare.get(n, DOCUMENTS[n]) for n in LABELS))
+    unseen = of_texts(spark, [f"{prose(900, 80)} blorgle!", prose(900, 80)])
+    found = by_id(score_toxicity(unseen, fit_toxicity(docs, labels_frame(spark))))
+    assert found[0].score > 0.5 and found[1].score < 0.05
+    assert {example.doc_id for example in found[0].evidence} < set(rare)
+
+
+def test_toxic_examples_give_evidence_even_if_no_term_stands_out(spark):
+    docs = of_texts(spark, ["grobnik snarfle", "dungwit"])
+    fitted = fit_toxicity(docs, docs.withColumn("toxic", F.lit(1)))
+    [nearest] = score_toxicity(of_texts(spark, ["dungwit"]), fitted).first().evidence
+    assert (nearest.doc_id, nearest.similarity) == (1, 1)
 
 
 def test_odd_texts_get_a_score_and_long_ones_are_read_to_the_end(spark, model):
@@ -116,7 +147,7 @@ def test_odd_texts_get_a_score_and_long_ones_are_read_to_the_end(spark, model):
 def test_the_sample_is_bounded_and_counts_equal_texts_once(spark):
     copies = [document(n, "grobnik snarfle") if n % 10 == 0 else DOCUMENTS[n] for n in LABELS]
     docs, labels = frame(spark, copies), labels_frame(spark)
-    assert len(fit_toxicity(docs, labels).example_ids) == 41
+    assert fit_toxicity(docs, labels).is_toxic.sum() == 41
     # From n examples that are all clean, every text gets the smoothed rate of 1 in n + 2.
     all_clean = labels.withColumn("toxic", F.lit(0))
     bounded = fit_toxicity(docs, all_clean, ToxicitySettings(max_examples=30))
