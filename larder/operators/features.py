@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import CALENDAR_FEATURES, calendar_features
 from larder.operators.demand import last_date, series_in_date_order
 from larder.operators.keyed import lookup, top_rows
-from larder.operators.ranking import number_rows
+from larder.operators.ranking import number_rows, running_totals
 from larder.schemas import SERIES
 from larder.settings import FeatureSpec
 
@@ -104,8 +104,8 @@ def sku_codes(demand: DataFrame) -> DataFrame:
 
 def sku_codes_within(demand: DataFrame, by: Sequence[str]) -> DataFrame:
     """:func:`sku_codes` that start from 0 in each group, such as the assortment of one site."""
-    code = F.row_number().over(Window.partitionBy(*by).orderBy("sku")) - 1
-    return demand.select(*by, "sku").distinct().withColumn("sku_code", code)
+    numbered = running_totals(demand.select(*by, "sku").distinct(), by, ["sku"])
+    return numbered.select(*by, "sku", F.col("before").cast("int").alias("sku_code"))
 
 
 def recent_means(demand: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.keyed import lookup
-from larder.operators.ranking import exact_quantiles
+from larder.operators.ranking import exact_quantiles, quantiles_within
 from larder.schemas import SERIES
 from larder.settings import DemandSettings, OutlierMethod
 
@@ -52,12 +52,13 @@ def remove_outliers_within(
 ) -> DataFrame:
     """:func:`remove_outliers` with the bounds of each group, such as one site's load."""
     if OutlierMethod(method) == OutlierMethod.IQR:
-        quartiles = F.percentile("demand", _QUARTILES)
-        low, high = _fences(quartiles[0], quartiles[1], factor)
+        quartiles = quantiles_within(demand, by, "demand", _QUARTILES)
+        low, high = _fences(F.col("quantiles")[0], F.col("quantiles")[1], factor)
+        bounds = quartiles.select(*by, low.alias("low"), high.alias("high"))
     else:
         margin = F.nullif(F.stddev_samp("demand"), F.lit(0.0)) * factor
         low, high = F.avg("demand") - margin, F.avg("demand") + margin
-    bounds = demand.groupBy(*by).agg(low.alias("low"), high.alias("high"))
+        bounds = demand.groupBy(*by).agg(low.alias("low"), high.alias("high"))
     inside = F.col("low").isNull() | F.col("demand").between(F.col("low"), F.col("high"))
     return lookup(demand, bounds, by).where(inside).drop("low", "high")
 

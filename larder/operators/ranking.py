@@ -1,10 +1,10 @@
-"""Exact ranks and quantiles of a whole table, without sending it through one task."""
+"""Exact ranks and quantiles of a table or its groups, without sending either through one task."""
 
 import math
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larder.storage.scratch import materialize
@@ -85,3 +85,70 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         shifts[index] = rows_before - first_id
         rows_before += size
     return ranges.withColumn(name, F.col(name) + F.get(F.lit(shifts), "_range")).drop("_range")
+
+
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], weight: str | None = None
+) -> DataFrame:
+    """Add the weight of its group's rows that come ``before`` each row, and the group's ``total``.
+
+    Without a ``weight`` column every row weighs 1, so ``before`` numbers a group's rows from 0. The
+    ``order`` must be unique within a group, and null is a key like any other.
+
+    This is a segmented prefix sum. The table is cut into even ranges of group and order, so a large
+    group spans many. Each of its segments is summed on its own, and is then shifted by the totals
+    of the segments before it. The ranges are drawn at random, so they are stored first.
+    """
+    units = F.col(weight) if weight else F.lit(1)
+    ranged = materialize(
+        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ).withColumn("_segment", F.struct("_range", *by))
+
+    group = Window.partitionBy(*(F.col("_segment")[name] for name in by))
+    segments = ranged.groupBy("_segment").agg(F.sum(units).alias("units"))
+    shifts = segments.select(
+        "_segment",
+        _sum_before(F.col("units"), group.orderBy("_segment._range")).alias("before"),
+        F.sum("units").over(group).alias("total"),
+    )
+    within = _sum_before(units, Window.partitionBy("_segment").orderBy(*order))
+    shifted = ranged.join(shifts, "_segment").withColumn("before", F.col("before") + within)
+    return shifted.drop("_segment", "_range")
+
+
+def _sum_before(units: Column, ordered: WindowSpec) -> Column:
+    return F.sum(units).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - units
+
+
+def ranked_values(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    """Each group's distinct non-null values, with the ranks that they take when it is sorted.
+
+    A ``value`` has the ranks from ``first_rank`` to ``last_rank``, of those from 0 to ``top_rank``.
+    Equal values are counted before the sort, so a value that most rows share is a single row.
+    """
+    values = rows.select(*by, F.col(column).cast("double").alias("value")).dropna(subset="value")
+    counted = values.groupBy(*by, "value").agg(F.count("*").alias("rows"))
+    return running_totals(counted, by, ["value"], "rows").select(
+        *by,
+        "value",
+        F.col("before").alias("first_rank"),
+        (F.col("before") + F.col("rows") - 1).alias("last_rank"),
+        (F.col("total") - 1).alias("top_rank"),
+    )
+
+
+def quantiles_within(
+    rows: DataFrame, by: Sequence[str], column: str, probabilities: Sequence[float]
+) -> DataFrame:
+    """Per group that has any value, its :func:`exact_quantiles` as an array ``quantiles``."""
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(rank.between(F.col("first_rank"), F.col("last_rank")), F.col("value")))
+
+    def quantile(probability: float) -> Column:
+        position = F.col("top_rank") * float(probability)
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        return below + (above - below) * (position % 1)
+
+    groups = ranked_values(rows, by, column).groupBy(*by, "top_rank")
+    return groups.agg(F.array(*map(quantile, probabilities)).alias("quantiles")).drop("top_rank")

@@ -1,12 +1,13 @@
 """Split rows in time order into an earlier share to learn from and a later one to test on."""
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.ranking import locate, number_rows
+from larder.operators.ranking import locate, number_rows, running_totals
 from larder.schemas import SERIES
 
 
@@ -46,3 +47,10 @@ def time_split(rows: DataFrame, train_fraction: float) -> TimeSplit:
     earlier_series = (store < cut.store_id) | ((store == cut.store_id) & (sku < cut.sku))
     is_train = (date < day.date) | ((date == day.date) & earlier_series)
     return TimeSplit(is_train, day.date, train_rows, count - train_rows)
+
+
+def time_split_within(rows: DataFrame, by: Sequence[str], train_fraction: float) -> DataFrame:
+    """Add ``is_train``, by a :func:`time_split` of each group, and its number of ``group_rows``."""
+    numbered = running_totals(rows, by, ["date", *SERIES]).withColumnRenamed("total", "group_rows")
+    is_train = F.col("before") < F.floor(F.col("group_rows") * train_fraction)
+    return numbered.withColumn("is_train", is_train).drop("before")

@@ -4,9 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from larder.operators.ranking import exact_quantiles, number_rows
-from larder.operators.splitting import time_split
+from larder.operators.features import sku_codes_within
+from larder.operators.outliers import remove_outliers, remove_outliers_within
+from larder.operators.ranking import exact_quantiles, number_rows, quantiles_within, running_totals
+from larder.operators.splitting import time_split, time_split_within
 from tests.support import DEMAND_SCHEMA, day, rows
 
 _CHANCE = np.random.default_rng(3)
@@ -56,3 +59,66 @@ def test_the_time_split_cuts_where_a_full_sort_would(many_partitions, fraction):
     assert rows(frame.where(split.is_train), "date", "store_id", "sku") == keys[:cut]
     assert (split.train_rows, split.test_rows) == (cut, len(keys) - cut)
     assert split.first_test_date == keys[cut][0]
+
+
+def largest_share(result, load_id: int) -> float:
+    """The most of one load's rows that lie in one of the stored ranges behind a result."""
+    stored = result.sparkSession.read.parquet(*result.inputFiles()).where(f"load_id = {load_id}")
+    sizes = [size for (size,) in rows(stored.groupBy("_range").count(), "count")]
+    return max(sizes) / sum(sizes)
+
+
+def test_running_totals_start_afresh_in_each_group_and_go_on_across_ranges(many_partitions):
+    sizes = {None: 40, 1: 1, 2: 3000, 3: 7}
+    weighed = [(load, at, at % 5) for load, size in sizes.items() for at in range(size)]
+    frame = many_partitions.createDataFrame(weighed[::-1], "load_id long, at int, weight int")
+    found = running_totals(frame, ["load_id"], ["at"], "weight")
+    sums = np.append(0, np.cumsum(np.arange(3000) % 5))
+    assert rows(found) == [(*row, sums[row[1]], sums[sizes[row[0]]]) for row in weighed]
+    assert largest_share(found, load_id=2) < 0.3
+    assert running_totals(frame.limit(0), ["load_id"], ["at"]).collect() == []
+
+
+def test_the_quantiles_of_many_groups_are_exact_and_no_task_has_a_whole_one(many_partitions):
+    samples = {**dict(enumerate(SAMPLES.values())), None: [2, 1], 99: _CHANCE.random(30_000)}
+    values = [(load, float(value)) for load, sample in samples.items() for value in sample]
+    frame = many_partitions.createDataFrame([*values, (0, None), (50, None)], ["load_id", "x"])
+    levels = [0, 0.25, 0.75, 1]
+    found = quantiles_within(frame, ["load_id"], "x", levels)
+    assert dict(found.collect()) == {
+        load: pytest.approx(np.quantile(sample, levels), rel=1e-15, abs=0)
+        for load, sample in samples.items()
+    }
+    assert largest_share(found, load_id=99) < 0.4
+
+
+@pytest.fixture
+def uneven_loads(many_partitions):
+    """Demand of three loads, of which the second has most rows and SKUs."""
+    draw = random.Random(1)
+    demand = [
+        (load, f"S{store}", f"{draw.choice('aЖ7')}{sku}", day(number), draw.lognormvariate(load, 1))
+        for load, skus in {1: 2, 2: 300, 3: 5}.items()
+        for store in range(2)
+        for sku in range(skus)
+        for number in (1, 2, 3)
+    ]
+    return many_partitions.createDataFrame(demand, f"load_id long, {DEMAND_SCHEMA}")
+
+
+def test_the_skus_of_a_large_load_are_numbered_by_many_tasks(uneven_loads):
+    skus = rows(uneven_loads.select("load_id", "sku").distinct())
+    codes = sku_codes_within(uneven_loads, ["load_id"])
+    firsts = {load: at for at, (load, _) in reversed(list(enumerate(skus)))}
+    assert rows(codes) == [(load, sku, at - firsts[load]) for at, (load, sku) in enumerate(skus)]
+    assert largest_share(codes, load_id=2) < 0.3
+
+
+def test_each_load_is_fenced_and_split_as_if_it_were_alone(uneven_loads):
+    kept = remove_outliers_within(uneven_loads, ["load_id"])
+    earlier = time_split_within(uneven_loads, ["load_id"], 0.8).where("is_train")
+    for is_own in (F.col("load_id") == load for load in (1, 2)):
+        alone = uneven_loads.where(is_own)
+        assert rows(kept.where(is_own)) == rows(remove_outliers(alone))
+        expected = alone.where(time_split(alone, 0.8).is_train)
+        assert rows(earlier.where(is_own), *alone.columns) == rows(expected)
