@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -50,6 +51,21 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs between ASCII white space of all texts, and the row that each is from."""
+    per_text = pc.ascii_split_whitespace(texts)
+    found = per_text.flatten()
+    visible = pc.greater(pc.binary_length(found), 0)
+    rows = pc.list_parent_indices(per_text).filter(visible).to_numpy()
+    return found.filter(visible).dictionary_encode(), rows
+
+
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """The 64-bit XXH3 of each string."""
+    encoded = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(values))
+
+
 def terms(texts: pa.Array, punctuation: bool = False) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased runs of letters and digits of all texts, and the row that each is from.
 

@@ -20,13 +20,16 @@ JOBS = (
     queries.quality_rules,
     queries.feistel_pseudonyms,
     queries.simhash_groups,
+    queries.shingle_groups,
     queries.merkle_trees,
+    queries.source_divergence,
     queries.toxicity_scores,
     queries.pseudo_likelihood_scores,
     queries.pivotal_mixture,
     queries.stratified_shards,
     queries.binary_packing,
     queries.coded_token_files,
+    queries.vector_codes,
 )
 
 
@@ -37,7 +40,7 @@ def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> int:
     for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
-        command.add_argument("--input", required=True, help="the folder of documents.parquet")
+        command.add_argument("--input", required=True, help="the folder of the input tables")
         command.add_argument("--output", required=True, help="where each run adds its results")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.set_defaults(job=job)

@@ -1,11 +1,13 @@
-"""The corpus operators applied, with standard settings, to the ``documents`` of a data folder."""
+"""The corpus operators applied, with standard settings, to the tables of a data folder."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.divergence import audit_sources
 from larder.llm.expressions import whole_text
+from larder.llm.jaccard import jaccard_groups
 from larder.llm.merkle import fingerprint_documents
 from larder.llm.mixing import plan_mixture
 from larder.llm.packing import pack
@@ -17,8 +19,10 @@ from larder.llm.simhash import near_duplicate_groups
 from larder.llm.token_files import read_token_files, write_token_files
 from larder.llm.tokenizing import Vocabulary
 from larder.llm.toxicity import fit_toxicity, score_toxicity
+from larder.llm.vector_codes import encode_vectors, train_codebooks
+from larder.operators.keyed import lookup
 from larder.sources.tables import read_table
-from larder.storage.scratch import scratch_folder
+from larder.storage.scratch import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -140,6 +144,35 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the first document it is linked to.
+
+    Two documents are linked if they share at least 80% of the shingles that either has.
+    """
+    return jaccard_groups(read_documents(spark, data_dir))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that it overuses."""
+    return audit_sources(read_documents(spark, data_dir))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the ``embeddings`` as four bytes, with its error and that of its whole label."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = train_codebooks(embeddings)
+    # As a struct, the null label is a key like any other.
+    coded = materialize(encode_vectors(embeddings, codebooks)).withColumn("key", F.struct("label"))
+    of_labels = coded.groupBy("key").agg(F.sum("error").alias("label_error"))
+    return lookup(coded, of_labels, ["key"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
 def merkle_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and tree, to be compared with those of a later snapshot."""
     return fingerprint_documents(read_documents(spark, data_dir))

@@ -22,7 +22,8 @@ SCHEMA = pa.schema(
 # Names that the operators give their results or use on the way, and one that needs quoting.
 CLASHING_COLUMNS = (
     "row key first new own others size copies origin stratum draw position rank shard slot task "
-    "group ids length start kinds fingerprint tree label toxic text_hash score assessment odd.name"
+    "group ids length start kinds fingerprint tree label toxic text_hash score assessment odd.name "
+    "set_id digest shingles family token term count value item part code error point"
 ).split()
 
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu zé ño".split()
