@@ -11,6 +11,10 @@ Batches = Iterable[pa.RecordBatch]
 
 _SLICE_BYTES = 4 * 2**20
 _PUNCTUATION = r"([^\pL\pM\pN\s\pZ])"
+_SHORT_SPAN = 32
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# The multipliers of the SplitMix64 generator's mixing function.
+_MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 def slices(
@@ -51,6 +55,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value and the start of each run of equal neighbours."""
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[starts], starts
+
+
 def words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The runs between ASCII white space of all texts, and the row that each is from."""
     per_text = pc.ascii_split_whitespace(texts)
@@ -60,10 +70,22 @@ def words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return found.filter(visible).dictionary_encode(), rows
 
 
-def hashes_of(values: pa.Array) -> np.ndarray:
-    """The 64-bit XXH3 of each string."""
-    encoded = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(values))
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes. Short ones are hashed together, eight bytes a step."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+    hashes, going = lengths.astype(np.uint64) * _MIXERS[0], slice(None)
+    for done in range(0, _SHORT_SPAN, 8):
+        piece = eight_from[starts[going] + done] & _LOW_BYTES[np.minimum(lengths[going] - done, 8)]
+        piece ^= hashes[going]
+        for mixer in _MIXERS:
+            piece *= mixer
+            piece ^= piece >> np.uint64(31)
+        hashes[going] = piece
+        going = np.flatnonzero(lengths > done + 8)
+    for at in going:
+        hashes[at] = xxhash.xxh3_64_intdigest(data[starts[at] : starts[at] + lengths[at]])
+    return hashes
 
 
 def terms(texts: pa.Array, punctuation: bool = False) -> tuple[pa.Array, np.ndarray]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.batches import Batches, binary_values, flat_values, slices, words
+from larder.llm.batches import Batches, binary_values, flat_values, runs, slices, words
 from larder.operators.keyed import lookup
 from larder.operators.ranking import running_totals
 from larder.storage.scratch import materialize
@@ -104,10 +104,10 @@ def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
         by_group = np.lexsort((sources, langs))
         # One sort puts the uses in the order of term, language, source and document.
         uses = found.indices.to_numpy().astype(np.int64) << 32 | np.argsort(by_group)[rows]
-        held, first_use = _runs(np.sort(uses))
+        held, first_use = runs(np.sort(uses))
         term, row = held >> 32, by_group[held & 0xFFFFFFFF]
-        _, of_lang = _runs(term << 32 | langs[row])
-        _, of_source = _runs((term * len(langs) + langs[row]) * len(sources) + sources[row])
+        _, of_lang = runs(term << 32 | langs[row])
+        _, of_source = runs((term * len(langs) + langs[row]) * len(sources) + sources[row])
         n_uses = np.diff(first_use[of_source], append=len(uses))
         per_source = pa.StructArray.from_arrays(
             [batch["source"].take(row[of_source]), n_uses], ["source", "n"]
@@ -123,12 +123,6 @@ def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The value and the start of each run of equal neighbours."""
-    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-    return values[starts], starts
-
-
 def _groups(docs: DataFrame, counts: DataFrame, vocabulary: DataFrame, smoothing: int) -> DataFrame:
     """Every group, its ``number`` in its language, and the smoothed counts' ``mass`` in both."""
     numbered = running_totals(docs.select(_GROUP).distinct(), ["lang"], ["source"])

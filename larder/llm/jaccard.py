@@ -6,24 +6,31 @@ similar to another joins that one's *family* and is kept only as its difference
 a family is compared with the candidates, and the members derive their answers from the head's,
 through the differences alone. A group of near copies therefore costs about one comparison a copy.
 
-Shingles are compared by their 64-bit hashes, and whole sets by 128-bit digests.
+Shingles are compared by their 64-bit hashes, and whole texts by 128-bit digests.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.metrics import total
 from larder.functions.parsing import evaluated_once
+from larder.llm.batches import bounds_of
 from larder.llm.components import connected_components
-from larder.llm.expressions import document_key, whole_text
-from larder.llm.shingles import with_shingles
+from larder.llm.expressions import texts_of
+from larder.llm.shingles import describe_counted_sets
 from larder.llm.skip_lists import Threshold, candidate_families
 from larder.operators.keyed import lookup
-from larder.storage.scratch import materialize, materialized_meanwhile
+from larder.storage.scratch import materialize
 
-# A set's screening prefix is longer than the usual one by this part of the set.
-_SCREENED_PART = 24
+_SET_SCHEMA = (
+    "digest string, size long, private long, oddness double, prefix array<long>, "
+    "shingles array<long>"
+)
 # Far above the rounding error of a Jaccard distance, so that the triangle bound loses no link.
 _SLACK = 1e-9
 
@@ -33,7 +40,7 @@ class SimilarSets:
     """The outcome of the join.
 
     Attributes:
-        members: Per input row, its ``doc_id``, ``n_shingles`` and ``set_id``. Rows with equal sets
+        members: Per input row, its ``doc_id``, ``n_shingles`` and ``set_id``. Rows with equal texts
             share that id, which is null for the empty set.
         links: Pairs ``(left, right)`` of the ids of similar sets. They connect exactly what all
             similar pairs would connect, without listing every pair of a group.
@@ -54,7 +61,7 @@ def jaccard_groups(
     A text without words, null included, has no shingles and is linked with nothing; a long one is
     read in full. Repeated rows each get a result. A row with a null id links like any other, and
     the ``component_id`` is null only if no member has an id. Other columns are ignored, and no rows
-    give no rows. ``docs`` is read three times.
+    give no rows. ``docs`` is read twice.
     """
     similar = similar_sets(docs, shingle_words, percent, tile_rows)
     labels = connected_components(similar.links).withColumnRenamed("node", "set_id")
@@ -69,50 +76,58 @@ def jaccard_groups(
 def similar_sets(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_rows: int = 4096
 ) -> SimilarSets:
-    """The classes of equal sets and the links between them, as for :func:`jaccard_groups`."""
-    threshold, spark = Threshold(percent), docs.sparkSession
-    texts = docs.select(document_key().alias("key"), F.make_valid_utf8(whole_text()).alias("text"))
-    rows = with_shingles(texts, shingle_words).drop("shingles")
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    classes = rows.where("size > 0").groupBy("digest", "size")
-    classes = materialize(classes.agg(F.min("row").alias("set_id"), F.min("key").alias("key")))
-
-    hopeful = _screened(classes, with_shingles(texts.select("text"), shingle_words), threshold)
-    chosen = texts.join(hopeful, "key").select("set_id", "text")
-    sets = with_shingles(chosen, shingle_words).drop("digest").dropDuplicates(["set_id"])
-    with materialized_meanwhile(sets, spark) as sets:
-        links = materialize(_links(sets, threshold, tile_rows))
-    members = lookup(rows, classes.select("digest", "set_id"), ["digest"])
-    return SimilarSets(
-        members.select("key.doc_id", F.col("size").alias("n_shingles"), "set_id"), links
+    """The classes of equal texts and the links between them, as for :func:`jaccard_groups`."""
+    threshold = Threshold(percent)
+    digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), "text")) for seed in (1, 2)))
+    texts = texts_of(docs).withColumn("digest", digest)
+    rows = materialize(texts.select("doc_id", "digest", F.octet_length("text").alias("bytes")))
+    [text_bytes] = rows.agg(total("bytes")).first()
+    described = describe_counted_sets(
+        texts.drop("doc_id"), text_bytes, shingle_words, partial(_prefixes, threshold), _SET_SCHEMA
     )
+    sets = materialize(described.withColumn("set_id", F.monotonically_increasing_id()))
+    filled = sets.where("size > 0").select("digest", "size", "set_id")
+    members = lookup(rows, filled, ["digest"], {"size": 0})
+    links = _links(sets.where(F.col("oddness").isNotNull()), threshold, tile_rows)
+    return SimilarSets(members.select("doc_id", F.col("size").alias("n_shingles"), "set_id"), links)
 
 
-def _screened(classes: DataFrame, shingled: DataFrame, threshold: Threshold) -> DataFrame:
-    """The ``set_id`` and ``key`` of the classes that can be similar to another at all.
+def _prefixes(
+    threshold: Threshold, digests: pa.Array, shingles: pa.ListArray, holders: np.ndarray
+) -> pa.RecordBatch:
+    """Each set's size, and if its prefix has any shared token, all that the join needs of it.
 
-    If prefixes are longer by ``k`` tokens, those of similar sets share at least ``k`` (Wang, Li and
-    Feng, 2012). Most sets share fewer than that with all others together, and need no further look.
+    Tokens are ordered by their number of ``holders``, so the prefix starts with the ``private``
+    ones. For most sets it has no others, and they can be similar to none. ``oddness`` is the mean
+    of 1 / holders; among near copies it is lowest for the one that the others were made from.
     """
-
-    def extension(size: Column) -> Column:
-        return F.ceil(size / _SCREENED_PART)
-
-    size = F.col("size")
-    smallest = threshold.smallest_partner(size)
-    length = F.least(size - smallest + extension(size), size)
-    owner, token = F.xxhash64("digest"), F.explode(F.slice("shingles", 1, length))
-    lists = shingled.select(owner.alias("owner"), token.alias("token")).groupBy("token")
-    holders = lists.agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
-    private = holders.where("owner = last").groupBy("owner").agg(F.count("*").alias("private"))
-    counted = lookup(classes.withColumn("owner", owner), private, ["owner"], {"private": 0})
-    is_hopeful = length - F.col("private") >= extension(smallest)
-    return materialize(counted.where(is_hopeful).select("set_id", "key"))
+    tokens, bounds = shingles.values.to_numpy(), shingles.offsets.to_numpy()
+    sizes, private = np.diff(bounds).astype(np.int64), np.diff(bounds_of(holders == 1)[bounds])
+    lengths = sizes * (100 - threshold.percent) // 100 + 1
+    oddness, prefixes, kept = ([None] * len(sizes) for _ in range(3))
+    for at in np.flatnonzero((private < lengths) & (sizes > 0)):
+        own = slice(bounds[at], bounds[at + 1])
+        rarest_first = tokens[own][np.argsort(holders[own], kind="stable")]
+        prefixes[at] = rarest_first[private[at] : lengths[at]]
+        oddness[at], kept[at] = np.mean(1 / holders[own]), tokens[own]
+    return pa.record_batch(
+        {
+            "digest": digests,
+            "size": sizes,
+            "private": private,
+            "oddness": pa.array(oddness, pa.float64()),
+            "prefix": pa.array(prefixes, shingles.type),
+            "shingles": pa.array(kept, shingles.type),
+        }
+    )
 
 
 def _links(sets: DataFrame, threshold: Threshold, tile_rows: int) -> DataFrame:
     """Links that connect the stored ``sets`` as all their similar pairs would."""
-    postings = materialize(_prefixes(sets, threshold))
+    placed = sets.select("*", F.posexplode("prefix").alias("at", "token"))
+    position = (F.col("private") + F.col("at")).alias("position")
+    postings = placed.select("set_id", "size", "oddness", "token", position)
+    sets = sets.select("set_id", "size", "shingles")
     families = materialize(_families(sets, postings, threshold))
     extents = [F.count("*").alias("n"), F.max("distance").alias("radius")]
     sizes = materialize(families.groupBy("family").agg(*extents))
@@ -128,38 +143,6 @@ def _links(sets: DataFrame, threshold: Threshold, tile_rows: int) -> DataFrame:
     return followers.union(direct).union(derived).toDF("left", "right").where("left != right")
 
 
-def _prefixes(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The shared tokens in each set's prefix, with the rarest tokens of all sets first.
-
-    A set's ``oddness`` is the mean of the reciprocals of its tokens' frequencies. Among near copies
-    it is lowest for the one that the others were made from.
-    """
-    tokens = sets.select("set_id", F.explode("shingles").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    ranked = (
-        lookup(tokens, shared, ["token"])
-        .dropna(subset="holders")
-        .repartition("set_id")
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("ranked"))
-        .join(sets.select("set_id", "size"), "set_id")
-    )
-    size, n_shared = F.col("size"), F.size("ranked")
-    private = size - n_shared
-    rarity = F.aggregate("ranked.holders", private.cast("double"), lambda total, n: total + 1 / n)
-    length = F.greatest(n_shared - threshold.smallest_partner(size) + 1, F.lit(0))
-    prefixes = ranked.select(
-        "set_id",
-        "size",
-        (rarity / size).alias("oddness"),
-        private.alias("private"),
-        F.slice("ranked.token", 1, length).alias("prefix"),
-    )
-    placed = prefixes.select("*", F.posexplode("prefix").alias("at", "token"))
-    position = (F.col("private") + F.col("at")).alias("position")
-    return placed.select("set_id", "size", "oddness", "token", position)
-
-
 def _families(sets: DataFrame, postings: DataFrame, threshold: Threshold) -> DataFrame:
     """Each set that has postings, the head that names its ``family``, and their ``difference``.
 

@@ -1,65 +1,140 @@
-"""The sets of word shingles of texts, as sorted 64-bit hashes."""
+"""The sets of word shingles of texts, as 64-bit hashes, and how many texts hold each shingle.
 
-from collections.abc import Iterator
+Counting shingles row by row would shuffle several times the size of the corpus. Instead, texts are
+dealt into blocks, and each block sends every bucket of hashes one packed list, with four bytes per
+shingle. The buckets answer with the counts of those that occur more than once, which are few.
+"""
+
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from larder.llm.batches import Batches, bounds_of, hashes_of, ranges, slices, words
+from larder.llm.batches import (
+    Batches,
+    binary_values,
+    bounds_of,
+    flat_values,
+    ranges,
+    runs,
+    slices,
+    span_hashes,
+)
 
-# The multipliers of the SplitMix64 generator's mixing function.
-_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_BLOCK_BYTES = 8 * 2**20
+_LIST_SCHEMA = "bucket long, block long, keys binary, counts binary"
 
+# Takes the ``digest`` of some texts, their shingles, and beside each the texts that hold it.
+Describe = Callable[[pa.Array, pa.ListArray, np.ndarray], pa.RecordBatch]
 
-def with_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """Replace ``text`` by its set's ``digest``, its ``size`` and its ``shingles`` in hash order.
 
-    Only A to Z are lower-cased, and only ASCII white space parts words. A text of fewer than
-    ``width`` words is one shingle, and one without words has none. Equal sets have equal digests.
-    """
+def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
+    """Per text, the distinct hashes of its runs of ``width`` words, ascending.
 
-    def shingle(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            sets = shingle_sets(batch["text"], width)
-            sizes = np.array([len(own) for own in sets], np.int64)
-            listed = pa.ListArray.from_arrays(bounds_of(sizes), np.concatenate(sets))
-            yield (
-                batch.drop_columns("text")
-                .append_column("digest", pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()))
-                .append_column("size", pa.array(sizes))
-                .append_column("shingles", listed)
-            )
-
-    kept = texts.drop("text").schema.toNullable()
-    added = "digest binary, size long, shingles array<long>"
-    return texts.mapInArrow(shingle, f"{kept.toDDL()}, {added}" if kept else added)
-
-
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Per text, the distinct hashes of its runs of ``width`` words, ascending."""
-    found, rows = words(pc.ascii_lower(texts))
-    n_words = np.bincount(rows, minlength=len(texts))
-    starts = bounds_of(n_words + width)
+    Only A to Z are lower-cased, and only ASCII white space parts words. A text of fewer words is
+    one shingle, and one without words has none.
+    """
+    data, bounds = flat_values(pc.binary_join_element_wise(pc.ascii_lower(texts), "", " "))
+    is_space = (data == 32) | (data - np.uint8(9) < 5)
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
+    n_words = np.diff(np.searchsorted(starts, bounds))
+    firsts = bounds_of(n_words + width)
     # Zeros follow each text, so that the one window of a short text stays out of the next.
-    padded = np.zeros(starts[-1] + width, np.uint64)
-    padded[ranges(starts[:-1], n_words)] = hashes_of(found.dictionary)[found.indices.to_numpy()]
-    windows = np.zeros(starts[-1], np.uint64)
-    for offset in range(width):
-        windows += padded[offset : offset + len(windows)]
-        for multiplier in _MULTIPLIERS:
-            windows *= multiplier
-            windows ^= windows >> np.uint64(31)
+    padded = np.zeros(firsts[-1] + width, np.uint64)
+    padded[ranges(firsts[:-1], n_words)] = span_hashes(data, starts, ends - starts)
+    factors = np.random.default_rng(0).integers(2**64, size=width, dtype=np.uint64) | 1
+    windows = sum(padded[at : at + firsts[-1]] * factor for at, factor in enumerate(factors))
     n_windows = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
-    hashes = windows[ranges(starts[:-1], n_windows)].view(np.int64)
-    return [_distinct(hashes[start:end]) for start, end in pairwise(bounds_of(n_windows).tolist())]
+    hashes, bounds = windows[ranges(firsts[:-1], n_windows)].view(np.int64), bounds_of(n_windows)
+    for start, end in pairwise(bounds.tolist()):
+        hashes[start:end].sort()
+    is_first = np.concatenate([[True], hashes[1:] != hashes[:-1], [True]])
+    is_first[bounds] = True
+    kept = np.flatnonzero(is_first[: len(hashes)])
+    return pa.ListArray.from_arrays(np.searchsorted(kept, bounds), hashes[kept])
+
+
+def describe_counted_sets(
+    texts: DataFrame, text_bytes: int, width: int, describe: Describe, schema: str
+) -> DataFrame:
+    """What ``describe`` makes of the shingles of each distinct ``text``, and of their counts.
+
+    ``digest`` tells equal texts, and ``text_bytes`` is about the size of them all. Two shingles
+    share a count about once in ten thousand. That only raises it, and alike for all their holders.
+    """
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = max(partitions, text_bytes // _BLOCK_BYTES)
+
+    def key_of(shingles: pa.ListArray) -> np.ndarray:
+        """A bucket in the high half, and 32 bits of the hash in the low one."""
+        return (shingles.values.to_numpy().view(np.uint64) % (n_blocks << 32)).view(np.int64)
+
+    def send(block: pa.Table) -> pa.Table:
+        keys = np.concatenate([key_of(shingles) for _, shingles in _sets_of(block, width)])
+        distinct, starts = runs(np.sort(keys))
+        buckets, firsts = runs(distinct >> 32)
+        origins = np.full(len(buckets), block["block"][0].as_py())
+        return _packed(buckets, origins, firsts, distinct, np.diff(starts, append=len(keys)))
+
+    def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
+        of_list, keys, counts = _unpacked(answers)
+        shared = pa.array(answers["bucket"].to_numpy()[of_list] << 32 | keys)
+        counts, described = np.append(counts, 1), []
+        for digests, shingles in _sets_of(block, width):
+            place = pc.index_in(key_of(shingles), shared).fill_null(-1).to_numpy()
+            described.append(describe(digests, shingles, counts[place]))
+        return pa.Table.from_batches(described)
+
+    firsts = texts.mapInArrow(_first_copies, texts.schema.toNullable())
+    blocks = firsts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks)))
+    lists = blocks.groupBy("block").applyInArrow(send, _LIST_SCHEMA)
+    answers = lists.groupBy("bucket").applyInArrow(_answer, _LIST_SCHEMA)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
+
+
+def _first_copies(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Leave out the texts that this task has seen, so that a group of copies cannot fill a block."""
+    seen = set()
+    for batch in batches:
+        places = {digest: at for at, digest in enumerate(batch["digest"].to_pylist())}
+        yield batch.take(pa.array([places[digest] for digest in places.keys() - seen], pa.int32()))
+        seen.update(places)
+
+
+def _sets_of(block: pa.Table, width: int) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    for batch in slices(_first_copies(block.to_batches()), "text"):
+        yield batch["digest"], shingle_sets(batch["text"], width)
+
+
+def _answer(lists: pa.Table) -> pa.Table:
+    """To each block that sent a list to this bucket: the totals of its keys that are above 1."""
+    of_list, keys, counts = _unpacked(lists)
+    # Sorting a key together with its place is several times faster than an indirect sort.
+    ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
+    order, (_, starts) = ordered.astype(np.uint32), runs(ordered >> 32)
+    totals = np.empty(len(keys), np.int64)
+    sums = np.add.reduceat(counts[order], starts, dtype=np.int64)
+    totals[order] = np.repeat(sums, np.diff(starts, append=len(keys)))
+    shared = np.flatnonzero(totals > 1)
+    answered, firsts = runs(of_list[shared])
+    buckets, blocks = (lists[name].to_numpy()[answered] for name in ("bucket", "block"))
+    return _packed(buckets, blocks, firsts, keys[shared], totals[shared])
+
+
+def _packed(
+    buckets: np.ndarray, blocks: np.ndarray, firsts: np.ndarray, keys: np.ndarray, n: np.ndarray
+) -> pa.Table:
+    bounds = np.append(firsts, len(keys))
+    keys, counts = (binary_values(flat.astype("<u4"), bounds) for flat in (keys, n.clip(0, 2**31)))
+    return pa.table({"bucket": buckets, "block": blocks, "keys": keys, "counts": counts})
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values.sort()
-    is_first = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=is_first[1:])
-    return values[is_first]
+def _unpacked(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all entries of some lists: the number of the list, the key and the count."""
+    keys, bounds = flat_values(lists["keys"].combine_chunks(), "<u4")
+    counts, _ = flat_values(lists["counts"].combine_chunks(), "<u4")
+    return np.repeat(np.arange(lists.num_rows), np.diff(bounds)), keys, counts

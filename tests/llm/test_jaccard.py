@@ -48,7 +48,7 @@ def drifting_copies(seed: int) -> list[str]:
 
 def test_hashed_sets_overlap_as_the_sets_of_words_do():
     texts = [text or "" for text in ODD_TEXTS] + ["a b c d", "a b c d e", "A b c d e f", "b a c d"]
-    hashed = [set(own.tolist()) for own in shingle_sets(pa.array(texts), 5)]
+    hashed = [set(own) for own in shingle_sets(pa.array(texts), 5).to_pylist()]
     plain = [shingles(text) for text in texts]
     overlaps = [[len(one & other) for one in sets for other in sets] for sets in (hashed, plain)]
     assert overlaps[0] == overlaps[1]
