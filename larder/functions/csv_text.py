@@ -11,7 +11,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -35,7 +35,7 @@ def split_fields(record: Column) -> Column:
 
 def has_open_quote(line: Column) -> Column:
     """Whether a line ends inside a quoted field, as when that field goes on in the next line."""
-    return line.contains('"') & ~line.rlike(rf"^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+    return line.contains('"') & ~line.rlike(rf"^{_CLOSED_FIELD}(?:[,\r]{_CLOSED_FIELD})*+\z")
 
 
 def without_mark(body: Column) -> Column:

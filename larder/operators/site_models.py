@@ -1,128 +1,226 @@
-"""One small boosted-tree model per group, such as one site's load, all trained in one Spark job.
+"""One boosted-tree model per group, such as one site's load, all trained by the same Spark jobs.
 
 MLlib fits a single model with hundreds of jobs, which does not carry over to thousands of sites.
-Here each site's feature rows go to one task, which fits trees on binned features in NumPy. The few
-sites that outgrow a task get the distributed ``Forecaster``, with the same settings and split.
+Here each group's features are binned at their exact quantiles, and its rows are cut into blocks of
+bounded size. For each level of each tree, every block counts its split statistics, Spark sums them
+per group, node, feature and bin, and the best splits are joined back to the blocks.
+
+The sums are exact, so a model depends on neither the size of the blocks nor the partitioning. A
+group of a single block has nothing to add up, and takes the same steps without the shuffles.
 """
 
 import sys
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.concurrency import side_by_side
-from larder.operators.features import feature_columns
-from larder.operators.forecaster import MIN_TRAINING_ROWS, Forecaster
-from larder.operators.keyed import union_all
-from larder.operators.splitting import time_split
-from larder.schemas import SERIES, SERIES_DAY
-from larder.settings import FeatureSpec, ModelSettings
-from larder.storage.scratch import materialize
+from larder.functions.boosting import BINS, Block, Step, binned, schedule
+from larder.operators.keyed import lookup
+from larder.operators.ranking import ranked_values
+from larder.schemas import SERIES_DAY
+from larder.settings import ModelSettings
+from larder.storage.scratch import LatestTable, materialize
 
 # Sending this module along with the tasks means that executors do not need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BINS = 32
+# The largest demand of a group is at most 2 ** 28 units, and all of it together at most 2 ** 58.
+_DEMAND_BITS, _TOTAL_BITS = 28, 58
+# Until then, a block is brought up to date by following the splits since it was stored.
+_TREES_PER_REWRITE = 5
 
+_BLOCK = "bins binary, residuals binary"
+_Cells = dict[str, pa.Scalar]
 
-def predict_per_group(
-    rows: DataFrame, by: Sequence[str], spec: FeatureSpec, settings: ModelSettings
-) -> DataFrame:
-    """Split each group's feature rows in time order, train on the earlier ones and predict all.
 
-    Returns ``by``, series, date, ``demand``, ``is_train`` and ``predicted_demand``. A group that is
-    too small to learn from gives no rows, and one above ``max_site_rows`` is never gathered in a
-    task. Every run agrees. ``rows`` is read several times.
+@dataclass(frozen=True)
+class GroupModels:
+    """The models of many groups, as a table.
+
+    Attributes:
+        by: The columns that name a group.
+        features: The columns that the models read.
+        settings: How they were fitted.
+        table: Per group: its ``train_rows``, the ``unit`` of its whole-numbered predictions, the
+            ``edges`` of each feature's bins, and the ``splits`` of all its trees.
     """
 
-    def is_in(group: Row) -> Column:
-        return reduce(and_, (F.col(name).eqNullSafe(group[name]) for name in by))
+    by: Sequence[str]
+    features: Sequence[str]
+    settings: ModelSettings
+    table: DataFrame
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, by: Sequence[str], features: Sequence[str], settings: ModelSettings
+    ) -> "GroupModels":
+        """Learn each group's ``demand`` from its own rows, a stored table without nulls."""
+        steps, layouts = _steps(settings), materialize(_layouts(rows, by, features))
+        values = F.flatten(F.collect_list(_numbers(["demand", *features]))).alias("values")
+        blocks = _in_blocks(rows, layouts, by, settings.block_rows, values)
+        blocks = materialize(_per_block(blocks, [*by, "block", "blocks"], _encode, _BLOCK))
+
+        def fit_whole(cells: _Cells) -> dict:
+            block, found = _decode(cells), []
+            for step in steps:
+                found.append(step.splits(block.statistics(step)))
+                block.advance(step, found[-1])
+            return {"splits": [b"".join(map(bytes, found))]}
+
+        whole = _shared_out(blocks.where("blocks = 1"), by)
+        splits = _per_block(whole, by, fit_whole, "splits binary")
+        if not layouts.where(F.col("train_rows") > settings.block_rows).isEmpty():
+            splits = splits.union(_fit_across_blocks(blocks.where("blocks > 1"), by, steps))
+        return cls(by, features, settings, materialize(layouts.join(splits, list(by))))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """The stored ``rows`` of the groups that have a model, with their ``predicted_demand``."""
+        steps = _steps(self.settings)
+
+        def predict_block(cells: _Cells) -> dict:
+            own = cells["rows"].values
+            values = own.field("_values").flatten().to_numpy().reshape(len(own), -1)
+            block = Block(binned(values.T, cells["edges"].as_py()), np.zeros(len(own), np.int64))
+            units = -block.follow(steps, cells["splits"].as_py()).residuals
+            return {"row": own, "predicted_demand": units * cells["unit"].as_py()}
+
+        valued = rows.withColumn("_values", _numbers(self.features))
+        listed = F.collect_list(F.struct(*valued.columns)).alias("rows")
+        blocks = _in_blocks(valued, self.table, self.by, self.settings.block_rows, listed)
+        schema = f"row {valued.schema.simpleString()}, predicted_demand double"
+        predicted = _per_block(blocks, [], predict_block, schema)
+        return predicted.select("row.*", "predicted_demand").drop("_values")
+
+
+def _steps(settings: ModelSettings) -> list[Step]:
+    shape = (settings.trees, settings.max_depth, settings.min_rows_per_leaf)
+    return schedule(*shape, settings.learning_rate)
+
+
+def _numbers(columns: Sequence[str]) -> Column:
+    return F.array(*(F.col(name).cast("double") for name in columns))
+
+
+def _layouts(rows: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Per group: ``train_rows``, ``unit`` and as ``edges`` the 32-quantiles of each feature."""
+    values = rows.select(*by, F.posexplode(_numbers(features)).alias("feature", "value"))
+    ranked = ranked_values(values, [*by, "feature"], "value")
+
+    def has_quantile(number: Column) -> Column:
+        rank = F.floor(F.col("top_rank") * number / BINS)
+        return rank.between(F.col("first_rank"), F.col("last_rank"))
+
+    def edges_of(feature: Column) -> Column:
+        return F.filter("cuts", lambda cut: cut["feature"] == feature)["value"]
+
+    edges = (
+        ranked.where(F.exists(F.lit(list(range(1, BINS))), has_quantile))
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("cuts"))
+        .select(*by, F.transform(F.lit(list(range(len(features)))), edges_of).alias("edges"))
+    )
+    bits = F.least(F.lit(_DEMAND_BITS), _TOTAL_BITS - F.ceil(F.log2(F.count("*"))))
+    magnitude = F.coalesce(F.ceil(F.log2(F.max(F.abs("demand")))), F.lit(0))
+    unit = F.greatest(F.pow(2.0, magnitude - bits), F.lit(sys.float_info.min))
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("train_rows"), unit.alias("unit"))
+    return sizes.join(edges, list(by))
 
-    def across_tasks(group: Row) -> DataFrame:
-        return _predict_across_tasks(rows.where(is_in(group)), by, spec, settings)
 
-    # At most one group per ``max_site_rows`` rows is collected.
-    large = rows.groupBy(*by).count().where(F.col("count") > settings.max_site_rows).collect()
-    others = rows.where(reduce(and_, (~is_in(group) for group in large), F.lit(True)))
-    fitted = side_by_side(rows.sparkSession, across_tasks, large, settings.concurrent_fits)
-    return union_all([_predict_within_tasks(others, by, spec, settings), *fitted])
+def _in_blocks(
+    rows: DataFrame, groups: DataFrame, by: Sequence[str], block_rows: int, content: Column
+) -> DataFrame:
+    """One row per ``block`` of about ``block_rows`` rows, with the columns of its group."""
+    sizes = rows.groupBy(*by).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    dealt = lookup(rows, sizes, by).withColumn("block", F.pmod(F.xxhash64(*SERIES_DAY), "blocks"))
+    blocks = dealt.groupBy(*by, "block").agg(content, F.max("blocks").alias("blocks"))
+    return _shared_out(blocks.join(groups, list(by)), by)
 
 
-def _predict_across_tasks(
-    group: DataFrame, by: Sequence[str], spec: FeatureSpec, settings: ModelSettings
-) -> DataFrame:
-    split = time_split(group, settings.train_fraction)
-    untrained = Forecaster(spec, group.select("sku", "sku_code").distinct())
-    model = untrained.fit(group.where(split.is_train), split.train_rows, settings)
-    return model.predict(group).select(
-        *by, *SERIES_DAY, "demand", split.is_train.alias("is_train"), "predicted_demand"
-    )
+def _shared_out(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A fixed number of partitions, since Spark would merge them by bytes and not by work."""
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(tasks, *by, "block")
 
 
-def _predict_within_tasks(
-    rows: DataFrame, by: Sequence[str], spec: FeatureSpec, settings: ModelSettings
+def _per_block(
+    blocks: DataFrame, kept: Sequence[str], compute: Callable[[_Cells], dict], schema: str
 ) -> DataFrame:
-    features, fraction = feature_columns(spec), settings.train_fraction
-    shape = (settings.trees, settings.max_depth, settings.min_rows_per_leaf, settings.learning_rate)
-    kept = [*by, *SERIES_DAY, "demand"]
-
-    def fit_and_predict(group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in ("date", *SERIES)])
-        train_rows = int(group.num_rows * fraction)
-        predicted = np.empty(0)
-        if group.num_rows >= MIN_TRAINING_ROWS and train_rows:
-            matrix = np.column_stack([group[name].to_numpy() for name in features])
-            predicted = boost(matrix, group["demand"].to_numpy()[:train_rows], *shape)
-        return (
-            group.select(kept)[: len(predicted)]
-            .append_column("is_train", pa.array(np.arange(len(predicted)) < train_rows))
-            .append_column("predicted_demand", pa.array(predicted))
-        )
-
-    schema = rows.select(kept).schema.toNullable()
-    schema = schema.add("is_train", "boolean").add("predicted_demand", "double")
-    return rows.select(*kept, *features).groupBy(*by).applyInArrow(fit_and_predict, schema)
-
-
-def boost(
-    features: np.ndarray, demand: np.ndarray, trees: int, depth: int, min_leaf: int, rate: float
-) -> np.ndarray:
-    """Predict every row by least-squares boosting on the first ones, whose ``demand`` is given."""
-    known = slice(len(demand))
-    edges = np.quantile(features[known], np.arange(1, _BINS) / _BINS, axis=0, method="lower")
-    bins = np.column_stack(list(map(np.searchsorted, edges.T, features.T)))
-    predicted = np.full(len(features), demand.mean())
-    for _ in range(trees):
-        residuals, node = demand - predicted[known], np.zeros(len(features), int)
-        for level in range(depth):
-            feature, last_left = _splits(bins[known], residuals, node[known], 2**level, min_leaf)
-            node = 2 * node + (bins[np.arange(len(bins)), feature[node]] > last_left[node])
-        sums, counts = (np.bincount(node[known], of, 2**depth) for of in (residuals, None))
-        predicted += rate * sums[node] / counts[node]
-    return predicted
-
-
-def _splits(
-    bins: np.ndarray, residuals: np.ndarray, node: np.ndarray, nodes: int, min_leaf: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the feature and last bin on the left that most reduce the squared error.
-
-    A node that cannot be split sends all its rows left.
-    """
-    width = bins.shape[1]
-    cells = ((node[:, None] * width + np.arange(width)) * _BINS + bins).ravel()
-    sums, counts = (
-        np.bincount(cells, of, nodes * width * _BINS).reshape(nodes, width, _BINS).cumsum(axis=2)
-        for of in (np.repeat(residuals, width), None)
-    )
-    other_sums, other_counts = sums[..., -1:] - sums, counts[..., -1:] - counts
-    explained = sums**2 / np.maximum(counts, 1) + other_sums**2 / np.maximum(other_counts, 1)
-    is_allowed = np.minimum(counts, other_counts) >= max(min_leaf, 1)
-    best = np.where(is_allowed, explained, -1).reshape(nodes, -1).argmax(axis=1)
-    return best // _BINS, np.where(is_allowed.any(axis=(1, 2)), best % _BINS, _BINS)
+    """The columns that ``compute`` makes of each block, beside the block's ``kept`` ones."""
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                cells = {name: batch[name][at] for name in batch.schema.names}
+                made = pa.record_batch(compute(cells))
+                for place, name in enumerate(kept):
+                    made = made.add_column(place, name, pa.repeat(cells[name], made.num_rows))
+                yield made
+
+    fields = [f"`{name}` {kind}" for name, kind in blocks.select(*kept).dtypes]
+    return blocks.mapInArrow(each, ", ".join([*fields, schema]))
+
+
+def _encode(cells: _Cells) -> dict:
+    edges = cells["edges"].as_py()
+    demand, *features = cells["values"].values.to_numpy().reshape(-1, len(edges) + 1).T
+    units = np.rint(demand / cells["unit"].as_py()).astype(np.int64)
+    return _cells_of(Block(binned(features, edges), units))
+
+
+def _cells_of(block: Block) -> dict:
+    return {"bins": [block.bins.tobytes()], "residuals": [block.residuals.astype("<i8").tobytes()]}
+
+
+def _decode(cells: _Cells) -> Block:
+    residuals = np.frombuffer(cells["residuals"].as_buffer(), "<i8")
+    bins = np.frombuffer(cells["bins"].as_buffer(), np.uint8)
+    return Block(bins.reshape(-1, len(residuals)), residuals)
+
+
+def _fit_across_blocks(blocks: DataFrame, by: Sequence[str], steps: list[Step]) -> DataFrame:
+    """Each group's ``splits``. Every step is stored, so a lost executor costs at most that one."""
+    by, nothing = list(by), F.lit(b"")
+    with LatestTable() as stored_blocks, LatestTable() as stored_splits:
+        models = blocks.select(*by, nothing.alias("splits"), nothing.alias("recent")).distinct()
+        recent: list[Step] = []
+        for step in steps:
+            current = blocks.join(models.select(*by, "recent"), by)
+            if sum(taken.rate is not None for taken in recent) == _TREES_PER_REWRITE:
+                blocks = stored_blocks.replace(_brought_up_to_date(current, by, recent))
+                models, recent = models.withColumn("recent", nothing), []
+                current = blocks.withColumn("recent", nothing)
+            longer = {name: F.concat(name, "found") for name in ("splits", "recent")}
+            found = _best_splits(current, by, recent, step)
+            models = stored_splits.replace(models.join(found, by).withColumns(longer).drop("found"))
+            recent = [*recent, step]
+        return materialize(models.drop("recent"))
+
+
+def _brought_up_to_date(blocks: DataFrame, by: list[str], recent: list[Step]) -> DataFrame:
+    def advance(cells: _Cells) -> dict:
+        return _cells_of(_decode(cells).follow(recent, cells["recent"].as_py()))
+
+    return _per_block(blocks, by, advance, _BLOCK)
+
+
+def _best_splits(blocks: DataFrame, by: list[str], recent: list[Step], step: Step) -> DataFrame:
+    """What each group ``found`` for ``step``, from the statistics of all its blocks."""
+
+    def count(cells: _Cells) -> dict:
+        sums, counts = _decode(cells).follow(recent, cells["recent"].as_py()).statistics(step)
+        return {"cell": np.arange(len(sums)), "residuals": sums, "rows": counts}
+
+    def choose(group: pa.Table) -> pa.Table:
+        group = group.sort_by("cell")
+        statistics = np.array([group[name].to_numpy() for name in ("residuals", "rows")])
+        return group.select(by)[:1].append_column("found", [[bytes(step.splits(statistics))]])
+
+    counted = _per_block(blocks, by, count, "cell long, residuals long, rows long")
+    sums = (F.sum(name).alias(name) for name in ("residuals", "rows"))
+    schema = blocks.select(by).schema.toNullable().add("found", "binary")
+    return counted.groupBy(*by, "cell").agg(*sums).groupBy(by).applyInArrow(choose, schema)

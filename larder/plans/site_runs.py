@@ -1,7 +1,7 @@
 """The nightly run for every site at once: from landed deliveries to model-based orders.
 
-``load_id`` is part of every key, so loads never mix and all share the same Spark jobs. Only a load
-too large for one task has jobs of its own, to train its model.
+``load_id`` is part of every key, so loads never mix and all share the same Spark jobs. No step
+needs a whole load in one task, so one site may well hold most of the rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,13 @@ from larder.functions.metrics import bias, wape
 from larder.operators import features
 from larder.operators.censoring import correct_censored, flag_censored
 from larder.operators.demand import fill_missing_dates
+from larder.operators.forecaster import MIN_TRAINING_ROWS
 from larder.operators.keyed import lookup, lookup_all
 from larder.operators.ordering import order_inputs, recommend_orders
 from larder.operators.outliers import remove_outliers_within
 from larder.operators.replay import LEDGER_SCHEMA
-from larder.operators.site_models import predict_per_group
+from larder.operators.site_models import GroupModels
+from larder.operators.splitting import time_split_within
 from larder.operators.stock import stock_on_hand, stockout_days
 from larder.plans.backtest import mean_demand_ledger, policy_scores
 from larder.plans.ordering import order_totals
@@ -31,6 +33,9 @@ _LOAD = ["load_id"]
 _LOAD_SERIES = [*_LOAD, *SERIES]
 _COUNTS = ("clean_rows", "demand_rows", "censored_rows", "order_rows", "order_units")
 
+MODELS = loads.load_table(
+    "models", "train_rows bigint, unit double, edges array<array<double>>, splits binary"
+)
 METRICS = loads.load_table(
     "metrics", "train_rows bigint, test_rows bigint, wape double, bias double"
 )
@@ -60,9 +65,10 @@ def load_replenishment_job(
 ) -> DataFrame:
     """Ingest each load from its feed or CSV files, train its own model, and return its orders.
 
-    Beside ``loads`` and the four clean tables, it writes each load's ``metrics``, ``forecasts``,
-    ``orders``, ``ledger``, ``scores`` and ``summary``. A rerun replaces the loads that it is given.
-    ``unserved_loads`` and ``untrained_loads`` list those without a source or with too few rows.
+    Beside ``loads`` and the four clean tables, it writes each load's ``models``, ``metrics``,
+    ``forecasts``, ``orders``, ``ledger``, ``scores`` and ``summary``. A rerun replaces the loads
+    that it is given. ``unserved_loads`` and ``untrained_loads`` list those without a source or with
+    too few rows.
 
     Raises:
         StageFailed: With the name of the stage at which the run stopped.
@@ -76,14 +82,15 @@ def load_replenishment_job(
             flagged = materialize(_flagged_demand(rows, settings.demand))
             history = correct_censored(flagged, settings.demand.censoring_method, _LOAD)
         with stage(spark, "train and replay"):
-            predictions = materialize(_predictions(history, settings))
+            models, predictions = _train(history, settings)
             replayed = predictions.where(F.lit(settings.replay.enabled))
             learnt = [
+                (MODELS, models.table),
                 (METRICS, _metrics(predictions)),
                 (FORECASTS, _forecasts(predictions, history)),
                 (LEDGER, mean_demand_ledger(replayed, settings, _LOAD_SERIES)),
             ]
-            metrics, forecasts, ledger = loads.add_to_loads(commit, learnt)
+            _, metrics, forecasts, ledger = loads.add_to_loads(commit, learnt)
         with stage(spark, "order"):
             orders = lookup_all(_orders(forecasts, rows, settings), [sources, metrics], _LOAD)
             scores = policy_scores(ledger, _LOAD_SERIES)
@@ -107,10 +114,15 @@ def _flagged_demand(rows: DataFrame, options: DemandSettings) -> DataFrame:
     return flag_censored(demand, stockout_days(counts, _LOAD), [*_LOAD, *SKU_DAY])
 
 
-def _predictions(history: DataFrame, settings: Settings) -> DataFrame:
+def _train(history: DataFrame, settings: Settings) -> tuple[GroupModels, DataFrame]:
+    """A model from the earlier feature rows of each load that has enough, and all those predicted."""
     rows = features.complete_features(history, settings.features, _LOAD)
     coded = lookup(rows, features.sku_codes_within(history, _LOAD), [*_LOAD, "sku"])
-    return predict_per_group(materialize(coded), _LOAD, settings.features, settings.model)
+    split = time_split_within(coded, _LOAD, settings.model.train_fraction)
+    split = materialize(split.where(F.col("group_rows") >= MIN_TRAINING_ROWS))
+    columns = features.feature_columns(settings.features)
+    models = GroupModels.fit(split.where("is_train"), _LOAD, columns, settings.model)
+    return models, materialize(models.predict(split).drop(*columns))
 
 
 def _metrics(predictions: DataFrame) -> DataFrame:

@@ -57,8 +57,6 @@ class SourceSettings:
         format: Raw Parquet tables; ``sales.csv`` and its three siblings; or one load in the
             output folder of an ingestion job.
         load_id: Which load to read in that last case.
-        multi_line: Whether quoted CSV fields may span lines. Each file is then read by a single
-            task. Without it, such a field is an error.
         rejected_dir: Where CSV records that are longer than their header are written. If it is
             empty, they go to the cluster's shared folder.
         date_formats: Spark patterns for dates that are in none of the usual spellings.
@@ -67,7 +65,6 @@ class SourceSettings:
 
     format: InputFormat = InputFormat.PARQUET
     load_id: int = 1
-    multi_line: bool = False
     rejected_dir: str = ""
     date_formats: tuple[str, ...] = ()
     drop_repeats: bool = True
@@ -125,8 +122,8 @@ class ModelSettings:
         training_tasks: The train rows are spread over this many tasks if each then has 10,000, and
             over more if it would have a million. The trees depend on it, and not on the cluster.
         concurrent_fits: How many models a comparison fits at once. Each caches its own rows.
-        max_site_rows: In a run for all sites, one with more feature rows than this is trained by
-            many tasks instead of one. It learns from all its train rows either way.
+        block_rows: In a run for all sites, about how many of one site's rows a task holds at once.
+            It has no bearing on the forecasts.
         calibration_bands: Into how many bands of like forecasts the errors behind quantiles are
             cut. There are fewer if a band would have under 200 rows.
         weekday_weeks: The weeks of history behind a reconciled category forecast.
@@ -141,7 +138,7 @@ class ModelSettings:
     retrain_interval_days: int = 7
     training_tasks: int = 8
     concurrent_fits: int = 4
-    max_site_rows: int = 1_000_000
+    block_rows: int = 250_000
     calibration_bands: int = 20
     weekday_weeks: int = 4
 
@@ -149,10 +146,7 @@ class ModelSettings:
         _require(0 < self.train_fraction < 1, "train_fraction must lie between 0 and 1")
         _require(self.trees >= 1, "trees must be at least 1")
         _require(self.retrain_interval_days >= 1, "retrain_interval_days must be at least 1")
-        _require(
-            self.max_site_rows * self.train_fraction >= 10,
-            "max_site_rows must leave at least 10 rows to learn from",
-        )
+        _require(1 <= self.block_rows <= 2**20, "block_rows must be from 1 to 1,048,576")
         for name in ("training_tasks", "concurrent_fits", "calibration_bands", "weekday_weeks"):
             _require(getattr(self, name) >= 1, f"{name} must be at least 1")
 

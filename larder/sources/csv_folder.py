@@ -3,15 +3,16 @@
 import logging
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.errors import InputError
-from larder.functions.csv_text import first_record, has_open_quote, split_fields, without_mark
+from larder.operators.keyed import top_rows
 from larder.schemas import Kind
 from larder.settings import SourceSettings
+from larder.sources.csv_splits import read_records
 from larder.storage.files import Files
-from larder.storage.scratch import empty_table, materialize, shared_folder
+from larder.storage.scratch import empty_table, shared_folder
 
 logger = logging.getLogger(__name__)
 
@@ -19,24 +20,30 @@ logger = logging.getLogger(__name__)
 def read_csv_input(
     spark: SparkSession, folder: str, kind: Kind, source: SourceSettings = SourceSettings()
 ) -> DataFrame:
-    """One input as text columns under the file's own headers, ready for cleaning.
-
-    The file may also be a folder of parts. It is parsed once into a scratch table, by as many tasks
-    as its size calls for unless ``source.multi_line`` is set. A missing or empty file gives an
-    empty table, and repeats of the header are skipped. Short records are padded with nulls. Those
-    longer than the header have shifted fields, and are written to ``source.rejected_dir`` instead.
+    """One input of the folder, by :func:`read_csv_file`. A missing file gives an empty table.
 
     Raises:
-        InputError: The folder does not exist, the parts differ in their headers, or a quoted field
-            spans lines although ``source.multi_line`` is not set.
+        InputError: The folder does not exist, or the file is broken.
     """
-    files = Files(spark)
-    if not files.exists(folder):
+    if not Files(spark).exists(folder):
         raise InputError(f"no such folder: {folder}")
-    path = f"{folder}/{kind.name}.csv"
+    return read_csv_file(spark, f"{folder}/{kind.name}.csv", kind, source.rejected_dir)
+
+
+def read_csv_file(spark: SparkSession, path: str, kind: Kind, rejected_dir: str = "") -> DataFrame:
+    """A file, or a folder of parts, as text columns under its own headers, ready for cleaning.
+
+    It is parsed once into a scratch table, by as many tasks as its size calls for, also if quoted
+    fields span lines. A missing or empty file gives an empty table, and repeats of the header are
+    skipped. Short records are padded with nulls. Those longer than the header have shifted fields,
+    and are written to ``rejected_dir``, or else to the cluster's shared folder.
+
+    Raises:
+        InputError: The parts differ in their headers, or one ends inside a quoted field.
+    """
     header = None
-    if files.exists(path):
-        records = materialize((_whole_files if source.multi_line else _lines)(spark, path))
+    if Files(spark).exists(path):
+        records = read_records(spark, path)
         header = _checked_header(records, path)
     if header is None:
         logger.warning("%s is missing or empty", path)
@@ -44,7 +51,7 @@ def read_csv_input(
 
     too_long = F.size("fields") > len(header)
     if rejected := records.where(too_long).count():
-        parent = source.rejected_dir or shared_folder(spark)
+        parent = rejected_dir or shared_folder(spark)
         target = f"{parent}/rejected-{kind.name}-{uuid.uuid4().hex}"
         records.where(too_long).select("file", "fields").write.parquet(target)
         logger.warning("%d records of %s are wider than its header, see %s", rejected, path, target)
@@ -53,41 +60,10 @@ def read_csv_input(
     return rows.toDF(*(name or f"column_{at}" for at, name in enumerate(header)))
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    line = without_mark(F.col("value"))
-    lines = spark.read.text(path).where(line != "")
-    return _records(lines, split_fields(line), has_open_quote(line))
-
-
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Spark puts the text of a record that is not as wide as the first in ``misfit``."""
-    dialect = {"multiLine": True, "escape": '"', "columnNameOfCorruptRecord": "misfit"}
-    names = spark.read.csv(path, **dialect).columns
-    schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
-    fitting = F.array(*(without_mark(F.coalesce(name, F.lit(""))) for name in names))
-    fields = F.coalesce(split_fields(first_record(F.col("misfit"))), fitting)
-    return _records(spark.read.csv(path, schema, **dialect), fields, F.lit(False))
-
-
-def _records(rows: DataFrame, fields: Column, is_open: Column) -> DataFrame:
-    """Each record's ``file``, a ``place`` that grows along that file, and its ``fields``."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return rows.select(
-        F.col("_metadata.file_path").alias("file"),
-        place.alias("place"),
-        fields.alias("fields"),
-        is_open.alias("is_open"),
-    )
-
-
 def _checked_header(records: DataFrame, path: str) -> list[str] | None:
     """The header that all parts share; None without any record."""
-    parts = records.groupBy("file").agg(
-        F.min_by("fields", "place").alias("header"), F.bool_or("is_open").alias("is_open")
-    )
-    header, other, is_open = parts.agg(F.min("header"), F.max("header"), F.max("is_open")).first()
-    if is_open:
-        raise InputError(f"{path} has a quoted field that spans lines: set source.multi_line")
+    firsts = top_rows(records, ["file"], ["place"])
+    header, other = firsts.agg(F.min("fields"), F.max("fields")).first()
     if header != other:
         raise InputError(f"the parts of {path} have different headers: {header} and {other}")
     return header

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +61,15 @@ def materialized_meanwhile(
         remove()
 
 
+class LatestTable(ExitStack):
+    """The state of an iteration as a scratch table, of which only the newest version is kept."""
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may read the previous version, and then remove that one."""
+        with self.pop_all():
+            return self.enter_context(materialized_meanwhile(rows, rows.sparkSession))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer can remove from joins and unions."""
     fields = StructType.fromDDL(schema)

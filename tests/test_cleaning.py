@@ -61,9 +61,7 @@ def test_a_csv_folder_is_read_by_its_own_headers(spark, tmp_path, caplog):
             "03.01.2024,009,,1,d,,shifted\r\n"
         ).encode()
     )
-    with pytest.raises(InputError, match="source.multi_line"):
-        RetailTables(spark, str(tmp_path), FROM_CSV).raw(SALES)
-    tables = RetailTables(spark, str(tmp_path), FROM_CSV.override({"source": {"multi_line": True}}))
+    tables = RetailTables(spark, str(tmp_path), FROM_CSV)
     assert rows(tables.clean(SALES)) == [
         (day(1), "007", 2.0, 'a, "b"\nc\\', "007"),
         (day(2), "008", None, None, "008"),
@@ -89,7 +87,7 @@ def test_a_missing_csv_folder_is_an_error(spark, tmp_path):
 @pytest.mark.parametrize(("drop_repeats", "demand"), [(True, 2.0), (False, 4.0)])
 def test_identical_sales_can_be_kept(spark, tmp_path, drop_repeats, demand):
     (tmp_path / "sales.csv").write_text("date,sku,qty\n1.1.2024,A,2\n1.1.2024,A,2\n")
-    settings = FROM_CSV.override({"source": {"drop_repeats": drop_repeats, "multi_line": False}})
+    settings = FROM_CSV.override({"source": {"drop_repeats": drop_repeats}})
     assert rows(RetailTables(spark, str(tmp_path), settings).daily_demand, "demand") == [(demand,)]
 
 
@@ -104,12 +102,10 @@ def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
     assert rows(sales, "quantity", "name", "category") == expected
 
 
-@pytest.mark.parametrize("multi_line", [False, True])
-def test_csv_parts_must_share_a_header_and_misfits_are_written_out(spark, tmp_path, multi_line):
+def test_csv_parts_must_share_a_header_and_misfits_are_written_out(spark, tmp_path):
     parts, rejected = tmp_path / "sales.csv", tmp_path / "rejected"
     parts.mkdir()
-    source = {"multi_line": multi_line, "rejected_dir": str(rejected)}
-    settings = FROM_CSV.override({"source": source})
+    settings = FROM_CSV.override({"source": {"rejected_dir": str(rejected)}})
     (parts / "a.csv").write_text("date,sku,quantity,amount\n1.1.2024,A,2,200\n")
     (parts / "b.csv").write_text("date,sku,quantity,amount\n1.1.2024,A,3,300\n1.1.2024,A,1,5,150\n")
     assert rows(RetailTables(spark, str(tmp_path), settings).daily_demand, "demand") == [(5,)]

@@ -1,21 +1,11 @@
 """The run for all loads at once: each load is trained and ordered for as if it were alone."""
 
-from collections import Counter
-from dataclasses import replace
-from unittest import mock
-
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from larder.operators import site_models
-from larder.operators.features import complete_features
-from larder.operators.keyed import union_all
-from larder.operators.site_models import boost
 from larder.plans import site_runs
 from larder.plans.site_runs_sql import LOAD_ORDERS_OF_FORECASTS
 from larder.sources.loads import current_rows
-from larder.storage.scratch import materialize
 from larder.storage.store import Store
 from tests.support import (
     FEW_TREES,
@@ -25,7 +15,6 @@ from tests.support import (
     given_tables,
     rows,
     run_sql,
-    series,
     write_tables,
 )
 
@@ -87,37 +76,5 @@ def test_gaps_and_stockouts_are_corrected_within_each_load(spark, tmp_path, outp
     assert rows(summary, "demand_rows", "censored_rows") == [(13, 1), (23, 0)]
 
 
-def test_a_site_too_large_for_a_task_is_trained_by_many_on_the_same_split(spark):
-    sites = [(1, 5, 13), (2, 700, 23)]
-    history = union_all(
-        series(spark, *[units] * days).withColumn("load_id", F.lit(load_id))
-        for load_id, units, days in sites
-    )
-    spec, settings = FEW_TREES.features, replace(FEW_TREES.model, trees=2, max_site_rows=15)
-    coded = complete_features(history, spec, ["load_id"]).withColumn("sku_code", F.lit(0))
-    within_tasks = mock.Mock(wraps=site_models._predict_within_tasks)
-    with mock.patch.object(site_models, "_predict_within_tasks", within_tasks):
-        predicted = site_models.predict_per_group(materialize(coded), ["load_id"], spec, settings)
-    assert set(rows(within_tasks.call_args.args[0], "load_id")) == {(1,)}
-    assert Counter(rows(predicted, "load_id", "is_train", "predicted_demand")) == {
-        (1, True, 5): 8,
-        (1, False, 5): 2,
-        (2, True, 700): 16,
-        (2, False, 700): 4,
-    }
-
-
 def test_no_deliveries_give_no_orders(spark, empty_dir):
     assert site_runs.load_replenishment_job(spark, empty_dir).collect() == []
-
-
-def test_boosting_learns_an_interaction_that_holds_on_later_rows():
-    features = np.random.default_rng(0).integers(0, 7, (1000, 3)).astype(float)
-    demand = features[:, 0] * np.where(features[:, 1] >= 5, 3, 1)
-    predicted = boost(features, demand[:800], trees=100, depth=4, min_leaf=2, rate=0.1)
-    np.testing.assert_allclose(predicted[800:], demand[800:], atol=0.05)
-
-
-def test_a_leaf_never_holds_fewer_rows_than_asked():
-    features, demand = np.arange(5.0)[:, None], np.array([0.0, 0, 0, 10])
-    assert boost(features, demand, trees=1, depth=3, min_leaf=2, rate=1).tolist() == [0, 0, 5, 5, 5]
