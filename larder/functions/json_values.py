@@ -4,13 +4,22 @@ A variant holds at most 128 MB, so a body never becomes one as a whole: only its
 """
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.parsing import parse_number
+from larder.functions.parsing import bound, parse_number
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+}
+# Building a value takes stack for each level, so only a skim may go deeper than the usual 1,000.
+_SKIMMING = {**_STRICT, "maxNestingDepth": _UNLIMITED}
 
 
 def is_json(body: Column) -> Column:
@@ -24,11 +33,51 @@ def is_json(body: Column) -> Column:
 
     def reaches_the_end(opening: str, closing: str) -> Column:
         wrapped = F.concat(F.lit(f'{{"body":{opening}'), body, F.lit(f'{closing},"{end}":true}}'))
-        return read_json(wrapped, f"{end} boolean")[end].isNotNull()
+        return F.from_json(wrapped, f"{end} boolean", _SKIMMING)[end].isNotNull()
 
     return reaches_the_end("", "") & reaches_the_end("[", "]")
 
 
+def whole_array(body: Column) -> Column:
+    """The elements of a body that is exactly one JSON array; null unless all could be read."""
+    end = f"end_{uuid.uuid4().hex}"
+
+    def is_end(last: Column) -> Column:
+        return F.get(last, 0).try_cast("string") == end
+
+    return _whole_value(body, "array<variant>", f'["{end}"]', is_end)
+
+
+def whole_arrays(body: Column, keys: Sequence[str]) -> Column:
+    """A struct of the arrays under some keys of a body that is exactly one JSON object.
+
+    It is null unless each key is absent, null, or an array that could be read in full.
+    """
+    end = f"end_{uuid.uuid4().hex}"
+    fields = ", ".join([*(f"{key}: array<variant>" for key in keys), f"{end}: boolean"])
+    return _whole_value(body, f"struct<{fields}>", f'{{"{end}":true}}', lambda last: last[end])
+
+
+def _whole_value(
+    body: Column, kind: str, end_marker: str, is_end: Callable[[Column], Column]
+) -> Column:
+    """Check and read a body in one pass, as the first of two array elements.
+
+    The second is a marker that no body can spell. It is found in its place only if the body has
+    closed all that it opened, and nothing more.
+    """
+    values, fault = (f"{name}_{uuid.uuid4().hex}" for name in ("values", "fault"))
+    wrapped = F.concat(F.lit(f'{{"{values}":['), body, F.lit(f",{end_marker}]}}"))
+    options = {**_STRICT, "columnNameOfCorruptRecord": fault}
+    parsed = F.from_json(wrapped, f"{values} array<{kind}>, {fault} string", options)
+
+    def checked(found: Column) -> Column:
+        is_pair = (F.array_size(found[values]) == 2) & is_end(F.get(found[values], 1))
+        return F.when(found[fault].isNull() & is_pair, F.get(found[values], 0))
+
+    return bound(parsed, checked)
+
+
 def read_json(body: Column, schema: str) -> Column:
     """The parts of valid JSON that a schema names. Those that are of another type are null."""
     return F.from_json(body, schema, _STRICT)

@@ -1,6 +1,6 @@
 """Dates and numbers from text. Unreadable values become null and never fail a job."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,3 +46,8 @@ def evaluated_once(costly: Column) -> Column:
     this emits the value as a generator of one row. Filters on other columns still reach the scan.
     """
     return F.explode(F.array(costly))
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body mentions it."""
+    return F.transform(F.array(value), lambda named: body(named))[0]

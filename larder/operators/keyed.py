@@ -56,7 +56,8 @@ def top_rows(
 def in_pieces(rows: DataFrame, key: str, array: str, length: int = 1000) -> DataFrame:
     """Cut each row's ``array`` into rows of at most ``length`` elements, and deal those out evenly.
 
-    Work on the elements of one huge array is then shared by many tasks. Empty arrays give no row.
+    Work on the elements of one huge array is then shared by many tasks. ``first_position`` tells
+    where a piece starts, from 0. Empty arrays give no row.
     """
     size = F.array_size(array)
     pieces = F.transform(
@@ -68,7 +69,8 @@ def in_pieces(rows: DataFrame, key: str, array: str, length: int = 1000) -> Data
     )
     # A fixed number of partitions, since Spark would merge them by bytes and not by work.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut.repartition(tasks, key, "_piece").drop("_piece")
+    dealt = cut.repartition(tasks, key, "_piece")
+    return dealt.withColumn("first_position", F.col("_piece") * length).drop("_piece")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.plans.progress import report_unusable
 from larder.schemas import INVENTORY, LOSSES, SALES
 from larder.sources import csv_exports, feeds
+from larder.sources.envelopes import failed_replies, parse_replies, stored_replies
 from larder.sources.feeds import DEFAULT_PERIOD, Period
 from larder.sources.landing import landed_exports, landed_responses
-from larder.sources.replies import unusable_replies
 from larder.storage.store import Store
 
 
@@ -25,33 +25,33 @@ def json_envelope_unwrap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One row per record of every feed reply. Writes ``unusable_replies`` with their reasons."""
-    responses = landed_responses(spark, data_dir)
+    replies = stored_replies(landed_responses(spark, data_dir), products_first=False)
     with Store(spark, output_dir).commit() as commit:
-        report_unusable(commit, unusable_replies(responses))
-    return feeds.unwrap_envelopes(responses)
+        report_unusable(commit, failed_replies(replies))
+    return feeds.unwrap_envelopes(replies)
 
 
 def sales_feed_scan(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each load's clean sale lines within the period."""
-    return feeds.scan_feed(landed_responses(spark, data_dir), SALES, period)
+    return feeds.scan_feed(parse_replies(landed_responses(spark, data_dir)), SALES, period)
 
 
 def inventory_feed_scan(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each load's stock snapshot on the last day of the period."""
-    return feeds.scan_feed(landed_responses(spark, data_dir), INVENTORY, period)
+    return feeds.scan_feed(parse_replies(landed_responses(spark, data_dir)), INVENTORY, period)
 
 
 def loss_feed_scan(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each load's write-offs on the last day of the period."""
-    return feeds.scan_feed(landed_responses(spark, data_dir), LOSSES, period)
+    return feeds.scan_feed(parse_replies(landed_responses(spark, data_dir)), LOSSES, period)
 
 
 def product_attribute_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested products feed as one typed row per listed product."""
-    return feeds.product_attributes(landed_responses(spark, data_dir))
+    return feeds.product_attributes(parse_replies(landed_responses(spark, data_dir)))

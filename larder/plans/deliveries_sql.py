@@ -87,24 +87,28 @@ STANDARD_COLUMNS = f"""
 
 IS_USABLE = "coalesce(http_status < 400 AND json_valid(body), false)"
 
-_FEED_RECORDS = f"""
+FEED_ENTRIES = f"""
 WITH usable AS MATERIALIZED (SELECT * FROM feed_responses WHERE {IS_USABLE}),
 listed AS (
     SELECT response_id, load_id, feed, CASE
         WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]')
+        WHEN json_type(body, '$.items') = 'ARRAY' AND feed = 'products'
+            THEN json_extract(body, '$.items[*]')
         WHEN json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data[*]')
         WHEN json_type(body, '$.items') = 'ARRAY' THEN json_extract(body, '$.items[*]')
         WHEN json_type(body, '$.results') = 'ARRAY' THEN json_extract(body, '$.results[*]')
         WHEN json_type(body, '$.records') = 'ARRAY' THEN json_extract(body, '$.records[*]')
         WHEN json_type(body, '$.result') = 'ARRAY' THEN json_extract(body, '$.result[*]')
-        ELSE [body::JSON]
+        WHEN json_type(body) = 'OBJECT' THEN [body::JSON]
     END AS entries
     FROM usable
-),
-objects AS (
-    SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS place
-    FROM listed
-),
+)
+SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS place
+FROM listed
+"""
+
+FEED_RECORDS = f"""
+WITH objects AS ({FEED_ENTRIES}),
 pairs AS (
     SELECT * EXCLUDE (entry), unnest(json_keys(entry)) AS header,
         unnest(json_extract_string(entry, '$.*')) AS cell
@@ -116,9 +120,9 @@ renamed AS (
     FROM pairs
     GROUP BY ALL
 )
-SELECT load_id, feed, {STANDARD_COLUMNS}
+SELECT response_id, place, load_id, feed, {STANDARD_COLUMNS}
 FROM (
-    SELECT load_id, feed, map(list(column_name), list(cell)) AS fields
+    SELECT response_id, place, load_id, feed, map(list(column_name), list(cell)) AS fields
     FROM renamed
     GROUP BY response_id, load_id, feed, place
 )
@@ -126,19 +130,19 @@ FROM (
 
 SALES_FEED_SCAN = f"""
 SELECT DISTINCT load_id, date, product_id, sku, name, category, quantity, amount
-FROM ({_FEED_RECORDS})
+FROM ({FEED_RECORDS})
 WHERE feed = 'sales' AND date BETWEEN '2024-01-01' AND '2024-12-31'
 """
 
 INVENTORY_FEED_SCAN = f"""
 SELECT DISTINCT load_id, date, warehouse_id, product_id, sku, name, quantity
-FROM ({_FEED_RECORDS})
+FROM ({FEED_RECORDS})
 WHERE feed = 'inventory' AND date = '2024-12-31'
 """
 
 LOSS_FEED_SCAN = f"""
 SELECT DISTINCT load_id, date, product_id, sku, quantity, amount, reason
-FROM ({_FEED_RECORDS})
+FROM ({FEED_RECORDS})
 WHERE feed = 'losses' AND date = '2024-12-31'
 """
 

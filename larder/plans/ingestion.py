@@ -13,10 +13,10 @@ from larder.operators.stock import stock_on_hand
 from larder.plans.progress import report, set_aside
 from larder.schemas import COLUMN_TYPES, INVENTORY, LOSSES, PRODUCTS, SERIES_DAY
 from larder.settings import DEFAULTS, Settings
-from larder.sources import csv_exports, feeds, loads
+from larder.sources import csv_exports, feed_audit, feeds, loads
+from larder.sources.envelopes import stored_replies
 from larder.sources.feeds import DEFAULT_PERIOD, Period
 from larder.sources.landing import landed_exports, landed_responses
-from larder.sources.replies import judge_replies
 from larder.storage.scratch import materialize
 from larder.storage.store import Store
 
@@ -52,9 +52,9 @@ def feed_ingest_job(
 
     The others give no rows at all, and are listed in ``incomplete_loads`` with the failing feeds.
     """
-    responses = landed_responses(spark, data_dir)
-    sources = materialize(loads.feed_loads(feeds.load_status(judge_replies(responses))))
-    rows = feeds.feed_rows(loads.served_by(loads.FEED, responses, sources), period)
+    replies = stored_replies(landed_responses(spark, data_dir))
+    sources = materialize(loads.feed_loads(feeds.load_status(replies)))
+    rows = feeds.feed_rows(loads.served_by(loads.FEED, replies, sources), period)
     store = Store(spark, output_dir)
     with store.commit() as commit:
         loads.publish_clean_tables(commit, sources, loads.from_feed(rows))
@@ -62,6 +62,24 @@ def feed_ingest_job(
     return loads.published_rows(store).select("load_id", "kind", *COLUMN_TYPES)
 
 
+def feed_audit_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+) -> DataFrame:
+    """Account for every feed reply and each of its entries, as ``feed_ingest_job`` treats them.
+
+    Writes and returns the ``audit``, which counts each reply's entries by their fate. Those that
+    are not published are listed in ``dropped_entries``, with their position, reason and text.
+    """
+    replies = stored_replies(landed_responses(spark, data_dir))
+    fates = materialize(feed_audit.entry_fates(replies, period))
+    with Store(spark, output_dir).commit() as commit:
+        set_aside(commit, "dropped_entries", feed_audit.dropped_entries(replies, fates))
+        return commit.write("audit", feed_audit.reply_accounts(replies, fates))
+
+
 def feed_extra_fields(
     spark: SparkSession,
     data_dir: str,

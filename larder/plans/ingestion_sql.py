@@ -2,6 +2,8 @@
 
 from larder.plans.deliveries_sql import (
     CSV_FIELDS,
+    FEED_ENTRIES,
+    FEED_RECORDS,
     INVENTORY_FEED_SCAN,
     IS_USABLE,
     LOSS_FEED_SCAN,
@@ -58,6 +60,47 @@ FROM (
 WHERE load_id IN ({COMPLETE_LOADS})
 """
 
+FEED_AUDIT_JOB = f"""
+WITH records AS (
+    SELECT * REPLACE (
+        NULL::VARCHAR AS store_id, if(feed = 'inventory', warehouse_id, NULL) AS warehouse_id,
+        if(feed = 'losses', NULL, name) AS name, if(feed = 'sales', category, NULL) AS category,
+        if(feed = 'inventory', NULL, amount) AS amount, if(feed = 'losses', reason, NULL) AS reason,
+        NULL::DOUBLE AS expiration_days
+    ), feed AS kind, date = '2024-12-31' OR feed = 'sales' AND year(date) = 2024 AS is_taken
+    FROM ({FEED_RECORDS}) WHERE feed IN ('sales', 'inventory', 'losses')
+    UNION ALL BY NAME
+    SELECT response_id, position + 1 AS place, load_id, 'products' AS kind, item_code AS sku,
+        item_name AS name, product_group AS category, expiration_days, true AS is_taken
+    FROM ({PRODUCT_ATTRIBUTE_FLATTEN})
+), fates AS (
+    SELECT response_id, place, CASE
+        WHEN is_taken IS NOT TRUE THEN 'off_date'
+        WHEN load_id NOT IN ({COMPLETE_LOADS}) THEN 'withheld'
+        WHEN row_number() OVER same_row > 1 THEN 'duplicates'
+        ELSE 'published'
+    END AS fate
+    FROM records
+    WINDOW same_row AS (PARTITION BY load_id, {STACKED_COLUMNS} ORDER BY response_id, place)
+)
+SELECT response_id, load_id, feed, outcome, count(place) AS entries,
+    count(place) - count(fate) AS skipped, count(*) FILTER (fate = 'off_date') AS off_date,
+    count(*) FILTER (fate = 'withheld') AS withheld,
+    count(*) FILTER (fate = 'duplicates') AS duplicates,
+    count(*) FILTER (fate = 'published') AS published
+FROM (
+    SELECT response_id, load_id, feed, CASE
+        WHEN http_status IS NULL THEN 'no_reply'
+        WHEN http_status >= 400 THEN 'http_error'
+        ELSE if({IS_USABLE}, 'usable', 'unreadable')
+    END AS outcome
+    FROM feed_responses
+)
+LEFT JOIN (SELECT response_id, place FROM ({FEED_ENTRIES})) USING (response_id)
+LEFT JOIN fates USING (response_id, place)
+GROUP BY ALL
+"""
+
 _LOAD_ROWS = f"""
 SELECT load_id, 'feed' AS source, {STACKED_COLUMNS}, ['quantity'] AS offered
 FROM ({FEED_INGEST_JOB})

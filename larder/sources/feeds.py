@@ -1,4 +1,7 @@
-"""Rows out of the landed JSON replies of the sales, inventory, products and losses feeds."""
+"""Rows out of the replies of the sales, inventory, products and losses feeds.
+
+The ``replies`` are those that :func:`larder.sources.envelopes.parse_replies` has parsed.
+"""
 
 import datetime
 from collections.abc import Sequence
@@ -20,10 +23,7 @@ from larder.functions.parsing import evaluated_once
 from larder.operators.cleaning import parse_columns, stack_kinds, unify_sku
 from larder.operators.keyed import in_pieces
 from larder.schemas import INVENTORY, KINDS, LOSSES, PRODUCTS, SALES, Kind
-from larder.sources.replies import usable_replies
-
-# The keys under which a reply may wrap its records, in the order they are tried.
-ENVELOPE_KEYS = ("data", "items", "results", "records", "result")
+from larder.sources.envelopes import PRODUCT_ENVELOPE
 
 FEED_COLUMNS = {
     SALES: ("date", "product_id", "sku", "name", "category", "quantity", "amount"),
@@ -46,6 +46,7 @@ _ATTRIBUTES = {
 _STANDARD_ATTRIBUTES = ("ExpirationDays", "ProductGroup")
 
 _OBJECT = "map<string, variant>"
+_ORIGIN = ("response_id", "position", "load_id")
 
 
 @dataclass(frozen=True)
@@ -61,51 +62,38 @@ class Period:
         if self.start > self.end:
             raise InputError(f"the period starts on {self.start}, after its end on {self.end}")
 
+    def takes(self, kind: Column, date: Column) -> Column:
+        """Whether a record of some kind is wanted. Products have no date, and always are."""
+        first_day = F.when(kind == SALES.name, self.start).otherwise(self.end)
+        is_inside = F.coalesce(date.between(first_day, self.end), F.lit(False))
+        return (kind == PRODUCTS.name) | is_inside
 
-DEFAULT_PERIOD = Period(datetime.date(2024, 1, 1), datetime.date(2024, 12, 31))
-
-
-def _content() -> Column:
-    """A usable body's ``envelope`` and its ``entries`` as variants."""
-    body = F.col("body")
 
-    def content(envelope: str, entries: Column) -> Column:
-        return F.struct(F.lit(envelope).alias("envelope"), entries.alias("entries"))
+DEFAULT_PERIOD = Period(datetime.date(2024, 1, 1), datetime.date(2024, 12, 31))
 
-    def first_array(under: Column) -> Column:
-        found = (F.when(under[key].isNotNull(), content(key, under[key])) for key in ENVELOPE_KEYS)
-        return F.coalesce(*found, content("object", F.array(F.try_parse_json(body))))
 
-    arrays = read_json(body, ", ".join(f"{key} array<variant>" for key in ENVELOPE_KEYS))
-    bare = content("array", read_json(body, "array<variant>"))
-    wrapped = F.transform(F.array(arrays), first_array)[0]
-    return F.when(body.rlike(r"^\s*+\["), bare).otherwise(wrapped)
+def entries_of(replies: DataFrame) -> DataFrame:
+    """One row per ``entry`` of the replies, with its ``position``."""
+    pieces = in_pieces(replies, "response_id", "entries")
+    return _one_by_one(pieces, "entries", "entry")
 
 
-def _with_entries(responses: DataFrame) -> DataFrame:
-    usable = usable_replies(responses)
-    return usable.select("response_id", "load_id", "feed", F.inline(F.array(_content())))
+def _one_by_one(pieces: DataFrame, array: str, element: str) -> DataFrame:
+    rows = pieces.select(*pieces.drop(array).columns, F.posexplode(array).alias("at", element))
+    position = F.col("first_position") + F.col("at")
+    return rows.withColumn("position", position).drop("first_position", "at")
 
 
 def _objects(replies: DataFrame) -> DataFrame:
-    """One row per object among the ``entries``, as a map ``entry`` with its ``position``."""
-    placed = F.transform(
-        "entries", lambda entry, at: F.struct(at.alias("position"), entry.alias("entry"))
-    )
-    pieces = in_pieces(replies.withColumn("entries", placed), "response_id", "entries")
-    return (
-        pieces.select(*pieces.drop("entries").columns, F.inline("entries"))
-        .withColumn("entry", evaluated_once(F.col("entry").try_cast(_OBJECT)))
-        .where(F.col("entry").isNotNull())
-    )
+    """The :func:`entries_of` the replies that are objects, as maps."""
+    as_map = evaluated_once(F.col("entry").try_cast(_OBJECT))
+    return entries_of(replies).withColumn("entry", as_map).where(F.col("entry").isNotNull())
 
 
-def unwrap_envelopes(responses: DataFrame) -> DataFrame:
+def unwrap_envelopes(replies: DataFrame) -> DataFrame:
     """One row per object in the usable replies, whatever their envelope, as JSON text."""
-    return _objects(_with_entries(responses)).select(
-        "response_id",
-        "position",
-        "load_id",
+    return _objects(replies).select(
+        *_ORIGIN,
         "feed",
         "envelope",
         F.size("entry").alias("field_count"),
@@ -113,33 +101,32 @@ def unwrap_envelopes(responses: DataFrame) -> DataFrame:
     )
 
 
-def scan_feed(responses: DataFrame, kind: Kind, period: Period) -> DataFrame:
+def scan_feed(replies: DataFrame, kind: Kind, period: Period) -> DataFrame:
     """The distinct clean rows per load of the sales, inventory or losses feed."""
-    return _clean_records(responses, kind, period).drop("other_fields").distinct()
+    records = _clean_records(replies, kind).where(period.takes(F.lit(kind.name), F.col("date")))
+    return records.select("load_id", *FEED_COLUMNS[kind]).distinct()
 
 
-def _clean_records(responses: DataFrame, kind: Kind, period: Period) -> DataFrame:
+def _clean_records(replies: DataFrame, kind: Kind) -> DataFrame:
     columns = FEED_COLUMNS[kind]
     keys, names, record = F.col("keys"), F.col("names"), F.col("record")
     layout = F.struct(*(places_named(name, names, keys).alias(name) for name in columns))
-    objects = F.array_compact(F.transform("entries", lambda entry: entry.try_cast(_OBJECT)))
+    all_keys = F.flatten(F.array_compact(F.transform("records", F.map_keys)))
     records = (
-        _with_entries(responses.where(F.col("feed") == kind.name))
-        .transform(in_pieces, "response_id", "entries")
-        .withColumn("records", objects)
-        .withColumn("keys", F.array_distinct(F.flatten(F.transform("records", F.map_keys))))
+        in_pieces(replies.where(F.col("kind") == kind.name), "response_id", "entries")
+        .withColumn("records", F.transform("entries", lambda entry: entry.try_cast(_OBJECT)))
+        .withColumn("keys", F.array_distinct(all_keys))
         .withColumn("names", standard_names(keys))
         .withColumns({"layout": layout, "others": _other_places(names, keys, columns)})
-        .select("load_id", "layout", "others", F.explode("records").alias("record"))
+        .transform(_one_by_one, "records", "record")
+        .where(record.isNotNull())
         .withColumn("texts", F.transform_values(record, lambda _, value: value.try_cast("string")))
     )
     values = {name: first_value(F.col("texts"), F.col("layout")[name]) for name in columns}
     has_product_id = F.arrays_overlap("layout.product_id", F.map_keys(record))
     values["product_id"] = F.when(has_product_id, values["product_id"]).otherwise(values["sku"])
     values["other_fields"] = _other_fields(record, F.col("others"))
-    rows = unify_sku(parse_columns(records.withColumns(values).select("load_id", *values)))
-    first_day = period.start if kind == SALES else period.end
-    return rows.where(F.col("date").between(first_day, period.end))
+    return unify_sku(parse_columns(records.withColumns(values).select(*_ORIGIN, *values)))
 
 
 def _other_places(names: Column, keys: Column, standard: Sequence[str] = ()) -> Column:
@@ -163,22 +150,19 @@ def _other_fields(record: Column, places: Column) -> Column:
     return F.to_json(F.map_from_entries(fields))
 
 
-def product_attributes(responses: DataFrame) -> DataFrame:
+def product_attributes(replies: DataFrame) -> DataFrame:
     """One typed row per item of the products feed, with its attribute objects merged in order."""
-    return _products(responses).drop("attributes")
+    return _products(replies).drop("attributes")
 
 
-def _products(responses: DataFrame) -> DataFrame:
+def _products(replies: DataFrame) -> DataFrame:
     item, attributes = F.col("entry"), F.col("attributes")
-    items = evaluated_once(read_json(F.col("body"), "items array<variant>")["items"])
-    usable = usable_replies(responses.where(F.col("feed") == PRODUCTS.name))
-    merged = _objects(usable.select("response_id", "load_id", items.alias("entries"))).withColumn(
+    is_list = (F.col("kind") == PRODUCTS.name) & (F.col("envelope") == PRODUCT_ENVELOPE)
+    merged = _objects(replies.where(is_list)).withColumn(
         "attributes", _merged_objects(item["item_information"].try_cast(f"array<{_OBJECT}>"))
     )
     return merged.select(
-        "response_id",
-        "position",
-        "load_id",
+        *_ORIGIN,
         json_string(item["item_code"]).alias("item_code"),
         json_string(item["item_name"]).alias("item_name"),
         *(read(attributes[key]).alias(name) for name, (key, read) in _ATTRIBUTES.items()),
@@ -198,17 +182,24 @@ def _merged_objects(objects: Column) -> Column:
     return F.coalesce(F.aggregate(F.array_compact(objects), empty, overlay), empty)
 
 
-def feed_records(responses: DataFrame, period: Period) -> DataFrame:
-    """The clean records of all four feeds, repeats included.
+def feed_records(replies: DataFrame, period: Period) -> DataFrame:
+    """Those of :func:`all_records` that the period takes, without their reply and position."""
+    records = all_records(replies).drop("response_id", "position")
+    return records.where(period.takes(F.col("kind"), F.col("date")))
+
+
+def all_records(replies: DataFrame) -> DataFrame:
+    """The clean records of all four feeds, whatever their date, repeats included.
 
-    They have ``load_id``, ``kind``, the standard columns, and their ``other_fields`` as JSON.
+    They have ``response_id``, ``position``, ``load_id``, ``kind``, the standard columns, and their
+    ``other_fields`` as JSON.
     """
-    tables = {kind: _clean_records(responses, kind, period) for kind in FEED_COLUMNS}
+    tables = {kind: _clean_records(replies, kind) for kind in FEED_COLUMNS}
     keys = F.array_except(F.map_keys("attributes"), F.lit(list(_STANDARD_ATTRIBUTES)))
-    products = _products(responses).withColumns({"keys": keys, "names": standard_names(keys)})
+    products = _products(replies).withColumns({"keys": keys, "names": standard_names(keys)})
     others = _other_places(F.col("names"), F.col("keys"))
     tables[PRODUCTS] = products.select(
-        "load_id",
+        *_ORIGIN,
         F.col("item_code").alias("product_id"),
         F.col("item_code").alias("sku"),
         F.col("item_name").alias("name"),
@@ -216,7 +207,7 @@ def feed_records(responses: DataFrame, period: Period) -> DataFrame:
         "expiration_days",
         _other_fields(F.col("attributes"), others).alias("other_fields"),
     )
-    return stack_kinds(tables, ["load_id", "other_fields"])
+    return stack_kinds(tables, [*_ORIGIN, "other_fields"])
 
 
 def distinct_rows(records: DataFrame) -> DataFrame:
@@ -228,9 +219,9 @@ def distinct_rows(records: DataFrame) -> DataFrame:
     return rows.agg(F.sort_array(F.collect_set("other_fields")).alias("other_fields"))
 
 
-def feed_rows(responses: DataFrame, period: Period) -> DataFrame:
+def feed_rows(replies: DataFrame, period: Period) -> DataFrame:
     """The :func:`distinct_rows` of all four feeds."""
-    return distinct_rows(feed_records(responses, period))
+    return distinct_rows(feed_records(replies, period))
 
 
 def listed_fields(rows: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from larder.operators.demand import daily_demand
 from larder.operators.keyed import lookup, union_all
 from larder.schemas import ALL_STORES, COLUMN_TYPES, KINDS, SALES, Kind, ddl
 from larder.sources.csv_exports import accepted_records, csv_records, input_files
+from larder.sources.envelopes import stored_replies
 from larder.sources.feeds import Period, feed_rows, load_status
 from larder.sources.landing import landed_exports, landed_responses
-from larder.sources.replies import judge_replies
 from larder.storage.scratch import materialize
 from larder.storage.store import Commit, Store, Table
 
@@ -58,9 +58,9 @@ def csv_loads(exports: DataFrame) -> DataFrame:
     )
 
 
-def choose_sources(responses: DataFrame, exports: DataFrame) -> DataFrame:
+def choose_sources(replies: DataFrame, exports: DataFrame) -> DataFrame:
     """Each load's ``source``: the feed if all of it answered, else CSV files if there are any."""
-    by_feed = feed_loads(load_status(judge_replies(responses))).alias("feed")
+    by_feed = feed_loads(load_status(replies)).alias("feed")
     loads = by_feed.join(csv_loads(exports).alias("csv"), "load_id", "full")
     failure = F.coalesce("feed.feed_failure", F.lit("no replies"))
     return loads.select(
@@ -96,10 +96,11 @@ def from_csv(records: DataFrame) -> DataFrame:
 def read_deliveries(
     spark: SparkSession, data_dir: str, period: Period
 ) -> tuple[DataFrame, DataFrame]:
-    """Each load's source, stored, and its clean rows from that source. The other is not parsed."""
-    responses, exports = landed_responses(spark, data_dir), landed_exports(spark, data_dir)
-    loads = materialize(choose_sources(responses, exports))
-    feed = from_feed(feed_rows(served_by(FEED, responses, loads), period))
+    """Each load's source, stored, and its clean rows from that source. Bodies are parsed once."""
+    exports = landed_exports(spark, data_dir)
+    replies = stored_replies(landed_responses(spark, data_dir))
+    loads = materialize(choose_sources(replies, exports))
+    feed = from_feed(feed_rows(served_by(FEED, replies, loads), period))
     return loads, feed.unionByName(from_csv(csv_records(served_by(CSV, exports, loads))))
 
 

@@ -1,36 +1,47 @@
 """Landed HTTP replies with a JSON ``body`` and an ``http_status``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import is_json
 from larder.functions.parsing import evaluated_once
 
+TIMEOUT = "timeout"
+HTTP_ERROR = "HTTP "
+INVALID_JSON = "invalid JSON"
+
 _FIRST_ERROR_STATUS = 400
 _REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
-def judge_replies(replies: DataFrame) -> DataFrame:
-    """Add the ``failure`` that makes a reply unusable, or null."""
+def transport_failure() -> Column:
+    """Why a reply has no body worth parsing, or null."""
     status, body = F.col("http_status"), F.col("body")
-    failure = (
-        F.when(status.isNull(), "timeout")
-        .when(status >= _FIRST_ERROR_STATUS, F.concat(F.lit("HTTP "), status))
+    return (
+        F.when(status.isNull(), TIMEOUT)
+        .when(status >= _FIRST_ERROR_STATUS, F.concat(F.lit(HTTP_ERROR), status))
         .when(body.isNull() | (body == ""), "empty body")
-        .when(~is_json(body), "invalid JSON")
     )
-    return replies.withColumn("failure", evaluated_once(failure))
 
 
-def usable_replies(replies: DataFrame) -> DataFrame:
-    """The replies whose bodies can be read.
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """JSON allows an object to repeat a key, and Spark has only a session setting to accept that.
 
-    JSON allows an object to repeat a key, and Spark has only a session setting to accept that. It
-    is switched on here, unless the session has made its own choice.
+    It is switched on here, unless the session has made its own choice.
     """
-    settings = replies.sparkSession.conf
-    if settings.get(_REPEATED_KEYS, None) is None:
-        settings.set(_REPEATED_KEYS, "true")
+    if spark.conf.get(_REPEATED_KEYS, None) is None:
+        spark.conf.set(_REPEATED_KEYS, "true")
+
+
+def judge_replies(replies: DataFrame) -> DataFrame:
+    """Add the ``failure`` that makes a reply unusable, or null."""
+    failure = transport_failure().when(~is_json(F.col("body")), INVALID_JSON)
+    return replies.withColumn("failure", evaluated_once(failure))
+
+
+def usable_replies(replies: DataFrame) -> DataFrame:
+    """The replies whose bodies are valid JSON."""
+    accept_repeated_keys(replies.sparkSession)
     return judge_replies(replies).where(F.col("failure").isNull()).drop("failure")
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from larder.operators.keyed import lookup
 from larder.schemas import COLUMN_TYPES, KINDS, ddl
 from larder.sources import loads
+from larder.sources.envelopes import parse_replies
 from larder.sources.feeds import DEFAULT_PERIOD, Period, distinct_rows, feed_records, load_status
-from larder.sources.replies import judge_replies
 from larder.sources.tables import FEED_RESPONSES, STREAM_SCHEMAS
+from larder.storage.scratch import materialized_meanwhile
 from larder.storage.store import Commit, Store, Table
 from larder.streaming.runner import Pace, StreamJob
 
@@ -42,10 +43,9 @@ def stream_feed_ingest(
     store = job.store
 
     def ingest(responses: DataFrame, commit: Commit) -> None:
-        records = feed_records(responses, period)
-        outcomes, _ = commit.merge_all(
-            [(OUTCOMES, judge_replies(responses)), (STAGED_ROWS, records)]
-        )
+        with materialized_meanwhile(parse_replies(responses), spark, "kind") as replies:
+            staged = [(OUTCOMES, replies), (STAGED_ROWS, feed_records(replies, period))]
+            outcomes, _ = commit.merge_all(staged)
         failures = outcomes.select("response_id", "failure").dropna()
         commit.merge(QUARANTINE, responses.join(failures, "response_id"))
 

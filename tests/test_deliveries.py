@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from larder.errors import InputError
 from larder.functions.csv_text import split_fields, split_records
 from larder.plans import deliveries, outside_forecasts
-from larder.sources.feeds import ENVELOPE_KEYS, Period, unwrap_envelopes
+from larder.sources.envelopes import BEYOND_LIMITS, ENVELOPE_KEYS, parse_replies
+from larder.sources.feeds import Period, unwrap_envelopes
 from larder.sources.replies import judge_replies
 from larder.storage.store import Store
-from tests.support import day, rows, write_tables
+from tests.support import day, raw_table, rows, write_tables
 
 
 def split_in_spark(spark, bodies: list[str]) -> list[list[list[str]]]:
@@ -37,6 +38,14 @@ def entries_of(reply: dict) -> tuple[str | None, list]:
     return ("array", document) if isinstance(document, list) else (None, [])
 
 
+def parsed_in_spark(spark, bodies: list[str]) -> list[tuple]:
+    """The failure, envelope and entries of each body."""
+    landed = [{"response_id": n, "http_status": 200, "body": body} for n, body in enumerate(bodies)]
+    replies = parse_replies(spark.createDataFrame(raw_table("feed_responses", landed)))
+    found = rows(replies, "response_id", "failure", "envelope", F.to_json("entries"))
+    return [(failure, envelope, json.loads(text or "null")) for _, failure, envelope, text in found]
+
+
 def test_random_csv_files_survive_a_round_trip(spark):
     chance = random.Random(1)
 
@@ -89,6 +98,42 @@ def test_a_body_must_be_exactly_one_json_value(spark):
     )
     failures = dict(judge_replies(replies).select("body", "failure").collect())
     assert failures == dict.fromkeys(invalid, "invalid JSON") | dict.fromkeys(valid)
+    assert [found[0] for found in parsed_in_spark(spark, list(failures))] == [*failures.values()]
+
+
+def test_one_parse_judges_and_unwraps_random_bodies_as_python_does(spark):
+    chance = random.Random(2)
+    values = ['[{"a":1},2]', "[]", "[null]", "5", "null", '""', '"[1]"', '{"data":[7]}', "true"]
+
+    def body() -> str:
+        keys = chance.sample([*ENVELOPE_KEYS, "x", "Data"], chance.randint(0, 3))
+        pairs = ",".join(f'"{key}":{chance.choice(values)}' for key in keys)
+        return chance.choice([f"{{{pairs}}}", f" \n{{{pairs}}} ", chance.choice(values)])
+
+    def damaged(text: str) -> str:
+        at = chance.randint(0, len(text))
+        patch = chance.choice([*'[]{},:" x', "", "],[", "},{", '],"x":[', "]}", ",null"])
+        return text[:at] + patch + text[at + chance.choice([0, 1, 99]) :] or "?"
+
+    repeated = ['{"data":[{"a":1}],"data":5}', '{"data":5,"data":[1]}', '{"data":[1],"data":[2]}']
+    bodies = [*repeated, *(body() for _ in range(500)), *(damaged(body()) for _ in range(2500))]
+    for text, found in zip(bodies, parsed_in_spark(spark, bodies), strict=True):
+        try:
+            json.loads(text)
+        except ValueError:
+            assert found == ("invalid JSON", None, None), text
+        else:
+            envelope, entries = entries_of({"body": text, "http_status": 200})
+            assert found == (None, envelope or "scalar", entries), text
+
+
+def test_long_strings_and_numbers_are_read_and_what_cannot_be_is_reported(spark):
+    long, deep = {"note": "x" * 25_000_000}, "[" * 5000 + "]" * 5000
+    readable = [[long, {"a": 1}], {"result": "ok", "data": [long, {}]}, long]
+    bodies = [*map(json.dumps, readable), f"[0.{'5' * 2000}]", deep, f'{{"data":[{{}},{deep}]}}']
+    found = [(failure, entries) for failure, _, entries in parsed_in_spark(spark, bodies)]
+    entries = [[long, {"a": 1}], [long, {}], [long], [pytest.approx(5 / 9)]]
+    assert found == [(None, each) for each in entries] + [(BEYOND_LIMITS, None)] * 2
 
 
 def test_a_reply_too_large_for_one_variant_gives_all_its_records(spark):
@@ -99,7 +144,7 @@ def test_a_reply_too_large_for_one_variant_gives_all_its_records(spark):
     reply = spark.range(1, numPartitions=1).select(
         body.alias("body"), *(F.lit(value).alias(name) for name, value in constants.items())
     )
-    records = unwrap_envelopes(reply)
+    records = unwrap_envelopes(parse_replies(reply))
     assert records.agg(F.count("*"), F.sum(F.length("record"))).first() == (3001, 150_033_002)
 
 

@@ -86,6 +86,7 @@ def test_filters_do_not_repeat_the_parsing(large, given_dir, query):
     assert plan.count("<separator>[") == 1
     assert plan.count("parseJson") <= 1
     assert plan.count('{"body":[') <= 1
+    assert plan.count('{"values_') <= 4
 
 
 @pytest.mark.parametrize(
