@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import LarderError
 from larder.plans import (
+    archive,
     backtest,
     deliveries,
     demand,
@@ -50,6 +51,7 @@ _MODULES = (
     backtest,
     reports,
     incremental,
+    archive,
     sales,
     stock,
     feeds,
@@ -135,6 +137,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     if "pace" in takes:
         add("--files-per-batch", type=int, help="the most files per table in one micro-batch")
         add("--interval", help="keep running, with a batch this often, such as '5 minutes'")
+    if "export" in takes:
+        add("--export", required=True, help="a CSV file of the sales before the cutover")
+        add("--cutover", required=True, type=datetime.date.fromisoformat, help="the day after it")
     if "model_dir" in takes:
         add("--model", required=True, help="the output folder of a job that trained a model")
 
@@ -146,6 +151,8 @@ def _job_options(arguments: argparse.Namespace) -> dict[str, object]:
         "settings": lambda: _settings(takes["settings"].default, arguments),
         "period": lambda: Period(arguments.start, arguments.end),
         "pace": lambda: Pace(arguments.files_per_batch, arguments.interval),
+        "export": lambda: arguments.export,
+        "cutover": lambda: arguments.cutover,
         "model_dir": lambda: arguments.model,
     }
     return {name: build() for name, build in builders.items() if name in takes}

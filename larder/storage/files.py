@@ -1,7 +1,8 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,7 @@ class Files:
     """Hadoop file system calls with the session's configuration."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -23,7 +25,24 @@ class Files:
         system, path = self._resolve(folder)
         if not system.exists(path):
             return []
-        return [status.getPath().getName() for status in system.listStatus(path)]
+        # Joined in the JVM, since fetching them one by one costs three calls a name.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [location.rpartition("/")[2] for location in joined.split("\0") if location]
+
+    def read_lines(self, location: str) -> list[str]:
+        """The lines of a small text file; none if it does not exist."""
+        system, path = self._resolve(location)
+        if not system.exists(path):
+            return []
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode().splitlines()
+
+    def write_lines(self, location: str, lines: Iterable[str]) -> None:
+        """Create a small text file. Fails if it exists."""
+        system, path = self._resolve(location)
+        with closing(system.create(path, False)) as stream:
+            stream.write("".join(f"{line}\n" for line in lines).encode())
 
     def touch(self, location: str) -> None:
         """Create an empty file and its parents. Fails if the file exists."""

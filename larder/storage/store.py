@@ -7,6 +7,9 @@ Every write goes to a new numbered folder, and counts once its marker file exist
 
 So a job that stops midway leaves the previous results readable, a rerun never doubles rows, and
 nothing is overwritten or deleted. One job at a time may write to a folder.
+
+Tables that grow batch by batch are compacted now and then into a *snapshot*, which is a commit like
+any other. Readers open the latest snapshot and the batches after it, however many came before.
 """
 
 import datetime
@@ -14,8 +17,10 @@ import re
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate, takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +35,12 @@ _FOLDER_NAME = re.compile(r"(\d{6,})-(.+)")
 _COMMIT_NUMBER = "_commit"
 _SNAPSHOT = "snapshot"
 _MONTH = "month"
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+# In a snapshot of a dated table: the folders of earlier snapshots whose months have not changed.
+_CARRIED = "_CARRIED"
+_ROWS_PER_FILE = 4_000_000
+
+Month = datetime.date | None
 
 
 @dataclass(frozen=True)
@@ -60,9 +71,9 @@ class Table:
         return StructType.fromDDL(self.schema).names
 
     @property
-    def is_revised(self) -> bool:
-        """Whether later rows supersede earlier ones."""
-        return bool(self.key or self.live_rows)
+    def has_separate_months(self) -> bool:
+        """Whether it is dated, and no row has a bearing on the rows of another month."""
+        return self.dated_by in (self.key or self.columns) and not self.live_rows
 
 
 @dataclass(frozen=True)
@@ -141,7 +152,7 @@ class Store:
 
         With ``having``, it is the newest one that wrote a result of that name.
         """
-        for commit in reversed(self.commits()):
+        for commit in self._newest_first():
             if self._files.exists(f"{commit.path}/{having}"):
                 return commit
         raise InputError(f"no finished run in {self.root} has {having}")
@@ -155,20 +166,29 @@ class Store:
     ) -> bool:
         """Commit the batch named ``label`` unless that has been done; tell whether it ran.
 
-        ``apply`` must merge rows, if only none, into each of ``tables``. Every so many batches,
-        the revised ones are rewritten whole, which bounds the row versions a reader has to sift.
+        ``apply`` must merge rows, if only none, into each of ``tables``. They are compacted every
+        so many batches, which bounds the folders and row versions that a reader has to sift.
         """
-        if label in self.applied_batches():
+        folders = self._folders()
+        if any(folder.label == label and self._is_finished(folder) for folder in folders):
             return False
-        if len(_since_snapshot(self.commits())) > self._snapshot_every:
-            with self.commit(_SNAPSHOT) as snapshot:
-                for table in tables:
-                    if table.is_revised:
-                        snapshot.merge(table, self.read(table))
+        if self._batches_since_snapshot() > self._snapshot_every:
+            self.compact(tables)
         with self.commit(label) as commit:
             apply(commit)
         return True
 
+    def compact(self, tables: Sequence[Table], rows_per_file: int = _ROWS_PER_FILE) -> None:
+        """Rewrite the tables' current rows in one commit, unless no batch came since the last.
+
+        The number of files then depends on the rows alone, and not on the batches that brought
+        them. Of a dated table, only the months that have changed are read and written again.
+        """
+        if self._batches_since_snapshot():
+            with self.commit(_SNAPSHOT) as snapshot:
+                rewrite = partial(self._rewrite, snapshot, rows_per_file)
+                side_by_side(self.spark, rewrite, tables)
+
     def read(
         self,
         table: Table,
@@ -186,27 +206,89 @@ class Store:
             dates: For a dated table, the only dates to read. Other months' files stay closed.
             from_month: For a dated table, the first day of the earliest month to read.
         """
-        commits = self.commits() + ([including] if including else [])
-        if table.is_revised:
-            commits = _since_snapshot(commits)
-        else:
-            commits = [commit for commit in commits if commit.label != _SNAPSHOT]
+        months = None if dates is None else {date and date.replace(day=1) for date in dates}
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if dates is not None:
+                rows = rows.where(is_one_of(table.dated_by, dates))
+            if from_month is not None:
+                rows = rows.where(F.col(_MONTH) >= from_month)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        commits = self._since_snapshot(table) + ([including] if including else [])
+        carried = {
+            month: folder
+            for month, folder in self._carried(table, commits).items()
+            if from_month is None or (month and month >= from_month)
+        }
+        return self._current(table, commits, carried, months, narrowed)
+
+    def _current(
+        self,
+        table: Table,
+        commits: Sequence[Commit],
+        carried: dict[Month, str],
+        months: Collection[Month] | None,
+        narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows that count among those of some commits and carried folders, in some months."""
         if not commits:
             return empty_table(self.spark, table.schema)
         rows = _scan(table, commits)
-        if dates is not None:
-            months = {date and date.replace(day=1) for date in dates}
-            rows = rows.where(is_one_of(_MONTH, months) & is_one_of(table.dated_by, dates))
-        if from_month is not None:
-            rows = rows.where(F.col(_MONTH) >= from_month)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if months is not None:
+            rows = rows.where(is_one_of(_MONTH, months))
+            carried = {month: folder for month, folder in carried.items() if month in months}
+        if carried:
+            paths = (f"{self.root}/{folder}" for folder in carried.values())
+            older = self.spark.read.schema(rows.drop(_MONTH).schema).parquet(*paths)
+            rows = rows.unionByName(older.withColumn(_MONTH, F.trunc(table.dated_by, "month")))
+        rows = narrowed(rows)
         if table.key and len(commits) > 1:
             rows = _newest_versions(rows, table)
         if table.live_rows and len(commits) > 1:
             rows = table.live_rows(self, rows)
         return rows.select(table.columns)
 
+    def _rewrite(self, snapshot: Commit, rows_per_file: int, table: Table) -> None:
+        commits = self._since_snapshot(table)
+        carried = self._carried(table, commits)
+        settled, changed = dict(carried), set()
+        for commit in commits if table.has_separate_months else []:
+            months = self._month_folders(table, commit)
+            (settled if commit.label == _SNAPSHOT else changed).update(months)
+        rows = self._current(table, commits, carried, changed if settled else None)
+        snapshot.merge(table, _in_files(rows, table, rows_per_file))
+        unchanged = sorted(folder for month, folder in settled.items() if month not in changed)
+        if unchanged:
+            self._files.write_lines(f"{snapshot.path}/{table.name}/{_CARRIED}", unchanged)
+
+    def _month_folders(self, table: Table, commit: Commit) -> dict[Month, str]:
+        folder = f"{commit.path}/{table.name}"
+        names = (name for name in self._files.names(folder) if name.startswith(f"{_MONTH}="))
+        return _by_month(f"{folder.removeprefix(f'{self.root}/')}/{name}" for name in names)
+
+    def _carried(self, table: Table, commits: Sequence[Commit]) -> dict[Month, str]:
+        if not commits or commits[0].label != _SNAPSHOT:
+            return {}
+        return _by_month(self._files.read_lines(f"{commits[0].path}/{table.name}/{_CARRIED}"))
+
+    def _since_snapshot(self, table: Table) -> list[Commit]:
+        """The latest snapshot that has the table, if any, and the finished batches after it."""
+        batches = []
+        for commit in self._newest_first():
+            if commit.label != _SNAPSHOT:
+                batches.append(commit)
+            elif self._files.exists(f"{commit.path}/{table.name}"):
+                return [commit, *reversed(batches)]
+        return batches[::-1]
+
+    def _batches_since_snapshot(self) -> int:
+        return len(list(takewhile(lambda commit: commit.label != _SNAPSHOT, self._newest_first())))
+
+    def _newest_first(self) -> Iterator[Commit]:
+        """The finished commits. No folder is looked into before it is asked for."""
+        return filter(self._is_finished, reversed(self._folders()))
+
     def _folders(self) -> list[Commit]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names(self.root)))
         folders = (
@@ -237,6 +319,26 @@ def _newest_versions(rows: DataFrame, table: Table) -> DataFrame:
     return ranked.where("_age = 1").drop("_age")
 
 
-def _since_snapshot(commits: list[Commit]) -> list[Commit]:
-    snapshots = [index for index, commit in enumerate(commits) if commit.label == _SNAPSHOT]
-    return commits[max(snapshots, default=0) :]
+def _by_month(folders: Iterable[str]) -> dict[Month, str]:
+    def month(name: str) -> Month:
+        return None if name == _UNDATED else datetime.date.fromisoformat(name)
+
+    return {month(folder.rpartition("=")[2]): folder for folder in folders}
+
+
+def _in_files(rows: DataFrame, table: Table, rows_per_file: int) -> DataFrame:
+    """One partition for each file to write. Each month gets its own, as many as it can fill."""
+    if not table.dated_by:
+        return rows.repartition(max(-(-rows.count() // rows_per_file), 1))
+    month = F.coalesce(F.trunc(table.dated_by, "month").cast("string"), F.lit(_UNDATED))
+    files = dict(rows.groupBy(month).agg(F.ceil(F.count("*") / rows_per_file)).collect())
+    if not files:
+        return rows
+
+    def of_month(numbers: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(files)), F.lit(list(numbers)))[month]
+
+    hashed = [name for name, kind in rows.dtypes if "map<" not in kind]
+    share = F.pmod(F.hash(*hashed), of_month(files.values()))
+    last = of_month(accumulate(files.values())) - 1
+    return rows.repartitionById(sum(files.values()), last - share)

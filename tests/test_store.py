@@ -2,16 +2,20 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
 from larder.errors import InputError, LarderError
-from larder.storage.scratch import materialize, materialized_meanwhile, shared_folder
+from larder.storage.files import Files
+from larder.storage.scratch import LatestTable, materialize, materialized_meanwhile, shared_folder
 from larder.storage.store import Store, Table
-from tests.support import rows
+from tests.support import day, rows
 
 PRICES = Table("prices", "sku string, price int", key=["sku"])
 CHANGES = Table("changes", "sku string, price int")
+LINES = Table("lines", "date date, units int", dated_by="date")
+TOTALS = Table("totals", LINES.schema, key=["date"], dated_by="date")
 
 
 def apply_prices(store: Store, label: str, **prices: int) -> bool:
@@ -21,6 +25,19 @@ def apply_prices(store: Store, label: str, **prices: int) -> bool:
     return store.apply_once(label, lambda commit: commit.merge_all(changes), [PRICES, CHANGES])
 
 
+def apply_lines(store: Store, label: str, *lines: tuple) -> None:
+    """Merge some dated units into both dated tables as one batch."""
+    values = ", ".join(f"(try_cast('{date}' AS date), {units})" for date, units in lines)
+    frame = store.spark.sql(f"VALUES {values} AS lines(date, units)").coalesce(1)
+    changes = [(LINES, frame), (TOTALS, frame)]
+    store.apply_once(label, lambda commit: commit.merge_all(changes), [LINES, TOTALS])
+
+
+def commits_behind(frame) -> list[int]:
+    """The numbers of the commits whose files a result reads."""
+    return sorted({int(file.split("/output/")[1][:6]) for file in frame.inputFiles()})
+
+
 def test_a_stopped_run_leaves_the_previous_results_in_place(spark, output_dir):
     store = Store(spark, output_dir)
     with pytest.raises(InputError):
@@ -53,7 +70,61 @@ def test_snapshots_shorten_reads_without_changing_them(spark, output_dir):
         apply_prices(store, f"day-{price}", new=price)
     assert rows(store.read(PRICES)) == [("new", 4), ("old", 0)]
     assert store.read(CHANGES).count() == 5
-    assert not any("-first/" in file for file in store.read(PRICES).inputFiles())
+    assert commits_behind(store.read(PRICES)) == commits_behind(store.read(CHANGES)) == [4, 5, 6]
+
+
+def test_compaction_rewrites_only_the_months_that_changed(spark, output_dir):
+    store = Store(spark, output_dir)
+    apply_lines(store, "first", (day(1), 1), (day(40), 2), (None, 3))
+    store.compact([LINES, TOTALS])
+    apply_lines(store, "second", (day(40), 4), (day(70), 5))
+    store.compact([LINES, TOTALS])
+    apply_lines(store, "third", (day(71), 6))
+    store.compact([LINES, TOTALS])
+    store.compact([LINES, TOTALS])
+    assert store.latest().number == 6
+    assert rows(store.latest().merged(LINES)) == [(day(70), 5), (day(71), 6)]
+    assert commits_behind(store.read(LINES)) == [2, 4, 6]
+    assert commits_behind(store.read(LINES, dates=[day(40)])) == [4, 6]
+
+    apply_lines(store, "fourth", (day(1), 7))
+    assert rows(store.read(LINES), "units") == [(units,) for units in range(1, 8)]
+    assert rows(store.read(TOTALS), "units") == [(units,) for units in range(3, 8)]
+    assert rows(store.read(LINES, dates=[None, day(1)]), "units") == [(1,), (3,), (7,)]
+    assert rows(store.read(TOTALS, from_month=day(32)), "units") == [(4,), (5,), (6,)]
+
+
+def test_a_late_batch_opens_no_more_folders_than_an_early_one(spark, output_dir):
+    opened = []
+    for number in range(16):
+        store = Store(spark, output_dir, snapshot_every=2)
+        with mock.patch.object(Files, "_resolve", autospec=True, side_effect=Files._resolve) as calls:
+            apply_lines(store, f"batch-{number}", (day(1 + number), number))
+            opened.append((len(commits_behind(store.read(LINES))), calls.call_count))
+    assert opened[13:] == opened[7:10] and max(opened)[0] == 4
+    assert rows(store.read(LINES)) == [(day(1 + number), number) for number in range(16)]
+
+
+def test_a_stopped_compaction_changes_nothing_and_a_large_month_gets_several_files(
+    spark, output_dir
+):
+    store, lines = Store(spark, output_dir), [(day(1), units) for units in range(90)]
+    apply_lines(store, "first", *lines, (day(40), 0))
+    with mock.patch.object(Files, "touch", side_effect=OSError), pytest.raises(OSError):
+        store.compact([LINES])
+    assert commits_behind(store.read(LINES)) == [1]
+    store.compact([LINES], rows_per_file=30)
+    assert rows(store.read(LINES)) == [*lines, (day(40), 0)]
+    assert len(store.read(LINES).inputFiles()) == 4
+    assert commits_behind(store.read(TOTALS)) == [1]
+
+
+def test_an_iteration_keeps_only_its_newest_state(spark):
+    with LatestTable() as state:
+        first = state.replace(spark.range(3))
+        files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+        assert rows(state.replace(first.where("id > 0"))) == [(1,), (2,)]
+        assert not any(file.exists() for file in files)
 
 
 def test_other_files_in_an_output_folder_are_left_alone(spark, tmp_path):
