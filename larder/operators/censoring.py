@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.demand import series_in_date_order
@@ -10,6 +10,8 @@ from larder.operators.keyed import lookup
 from larder.schemas import SERIES_DAY, SKU_DAY
 from larder.settings import CensoringMethod
 
+_WINDOW = 7
+
 
 def flag_censored(
     demand: DataFrame, stock_days: DataFrame, keys: Sequence[str] = SKU_DAY
@@ -25,36 +27,37 @@ def exclude_censored(flagged: DataFrame) -> DataFrame:
 
 
 def impute_censored(
-    flagged: DataFrame, window: int = 7, uncensored_only: bool = False, by: Sequence[str] = ()
+    flagged: DataFrame, window: int = _WINDOW, uncensored_only: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:
     """Replace censored demand by the mean of the series' last ``window`` rows, its own included.
 
     The original stays in ``observed``, and only observed values feed the means. With
     ``uncensored_only``, censored rows are left out of them; if none remains, the day is unchanged.
     """
-    observed, censored = F.col("observed"), F.col("censored")
+    observed, estimate = F.col("demand"), _imputed(window, uncensored_only, by)
+    return flagged.select(
+        *by, *SERIES_DAY, observed.alias("observed"), "censored", estimate.alias("demand")
+    )
+
+
+def _imputed(window: int, uncensored_only: bool, by: Sequence[str]) -> Column:
+    observed, censored = F.col("demand"), F.col("censored")
     evidence = F.when(~censored, observed) if uncensored_only else observed
     estimate = F.avg(evidence).over(series_in_date_order(by).rowsBetween(1 - window, 0))
-    return flagged.withColumnRenamed("demand", "observed").select(
-        *by,
-        *SERIES_DAY,
-        observed,
-        censored,
-        F.coalesce(F.when(censored, estimate), observed).alias("demand"),
-    )
+    return F.coalesce(F.when(censored, estimate), observed)
 
 
 def correct_censored(
     flagged: DataFrame, method: CensoringMethod, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Apply one of the censoring methods to flagged demand."""
+    """Apply one of the censoring methods to flagged demand, which keeps its columns."""
     match CensoringMethod(method):
         case CensoringMethod.FLAG_ONLY:
             return flagged
         case CensoringMethod.EXCLUDE:
             return exclude_censored(flagged)
         case CensoringMethod.IMPUTE:
-            return impute_censored(flagged, by=by).select(*by, *SERIES_DAY, "demand", "censored")
+            return flagged.withColumn("demand", _imputed(_WINDOW, uncensored_only=False, by=by))
 
 
 def hidden_demand(imputed: DataFrame, by: Sequence[str] = ("sku",)) -> DataFrame:

@@ -67,10 +67,14 @@ def complete_features(demand: DataFrame, spec: FeatureSpec, by: Sequence[str] =
     The rows are picked by position and not by testing for nulls, so a query that does not select
     a feature does not compute it.
     """
-    position = F.row_number().over(series_in_date_order(by))
+    return with_all_features(demand, spec, by).where("is_complete").drop("is_complete")
+
+
+def with_all_features(demand: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()) -> DataFrame:
+    """Add history and calendar features, and whether a row has history enough: ``is_complete``."""
+    is_complete = F.row_number().over(series_in_date_order(by)) > spec.warm_up
     features = _history_features(spec, rows_ahead=0, by=by)
-    rows = demand.withColumns({**features, "_position": position})
-    return with_calendar_features(rows.where(F.col("_position") > spec.warm_up).drop("_position"))
+    return with_calendar_features(demand.withColumns({**features, "is_complete": is_complete}))
 
 
 def latest_rows(rows: DataFrame, count: int = 1, by: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from larder.plans.progress import report, stage
 from larder.plans.reports import order_figures, preparation_figures
 from larder.plans.retail import RetailTables
 from larder.plans.training import Training
-from larder.schemas import INVENTORY, KINDS, SERIES
+from larder.schemas import KINDS, SERIES
 from larder.settings import DEFAULTS, Settings
 from larder.storage.scratch import materialize
 from larder.storage.store import Store
@@ -29,14 +29,14 @@ def replenishment_job(
         StageFailed: With the name of the stage at which the run stopped.
     """
     tables = RetailTables(spark, data_dir, settings)
-    training = Training(tables)
+    training = Training(tables, counted=True)
     with Store(spark, output_dir).commit(needs="orders") as commit:
         with stage(spark, "check inputs"):
             for kind in KINDS:
                 tables.raw(kind)
         with stage(spark, "build features"):
-            preparations = [lambda: training.features, lambda: tables.store_clean(INVENTORY)]
-            features, _ = side_by_side(spark, call, preparations)
+            tables.store_sales_and_stock()
+            features = training.features
 
         def train_and_order() -> DataFrame:
             with stage(spark, "train"):
@@ -59,7 +59,7 @@ def replenishment_job(
                 days = features.where(F.lit(settings.replay.enabled))
                 replayed = publish_backtest(commit, mean_demand_ledger(days, settings))
             with stage(spark, "count"):
-                return replayed, materialize(preparation_figures(tables, features))
+                return replayed, materialize(preparation_figures(tables))
 
         # Boosting is hundreds of short jobs, whose gaps the work that needs no model can fill.
         orders, (scores, figures) = side_by_side(spark, call, [train_and_order, replay_and_count])

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.concurrency import side_by_side
-from larder.functions.metrics import total
 from larder.operators import accuracy, scores, write_offs
 from larder.operators.demand import mean_forecast
 from larder.operators.keyed import lookup, union_all
@@ -24,22 +23,25 @@ from larder.storage.store import Store
 def run_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each step of a run keeps and removes, as one ``value`` per ``metric``."""
     tables = RetailTables(spark, data_dir, settings)
+    tables.store_sales_and_stock()
+    tables.counted_feature_rows().select().write.format("noop").mode("append").save()
     orders = tables.orders(mean_forecast(tables.stored_demand))
-    return preparation_figures(tables, tables.feature_rows).unionByName(order_figures(orders))
-
-
-def preparation_figures(tables: RetailTables, feature_rows: DataFrame) -> DataFrame:
-    """The counts of inputs, repeats, outliers, stockout days and features of a run."""
-    rows = F.count("*")
-    plausible_rows = tables.plausible_demand.agg(rows).scalar()
-    figures = [
-        *(_input_figures(tables, kind) for kind in KINDS),
-        tables.stored_demand.agg(rows.alias("demand_rows")).withColumn(
-            "outliers_removed", F.col("demand_rows") - plausible_rows
-        ),
-        tables.flagged_demand.agg(F.count_if("censored").alias("censored_rows")),
-        feature_rows.agg(rows.alias("feature_rows")),
-    ]
+    return preparation_figures(tables).unionByName(order_figures(orders))
+
+
+def preparation_figures(tables: RetailTables) -> DataFrame:
+    """The counts of inputs, repeats, outliers, stockout days and features of a run.
+
+    Its ``counted_feature_rows`` must have been written. Neither demand nor features are read again.
+    """
+    tally = tables.tally
+    counts = {
+        "demand_rows": tally["demand_rows"],
+        "outliers_removed": tally["demand_rows"] - tally["plausible_rows"],
+        "censored_rows": tally["censored_rows"],
+        "feature_rows": tally["feature_rows"],
+    }
+    figures = [*(_input_figures(tables, kind) for kind in KINDS), _one_row(tables.spark, counts)]
     return union_all(map(_by_metric, figures))
 
 
@@ -52,10 +54,14 @@ def _by_metric(figures: DataFrame) -> DataFrame:
     return figures.unpivot([], figures.columns, "metric", "value")
 
 
+def _one_row(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    columns = (F.lit(count).cast("long").alias(name) for name, count in counts.items())
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def _input_figures(tables: RetailTables, kind: Kind) -> DataFrame:
-    # The stored totals already know the number of clean sale lines, which spares a second pass.
     if kind == SALES:
-        counted = tables.sale_totals.agg(total("lines").alias("clean"))
+        counted = _one_row(tables.spark, {"clean": tables.tally["sales_rows"]})
     else:
         counted = tables.clean(kind).agg(F.count("*").alias("clean"))
     raw_rows = tables.raw(kind).agg(F.count("*")).scalar()

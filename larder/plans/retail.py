@@ -1,11 +1,15 @@
 """The tables that queries and jobs derive from a folder of raw inputs."""
 
 from functools import cached_property
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.concurrency import side_by_side
+from larder.functions.metrics import total
 from larder.operators import censoring, cleaning, demand, features, ordering, outliers, stock
+from larder.operators.tally import Tally
 from larder.schemas import INVENTORY, LOSSES, PRODUCTS, SALES, Kind
 from larder.settings import DEFAULTS, CensoringMethod, InputFormat, Settings
 from larder.sources.csv_folder import read_csv_input
@@ -19,13 +23,15 @@ class RetailTables:
     """One run's view of the four inputs. Each table is built on first use, and at most once.
 
     Everything is a lazy plan, except where a step has to measure all of demand before it can go on.
-    Those steps start from ``sale_totals``, which is stored, so raw sales are read only once.
+    Those steps start from ``sale_totals``, which is stored, so raw sales are read only once. The
+    ``tally`` has what was counted while tables were stored.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
+        self.tally = Tally()
         self._raw: dict[Kind, DataFrame] = {}
         self._stored: dict[Kind, DataFrame] = {}
 
@@ -55,9 +61,10 @@ class RetailTables:
             return self._stored[kind]
         return self._without_repeats(self.standardized(kind).drop("received_at"))
 
-    def store_clean(self, kind: Kind) -> None:
-        """Clean an input now, for a job that is going to read it several times."""
-        self._stored[kind] = materialize(self.clean(kind))
+    def store_sales_and_stock(self) -> None:
+        """Clean the two large inputs now, side by side, for a job that reads both several times."""
+        steps = [lambda: self.plausible_demand, lambda: materialize(self.clean(INVENTORY))]
+        _, self._stored[INVENTORY] = side_by_side(self.spark, call, steps)
 
     def _without_repeats(self, rows: DataFrame) -> DataFrame:
         return cleaning.drop_repeats(rows) if self.settings.source.drop_repeats else rows
@@ -100,7 +107,8 @@ class RetailTables:
     @cached_property
     def sale_totals(self) -> DataFrame:
         """The stored sums and counts of all clean sale lines, those with null keys included."""
-        return materialize(demand.sale_totals(self.sale_lines))
+        counts = {"sales_rows": total("lines"), "demand_rows": F.count_if(demand.has_series_day())}
+        return materialize(self.tally.count(demand.sale_totals(self.sale_lines), **counts))
 
     @cached_property
     def stored_demand(self) -> DataFrame:
@@ -120,16 +128,33 @@ class RetailTables:
     @cached_property
     def tidy_demand(self) -> DataFrame:
         """Plausible demand, with gaps filled if the settings ask. An outlier then returns as 0."""
-        if not self.settings.demand.fill_missing_dates:
-            return self.plausible_demand
-        return demand.fill_missing_dates(self.plausible_demand).drop("filled")
+        return self._days.drop("filled")
 
     @cached_property
     def flagged_demand(self) -> DataFrame:
         """Tidy demand with stockout days marked ``censored``, unless censoring is switched off."""
+        return self._flagged_days.drop("filled")
+
+    @cached_property
+    def _days(self) -> DataFrame:
+        if not self.settings.demand.fill_missing_dates:
+            return self.plausible_demand.withColumn("filled", F.lit(False))
+        return demand.fill_missing_dates(self.plausible_demand)
+
+    @cached_property
+    def _flagged_days(self) -> DataFrame:
         if not self.settings.demand.censoring:
-            return self.tidy_demand.withColumn("censored", F.lit(False))
-        return censoring.flag_censored(self.tidy_demand, self.stock_days)
+            return self._days.withColumn("censored", F.lit(False))
+        return censoring.flag_censored(self._days, self.stock_days)
+
+    def _counted(self, days: DataFrame) -> DataFrame:
+        plausible, censored = F.count_if(~F.col("filled")), F.count_if("censored")
+        return self.tally.count(days, plausible_rows=plausible, censored_rows=censored)
+
+    @property
+    def _stock_changes_demand(self) -> bool:
+        options = self.settings.demand
+        return options.censoring and options.censoring_method != CensoringMethod.FLAG_ONLY
 
     @cached_property
     def corrected_demand(self) -> DataFrame:
@@ -140,16 +165,30 @@ class RetailTables:
     @cached_property
     def history(self) -> DataFrame:
         """The demand that models and replays see. Stock is read only if it changes that demand."""
-        options = self.settings.demand
-        if options.censoring and options.censoring_method != CensoringMethod.FLAG_ONLY:
-            return materialize(self.corrected_demand.drop("censored"))
-        return self.tidy_demand
+        if not self._stock_changes_demand:
+            return self.tidy_demand
+        method = self.settings.demand.censoring_method
+        if method == CensoringMethod.EXCLUDE:
+            days = censoring.exclude_censored(self._counted(self._flagged_days))
+        else:
+            days = self._counted(censoring.correct_censored(self._flagged_days, method))
+        return materialize(days.drop("filled", "censored"))
 
     @cached_property
     def feature_rows(self) -> DataFrame:
         """The days of ``history`` with all their features, except the SKU code."""
         return features.complete_features(self.history, self.settings.features)
 
+    def counted_feature_rows(self) -> DataFrame:
+        """The ``feature_rows`` for one write, which completes the ``tally`` of all steps so far."""
+        spec = self.settings.features
+        if self._stock_changes_demand:
+            days = features.with_all_features(self.history, spec)
+        else:
+            days = self._counted(features.with_all_features(self._flagged_days, spec))
+        rows = days.where("is_complete").drop("is_complete", "filled", "censored")
+        return self.tally.count(rows, feature_rows=F.count("*"))
+
     @cached_property
     def sku_codes(self) -> DataFrame:
         """The code of each SKU in ``history``."""

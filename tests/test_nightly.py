@@ -13,7 +13,11 @@ from larder.plans.backtest_sql import BACKTEST_LEDGER, POLICY_BACKTEST_JOB
 from larder.plans.features_sql import FEATURE_TABLE
 from larder.plans.ingestion import source_fallback_job
 from larder.plans.ordering_sql import order_quantity, with_stock_and_shelf_life
+from larder.plans.reports import preparation_figures
 from larder.plans.reports_sql import RUN_SUMMARY
+from larder.plans.retail import RetailTables
+from larder.plans.training import Training
+from larder.settings import CensoringMethod
 from larder.storage.store import Store
 from tests.support import (
     FEW_TREES,
@@ -61,6 +65,23 @@ def test_all_outputs_are_written(odd_dir, store, result):
     assert run.read("metrics").first().wape > 0
 
 
+@pytest.mark.parametrize("method", CensoringMethod)
+def test_the_summary_is_counted_on_the_way_and_reads_no_demand_or_features(spark, odd_dir, method):
+    options = {"censoring_method": method, "fill_missing_dates": True}
+    tables = RetailTables(spark, odd_dir, FEW_TREES.override({"demand": options}))
+    features = Training(tables, counted=True).features
+    figures = preparation_figures(tables)
+    assert all(odd_dir in file for file in figures.inputFiles())
+    recounted = {
+        "sales_rows": tables.sale_lines.count(),
+        "demand_rows": tables.stored_demand.count(),
+        "outliers_removed": tables.stored_demand.count() - tables.plausible_demand.count(),
+        "censored_rows": tables.flagged_demand.where("censored").count(),
+        "feature_rows": features.count(),
+    }
+    assert min(recounted.values()) > 0 and recounted.items() <= dict(figures.collect()).items()
+
+
 def test_a_failed_stage_is_named_and_the_last_results_stay(spark, odd_dir, store, result):
     last_run = store.latest()
     with mock.patch.object(nightly, "publish_backtest", side_effect=OSError("disk full")):
