@@ -68,7 +68,8 @@ WITH records AS (
         if(feed = 'inventory', NULL, amount) AS amount, if(feed = 'losses', reason, NULL) AS reason,
         NULL::DOUBLE AS expiration_days
     ), feed AS kind, date = '2024-12-31' OR feed = 'sales' AND year(date) = 2024 AS is_taken
-    FROM ({FEED_RECORDS}) WHERE feed IN ('sales', 'inventory', 'losses')
+    FROM ({FEED_ENTRIES}) LEFT JOIN ({FEED_RECORDS}) USING (response_id, place, load_id, feed)
+    WHERE feed IN ('sales', 'inventory', 'losses') AND json_type(entry) = 'OBJECT'
     UNION ALL BY NAME
     SELECT response_id, position + 1 AS place, load_id, 'products' AS kind, item_code AS sku,
         item_name AS name, product_group AS category, expiration_days, true AS is_taken
