@@ -1,79 +1,125 @@
 """Exact nearest neighbours of sparse vectors through a block-max inverted index.
 
 Each term's postings are cut into blocks of neighbouring examples, and the index keeps the highest
-weight of each block (Ding and Suel, 2011). Those maxima bound the similarity of a query to any
-example of a block. Blocks are scored from the highest bound down, until no bound reaches the worst
-of the best found so far (Mallia, Suel and Tonellotto, 2024).
+weight of each block (Ding and Suel, 2011). A query is a whole text, so its terms are first put in
+the order of what they can add at most, as in MaxScore (Turtle and Flood, 1995). The maxima of the
+leading terms then give a similarity that enough examples are sure to reach, and with the most that
+all other terms can add, a bound for each block. Only the blocks that can reach it are read, and the
+few examples that still can are scored over all their terms.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from larder.llm.batches import ranges
+from larder.llm.batches import bounds_of, ranges, runs
 
-# Similarities are rounded, so that the order of additions cannot decide a tie.
-_DECIMALS = 12
-_FIRST_BLOCKS = 4
+_FIRST_TERMS = 24
+# Terms lead until all the others together can add only this share of the similarity to beat.
+_TRAILING_SHARE = 0.25
+# Far more than the error of adding in another order, or of rounding a similarity.
+_MARGIN = 1 - 1e-6
 
 
 class BlockMaxIndex:
-    """An index of examples given as entries ``(example, term, weight)`` with positive weights."""
+    """An index of examples, each the ``terms`` and positive ``weights`` between two ``bounds``."""
 
     def __init__(
         self,
-        examples: np.ndarray,
+        bounds: np.ndarray,
         terms: np.ndarray,
         weights: np.ndarray,
         n_terms: int,
         block_size: int = 64,
     ):
-        self._block_size = block_size
-        self._n_blocks = int(examples.max(initial=0)) // block_size + 1
-        cells = terms.astype(np.int64) * self._n_blocks + examples // block_size
-        order = np.argsort(cells, kind="stable")
-        self._places, self._weights = (examples % block_size)[order], weights[order]
-        self._cells = cells[order]
-        # Only the blocks in which a term occurs have a maximum, so rare terms take little room.
-        filled, firsts = np.unique(self._cells, return_index=True)
-        self._maxima = np.maximum.reduceat(self._weights, firsts)
-        self._blocks = filled % self._n_blocks
-        self._term_starts = np.searchsorted(filled, np.arange(n_terms + 1) * self._n_blocks)
+        self._bounds, self._terms, self._weights = bounds, terms, weights
+        self._block_size, self._query = block_size, np.zeros(n_terms)
+        self._n_blocks = -(-(len(bounds) - 1) // block_size)
+        # A cell is one term in one block. Those of a term are listed together, block by block.
+        n_cells = np.zeros(n_terms, np.int64)
+        for _, entries in self._blocks():
+            n_cells[terms[entries]] += 1
+        self._first_cell, size = bounds_of(n_cells), n_cells.sum()
+        self._cell_block, self._cell_start, self._cell_length = np.empty((3, size), np.int32)
+        self._cell_maximum = np.empty(size, weights.dtype)
+        self._term_maximum = np.zeros(n_terms, weights.dtype)
+        self._posted_place = np.empty(len(terms), np.min_scalar_type(block_size))
+        self._posted_weight = np.empty_like(weights)
+        free = self._first_cell[:-1].copy()
+        for block, entries in self._blocks():
+            self._post(block, entries, free)
+
+    def _blocks(self) -> Iterator[tuple[int, slice]]:
+        starts = [*self._bounds[: -1 : self._block_size], self._bounds[-1]]
+        return enumerate(map(slice, starts, starts[1:]))
+
+    def _post(self, block: int, entries: slice, free: np.ndarray) -> None:
+        """Sort a block's entries by term, and note each term's run in its next ``free`` cell."""
+        lengths = np.diff(self._bounds[block * self._block_size :][: self._block_size + 1])
+        order = np.argsort(self._terms[entries])
+        self._posted_place[entries] = np.repeat(np.arange(len(lengths)), lengths)[order]
+        self._posted_weight[entries] = self._weights[entries][order]
+        held, starts = runs(self._terms[entries][order])
+        cells, maxima = free[held], np.maximum.reduceat(self._posted_weight[entries], starts)
+        free[held] += 1
+        self._cell_block[cells], self._cell_start[cells] = block, entries.start + starts
+        self._cell_length[cells] = np.diff(starts, append=len(order))
+        self._cell_maximum[cells] = maxima
+        self._term_maximum[held] = np.maximum(self._term_maximum[held], maxima)
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` examples with the highest dot product, and those products, best first.
 
-        Ties go to the earlier example. Examples that share no term with the query are left out.
+        Products are rounded to single precision, so that the order of additions cannot decide a
+        tie, and ties go to the earlier example. Examples that share no term are left out.
         """
-        lengths = self._term_starts[terms + 1] - self._term_starts[terms]
-        held = ranges(self._term_starts[terms], lengths)
-        bounds = np.bincount(self._blocks[held], np.repeat(weights, lengths) * self._maxima[held])
-        blocks = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        best, similarity = np.empty(0, np.int64), np.empty(0)
-        wave, to_beat = _FIRST_BLOCKS, 10.0**-_DECIMALS
-        while len(blocks):
-            products = self._products(terms, weights, blocks[:wave])
-            block, place = np.nonzero(products >= to_beat)
-            best = np.concatenate([best, blocks[block] * self._block_size + place])
-            similarity = np.concatenate([similarity, products[block, place]])
-            top = np.lexsort((best, -similarity))[:count]
-            best, similarity = best[top], similarity[top]
-            if len(best) == count:
-                to_beat = similarity[-1]
-            blocks = blocks[wave:][bounds[blocks[wave:]] + 10.0**-_DECIMALS >= to_beat]
-            wave *= 2
-        return best, similarity
-
-    def _products(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The query's dot product with every example of some blocks, one row per block."""
-        cells = (terms * self._n_blocks + blocks[:, None]).ravel()
-        starts = np.searchsorted(self._cells, cells)
-        lengths = np.searchsorted(self._cells, cells, side="right") - starts
-        postings = ranges(starts, lengths)
-        block, term = np.divmod(np.repeat(np.arange(len(cells)), lengths), len(terms))
-        sums = np.bincount(
-            block * self._block_size + self._places[postings],
-            weights[term] * self._weights[postings],
-            len(blocks) * self._block_size,
-        )
-        return sums.round(_DECIMALS).reshape(len(blocks), -1)
+        hopeful = self._hopeful(terms, weights, count)
+        lengths = self._bounds[hopeful + 1] - self._bounds[hopeful]
+        entries = ranges(self._bounds[hopeful], lengths)
+        self._query[terms] = weights
+        products = self._query.take(self._terms[entries]) * self._weights[entries]
+        self._query[terms] = 0
+        similarity = np.add.reduceat(products, lengths.cumsum() - lengths).astype(np.float32)
+        best = np.argsort(-similarity, kind="stable")[:count]
+        return hopeful[best], similarity[best].astype(float)
+
+    def _hopeful(self, terms: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+        """In order, the examples that the bounds cannot keep out of the ``count`` nearest."""
+        reach = weights * self._term_maximum[terms]
+        order = np.argsort(reach)
+        # What the weakest terms can add together, by their number.
+        trailing = np.concatenate([[0], reach[order].cumsum()])
+        n_trailing = max(len(terms) - _FIRST_TERMS, 0)
+        while True:
+            leading = order[n_trailing:]
+            first = self._first_cell[terms[leading]]
+            lengths = self._first_cell[terms[leading] + 1] - first
+            cells, factors = ranges(first, lengths), weights[leading].repeat(lengths)
+            blocks, gains = self._cell_block[cells], factors * self._cell_maximum[cells]
+            reached = np.zeros(self._n_blocks)
+            np.maximum.at(reached, blocks, gains)
+            to_beat = _ranked(reached, count)
+            enough = trailing.searchsorted(_TRAILING_SHARE * to_beat, side="right") - 1
+            if n_trailing <= enough:
+                break
+            n_trailing = max(enough, len(terms) - 3 * len(leading))
+        is_open = (np.bincount(blocks, gains) + trailing[n_trailing] >= to_beat)[blocks]
+        examples, sums = self._read(cells[is_open], factors[is_open])
+        return examples[sums + trailing[n_trailing] >= _ranked(sums, count)]
+
+    def _read(self, cells: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples in some cells, and the sums of their weights times the cells' factors."""
+        lengths = self._cell_length[cells]
+        postings = ranges(self._cell_start[cells], lengths)
+        firsts = (self._cell_block[cells] * self._block_size).repeat(lengths)
+        gains = factors.repeat(lengths) * self._posted_weight[postings]
+        sums = np.bincount(firsts + self._posted_place[postings], gains)
+        examples = (sums > 0).nonzero()[0]
+        return examples, sums[examples]
+
+
+def _ranked(values: np.ndarray, rank: int) -> float:
+    """Just under the value that has this rank from the top, or 0 if there are too few."""
+    return _MARGIN * np.partition(values, -rank)[-rank] if len(values) >= rank else 0.0

@@ -1,31 +1,29 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-A few abusive words make a long text toxic, but hardly move its cosine over all words. So the
-vocabulary is first narrowed to the terms that go with the label, as is usual for nearest-neighbour
-text classifiers (Yang and Pedersen, 1997). All of those are kept, however few examples hold them,
-and each is weighed by how sure its link with the label is. The examples are a bounded sample whose
-index travels to every task, so scoring needs no shuffle.
+The examples are a bounded sample. It is broadcast once, each worker indexes it, and scoring needs
+no shuffle. Cosines are over all the terms that the examples hold; :mod:`larder.llm.neighbour_votes`
+says how they are weighed. Votes become probabilities by a curve that is fitted on folds: each
+example is voted on under weights and by neighbours that know nothing of its own label.
 """
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, replace
-from functools import partial
-from itertools import pairwise
+from dataclasses import asdict, dataclass, fields, replace
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.llm.batches import Batches, bounds_of, slices, terms
-from larder.llm.block_max import BlockMaxIndex
+from larder.llm.batches import Batches, bounds_of, flat_values, runs, slices, span_hashes, terms
 from larder.llm.expressions import texts_of, uniform_draw
+from larder.llm.neighbour_votes import Examples, Voters, Weighting, logistic
+from larder.llm.per_worker import PerWorker
 from larder.llm.saved_arrays import load_arrays, save_arrays
 from larder.storage.scratch import materialize, materialized_meanwhile
 
-_VECTOR_SCHEMA = "terms array<long>, counts array<long>"
-_EXAMPLE_COLUMNS = ("doc_id", "toxic", "terms", "counts")
 _EVIDENCE = pa.list_(
     pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
 )
@@ -34,6 +32,7 @@ _SCORE_SCHEMA = (
     "evidence array<struct<doc_id: long, similarity: double, toxic: boolean>>"
 )
 _CALIBRATION_STEPS = 100
+_SCORED_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -42,65 +41,87 @@ class ToxicitySettings:
 
     Attributes:
         max_examples: The most labelled texts to learn from. They are chosen by a hash of the text.
-        half_weight_association: The G-test statistic at which a term has half of the full weight.
-            Chance reaches 20 about once in 250,000 terms.
-        min_lift: How many times as often as clean ones toxic examples must hold a term. With many
-            examples, everyday words are significant too, and would drown the telling ones.
+        max_example_bytes: The most bytes that those texts may have together.
+        weighting: How terms are weighed by their link with the label.
         neighbours: How many examples vote.
         evidence: How many of them are reported.
+        folds: Into how many parts the examples are dealt for calibration.
     """
 
     max_examples: int = 20_000
-    half_weight_association: float = 20.0
-    min_lift: float = 4.0
+    max_example_bytes: int = 2**27
+    weighting: Weighting = Weighting()
     neighbours: int = 15
     evidence: int = 3
+    folds: int = 5
 
 
-@dataclass
+class Vocabulary:
+    """Distinct terms, numbered in their order, which are looked up by their 64-bit hashes."""
+
+    def __init__(self, known: pa.Array):
+        self.known = known
+
+    @cached_property
+    def _numbers(self) -> pd.Index:
+        return pd.Index(_hashes(self.known))
+
+    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bounds of each text among all their known terms, those terms, and their counts."""
+        found, rows = terms(texts)
+        numbers = self._numbers.get_indexer(_hashes(found))
+        uses = (rows.astype(np.int64) << 32 | numbers)[numbers >= 0]
+        pairs, starts = runs(np.sort(uses))
+        bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
+        return bounds, pairs.astype(np.int32), np.diff(starts, append=len(uses)).astype(np.int32)
+
+
+def _hashes(strings: pa.Array) -> np.ndarray:
+    data, bounds = flat_values(strings)
+    return span_hashes(data, bounds[:-1], np.diff(bounds))
+
+
+@dataclass(frozen=True)
 class ToxicityModel:
     """A fitted classifier.
 
     Attributes:
         settings: How it was built.
-        vocabulary: The terms that it knows.
+        vocabulary: All the terms of its examples.
         idf: Their inverse document frequencies.
-        relevance: Their weights, up to 1, by the strength of their link with the label.
-        examples: ``doc_id``, ``toxic``, ``terms`` and ``counts`` of the examples that hold any.
+        examples: The labelled texts.
         calibration: The slope and intercept of the logistic curve from votes to scores.
     """
 
     settings: ToxicitySettings
-    vocabulary: pa.Array
+    vocabulary: Vocabulary
     idf: np.ndarray
-    relevance: np.ndarray
-    examples: pa.Table
+    examples: Examples
     calibration: tuple[float, float] = (0.0, -np.inf)
 
-    def __post_init__(self):
-        self.scales = self.idf * self.relevance
-        self.index = BlockMaxIndex(*_unit_vectors(self.examples, self.scales), len(self.vocabulary))
-        self.example_ids = self.examples["doc_id"].to_numpy()
-        self.is_toxic = self.examples["toxic"].to_numpy()
+    def voters(self, chosen: np.ndarray | None = None) -> Voters:
+        """Index the examples that a mask has ``chosen``, or all."""
+        every = np.arange(len(self.examples.toxic))
+        own = every if chosen is None else every[chosen]
+        return Voters(self.examples, own, self.idf, self.settings.weighting)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
-        columns = {name: self.examples[name].combine_chunks() for name in _EXAMPLE_COLUMNS}
-        names = ("vocabulary", "idf", "relevance", "calibration")
-        fitted = {name: getattr(self, name) for name in names}
-        save_arrays(spark, path, settings=[asdict(self.settings)], **fitted, **columns)
+        fitted = {"vocabulary": self.vocabulary.known, "idf": self.idf, "curve": self.calibration}
+        save_arrays(spark, path, settings=[asdict(self.settings)], **fitted, **vars(self.examples))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         """Read what :meth:`save` wrote."""
         saved = load_arrays(spark, path)
+        settings = saved["settings"][0].as_py()
+        examples = (saved[part.name].to_numpy(zero_copy_only=False) for part in fields(Examples))
         return cls(
-            ToxicitySettings(**saved["settings"][0].as_py()),
-            saved["vocabulary"],
+            ToxicitySettings(**settings | {"weighting": Weighting(**settings["weighting"])}),
+            Vocabulary(saved["vocabulary"]),
             saved["idf"].to_numpy(),
-            saved["relevance"].to_numpy(),
-            pa.table({name: saved[name] for name in _EXAMPLE_COLUMNS}),
-            tuple(saved["calibration"].to_pylist()),
+            Examples(*examples),
+            tuple(saved["curve"].to_pylist()),
         )
 
 
@@ -114,48 +135,40 @@ def fit_toxicity(
     so. Without any example, the model gives every text the score 0.
     """
     texts = texts_of(docs)
-    sample = _sample(texts, labels, settings.max_examples)
-    with materialized_meanwhile(sample, docs.sparkSession) as examples:
-        vocabulary, relevance = _telling_terms(examples, settings)
-        vectors = examples.mapInArrow(
-            partial(_with_term_counts, vocabulary=vocabulary),
-            f"doc_id long, toxic boolean, text_hash long, {_VECTOR_SCHEMA}",
-        )
-        # Examples with like terms share blocks, which keeps the bounds of the other blocks low.
-        indexed = vectors.where(F.size("terms") > 0).withColumn("lead", F.col("terms")[0]).toArrow()
-        indexed = indexed.sort_by([("lead", "ascending"), ("text_hash", "ascending")])
-        idf = _inverse_document_frequencies(texts, vocabulary)
-        model = ToxicityModel(
-            settings, vocabulary, idf, relevance, indexed.select(_EXAMPLE_COLUMNS)
-        )
-        votes = vectors.mapInArrow(
-            partial(_votes_of_the_others, model=model), "vote double, toxic boolean"
-        )
-        return _calibrated(model, votes.toArrow())
+    with materialized_meanwhile(_sample(texts, labels, settings), docs.sparkSession) as sample:
+        found = sample.mapInArrow(_distinct_terms, "term string").distinct().toArrow()
+        vocabulary = Vocabulary(found["term"].combine_chunks().sort())
+        shared = PerWorker(docs.sparkSession, lambda: vocabulary)
+        examples = _examples(sample, shared)
+    idf = _inverse_document_frequencies(texts, shared, len(vocabulary.known))
+    model = ToxicityModel(settings, vocabulary, idf, examples)
+    return _calibrated(model, _votes_across_folds(docs.sparkSession, model))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, the ``score`` from 0 to 1, the raw ``vote`` and its ``evidence``.
 
     The score depends on the whole text and on nothing else, so repeated rows agree and ids may be
-    null. A text without any term of the vocabulary, null and empty ones included, has no evidence
-    and the score of a vote of 0. Equally near examples rank in a fixed order that ignores their
-    labels. Other columns are ignored, and no rows give no rows.
+    null. Only a text that shares no term with any example, as null and empty ones do, has no
+    evidence, and it has the score of a vote of 0. Equally near examples rank in a fixed order. Other
+    columns are ignored, and no rows give no rows.
     """
+    shared = PerWorker(docs.sparkSession, lambda: (model.vocabulary, model.voters()))
+    settings, calibration = model.settings, model.calibration
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        shown = slice(model.settings.evidence)
-        for batch in _with_term_counts(batches, model.vocabulary):
+        (vocabulary, voters), shown = shared.get(), slice(settings.evidence)
+        for batch in slices(batches, "text", _SCORED_BYTES):
+            bounds, held, counts = vocabulary.vectors(batch["text"])
             votes, evidence = np.zeros(batch.num_rows), [[]] * batch.num_rows
-            for row, query in _queries(batch, model.scales):
-                found, similarity = model.index.nearest(*query, model.settings.neighbours)
-                votes[row] = _vote(similarity, model.is_toxic[found])
-                columns = (model.example_ids[found], similarity, model.is_toxic[found])
+            for row, own in enumerate(map(slice, bounds[:-1], bounds[1:])):
+                votes[row], found, cosines = voters.vote(held[own], counts[own], settings.neighbours)
+                columns = (voters.doc_id[found], cosines, voters.toxic[found])
                 evidence[row] = list(zip(*(part[shown].tolist() for part in columns), strict=True))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "score": _logistic(np.polyval(model.calibration, votes)),
+                    "score": logistic(np.polyval(calibration, votes)),
                     "vote": votes,
                     "evidence": pa.array(evidence, _EVIDENCE),
                 }
@@ -164,130 +177,85 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts_of(docs).mapInArrow(score, _SCORE_SCHEMA)
 
 
-def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _sample(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """Distinct labelled texts, drawn by hash. Only the chosen ones are shuffled as texts."""
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     candidates = materialize(
-        hashed.drop("text")
+        hashed.select("doc_id", "text_hash", F.octet_length("text").alias("bytes"))
         .join(known, "doc_id")
-        .groupBy("text_hash")
+        .groupBy("text_hash", "bytes")
         .agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic"))
     )
     # Without this first cut, every partition would send a full sample to the one task that picks.
-    draw, ample = uniform_draw("text_hash"), 2 * max_examples + 100
+    draw, ample = uniform_draw("text_hash"), 2 * settings.max_examples + 100
     shortlist = candidates.where(draw < ample / max(candidates.count(), 1))
-    chosen = shortlist.orderBy(draw).limit(max_examples)
+    drawn = shortlist.orderBy(draw).limit(settings.max_examples)
+    filled = drawn.withColumn("bytes", F.sum("bytes").over(Window.orderBy(draw)))
+    chosen = filled.where(F.col("bytes") <= settings.max_example_bytes)
     examples = hashed.join(F.broadcast(chosen), ["doc_id", "text_hash"])
     return examples.dropDuplicates(["text_hash"]).select("doc_id", "toxic", "text_hash", "text")
 
 
-def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[pa.Array, np.ndarray]:
-    """The terms that toxic examples hold far more often and their relevance, the highest first.
-
-    If no term stands out, as without clean examples, all those of the toxic examples are taken.
-    """
-
-    def log_likelihood(hits: Column, trials: int) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / trials)).otherwise(0) for n in (hits, trials - hits))
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    n_toxic, n_clean = examples.agg(F.count_if(toxic), F.count_if(~toxic)).first()
-    apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
-    of_toxic = (
-        examples.mapInArrow(_count_holders, "term string, toxic long, clean long")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(toxic > 0)
-        .withColumn("association", 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean)))
-    )
-    telling = of_toxic.where(toxic * n_clean > clean * n_toxic * settings.min_lift).toArrow()
-    if not telling.num_rows:
-        telling = of_toxic.toArrow()
-    telling = telling.sort_by([("association", "descending"), ("term", "ascending")])
-    # Half the statistic is the log-likelihood ratio of a link against none.
-    log_odds = (telling["association"].to_numpy() - settings.half_weight_association) / 2
-    return telling["term"].combine_chunks(), _logistic(log_odds)
-
-
-def _count_holders(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """How many toxic and how many clean examples of each slice hold each term."""
+def _distinct_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        found, rows = terms(batch["text"])
-        coded = found.dictionary_encode()
-        size = len(coded.dictionary)
-        row, term, _ = _count_pairs(rows, coded.indices.to_numpy(), size)
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[row]
-        toxic, clean = (np.bincount(term[side], minlength=size) for side in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"term": coded.dictionary, "toxic": toxic, "clean": clean})
+        found, _ = terms(batch["text"])
+        yield pa.record_batch({"term": found.unique()})
+
+
+def _examples(sample: DataFrame, vocabulary: PerWorker[Vocabulary]) -> Examples:
+    def vectorize(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            bounds, *flat = vocabulary.get().vectors(batch["text"])
+            held, counts = (pa.ListArray.from_arrays(bounds, values) for values in flat)
+            kept = batch.drop_columns("text")
+            yield kept.append_column("terms", held).append_column("counts", counts)
+
+    schema = "doc_id long, toxic boolean, text_hash long, terms array<int>, counts array<int>"
+    table = sample.mapInArrow(vectorize, schema).toArrow().sort_by("text_hash")
+    return Examples(
+        table["doc_id"].to_numpy(),
+        table["toxic"].to_numpy(),
+        bounds_of(pc.list_value_length(table["terms"]).to_numpy()),
+        *(pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts")),
+    )
 
 
-def _inverse_document_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+def _inverse_document_frequencies(
+    texts: DataFrame, vocabulary: PerWorker[Vocabulary], n_terms: int
+) -> np.ndarray:
     """Smoothed, over all documents. An extra term that every document holds counts them."""
-    vectorize = partial(_with_term_counts, vocabulary=vocabulary)
-    vectors = texts.select("text").mapInArrow(vectorize, _VECTOR_SCHEMA)
-    held = vectors.select(F.explode(F.array_append("terms", F.lit(-1).cast("long"))).alias("term"))
-    holders = np.zeros(len(vocabulary) + 1)
-    for term, count in held.groupBy("term").count().collect():
-        holders[term] = count
-    return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
-
-
-def _with_term_counts(batches: Batches, vocabulary: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` by the ``terms`` of the vocabulary that it holds, and their ``counts``."""
-    for batch in slices(batches, "text"):
-        found, rows = terms(batch["text"])
-        codes = pc.index_in(found, vocabulary).fill_null(-1).to_numpy()
-        row, term, count = _count_pairs(rows[codes >= 0], codes[codes >= 0], len(vocabulary))
-        bounds = bounds_of(np.bincount(row, minlength=batch.num_rows))
-        kept = {name: batch[name] for name in batch.column_names if name != "text"}
-        lists = {"terms": term, "counts": count}
-        yield pa.record_batch(
-            kept | {name: pa.ListArray.from_arrays(bounds, flat) for name, flat in lists.items()}
-        )
-
 
-def _count_pairs(rows: np.ndarray, codes: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    pairs, counts = np.unique(rows * size + codes, return_counts=True)
-    return *np.divmod(pairs, max(size, 1)), counts
-
-
-def _unit_vectors(vectors: pa.Table | pa.RecordBatch, scales: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Entries ``(row, term, weight)`` with logarithmic term frequencies and rows of length 1."""
-    rows = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["terms"]).to_numpy())
-    term, count = (pc.list_flatten(vectors[name]).to_numpy() for name in ("terms", "counts"))
-    weights = (1 + np.log(count)) * scales[term]
-    return rows, term, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-
-
-def _queries(batch: pa.RecordBatch, scales: np.ndarray) -> Iterator[tuple[int, tuple]]:
-    """The number, and the terms and weights, of each row that has any."""
-    rows, term, weights = _unit_vectors(batch, scales)
-    bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-    for row, (start, end) in enumerate(pairwise(bounds.tolist())):
-        if start < end:
-            yield row, (term[start:end], weights[start:end])
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(n_terms + 1, np.int64)
+        for batch in slices(batches, "text"):
+            np.add.at(own, vocabulary.get().vectors(batch["text"])[1], 1)
+            own[-1] += batch.num_rows
+        yield pa.record_batch({"term": np.flatnonzero(own), "holders": own[own > 0]})
 
+    counted = texts.select("text").mapInArrow(count, "term long, holders long")
+    summed = counted.groupBy("term").sum("holders").toArrow()
+    holders = np.bincount(*(column.to_numpy() for column in summed.columns), n_terms + 1)
+    return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
-def _vote(similarity: np.ndarray, is_toxic: np.ndarray) -> float:
-    """The toxic share of the votes, each weighing ``(1 - cosine distance) ** 2``.
 
-    One clean vote of full weight is always cast, so that a few distant examples cannot convict.
-    """
-    weights = similarity**2
-    return weights[is_toxic].sum() / (weights.sum() + 1)
+def _votes_across_folds(spark: SparkSession, model: ToxicityModel) -> pa.Table:
+    """Each example's label, and the vote on it of the examples in the other folds."""
+    shared, folds = PerWorker(spark, lambda: model), model.settings.folds
 
+    def vote(batches: Batches) -> Iterator[pa.RecordBatch]:
+        fitted = shared.get()
+        examples, neighbours = fitted.examples, fitted.settings.neighbours
+        for fold in (number for batch in batches for number in batch["id"].to_pylist()):
+            is_own = np.arange(len(examples.toxic)) % folds == fold
+            voters = fitted.voters(~is_own)
+            spans = map(slice, examples.bounds[:-1][is_own], examples.bounds[1:][is_own])
+            votes = (voters.vote(examples.terms[at], examples.counts[at], neighbours) for at in spans)
+            shares = np.fromiter((share for share, _, _ in votes), float)
+            yield pa.record_batch({"vote": shares, "toxic": examples.toxic[is_own]})
 
-def _votes_of_the_others(batches: Batches, model: ToxicityModel) -> Iterator[pa.RecordBatch]:
-    """The vote that each example would get if it were not in the index itself."""
-    neighbours = model.settings.neighbours
-    for batch in batches:
-        votes, own_ids = np.zeros(batch.num_rows), batch["doc_id"].to_numpy()
-        for row, query in _queries(batch, model.scales):
-            found, similarity = model.index.nearest(*query, neighbours + 1)
-            others = np.flatnonzero(model.example_ids[found] != own_ids[row])[:neighbours]
-            votes[row] = _vote(similarity[others], model.is_toxic[found[others]])
-        yield pa.record_batch({"vote": votes, "toxic": batch["toxic"]})
+    each = spark.range(folds, numPartitions=folds)
+    return each.mapInArrow(vote, "vote double, toxic boolean").toArrow()
 
 
 def _calibrated(model: ToxicityModel, votes: pa.Table) -> ToxicityModel:
@@ -301,12 +269,8 @@ def _calibrated(model: ToxicityModel, votes: pa.Table) -> ToxicityModel:
     inputs = np.column_stack([votes["vote"].to_numpy(), np.ones(len(targets))])
     curve = np.zeros(2)
     for _ in range(_CALIBRATION_STEPS):
-        fitted = _logistic(inputs @ curve)
+        fitted = logistic(inputs @ curve)
         curvature = inputs.T @ (inputs * (fitted * (1 - fitted))[:, None]) + 1e-9 * np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (targets - fitted))
         curve += step / max(1.0, np.abs(step).max())
     return replace(model, calibration=tuple(curve.tolist()))
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))

@@ -4,11 +4,14 @@ import random
 import re
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from larder.llm.batches import terms
 from larder.llm.block_max import BlockMaxIndex
 from larder.llm.queries import toxicity_scores
 from larder.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity, score_toxicity
@@ -33,7 +36,34 @@ def labels_frame(spark):
 
 
 def weighty_terms(model: ToxicityModel) -> list[str]:
-    return sorted(model.vocabulary.filter(model.relevance >= 0.5).to_pylist())
+    return sorted(model.vocabulary.known.filter(model.voters().relevance >= 0.5).to_pylist())
+
+
+def index_of(vectors: np.ndarray, block_size: int) -> BlockMaxIndex:
+    examples, terms = np.nonzero(vectors)
+    bounds = np.searchsorted(examples, np.arange(len(vectors) + 1))
+    return BlockMaxIndex(bounds, terms, vectors[examples, terms], vectors.shape[1], block_size)
+
+
+def dense_vectors(counts: np.ndarray, is_known: np.ndarray) -> np.ndarray:
+    """Unit vectors over all terms, under weights that are learnt from the known labels."""
+    held, toxic = counts > 0, np.array(list(LABELS.values()), bool)
+    classes = [held[is_known & (toxic == label)] for label in (True, False)]
+    seen = np.array([[own.sum(axis=0), (~own).sum(axis=0)] for own in classes])
+    by_chance = seen.sum(axis=0, keepdims=True) * seen.sum(axis=1, keepdims=True) / is_known.sum()
+    g_test = 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(by_chance, 1e-9))).sum(axis=(0, 1))
+    lift = np.divide(*(own.mean(axis=0) + 1 / is_known.sum() for own in classes))
+    relevance = np.maximum(1 / (1 + (4 / lift) ** 12), 1e-9)
+    relevance /= 1 + np.exp((20 - g_test * (lift > 1)) / 2)
+    idf = 1 + np.log(401 / (1 + held.sum(axis=0)))
+    vectors = (1 + np.log(np.maximum(counts, 1))) * held * idf * relevance
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def dense_vote(cosines: np.ndarray) -> float:
+    nearest = np.argsort(-cosines)[:15]
+    weights = cosines[nearest] ** 2
+    return weights @ [LABELS[at] for at in nearest] / (weights.sum() + 1)
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +75,7 @@ def model(spark):
 def test_the_index_finds_what_a_full_scan_finds_ties_included(block_size):
     draw = np.random.default_rng(0)
     vectors = draw.integers(1, 4, (700, 30)) * (draw.random((700, 30)) < 0.1) / 4
-    examples, terms = np.nonzero(vectors)
-    index = BlockMaxIndex(examples, terms, vectors[examples, terms], 30, block_size)
+    index = index_of(vectors, block_size)
     for query in vectors[:100]:
         products = vectors @ query
         best = [at for at in np.argsort(-products, kind="stable")[:10] if products[at] > 0]
@@ -54,41 +83,64 @@ def test_the_index_finds_what_a_full_scan_finds_ties_included(block_size):
         assert (found.tolist(), similarity.tolist()) == (best, products[best].tolist())
 
 
-def test_the_index_skips_blocks_that_cannot_win(monkeypatch):
-    index = BlockMaxIndex(np.arange(6400), np.zeros(6400, int), np.linspace(0.1, 1, 6400), 1)
-    scored, products = [], index._products
+@pytest.mark.parametrize("spread", [0.5, 4])
+def test_long_queries_lose_no_neighbour_to_their_trailing_terms(spread):
+    draw = np.random.default_rng(1)
+    vectors = draw.lognormal(0, spread, 400) * draw.random((900, 400))
+    vectors *= draw.random((900, 400)) < 0.3
+    index = index_of(vectors, 8)
+    for query in vectors[:100]:
+        products = (vectors @ query).astype(np.float32)
+        found, _ = index.nearest(np.flatnonzero(query), query[query > 0], 10)
+        assert found.tolist() == np.argsort(-products, kind="stable")[:10].tolist()
+
 
-    def counted(terms, weights, blocks):
-        scored.extend(blocks)
-        return products(terms, weights, blocks)
+def test_a_last_word_is_parted_from_the_mark_after_it_whatever_lies_in_memory():
+    for length in range(1, 300):
+        terms(pa.array(["é" * 200]))
+        found, _ = terms(pa.array([f"One\u2003{'x' * length}!"]))
+        assert found.to_pylist() == ["one", "x" * length]
 
-    monkeypatch.setattr(index, "_products", counted)
-    assert index.nearest(np.array([0]), np.array([1.0]), 2)[0].tolist() == [6399, 6398]
-    assert len(scored) <= 4
 
+def test_the_index_skips_blocks_that_cannot_win():
+    index = index_of(np.linspace(0.1, 1, 6400)[:, None], 64)
+    with mock.patch.object(index, "_read", wraps=index._read) as read:
+        assert index.nearest(np.array([0]), np.array([1.0]), 2)[0].tolist() == [6399, 6398]
+    assert len(read.call_args.args[0]) <= 4
 
-def test_evidence_has_the_exact_cosines(spark, model):
-    vocabulary = model.vocabulary.to_pylist()
-    assert weighty_terms(model) == sorted(INSULTS)
+
+def test_evidence_votes_and_scores_are_those_of_a_dense_scan_over_all_terms(spark, model):
     counted = [Counter(re.findall(r"\w+", row["text"])) for row in DOCUMENTS]
-    toxic, clean = (
-        Counter(term for n, own in enumerate(counted) if LABELS[n] == label for term in own)
-        for label in (1, 0)
-    )
-    assert sorted(vocabulary) == sorted(t for t in toxic if toxic[t] * 320 > 4 * clean[t] * 80)
-    seen = np.array([[[toxic[t], clean[t]], [80 - toxic[t], 320 - clean[t]]] for t in vocabulary])
-    by_chance = seen.sum(axis=1, keepdims=True) * seen.sum(axis=2, keepdims=True) / 400
-    g_test = 2 * (seen * np.log(np.maximum(seen, 1) / by_chance)).sum(axis=(1, 2))
-    relevance = 1 / (1 + np.exp((20 - g_test) / 2))
-    counts = np.array([[own[term] for term in vocabulary] for own in counted])
-    idf = 1 + np.log(401 / (1 + (counts > 0).sum(axis=0)))
-    vectors = (1 + np.log(np.maximum(counts, 1))) * (counts > 0) * idf * relevance
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    vocabulary = sorted(set().union(*counted))
+    assert model.vocabulary.known.to_pylist() == vocabulary
+    assert weighty_terms(model) == sorted(INSULTS)
+    counts = np.array([[own.get(term, 0) for term in vocabulary] for own in counted])
+    vectors = dense_vectors(counts, np.ones(400, bool))
+
+    def score_of(vote):
+        return 1 / (1 + np.exp(-np.polyval(model.calibration, vote)))
+
     for doc_id, row in by_id(score_toxicity(frame(spark, DOCUMENTS), model)).items():
         cosines = vectors @ vectors[doc_id]
-        expected = sorted(cosines[cosines > 0], reverse=True)[:3]
-        assert [example.similarity for example in row.evidence] == pytest.approx(expected)
-        assert [cosines[example.doc_id] for example in row.evidence] == pytest.approx(expected)
+        expected = pytest.approx(sorted(cosines, reverse=True)[:3], rel=1e-6, abs=0)
+        assert [example.similarity for example in row.evidence] == expected
+        assert [cosines[example.doc_id] for example in row.evidence] == expected
+        vote = dense_vote(cosines)
+        assert (row.vote, row.score) == pytest.approx((vote, score_of(vote)), rel=1e-5)
+
+    # The curve is the best fit to votes that were cast without each example's own fold.
+    folds, votes = np.argsort(model.examples.doc_id) % 5, np.empty(400)
+    for fold in range(5):
+        vectors = dense_vectors(counts, folds != fold)
+        cosines = vectors[folds == fold] @ vectors.T * (folds != fold)
+        votes[folds == fold] = list(map(dense_vote, cosines))
+    misses = np.where(list(LABELS.values()), 81 / 82, 1 / 322) - score_of(votes)
+    assert (misses.sum(), misses @ votes) == pytest.approx((0, 0), abs=1e-4)
+
+
+def test_one_everyday_word_in_common_is_enough_for_evidence(spark, model):
+    found = by_id(score_toxicity(of_texts(spark, ["unheard the", "unheard"]), model))
+    assert [len(found[doc_id].evidence) for doc_id in (0, 1)] == [3, 0]
 
 
 def test_a_saved_model_scores_alike(spark, model, output_dir):
@@ -114,10 +166,10 @@ def test_held_out_scores_of_the_given_tables_are_accurate_and_calibrated(spark):
     assert abs(score.mean() - toxic.mean()) < 0.03
 
 
-def test_an_everyday_word_is_left_out_however_significant(spark):
+def test_an_everyday_word_weighs_little_however_significant(spark):
     texts = (row["text"] + " today" * (row["doc_id"] % 5 < 3) for row in DOCUMENTS)
     fitted = fit_toxicity(of_texts(spark, texts), labels_frame(spark))
-    assert "today" not in fitted.vocabulary.to_pylist()
+    assert "today" in fitted.vocabulary.known.to_pylist()
     assert weighty_terms(fitted) == sorted(INSULTS)
 
 
@@ -147,7 +199,9 @@ def test_odd_texts_get_a_score_and_long_ones_are_read_to_the_end(spark, model):
 def test_the_sample_is_bounded_and_counts_equal_texts_once(spark):
     copies = [document(n, "grobnik snarfle") if n % 10 == 0 else DOCUMENTS[n] for n in LABELS]
     docs, labels = frame(spark, copies), labels_frame(spark)
-    assert fit_toxicity(docs, labels).is_toxic.sum() == 41
+    assert fit_toxicity(docs, labels).examples.toxic.sum() == 41
+    small = fit_toxicity(docs, labels, ToxicitySettings(max_example_bytes=5000))
+    assert 4000 < sum(len(copies[n]["text"].encode()) for n in small.examples.doc_id) <= 5000
     # From n examples that are all clean, every text gets the smoothed rate of 1 in n + 2.
     all_clean = labels.withColumn("toxic", F.lit(0))
     bounded = fit_toxicity(docs, all_clean, ToxicitySettings(max_examples=30))
