@@ -18,6 +18,39 @@ _LETTER_OR_DIGIT = "[A-Za-z0-9]"
 _FIRST_DAY = "1900-01-01"
 # The years 1900 to 2099 have 73,049 days, which is the product of these two numbers.
 _DAY_FACTORS = (17, 4297)
+# The length of an IBAN, and the countries whose IBANs have it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# The months in English, in full and shortened, and in German, French and Spanish.
+_MONTHS = """
+    january february march april may june july august september october november december
+    jan feb mar apr jun jul aug sep sept oct nov dec
+    januar februar märz mai juni juli oktober dezember
+    janvier février mars avril juin juillet août septembre octobre novembre décembre
+    enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre
+"""
+_MONTH = rf"(?iu:{'|'.join(_MONTHS.split())})\.?"
+_FEBRUARY = "(?iu)f[eé][bv]"
+_ORDINAL = r"(?<=\d)(?:st|nd|rd|th)"
+_DAY = rf"(?:3[01]|[12]\d|0?[1-9])(?:{_ORDINAL})?"
 
 
 @dataclass(frozen=True)
@@ -30,6 +63,8 @@ class Format:
         read: A value's symbols, as an array of ``(number, low, size)``.
         write: The value with an array of other numbers in the place of its symbols.
         is_valid: What must hold beyond the pattern, such as a check digit.
+        opening: A quick test that holds wherever a candidate starts. Formats that share one are
+            all passed over by a single try of it.
     """
 
     kind: str
@@ -37,6 +72,7 @@ class Format:
     read: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
     is_valid: Callable[[Column], Column] = F.isnotnull
+    opening: str = r"(?=[\dA-Z(+])"
 
 
 def fill(text: Column, pattern: str, replacements: Column) -> Column:
@@ -50,8 +86,32 @@ def fill(text: Column, pattern: str, replacements: Column) -> Column:
 
 
 def _standing_alone(pattern: str) -> str:
-    """Not inside a word, and not part of a longer number with dots, dashes or slashes."""
-    return rf"(?=[\dA-Z(+])(?<![\p{{L}}\d_])(?<!\d[./-])(?:{pattern})(?![\p{{L}}\d_]|[.-]\d)"
+    """Not inside a word, and not part of a longer number with dots, dashes or slashes.
+
+    Only letters that have a case make a word here. Other scripts set numbers without spaces.
+    """
+    return rf"(?<![\p{{LC}}\d_])(?<!\d[./-])(?:{pattern})(?![\p{{LC}}\d_]|[.-]\d)"
+
+
+def _iban_pattern() -> str:
+    """In groups of four, an IBAN ends at its country's length, whatever words follow."""
+
+    def grouped(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = rf" [A-Z\d]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z\d]{{4}}){{{groups}}}{last}"
+
+    spaced = "|".join(grouped(*countries) for countries in _IBAN_COUNTRIES.items())
+    return rf"(?=[A-Z]{{2}}\d\d)(?:[A-Z\d]{{15,34}}|{spaced})"
+
+
+def _international_pattern() -> str:
+    """A space ends the number once it is complete, so that a number after it stays out.
+
+    That is so at eleven digits, at ten in Denmark, Norway and Singapore, or after six in a row.
+    """
+    digit = r"(?:(?:[.-]|(?<!\d{6}) \(?|\(|\) ?)?\d)"
+    return rf"\+(?:(?=4[57]|65)\d{digit}{{9,14}}?|[2-9](?:{digit}{{10,14}}?|{digit}{{7,9}}))"
 
 
 def _symbol(number: Column, low: Column | int, size: int) -> Column:
@@ -100,16 +160,37 @@ def _luhn_remainder(digits: Column) -> Column:
     return F.aggregate(F.transform(F.reverse(digits), weighted), F.lit(0), lambda a, b: a + b) % 10
 
 
+def _checked_run(digits: Column) -> Column:
+    """How many digits of a card keep their Luhn sum together.
+
+    Among sixteen it is each group of four. Then no neighbouring number can make a valid card with
+    part of a pseudonym unless it did with the original, and restoring finds the same card.
+    """
+    return F.when(F.size(digits) == 16, 4).otherwise(F.size(digits))
+
+
 def _read_card(value: Column) -> Column:
-    """Everything but the first digit, which names the network, and the check digit."""
-    digits = _numbers(value)
-    return _free_digits(F.slice(digits, 2, F.size(digits) - 2))
+    """All digits, of which the first, which names the network, stays. Those that check are 0."""
+
+    def symbols(digits: Column) -> Column:
+        def symbol(digit: Column, at: Column) -> Column:
+            checks = F.when((at + 1) % _checked_run(digits) == 0, _symbol(F.lit(0), 0, 1))
+            return checks.when(at == 0, _symbol(digit, digit, 1)).otherwise(_symbol(digit, 0, 10))
+
+        return F.transform(digits, symbol)
+
+    return let(_numbers(value), symbols)
 
 
 def _write_card(value: Column, numbers: Column) -> Column:
-    body = F.concat(F.slice(_numbers(value), 1, 1), numbers)
-    check_digit = F.pmod(-_luhn_remainder(F.array_append(body, 0)), F.lit(10))
-    return fill(value, r"\d", F.array_append(body, check_digit))
+    run = _checked_run(numbers)
+
+    def digit(number: Column, at: Column) -> Column:
+        old, new = (F.slice(digits, at + 2 - run, run) for digits in (_numbers(value), numbers))
+        check = F.pmod(_luhn_remainder(old) - _luhn_remainder(new), F.lit(10))
+        return F.when((at + 1) % run == 0, check).otherwise(number)
+
+    return fill(value, r"\d", F.transform(numbers, digit))
 
 
 def _iban_check_digits(country: Column, account: Column) -> Column:
@@ -240,26 +321,59 @@ def _write_loose_date(value: Column, numbers: Column) -> Column:
     return fill(value, r"\d+", F.zip_with(F.split(value, r"\D"), fields, as_wide))
 
 
+def _read_written_date(value: Column) -> Column:
+    """The month's name stays, so the date moves like a loose one of a short month."""
+    day, year = (_numbers(value, r"\d+")[part] for part in range(2))
+    month = F.when(value.rlike(_FEBRUARY), 2).otherwise(1)
+    symbols = _read_loose_date(F.concat_ws(".", day, month, year))
+    return F.filter(symbols, lambda _, at: at != 1)
+
+
+def _write_written_date(value: Column, numbers: Column) -> Column:
+    day, width = numbers[0], F.length(F.regexp_substr(value, F.lit(r"\d+")))
+    year = (numbers[1] * numbers[2]).cast("string")
+    fields = F.array(F.lpad(day.cast("string"), width, "0"), year)
+    irregular = F.when(~day.between(11, 13), F.get(F.lit(["st", "nd", "rd"]), day % 10 - 1))
+    ending = F.coalesce(irregular, F.lit("th"))
+    return F.regexp_replace(fill(value, r"\d+", fields), F.lit(_ORDINAL), ending)
+
+
+def _is_written_date(value: Column) -> Column:
+    """Only a February is checked, as its last day limits the years that a date may move to."""
+    day, year = (_numbers(value, r"\d+")[part] for part in range(2))
+    in_february = F.concat_ws("-", year, F.lit(2), day).try_cast("date")
+    return ~value.rlike(_FEBRUARY) | in_february.isNotNull()
+
+
+# Of valid values that overlap, that of the earlier format is replaced, and else the one further left.
 FORMATS = (
     Format(
         "email",
-        r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@(?:[\p{L}\d-]++\.){1,16}[A-Za-z]{2,}+",
+        r"[\p{L}\d._%+-]++@(?:[\p{L}\d-]++\.){1,16}[A-Za-z]{2,}+",
         _read_email,
         _write_characters,
+        opening=r"(?<![\p{L}\d._%+-])",
+    ),
+    Format(
+        "iban",
+        _standing_alone(_iban_pattern()),
+        lambda value: _read_characters(_iban_account(value)),
+        _write_iban,
+        lambda value: value == _with_iban_account(value, _iban_account(value)),
     ),
     Format(
         "card",
-        _standing_alone(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
+        # It neither follows a country's dialling code, nor starts with a year that a card follows.
+        _standing_alone(
+            r"(?=[2-6])(?<!\+|\+\d{1,3} )(?!20\d\d(?: \d{4}){4})"
+            r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+        ),
         _read_card,
         _write_card,
         lambda value: _luhn_remainder(_numbers(value)) == 0,
     ),
     Format(
-        "iban",
-        _standing_alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"),
-        lambda value: _read_characters(_iban_account(value)),
-        _write_iban,
-        lambda value: value == _with_iban_account(value, _iban_account(value)),
+        "phone", _standing_alone(_international_pattern()), _read_other_phone, _write_last_digits
     ),
     Format(
         "phone",
@@ -267,9 +381,10 @@ FORMATS = (
         _read_american_phone,
         _write_last_digits,
     ),
+    # National numbers as they are written in Germany, France and Britain.
     Format(
         "phone",
-        _standing_alone(r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"),
+        _standing_alone(r"0[1-9](?:\d{1,3}[ /-]\d{6,8}|(?:[ .]\d\d){4}|\d\d? \d{3,4} \d{4})"),
         _read_other_phone,
         _write_last_digits,
     ),
@@ -296,4 +411,11 @@ FORMATS = (
         _write_loose_date,
         _is_date_either_way,
     ),
+    Format(
+        "written_date",
+        _standing_alone(rf"(?:{_DAY}\.? (?:de |of )?{_MONTH}|{_MONTH} {_DAY})(?:,| de)? {_YEAR}"),
+        _read_written_date,
+        _write_written_date,
+        _is_written_date,
+    ),
 )

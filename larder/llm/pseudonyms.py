@@ -8,6 +8,8 @@ The secret is a literal in the query plan, so plans and event logs need the same
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +28,11 @@ def pseudonymize(
 ) -> DataFrame:
     """Replace the valid personal values in each ``text``; its length and the rest of it stay.
 
-    Candidates that fail their check, such as a wrong check digit or 30 February, are left alone.
-    ``05/01/1987`` is read month first and ``05.01.1987`` day first. Null and empty texts stay as
-    they are, long ones are searched in full, and every row is kept, repeated or not, with its other
-    columns.
+    Candidates that fail their check, such as a wrong check digit or 30 February, are left alone,
+    and hide no valid value that overlaps them. Of valid ones that overlap, that of the earlier
+    format is replaced, and else the one further left. ``05/01/1987`` is read month first and
+    ``05.01.1987`` day first. Null and empty texts stay as they are, and long ones are searched in
+    full. Every row is kept, repeated or not, with its other columns, and no rows give no rows.
 
     Args:
         docs: Rows with a ``text``.
@@ -46,7 +49,11 @@ def pseudonymize(
 
 
 def restore(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Undo :func:`pseudonymize`, given the same secret and formats."""
+    """Undo :func:`pseudonymize`, given the same secret and formats.
+
+    That can fail only where a pseudonym happens to form another valid value with the groups of
+    digits right beside it.
+    """
     return docs.withColumn("text", _rewritten(F.col("text"), formats, secret, direction=-1)["text"])
 
 
@@ -54,21 +61,55 @@ def _rewritten(text: Column, formats: Sequence[Format], secret: str, direction:
     """A struct of the new ``text`` and the ``kinds`` of the values that were replaced in it."""
     if not secret:
         raise ValueError("the secret must not be empty")
-    any_format = "|".join(f"(?:{form.pattern})" for form in formats)
+    any_format = "|".join(
+        f"{opening}(?:{'|'.join(form.pattern for form in alike)})"
+        for opening, alike in groupby(formats, lambda form: form.opening)
+    )
+    # Another candidate can start inside one only at a group of digits, and run on over later ones.
+    stretch = rf"(?:{any_format})(?:(?<=[ (]\w{{1,8}})(?:[ ./-](?:{any_format}|\d++))*+)?+"
+
+    def rewrite(own: Column) -> Column:
+        def placed(value: Column, start: Column) -> Column:
+            return _replacement(value, start, formats, secret, direction)
+
+        marked = F.split(F.regexp_replace(own, f"(?={any_format}).", "\n"), "")
+        starts = F.array_compact(F.transform(marked, lambda sign, at: F.when(sign == "\n", at + 1)))
+        values = F.regexp_extract_all(own, F.lit(f"(?=({any_format}))."), 1)
+        return let(_without_overlaps(F.zip_with(values, starts, placed)), partial(_overlaid, own))
 
     def assemble(found: Column) -> Column:
-        new_text = F.when(F.size(found) > 0, fill(text, any_format, found["value"])).otherwise(text)
-        return F.struct(new_text.alias("text"), F.array_compact(found["kind"]).alias("kinds"))
+        new_text = F.when(F.size(found) > 0, fill(text, stretch, found["text"])).otherwise(text)
+        return F.struct(new_text.alias("text"), F.flatten(found["kinds"]).alias("kinds"))
 
     # Every format has a digit or an at sign, and those are far cheaper to look for.
     searched = F.when(text.rlike(r"[\d@]"), text).otherwise("")
-    values = F.regexp_extract_all(searched, F.lit(any_format), 0)
-    replaced = F.transform(values, lambda value: _replacement(value, formats, secret, direction))
-    return let(replaced, assemble)
+    return let(F.transform(F.regexp_extract_all(searched, F.lit(stretch), 0), rewrite), assemble)
+
+
+def _without_overlaps(candidates: Column) -> Column:
+    """The valid candidates that no chosen one of an earlier format, or further left, overlaps."""
+
+    def consider(chosen: Column, new: Column) -> Column:
+        def overlaps(old: Column) -> Column:
+            ends = (found["start"] + F.length(found["value"]) for found in (old, new))
+            return F.greatest(old["start"], new["start"]) < F.least(*ends)
+
+        return F.when(F.exists(chosen, overlaps), chosen).otherwise(F.array_append(chosen, new))
+
+    valid = F.filter(candidates, lambda found: found["format"].isNotNull())
+    none = F.array().cast("array<struct<format: int, start: int, value: string, kind: string>>")
+    return F.aggregate(F.sort_array(valid), none, consider)
+
+
+def _overlaid(text: Column, chosen: Column) -> Column:
+    new = F.aggregate(chosen, text, lambda old, one: F.overlay(old, one["value"], one["start"]))
+    return F.struct(new.alias("text"), chosen["kind"].alias("kinds"))
 
 
-def _replacement(value: Column, formats: Sequence[Format], secret: str, direction: int) -> Column:
-    """A struct of a candidate's new ``value`` and its ``kind``, which is null if it is invalid."""
+def _replacement(
+    value: Column, start: Column, formats: Sequence[Format], secret: str, direction: int
+) -> Column:
+    """A candidate's ``format``, which is null if it is invalid, its new ``value`` and ``kind``."""
 
     def fits(form: Format) -> Column:
         return F.when(value.rlike(rf"^(?:{form.pattern})\z"), form.is_valid(value))
@@ -82,7 +123,8 @@ def _replacement(value: Column, formats: Sequence[Format], secret: str, directio
         symbols = by_format(lambda form: form.read(value))
         numbers = _feistel(symbols, F.concat_ws("|", F.lit(secret), kind), direction)
         written = let(numbers, lambda new: by_format(lambda form: form.write(value, new)))
-        return F.struct(F.coalesce(written, value).alias("value"), kind.alias("kind"))
+        fields = {"format": chosen, "start": start, "value": written, "kind": kind}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     return let(F.coalesce(*(F.when(fits(form), at) for at, form in enumerate(formats))), replace)
 

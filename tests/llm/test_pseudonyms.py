@@ -1,7 +1,9 @@
 """Pseudonyms keep formats and links, and can be undone. All personal data here is made up."""
 
 import datetime
+import hashlib
 import ipaddress
+import random
 import re
 
 import pytest
@@ -21,6 +23,14 @@ VALID = {
     "3782-822463-10005": "card",
     "GB82WEST12345698765432": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "ES91 2100 0418 4502 0005 1332": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
+    "+49 30 12345678": "phone",
+    "+33 1 23 45 67 89": "phone",
+    "030 12345678": "phone",
+    "01 23 45 67 89": "phone",
+    "415-555-2671": "phone",
     "+1 (212) 555-0147": "phone",
     "212.555.0147": "phone",
     "+1 (139) 555-0147": "phone",
@@ -39,6 +49,10 @@ VALID = {
     "25/12/1987": "loose_date",
     "12-31-1987": "loose_date",
     "29/02/2024": "loose_date",
+    "5 January 1987": "written_date",
+    "Feb. 29, 2024": "written_date",
+    "15. März 1987": "written_date",
+    "31 de enero de 1987": "written_date",
 }
 INVALID = [
     "4111111111111112",
@@ -51,6 +65,7 @@ INVALID = [
     "29.2.1900",
     "13/13/1987",
     "0-5-1987",
+    "29 February 2023",
     "id4111111111111111",
     "CC BY-NC 4.0",
     "someone@localhost",
@@ -110,6 +125,62 @@ def test_one_value_in_two_spellings_stays_linked(replaced):
     assert (new["29.02.2024"], new["02/29/2024"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
 
 
+def test_a_value_has_one_pseudonym_whatever_numbers_and_words_stand_beside_it(spark, replaced):
+    chance = random.Random(0)
+
+    def neighbour() -> str:
+        numbers = [chance.randint(*span) for span in ((2, 999), (1900, 2099), (10**4, 10**9))]
+        return str(chance.choice([*numbers, *numbers, "EUR", "BBVA", "IBAN", "times"]))
+
+    frames = [f"{neighbour()} {{}} {neighbour()} {neighbour()}" for _ in range(25)]
+    frames += ["in 2024 {} was used", "IBAN {} 100 EUR", "{} 12 times", "NL00 ABNA {}"]
+    cases = [(frame, value) for frame in frames for value in VALID]
+    cases += [("电话{}是。", value) for value, kind in VALID.items() if kind != "email"]
+    # Made-up numbers that fail the check together with the card's first three groups.
+    cases += [(f"5{digit}00 {{}} 0", "4111 1111 1111 1111") for digit in "012346789"]
+    originals = [frame.format(value) for frame, value in cases]
+    hidden = texts_of(pseudonymize(of_texts(spark, originals), SECRET))
+    assert hidden == [frame.format(replaced[value][0]) for frame, value in cases]
+    assert texts_of(restore(of_texts(spark, hidden), SECRET)) == originals
+
+
+def test_of_two_valid_cards_that_overlap_the_first_is_replaced(spark):
+    originals = ["5500 4111 1111 1111", "5500 4111 1111 1111 1111"]
+    alone, overlapping = hidden = texts_of(pseudonymize(of_texts(spark, originals), SECRET))
+    assert alone != originals[0] and overlapping == f"{alone} 1111"
+    assert texts_of(restore(of_texts(spark, hidden), SECRET)) == originals
+
+
+def test_a_written_day_keeps_a_fitting_ordinal(spark):
+    endings = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+    days = [f"{day}{endings.get(day, 'th')}" for day in range(1, 32)]
+    hidden = pseudonymize(of_texts(spark, (f"{day} of May 1987" for day in days)), SECRET)
+    assert {text.split()[0] for text in texts_of(hidden)} <= set(days)
+    assert texts_of(restore(hidden, SECRET)) == [f"{day} of May 1987" for day in days]
+
+
+def test_a_plain_feistel_network_gives_the_same_pseudonyms(replaced):
+    def digest(*parts: object) -> str:
+        return hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()
+
+    def permuted(kind: str, numbers: list[int], domains: list[range]) -> list[int]:
+        for step in range(10):
+            context = digest(SECRET, kind, step, len(numbers), *numbers[1 - step % 2 :: 2])
+            for at in range(step % 2, len(numbers), 2):
+                place = domains[at].index(numbers[at]) + int(digest(context, at)[:15], 16)
+                numbers[at] = domains[at][place % len(domains[at])]
+        return numbers
+
+    subscriber = permuted("phone", list(map(int, "3012345678")), [range(10)] * 10)
+    assert digits(replaced["+49 30 12345678"][0]) == "49" + "".join(map(str, subscriber))
+    ssn = permuted("ssn", [78, 5, 1120], [range(1, 666), range(1, 100), range(1, 10_000)])
+    assert replaced["078-05-1120"][0] == "{:03d}-{:02d}-{:04d}".format(*ssn)
+    first_day = datetime.date(1900, 1, 1)
+    number = divmod((datetime.date(2024, 2, 29) - first_day).days, 4297)
+    span, day = permuted("date", list(number), [range(17), range(4297)])
+    assert replaced["2024-02-29"][0] == str(first_day + datetime.timedelta(span * 4297 + day))
+
+
 def test_a_whole_domain_is_permuted(spark):
     addresses = [".".join(f"{number:04d}") for number in range(10_000)]
     docs = of_texts(spark, (" ".join(addresses[at : at + 1000]) for at in range(0, 10_000, 1000)))
