@@ -10,7 +10,7 @@ import xxhash
 Batches = Iterable[pa.RecordBatch]
 
 _SLICE_BYTES = 4 * 2**20
-_PUNCTUATION = r"([^\pL\pM\pN\s\pZ])"
+_BETWEEN_TERMS = r"[^\pL\pM\pN \n]"
 _SHORT_SPAN = 32
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 # The multipliers of the SplitMix64 generator's mixing function.
@@ -51,8 +51,8 @@ def bounds_of(lengths: Iterable[int]) -> np.ndarray:
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``arange(start, start + length)`` for each pair, end to end."""
-    bounds = bounds_of(lengths)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+    shifts = (starts - lengths.cumsum() + lengths).repeat(lengths)
+    return shifts + np.arange(len(shifts))
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,13 +61,12 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], starts
 
 
-def words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs between ASCII white space of all texts, and the row that each is from."""
     per_text = pc.ascii_split_whitespace(texts)
     found = per_text.flatten()
     visible = pc.greater(pc.binary_length(found), 0)
-    rows = pc.list_parent_indices(per_text).filter(visible).to_numpy()
-    return found.filter(visible).dictionary_encode(), rows
+    return found.filter(visible), pc.list_parent_indices(per_text).filter(visible).to_numpy()
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -76,25 +75,20 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
     hashes, going = lengths.astype(np.uint64) * _MIXERS[0], slice(None)
     for done in range(0, _SHORT_SPAN, 8):
-        piece = eight_from[starts[going] + done] & _LOW_BYTES[np.minimum(lengths[going] - done, 8)]
+        piece = eight_from[done:][starts[going]]
+        piece &= _LOW_BYTES.take(lengths[going] - done, mode="clip")
         piece ^= hashes[going]
         for mixer in _MIXERS:
             piece *= mixer
             piece ^= piece >> np.uint64(31)
         hashes[going] = piece
-        going = np.flatnonzero(lengths > done + 8)
+        going = going[lengths[going] > done + 8] if done else np.flatnonzero(lengths > 8)
     for at in going:
         hashes[at] = xxhash.xxh3_64_intdigest(data[starts[at] : starts[at] + lengths[at]])
     return hashes
 
 
-def terms(texts: pa.Array, punctuation: bool = False) -> tuple[pa.Array, np.ndarray]:
-    """The lower-cased runs of letters and digits of all texts, and the row that each is from.
-
-    With ``punctuation``, every other visible character is a term of its own.
-    """
-    spaced = pc.replace_substring_regex(texts, _PUNCTUATION, r" \1 " if punctuation else " ")
-    per_text = pc.utf8_split_whitespace(pc.utf8_lower(spaced))
-    found = per_text.flatten()
-    visible = pc.not_equal(found, "")
-    return found.filter(visible), pc.list_parent_indices(per_text).filter(visible).to_numpy()
+def terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased runs of letters and digits of all texts, and the row that each is from."""
+    # Arrow's split at Unicode spaces looks past the end of a text, and may then miss its last one.
+    return words(pc.utf8_lower(pc.replace_substring_regex(texts, _BETWEEN_TERMS, " ")))

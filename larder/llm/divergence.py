@@ -100,6 +100,7 @@ def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
         found, rows = words(binary_values(_TERM_BYTES[characters], bounds).view(pa.string()))
         if not len(found):
             continue
+        found = found.dictionary_encode()
         langs, sources = (batch[name].dictionary_encode().indices.to_numpy() for name in _GROUP)
         by_group = np.lexsort((sources, langs))
         # One sort puts the uses in the order of term, language, source and document.

@@ -1,10 +1,12 @@
 """Score documents by masked pseudo-likelihood (Salazar et al., 2020) under a model of the corpus.
 
 Every token is hidden in turn and predicted from both sides; a document's score is the sum of those
-log-probabilities. Tokens are lower-cased words and single punctuation marks. The most frequent have
-ids of their own. The others share an id by their last character, and divide its probability by
-their own counts, as in a class-based model (Brown et al., 1992). Every token's count is kept, in a
-table that grows with the corpus. One is added to each, which leaves a share for an unseen token.
+log-probabilities. Tokens are lower-cased words and single punctuation marks, known by their 64-bit
+hashes. The most frequent have ids of their own. Any other is placed by its last character and its
+hash in one of some thousand cells, which the network predicts, and sees as neighbours, like ids.
+The tokens of one cell divide its probability by their own counts, as in a class-based model (Brown
+et al., 1992). Every token's count is kept, in a table that grows with the corpus. One is added to
+each, which leaves a share for an unseen token.
 
 The model learns from all documents, by iterative parameter mixing (McDonald et al., 2010): tasks
 train copies of it on shards of the corpus, and the copies are averaged through a tree.
@@ -15,24 +17,23 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.batches import Batches, binary_values, bounds_of, flat_values, slices, terms
+from larder.llm.batches import Batches, binary_values, flat_values, slices
 from larder.llm.expressions import texts_of
+from larder.llm.hashed_tokens import hashed_tokens
 from larder.llm.saved_arrays import load_arrays, save_arrays
 from larder.llm.window_network import WindowNetwork
 from larder.storage.scratch import materialize, materialized_meanwhile
 
-# A code point and the last byte of its UTF-8 agree in their lowest six bits.
-_SHARED_IDS = 64
+_ENDINGS = 64
+_TOKENIZED_BYTES = 2**19
+_COUNTED_TOKENS = 2**23
 _COPY_SCHEMA = "shard long, tokens long, state binary"
-_PARTIAL_SCORE_SCHEMA = (
-    "doc_id long, n_tokens long, log_likelihood double, "
-    "pending array<struct<token: string, repeats: long>>"
-)
+_PARTIAL_SCORE_SCHEMA = "doc_id long, n_tokens long, log_likelihood double, pending array<long>"
 _INITIAL_SQUARES = 10.0
 
 
@@ -61,8 +62,8 @@ class TrainingSettings:
     seed: int = 42
 
     def __post_init__(self):
-        if not _SHARED_IDS < self.network.n_ids <= 2**16:
-            raise ValueError("the network must have from 9 to 256 branches")
+        if self.network.n_ids >= 2**16:
+            raise ValueError("the network must have fewer than 65,536 ids")
         if self.fan_in < 2:
             raise ValueError("fan_in must be at least 2")
 
@@ -75,13 +76,13 @@ class MaskedModel:
         network: The shape of the network that predicts ids.
         weights: Its weights.
         vocabulary: The tokens that have ids of their own.
-        shared_uses: Per id, the sum of the smoothed counts that share it; 1 if it is not shared.
+        shared_uses: Per id, the sum of the smoothed counts that share it; 1 if it is no cell.
         token_counts: Every ``token`` of the corpus with its ``uses``.
     """
 
     network: WindowNetwork
     weights: np.ndarray
-    vocabulary: pa.Array
+    vocabulary: np.ndarray
     shared_uses: np.ndarray
     token_counts: DataFrame
 
@@ -95,10 +96,10 @@ class MaskedModel:
     def load(cls, spark: SparkSession, path: str) -> "MaskedModel":
         """Read what :meth:`save` wrote."""
         saved = load_arrays(spark, f"{path}/arrays")
-        weights, shared_uses = (saved[name].to_numpy() for name in ("weights", "shared_uses"))
+        arrays = (saved[name].to_numpy() for name in ("weights", "vocabulary", "shared_uses"))
         network = WindowNetwork(**saved["network"][0].as_py())
         token_counts = spark.read.parquet(f"{path}/token_counts")
-        return cls(network, weights, saved["vocabulary"], shared_uses, token_counts)
+        return cls(network, *arrays, token_counts)
 
 
 def train_masked_model(
@@ -107,16 +108,17 @@ def train_masked_model(
     """Count and learn from every token of every ``text``, that of a repeated row each time.
 
     Shards are drawn by hash, so the model depends on neither the partitioning nor the cluster.
-    Null texts are empty, and without any token the model finds all ids about equally likely.
+    Among equally frequent tokens, those with the lower hashes get the last own ids. Null texts are
+    empty, and without any token the model finds all ids about equally likely.
     """
     texts = texts_of(docs)
     model, n_tokens = _untrained_model(texts, settings)
     shards = max(-(-n_tokens // (settings.stages * settings.shard_tokens)), 1)
     drawn = texts.select(F.xxhash64(F.lit(settings.seed), "doc_id", "text").alias("draw"), "text")
     place = F.pmod("draw", F.lit(settings.stages * shards))
-    encoded = drawn.mapInArrow(
-        partial(_encode_rows, vocabulary=model.vocabulary), "draw long, ids binary"
-    ).withColumns({"stage": F.floor(place / shards), "shard": place % shards})
+    encode = partial(_encode_rows, network=model.network, vocabulary=model.vocabulary)
+    encoded = drawn.mapInArrow(encode, "draw long, ids binary")
+    encoded = encoded.withColumns({"stage": F.floor(place / shards), "shard": place % shards})
     state = np.stack([model.weights, np.full_like(model.weights, _INITIAL_SQUARES)])
     with materialized_meanwhile(encoded, docs.sparkSession, partition_by="stage") as corpus:
         for stage in list(range(settings.stages)) * settings.epochs:
@@ -147,9 +149,9 @@ def score_documents(docs: DataFrame, model: MaskedModel, cached_counts: int = 2*
     begun = texts_of(docs).mapInArrow(score, _PARTIAL_SCORE_SCHEMA)
     begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
     # Decimals add up to the same sum in any order.
-    log_counts = (F.col("repeats") * F.log1p("uses")).cast("decimal(28, 12)")
+    log_counts = F.log1p("uses").cast("decimal(28, 12)")
     joined = (
-        begun.select("row", F.inline("pending"))
+        begun.select("row", F.explode("pending").alias("token"))
         .join(model.token_counts, "token")
         .groupBy("row")
         .agg(F.sum(log_counts).cast("double").alias("log_counts"))
@@ -177,82 +179,99 @@ def _partial_scores(
     batches: Batches,
     network: WindowNetwork,
     weights: np.ndarray,
-    vocabulary: pa.Array,
+    vocabulary: np.ndarray,
     shared_uses: np.ndarray,
     cached: pa.Table,
 ) -> Iterator[pa.RecordBatch]:
     """Scores that treat the ``pending`` tokens, whose counts are not ``cached``, as unseen."""
     log_shared_uses, log_counts = np.log(shared_uses), np.log1p(cached["uses"].to_numpy())
-    for batch in slices(batches, "text"):
-        tokens, rows = terms(batch["text"], punctuation=True)
-        ids, n_tokens = _ids_of(tokens, vocabulary), np.bincount(rows, minlength=batch.num_rows)
-        each = network.log_probabilities(weights, ids, bounds_of(n_tokens)) - log_shared_uses[ids]
-        sharing = np.flatnonzero(ids < _SHARED_IDS)
-        place = pc.index_in(tokens.take(sharing), cached["token"]).fill_null(-1).to_numpy()
+    own_ids, known = pd.Index(vocabulary), pd.Index(cached["token"].to_numpy())
+    for batch, tokens, bounds in _tokenized(batches):
+        ids = _ids_of(tokens, network, own_ids)
+        each = network.log_probabilities(weights, ids, bounds) - log_shared_uses[ids]
+        sharing = np.flatnonzero(ids >= network.n_own_ids)
+        place = known.get_indexer(tokens[sharing])
         each[sharing[place >= 0]] += log_counts[place[place >= 0]]
         pending = sharing[place < 0]
+        rows = np.arange(batch.num_rows).repeat(np.diff(bounds))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "n_tokens": n_tokens,
+                "n_tokens": np.diff(bounds),
                 "log_likelihood": np.bincount(rows, each, batch.num_rows).astype(float),
-                "pending": _tallies(tokens.take(pending), rows[pending], batch.num_rows),
+                "pending": pa.ListArray.from_arrays(pending.searchsorted(bounds), tokens[pending]),
             }
         )
 
 
-def _tallies(tokens: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:
-    """Per row, its distinct tokens and how often it holds each."""
-    coded = tokens.dictionary_encode()
-    size = max(len(coded.dictionary), 1)
-    pairs, repeats = np.unique(rows * size + coded.indices.to_numpy(), return_counts=True)
-    row, code = np.divmod(pairs, size)
-    found = pa.StructArray.from_arrays([coded.dictionary.take(code), repeats], ["token", "repeats"])
-    return pa.ListArray.from_arrays(bounds_of(np.bincount(row, minlength=n_rows)), found)
+def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers by which the model knows the tokens of some texts, and each text's bounds.
 
+    A key is the token's hash, with the lowest bits of its last character in the place of its own.
+    """
+    hashes, last_bytes, bounds = hashed_tokens(texts)
+    return hashes & -_ENDINGS | last_bytes & (_ENDINGS - 1), bounds
 
-def _untrained_model(texts: DataFrame, settings: TrainingSettings) -> tuple[MaskedModel, int]:
-    """A model that knows how often each token occurs, and the number of all tokens."""
 
-    def count_tokens(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            tokens, _ = terms(batch["text"], punctuation=True)
-            yield pa.record_batch(tokens.value_counts().flatten(), names=["token", "uses"])
+def _tokenized(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    for batch in slices(batches, "text", _TOKENIZED_BYTES):
+        yield batch, *token_keys(batch["text"])
 
-    network = settings.network
-    partial_counts = texts.select("text").mapInArrow(count_tokens, "token string, uses long")
-    token_counts = materialize(partial_counts.groupBy("token").agg(F.sum("uses").alias("uses")))
-    tokens = token_counts.withColumn("ending", F.ascii(F.substring("token", -1, 1)) % _SHARED_IDS)
-    frequent = tokens.orderBy(F.desc("uses"), "token").take(network.n_ids - _SHARED_IDS)
-    endings = tokens.groupBy("ending").agg(F.sum("uses"), F.count("*")).collect()
-
-    # Each shared id keeps one place for a token that the corpus does not have.
-    uses, shared_uses = np.zeros(network.n_ids, np.int64), np.ones(network.n_ids, np.int64)
-    for ending, all_uses, different in endings:
-        uses[ending] += all_uses
-        shared_uses[ending] += all_uses + different
-    for own_id, token in enumerate(frequent, _SHARED_IDS):
-        uses[own_id] = token.uses
-        uses[token.ending] -= token.uses
-        shared_uses[token.ending] -= token.uses + 1
-    vocabulary = pa.array([row.token for row in frequent], pa.string())
-    weights = network.initial_weights(uses, settings.seed)
-    return MaskedModel(network, weights, vocabulary, shared_uses, token_counts), int(uses.sum())
+
+def _cells(tokens: np.ndarray, network: WindowNetwork) -> np.ndarray:
+    return network.n_own_ids + tokens % (network.n_ids - network.n_own_ids)
 
 
-def _ids_of(tokens: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """Each token's own id, or else the one that it shares."""
-    data, token_bounds = flat_values(tokens)
-    rank = pc.index_in(tokens, vocabulary).fill_null(-1).to_numpy()
-    ids = np.where(rank < 0, data[token_bounds[1:] - 1] % _SHARED_IDS, rank + _SHARED_IDS)
+def _ids_of(tokens: np.ndarray, network: WindowNetwork, own_ids: pd.Index) -> np.ndarray:
+    """Each token's own id, or else its cell."""
+    ids = own_ids.get_indexer(tokens)
+    rare = np.flatnonzero(ids < 0)
+    ids[rare] = _cells(tokens[rare], network)
     return ids.astype("<u2")
 
 
-def _encode_rows(batches: Batches, vocabulary: pa.Array) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        tokens, rows = terms(batch["text"], punctuation=True)
-        bounds = bounds_of(np.bincount(rows, minlength=batch.num_rows))
-        ids = binary_values(_ids_of(tokens, vocabulary), bounds)
+def _count_tokens(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The uses of each token, added up over millions of tokens before any row leaves the task."""
+    parts = (tokens for _, tokens, _ in _tokenized(batches))
+    for first in parts:
+        held, size = [first], len(first)
+        while size < _COUNTED_TOKENS and (further := next(parts, None)) is not None:
+            held.append(further)
+            size += len(further)
+        counted = pa.chunked_array(held).value_counts()
+        yield pa.record_batch(counted.flatten(), names=["token", "uses"])
+
+
+def _untrained_model(texts: DataFrame, settings: TrainingSettings) -> tuple[MaskedModel, int]:
+    """A model that knows how often each token occurs, and the number of all tokens."""
+    network = settings.network
+    partial_counts = texts.select("text").mapInArrow(_count_tokens, "token long, uses long")
+    token_counts = materialize(partial_counts.groupBy("token").agg(F.sum("uses").alias("uses")))
+    frequent = token_counts.orderBy(F.desc("uses"), "token").take(network.n_own_ids)
+    vocabulary, own_uses = np.array(frequent, np.int64).reshape(-1, 2).T.copy()
+    alike = token_counts.groupBy(F.pmod("token", F.lit(network.n_ids - network.n_own_ids)))
+    summed = alike.agg(F.sum("uses"), F.count("*")).toArrow()
+    remainders, all_uses, different = (column.to_numpy() for column in summed.columns)
+
+    def per_cell(of_all: np.ndarray, of_frequent: np.ndarray | None) -> np.ndarray:
+        every, own = (_cells(tokens, network) for tokens in (remainders, vocabulary))
+        size = network.n_ids
+        return np.bincount(every, of_all, size) - np.bincount(own, of_frequent, size)
+
+    uses = per_cell(all_uses, own_uses)
+    # Each cell keeps one place for a token that the corpus does not have.
+    shared_uses = 1.0 + uses + per_cell(different, None)
+    uses[: len(vocabulary)] = own_uses
+    weights = network.initial_weights(uses, settings.seed)
+    return MaskedModel(network, weights, vocabulary, shared_uses, token_counts), int(all_uses.sum())
+
+
+def _encode_rows(
+    batches: Batches, network: WindowNetwork, vocabulary: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    own_ids = pd.Index(vocabulary)
+    for batch, tokens, bounds in _tokenized(batches):
+        ids = binary_values(_ids_of(tokens, network, own_ids), bounds)
         yield pa.record_batch({"draw": batch["draw"], "ids": ids})
 
 

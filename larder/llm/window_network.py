@@ -1,23 +1,68 @@
 """A small network that predicts a hidden token from the tokens on both sides of it.
 
 The embeddings of the neighbours are laid side by side and go through one tanh layer. The output is
-factored (Goodman, 2001): one softmax picks among ``branches`` classes, and one of that class's own
-picks among its ``branches`` members, so a token costs the root of the vocabulary's size.
+an adaptive softmax (Grave et al., 2017): it picks one of three tiers, and then one of that tier's
+``branches``. In the first tier, that is already one of the commonest tokens. In the second it is a
+class, whose own softmax picks a member (Goodman, 2001). In the third it is a group of rare tokens,
+and a last softmax picks one of its cells. So a token costs the less the more often it occurs.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 from math import prod
+from typing import NamedTuple
 
 import numpy as np
 
+from larder.llm.batches import runs
+
+_COMMON, _FREQUENT, _RARE = _TIERS = range(3)
 _LARGEST_LOGIT = 40
 _SORTED_AT_ONCE = 65_536
 # With so few rows, a layer stays in the processor's cache and BLAS skips repacking it.
 _COMPUTED_AT_ONCE = 456
 
 
+class _Layers(NamedTuple):
+    embeddings: np.ndarray
+    to_hidden: np.ndarray
+    to_tier: np.ndarray
+    to_branch: np.ndarray
+    to_member: np.ndarray
+    to_cell: np.ndarray
+    cell_biases: np.ndarray
+
+
+class _Choice(NamedTuple):
+    """One softmax for a run of tokens.
+
+    Attributes:
+        layer: The name of a stack of output matrices.
+        stretches: Which of them serves which rows.
+        right: The choice that leads to each row's token.
+        biased_by: For cells, each row's group.
+    """
+
+    layer: str
+    stretches: list[tuple[int, slice]]
+    right: np.ndarray
+    biased_by: np.ndarray | None = None
+
+    def odds(self, layers: _Layers, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The odds of every choice, their totals, and the flat places of the right ones."""
+        matrices = getattr(layers, self.layer)
+        odds = np.empty((len(hidden), matrices.shape[-1]), hidden.dtype)
+        for number, rows in self.stretches:
+            np.dot(hidden[rows], matrices[number], out=odds[rows])
+        if self.biased_by is not None:
+            odds += layers.cell_biases.take(self.biased_by, axis=0)
+        np.exp(odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
+        width = odds.shape[1]
+        return odds, odds @ np.ones(width, odds.dtype), np.arange(0, odds.size, width) + self.right
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """The network's shape. Its weights are one flat vector, which makes them easy to average.
@@ -26,27 +71,41 @@ class WindowNetwork:
         reach: How many tokens on each side are seen.
         embedding: The numbers per token seen; it must be even.
         hidden: The width of the hidden layer.
-        branches: The root of the number of token ids.
+        branches: The choices within each tier, and the members of a class.
+        cells: The cells of a group of rare tokens. Each is an id with its own embedding.
     """
 
     reach: int = 2
     embedding: int = 16
     hidden: int = 32
     branches: int = 64
+    cells: int = 64
+
+    @property
+    def n_own_ids(self) -> int:
+        """The ids of the first two tiers, which stand for one token each. The cells follow."""
+        return self.branches * (1 + self.branches)
 
     @property
     def n_ids(self) -> int:
         """The ids that can be predicted. The next one stands for what lies beyond a text's ends."""
-        return self.branches**2
+        return self.n_own_ids + self.branches * self.cells
 
     def initial_weights(self, counts: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict each id about as often as it was counted, in any window."""
+
+        def log_shares(uses: np.ndarray) -> np.ndarray:
+            return np.log(uses / uses.sum(axis=-1, keepdims=True))
+
         size = sum(map(prod, self._shapes()))
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-        _, _, to_class, to_member = self._layers(weights)
-        per_class = counts.reshape(self.branches, self.branches).T + 0.01
-        to_class[-1] = np.log(per_class.sum(axis=1) / per_class.sum())
-        to_member[:, -1] = np.log(per_class / per_class.sum(axis=1, keepdims=True))
+        layers, by_branch = self._layers(weights), counts.reshape(-1, self.branches).T + 0.01
+        tiers = np.split(by_branch, [1, 1 + self.branches], axis=1)
+        per_branch = np.array([tier.sum(axis=1) for tier in tiers])
+        layers.to_tier[:, -1] = log_shares(per_branch.sum(axis=1))
+        layers.to_branch[:, -1] = log_shares(per_branch)
+        layers.to_member[:, -1] = log_shares(tiers[_FREQUENT])
+        layers.to_cell[:, -1], layers.cell_biases[:] = 0, log_shares(tiers[_RARE])
         return weights
 
     def log_probabilities(
@@ -55,9 +114,13 @@ class WindowNetwork:
         """For every token of the texts between ``bounds``: its log-probability given its window."""
         layers, found = self._layers(weights), np.empty(len(ids))
         for at, windows in self._batches(ids, bounds, np.arange(len(ids)), _SORTED_AT_ONCE):
-            for rows, classes, chosen in self._runs(ids[at]):
-                *_, odds, totals = self._forward(layers, windows[rows], classes)
-                found[at[rows]] = np.log(odds.take(chosen) / totals).sum(axis=0)
+            shares = np.ones(len(at))
+            for rows, choices in self._runs(ids[at]):
+                _, hidden = _forward(layers, windows[rows])
+                for choice in choices:
+                    odds, totals, right = choice.odds(layers, hidden)
+                    shares[rows] *= odds.take(right) / totals
+            found[at] = np.log(shares)
         return found
 
     def train(
@@ -70,91 +133,115 @@ class WindowNetwork:
     ) -> None:
         """Take AdaGrad steps over every token once, on the weights and squares in ``state``."""
         weights, squares = state
-        order = np.random.default_rng(len(ids)).permutation(len(ids))
+        order, step = np.random.default_rng(len(ids)).permutation(len(ids)), np.empty_like(weights)
         for at, windows in self._batches(ids, bounds, order, batch_tokens):
             gradient = self.gradient(weights, windows, ids[at])
-            step = np.square(gradient)
-            squares += step
+            squares += np.square(gradient, out=step)
             np.divide(gradient, np.sqrt(squares, out=step), out=step)
             weights -= np.multiply(step, learning_rate, out=step)
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Of the summed negative log-probability of ``targets``, which are sorted by class."""
-        _, to_hidden, to_class, to_member = layers = self._layers(weights)
-        from_hidden, from_class = to_hidden.T.copy(), to_class.T.copy()
+        """Of the summed negative log-probability of ``targets``, sorted by tier and branch.
+
+        The biases of the cells are their counted shares, and are not trained.
+        """
         gradient = np.zeros_like(weights)
-        of_embeddings, of_hidden, of_class, of_member = self._layers(gradient)
+        layers, slopes = self._layers(weights), self._layers(gradient)
+        from_hidden = layers.to_hidden.T.copy()
         # Scattered additions are fast only on flat arrays, and a complex one adds two numbers.
-        pairs = of_embeddings.view(np.result_type(weights, np.complex64))
-        cells = np.arange(pairs.size).reshape(pairs.shape)
-        for rows, classes, chosen in self._runs(targets):
-            inputs, hidden, errors, totals = self._forward(layers, windows[rows], classes)
-            # The errors stay multiplied by the totals, which the narrower arrays are divided by.
-            errors.reshape(-1)[chosen] -= totals
-            shares = (1 / totals)[:, :, None]
-            scaled = hidden * shares
-            blames = np.empty_like(scaled)
-            of_class += scaled[0].T @ errors[0]
-            np.dot(errors[0], from_class, out=blames[0])
-            for group, members in classes:
-                of_member[group] += scaled[1, members].T @ errors[1, members]
-                np.dot(errors[1, members], to_member[group].T, out=blames[1, members])
-            blames *= shares
-            blame = (blames[0] + blames[1]) * (1 - hidden * hidden)
-            of_hidden += inputs.T @ blame
-            seen = cells.take(windows[rows], axis=0).ravel()
+        pairs = slopes.embeddings.view(np.result_type(weights, np.complex64))
+        for rows, choices in self._runs(targets):
+            inputs, hidden = _forward(layers, windows[rows])
+            blame = sum(_backward(choice, layers, slopes, hidden) for choice in choices)
+            blame *= 1 - hidden * hidden
+            slopes.to_hidden[:] += inputs.T @ blame
+            seen = self._pair_places.take(windows[rows], axis=0).ravel()
             np.add.at(pairs.ravel(), seen, (blame @ from_hidden).view(pairs.dtype).ravel())
         return gradient
 
-    def _forward(self, layers: list, windows: np.ndarray, classes: list) -> tuple:
-        """Inputs, hidden layer, and for both softmaxes the odds of each branch and their totals."""
-        embeddings, to_hidden, to_class, to_member = layers
-        inputs = embeddings.take(windows, axis=0).reshape(len(windows), -1)
-        hidden = np.tanh(inputs @ to_hidden)
-        # The last unit is always on, which makes its outgoing weights the biases.
-        hidden[:, -1] = 1
-        odds = np.empty((2, len(windows), self.branches), hidden.dtype)
-        np.matmul(hidden, to_class, out=odds[0])
-        for group, members in classes:
-            np.matmul(hidden[members], to_member[group], out=odds[1, members])
-        np.exp(odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
-        return inputs, hidden, odds, odds @ np.ones(self.branches, hidden.dtype)
+    @cached_property
+    def _pair_places(self) -> np.ndarray:
+        return np.arange((self.n_ids + 1) * self.embedding // 2).reshape(self.n_ids + 1, -1)
+
+    @cached_property
+    def _paths(self) -> np.ndarray:
+        """Three rows: each id's tier, its branch, and its place in that class or group."""
+        place, branch = np.divmod(np.arange(self.n_ids), self.branches)
+        firsts = np.array([0, 1, 1 + self.branches])
+        tier = firsts.searchsorted(place, side="right") - 1
+        return np.stack([tier, branch, place - firsts[tier]])
 
     def _batches(
         self, ids: np.ndarray, bounds: np.ndarray, order: np.ndarray, size: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Stretches of ``order``, each sorted by class, with the window around each token."""
-        padded = np.insert(ids.astype(np.int32), np.repeat(bounds, self.reach), self.n_ids)
+        """Stretches of ``order``, sorted by tier and branch, with the window around each token."""
+        padded = np.insert(ids.astype(np.uint16), np.repeat(bounds, self.reach), self.n_ids)
         places = np.flatnonzero(padded != self.n_ids)
         around = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
+        tier, branch, _ = self._paths
+        keys = (tier * self.branches + branch).astype(np.min_scalar_type(3 * self.branches))
         for start in range(0, len(order), size):
             at = order[start : start + size]
-            at = at[np.argsort((ids[at] % self.branches).astype(np.uint8), kind="stable")]
+            at = at[np.argsort(keys.take(ids.take(at)), kind="stable")]
             yield at, padded.take(around[:, None] + places[at]).T.astype(np.intp, order="C")
 
-    def _runs(self, targets: np.ndarray) -> Iterator[tuple[slice, list, np.ndarray]]:
-        """Short runs of targets: their rows, those of each class, and their places in the odds."""
-        member, group = np.divmod(targets, self.branches)
-        branches = np.stack([group, member])
-        bounds = np.searchsorted(group, np.arange(self.branches + 1)).tolist()
-        for start in range(0, len(targets), _COMPUTED_AT_ONCE):
-            end = min(start + _COMPUTED_AT_ONCE, len(targets))
-            classes = [
-                (own, slice(max(bounds[own] - start, 0), bounds[own + 1] - start))
-                for own in range(group[start], group[end - 1] + 1)
-            ]
-            first_places = np.arange(2 * (end - start)).reshape(2, -1) * self.branches
-            yield slice(start, end), classes, first_places + branches[:, start:end]
+    def _runs(self, targets: np.ndarray) -> Iterator[tuple[slice, list[_Choice]]]:
+        """Short runs of targets of one tier, and the choices that lead to them."""
+        tiers, branches, places = self._paths.take(targets, axis=1)
+        every = slice(None)
+        for tier, (first, end) in enumerate(pairwise(tiers.searchsorted(range(4)).tolist())):
+            n_runs = -((first - end) // _COMPUTED_AT_ONCE)
+            cuts = [first + (end - first) * run // n_runs for run in range(n_runs)]
+            for rows in map(slice, cuts, [*cuts[1:], end]):
+                choices = [
+                    _Choice("to_tier", [(0, every)], tiers[rows]),
+                    _Choice("to_branch", [(tier, every)], branches[rows]),
+                ]
+                if tier == _FREQUENT:
+                    choices.append(_Choice("to_member", _stretches(branches[rows]), places[rows]))
+                elif tier == _RARE:
+                    choices.append(_Choice("to_cell", [(0, every)], places[rows], branches[rows]))
+                yield rows, choices
 
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
             (self.n_ids + 1, self.embedding),
             (2 * self.reach * self.embedding, self.hidden),
-            (self.hidden, self.branches),
+            (1, self.hidden, len(_TIERS)),
+            (len(_TIERS), self.hidden, self.branches),
             (self.branches, self.hidden, self.branches),
+            (1, self.hidden, self.cells),
+            (self.branches, self.cells),
         ]
 
-    def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
+    def _layers(self, weights: np.ndarray) -> _Layers:
         shapes = self._shapes()
         parts = (weights[a:b] for a, b in pairwise(accumulate(map(prod, shapes), initial=0)))
-        return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
+        return _Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)))
+
+
+def _forward(layers: _Layers, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs and the hidden layer."""
+    inputs = layers.embeddings.take(windows, axis=0).reshape(len(windows), -1)
+    hidden = np.tanh(inputs @ layers.to_hidden)
+    # The last unit is always on, which makes its outgoing weights the biases.
+    hidden[:, -1] = 1
+    return inputs, hidden
+
+
+def _backward(choice: _Choice, layers: _Layers, slopes: _Layers, hidden: np.ndarray) -> np.ndarray:
+    """Add a softmax's gradient to ``slopes``, and return that of the hidden layer."""
+    matrices, own_slopes = getattr(layers, choice.layer), getattr(slopes, choice.layer)
+    errors, totals, right = choice.odds(layers, hidden)
+    errors.reshape(-1)[right] -= totals
+    errors *= (1 / totals)[:, None]
+    blame = np.empty_like(hidden)
+    for number, rows in choice.stretches:
+        own_slopes[number] += hidden[rows].T @ errors[rows]
+        np.dot(errors[rows], matrices[number].T, out=blame[rows])
+    return blame
+
+
+def _stretches(classes: np.ndarray) -> list[tuple[int, slice]]:
+    numbers, starts = (values.tolist() for values in runs(classes))
+    return list(zip(numbers, map(slice, starts, [*starts[1:], None]), strict=True))

@@ -4,22 +4,30 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 import regex
 
+from larder.llm import pseudo_likelihood
 from larder.llm.pseudo_likelihood import (
     MaskedModel,
     TrainingSettings,
     score_documents,
+    token_keys,
     train_masked_model,
 )
 from larder.llm.queries import pseudo_likelihood_scores
 from larder.llm.window_network import WindowNetwork
-from tests.llm.corpus import by_id, of_texts, read_corpus
+from tests.llm.corpus import ODD_TEXTS, by_id, of_texts, read_corpus
 from tests.support import rows
 
-NETWORK = WindowNetwork(reach=2, embedding=8, hidden=16, branches=10)
+NETWORK = WindowNetwork(reach=2, embedding=8, hidden=16, branches=8)
+ONE_CELL = replace(NETWORK, cells=1)
 SETTINGS = TrainingSettings(NETWORK, stages=2, shard_tokens=3000, batch_tokens=32, fan_in=2)
+TOKEN = regex.compile(r"[\pL\pM\pN]+|[^\s\x1c-\x1f]")
+# They take all 72 own ids of the network.
+COMMON_WORDS = " ".join(f"w{number}" for number in range(72))
 
 
 def counting_text(seed: int) -> str:
@@ -41,19 +49,57 @@ def model(corpus):
 
 @pytest.fixture(scope="module")
 def crowded_model(spark):
-    """All 36 own ids are taken, so three rarer words with one ending share an id."""
-    common = " ".join(f"w{number}" for number in range(36))
-    rare = ["cat " * 9, "hat " * 3, "mat"]
-    return train_masked_model(of_texts(spark, [common] * 20 + rare), SETTINGS)
+    """Each shared id has a single cell, so three rarer words with one ending share that."""
+    rare, settings = ["cat " * 9, "hat " * 3, "mat"], replace(SETTINGS, network=ONE_CELL)
+    return train_masked_model(of_texts(spark, [COMMON_WORDS] * 20 + rare), settings)
 
 
 def random_weights() -> np.ndarray:
-    return NETWORK.initial_weights(np.arange(NETWORK.n_ids), seed=0).astype(float)
+    weights = NETWORK.initial_weights(np.arange(NETWORK.n_ids), seed=0)
+    return weights + np.random.default_rng(1).normal(0, 0.1, len(weights))
+
+
+def by_plain_forward_pass(model: MaskedModel, words: list[str]) -> float:
+    """The log-likelihood of a text from the model's weights and counts, one token at a time."""
+    shapes = [(585, 8), (32, 16), (16, 3), (3, 16, 8), (8, 16, 8), (16, 64), (8, 64)]
+    parts = np.split(model.weights.astype(float), np.cumsum(list(map(np.prod, shapes))))
+    embeddings, to_hidden, to_tier, to_branch, *rest = map(np.reshape, parts, shapes)
+    to_member, to_cell, biases = rest
+    own_ids = {key: rank for rank, key in enumerate(model.vocabulary.tolist())}
+    uses, keys = dict(model.token_counts.collect()), token_keys(pa.array(words))[0].tolist()
+    ids = [own_ids.get(key, 72 + key % 512) for key in keys]
+    padded, total = [584, 584, *ids, 584, 584], 0.0
+
+    def log_share(logits: np.ndarray, chosen: int) -> float:
+        return logits[chosen] - np.log(np.exp(logits).sum())
+
+    for at, key in enumerate(keys):
+        seen = embeddings[padded[at : at + 2] + padded[at + 3 : at + 5]].ravel()
+        hidden = np.append(np.tanh(seen @ to_hidden)[:-1], 1)
+        row, branch = divmod(ids[at], 8)
+        tier = (row > 0) + (row > 8)
+        total += log_share(hidden @ to_tier, tier) + log_share(hidden @ to_branch[tier], branch)
+        if tier == 1:
+            total += log_share(hidden @ to_member[branch], row - 1)
+        if tier == 2:
+            total += log_share(hidden @ to_cell + biases[branch], row - 9)
+            sharing = [uses[other] + 1 for other in uses.keys() - own_ids if not (other - key) % 512]
+            total += np.log((uses.get(key, 0) + 1) / (sum(sharing) + 1))
+    return total
+
+
+def test_tokens_have_one_key_each_and_are_those_of_the_pattern():
+    texts = [text or "" for text in ODD_TEXTS] + ["a…b «ç»—d。e\u3000f 🙂x 𝐀1", "?!"]
+    keys, bounds = token_keys(pa.array(texts))
+    expected = [TOKEN.findall(text.lower()) for text in texts]
+    assert np.diff(bounds).tolist() == list(map(len, expected))
+    words = [word for own in expected for word in own]
+    assert len(set(zip(words, keys, strict=True))) == len(set(words)) == len(set(keys))
 
 
 def test_the_probabilities_of_all_ids_in_a_window_add_up_to_one():
-    texts = np.array([[3, 70, hidden, 9] for hidden in range(NETWORK.n_ids)])
-    each = NETWORK.log_probabilities(random_weights(), texts.ravel(), np.arange(0, 401, 4))
+    ids = np.array([[3, 70, hidden, 9] for hidden in range(NETWORK.n_ids)]).ravel()
+    each = NETWORK.log_probabilities(random_weights(), ids, np.arange(0, len(ids) + 1, 4))
     assert np.exp(each[2::4]).sum() == pytest.approx(1)
 
 
@@ -67,13 +113,15 @@ def test_a_token_sees_both_sides_but_no_further_and_no_other_text():
 
 
 def test_the_gradient_is_the_slope_of_the_loss():
-    weights, ids, edge = random_weights(), np.array([10, 21, 32]), NETWORK.n_ids
-    windows = np.array([[edge, edge, 21, 32], [edge, 10, 32, edge], [10, 21, edge, edge]])
+    weights, ids, edge = random_weights(), np.array([5, 10, 21, 300]), NETWORK.n_ids
+    padded = np.pad(ids, 2, constant_values=edge)
+    windows = padded[np.arange(4)[:, None] + [0, 1, 3, 4]]
     gradient = NETWORK.gradient(weights, windows, ids)
     for seed in range(5):
         nudge = np.random.default_rng(seed).normal(0, 1e-6, len(weights))
+        nudge[-64 * NETWORK.cells :] = 0
         low, high = (
-            NETWORK.log_probabilities(weights + step, ids, np.array([0, 3])).sum()
+            NETWORK.log_probabilities(weights + step, ids, np.array([0, 4])).sum()
             for step in (-nudge, nudge)
         )
         assert gradient @ nudge == pytest.approx((low - high) / 2, rel=1e-4)
@@ -89,26 +137,38 @@ def test_unseen_texts_of_the_language_score_far_better_than_shuffled_ones(spark,
 
 def test_a_score_is_the_sum_over_all_tokens(spark, model):
     text = " ".join(map(counting_text, range(100)))
-    own_ids = {token: 64 + rank for rank, token in enumerate(model.vocabulary.to_pylist())}
-    ids = np.array([own_ids[word] for word in text.split()] + [ord("é") % 64])
-    windows = (ids[max(at - 2, 0) : at + 3] for at in range(len(ids)))
-    expected = sum(
-        NETWORK.log_probabilities(model.weights, near, np.array([0, len(near)]))[min(at, 2)]
-        for at, near in enumerate(windows)
-    )
+    expected = by_plain_forward_pass(model, [*text.split(), "café"])
     [found] = score_documents(of_texts(spark, [f"{text.upper()} café"]), model).collect()
     assert (found.n_tokens, found.log_likelihood) == pytest.approx((6001, expected), rel=1e-5)
 
 
-def test_tokens_divide_a_shared_id_by_their_own_counts(spark, crowded_model):
+def test_rare_words_with_one_ending_are_told_apart_by_context_and_as_neighbours(spark):
+    others = " ".join(f"w{number}" for number in range(5, 73))
+    fitting = ["w1 cat", "w2 hat", "cat w3", "hat w4"]
+    swapped = ["w1 hat", "w2 cat", "hat w3", "cat w4"]
+    texts = [others] * 450 + fitting * 200 + ["w1", "w2", "w3", "w4"] * 250
+    settings = replace(SETTINGS, shard_tokens=10**6, learning_rate=0.5)
+    learnt = train_masked_model(of_texts(spark, texts), settings)
+    scores = rows(score_documents(of_texts(spark, fitting + swapped), learnt))
+    plain = [by_plain_forward_pass(learnt, text.split()) for text in fitting + swapped]
+    assert [score for _, _, score, _ in scores] == pytest.approx(plain, rel=1e-4)
+
+    keys, bounds = token_keys(pa.array(fitting + swapped))
+    ids = pseudo_likelihood._ids_of(keys, NETWORK, pd.Index(learnt.vocabulary))
+    assert (ids >= NETWORK.n_own_ids).sum() == 8
+    as_learnt, as_swapped = NETWORK.log_probabilities(learnt.weights, ids, bounds).reshape(2, 8)
+    assert (as_learnt > as_swapped + 1).all()
+
+
+def test_tokens_divide_a_cell_by_their_own_counts(spark, crowded_model):
     scores = score_documents(of_texts(spark, ["cat", "hat", "mat", "rat"]), crowded_model)
     found = [row.log_likelihood for row in scores.orderBy("doc_id").collect()]
-    shared_id = np.array([ord("t") % 64])
-    [of_id] = NETWORK.log_probabilities(crowded_model.weights, shared_id, np.array([0, 1]))
+    cell = np.array([ONE_CELL.n_own_ids + ord("t") % 8])
+    [of_id] = ONE_CELL.log_probabilities(crowded_model.weights, cell, np.array([0, 1]))
     assert np.exp(found - of_id) == pytest.approx(np.array([10, 4, 2, 1]) / 17, rel=1e-5)
 
 
-@pytest.mark.parametrize("cached_counts", [0, 37])
+@pytest.mark.parametrize("cached_counts", [0, 73])
 def test_saved_and_joined_counts_score_like_cached_ones(
     spark, crowded_model, output_dir, cached_counts
 ):
@@ -133,9 +193,8 @@ def test_the_model_does_not_depend_on_the_partitioning(corpus, model):
 
 def test_every_token_of_a_corpus_is_scored(spark, corpus_dir):
     found = by_id(pseudo_likelihood_scores(spark, corpus_dir))
-    token = regex.compile(r"[\pL\pM\pN]+|[^\s\x1c-\x1f]")
     documents = read_corpus(corpus_dir)
-    counts = {row["doc_id"]: len(token.findall(row["text"] or "")) for row in documents}
+    counts = {row["doc_id"]: len(TOKEN.findall(row["text"] or "")) for row in documents}
     assert {doc_id: row.n_tokens for doc_id, row in found.items()} == counts
     for row in found.values():
         if row.n_tokens:
