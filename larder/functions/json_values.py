@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.parsing import bound, parse_number
+from larder.functions.parsing import let, parse_number
 
 _UNLIMITED = str(2**31 - 1)
 _STRICT = {
@@ -75,7 +75,7 @@ def _whole_value(
         is_pair = (F.array_size(found[values]) == 2) & is_end(F.get(found[values], 1))
         return F.when(found[fault].isNull() & is_pair, F.get(found[values], 0))
 
-    return bound(parsed, checked)
+    return let(parsed, checked)
 
 
 def read_json(body: Column, schema: str) -> Column:

@@ -115,7 +115,7 @@ def _flagged_demand(rows: DataFrame, options: DemandSettings) -> DataFrame:
 
 
 def _train(history: DataFrame, settings: Settings) -> tuple[GroupModels, DataFrame]:
-    """A model from the earlier feature rows of each load that has enough, and all those predicted."""
+    """A model for each load with enough feature rows, and those rows with its predictions."""
     rows = features.complete_features(history, settings.features, _LOAD)
     coded = lookup(rows, features.sku_codes_within(history, _LOAD), [*_LOAD, "sku"])
     split = time_split_within(coded, _LOAD, settings.model.train_fraction)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import is_json, read_json, whole_array, whole_arrays
-from larder.functions.parsing import bound
+from larder.functions.parsing import let
 from larder.schemas import KINDS, PRODUCTS
 from larder.sources.replies import INVALID_JSON, accept_repeated_keys, transport_failure
 from larder.storage.scratch import materialize
@@ -35,7 +35,7 @@ def parse_replies(responses: DataFrame, products_first: bool = True) -> DataFram
         failure = failure.when(found["entries"].isNull(), BEYOND_LIMITS).alias("failure")
         return F.struct(failure, *(found[name].alias(name) for name in ("envelope", "entries")))
 
-    parsed = bound(F.when(transport_failure().isNull(), content), outcome)
+    parsed = let(F.when(transport_failure().isNull(), content), outcome)
     kind = F.when(feed.isin([known.name for known in KINDS]), feed).alias("kind")
     return responses.select(*responses.drop("body").columns, kind, F.inline(F.array(parsed)))
 
@@ -60,8 +60,8 @@ def _usual_content(body: Column, items_first: Column) -> Column:
         offered = {key: if_read(key, arrays[key]) for key in ENVELOPE_KEYS}
         return F.when(arrays.isNotNull(), _first_offered(body, offered, items_first))
 
-    bare = bound(whole_array(body), lambda entries: if_read("array", entries))
-    wrapped = bound(whole_arrays(body, ENVELOPE_KEYS), of_object)
+    bare = let(whole_array(body), lambda entries: if_read("array", entries))
+    wrapped = let(whole_arrays(body, ENVELOPE_KEYS), of_object)
     return F.when(_opens(body, "["), bare).when(_opens(body, "{"), wrapped)
 
 

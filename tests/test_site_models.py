@@ -5,7 +5,6 @@ from unittest import mock
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from larder.operators import site_models
 from larder.operators.site_models import GroupModels

@@ -98,9 +98,9 @@ def test_a_late_batch_opens_no_more_folders_than_an_early_one(spark, output_dir)
     opened = []
     for number in range(16):
         store = Store(spark, output_dir, snapshot_every=2)
-        with mock.patch.object(Files, "_resolve", autospec=True, side_effect=Files._resolve) as calls:
+        with mock.patch.object(Files, "_resolve", autospec=True, side_effect=Files._resolve) as spy:
             apply_lines(store, f"batch-{number}", (day(1 + number), number))
-            opened.append((len(commits_behind(store.read(LINES))), calls.call_count))
+            opened.append((len(commits_behind(store.read(LINES))), spy.call_count))
     assert opened[13:] == opened[7:10] and max(opened)[0] == 4
     assert rows(store.read(LINES)) == [(day(1 + number), number) for number in range(16)]
 
