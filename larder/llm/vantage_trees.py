@@ -6,23 +6,28 @@ those near the node's radius need to go both ways, and the others are pruned fro
 
 Trees are used twice. A forest deals the fingerprints out to shards that overlap at their
 boundaries, so that every close pair meets in some shard. Each shard is then searched with a tree.
+Only the top of the forest, of bounded size, is grown in one place. If its leaves are still too
+large, tasks grow a further tree below each, and so on.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.batches import Batches
+from larder.llm.expressions import uniform_draw
+from larder.operators.keyed import lookup
+from larder.storage.scratch import materialize
 
 # Fingerprints that differ in r bits differ in at most r // 2 bits of one of these halves. A tree
 # for each half thus needs a much thinner overlap than one tree for all bits: at r = 3, the rows of
 # all shards grow as n ** 1.2 instead of n ** 1.6.
 _HALVES = (0x00000000FFFFFFFF, 0xFFFFFFFF00000000)
 _NODE = np.dtype([("mask", "u8"), ("vantage", "u8"), ("radius", "i8"), ("inner", "i8")])
-_LEAF = (0, 0, 0, -1)
+_DEALT_SCHEMA = "fingerprint long, mask long, shard long"
 _VANTAGE_TRIALS = 8
 _WORST_USEFUL_SPLIT = 0.8
 _SAMPLED_PER_SHARD = 64
@@ -34,7 +39,7 @@ def close_links(
     max_distance: int,
     shard_rows: int = 8192,
     tile_rows: int = 131_072,
-    max_sample: int = 1_000_000,
+    max_sample: int = 65_536,
 ) -> DataFrame:
     """Links ``(left, right)`` that connect exactly what all pairs within ``max_distance`` connect.
 
@@ -47,17 +52,16 @@ def close_links(
         shard_rows: The size of shard that the forest aims for.
         tile_rows: A larger shard, such as a cluster that no vantage point parts, is cut into tiles
             of this size. Each two of its tiles are searched in a task, so no pair is lost.
-        max_sample: The most fingerprints that shape the forest. They affect only the balance.
+        max_sample: The most fingerprints that shape one tree. They affect only the balance.
     """
-    rate = min(_SAMPLED_PER_SHARD / shard_rows, max_sample / max(fingerprints.count(), 1), 1.0)
+    last_rate, overlap = min(_SAMPLED_PER_SHARD / shard_rows, 1.0), max_distance // len(_HALVES)
+    leaf_points = max(last_rate * shard_rows, _VANTAGE_TRIALS)
+    rate = min(last_rate, max_sample / max(fingerprints.count(), 1))
     sample = _unsigned(fingerprints.sample(rate, seed=0).limit(max_sample).toArrow())
-    overlap = max_distance // len(_HALVES)
-    forest = grow_forest(sample, overlap, max(rate * shard_rows, _VANTAGE_TRIALS))
+    forest = grow_forest(sample, overlap, leaf_points)
 
     def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, shards in route(forest, _unsigned(batch), overlap):
-                yield batch.take(rows).append_column("shard", pa.array(shards))
+        return _dealt(batches, forest, overlap, len(_HALVES))
 
     def search(shard: pa.Table) -> pa.Table:
         points = np.sort(shard["fingerprint"].to_numpy())
@@ -65,19 +69,61 @@ def close_links(
         is_linked = roots != np.arange(len(points))
         return pa.table({"left": points[roots[is_linked]], "right": points[is_linked]})
 
-    dealt = fingerprints.select("fingerprint").mapInArrow(deal, "fingerprint long, shard long")
+    dealt = fingerprints.select("fingerprint").mapInArrow(deal, _DEALT_SCHEMA)
+    while rate < last_rate:
+        rate = min(rate * max(max_sample / leaf_points, 2), last_rate)
+        sized = materialize(_with_tiles(dealt, tile_rows))
+        chance = F.least(F.lit(rate), max_sample / F.col("rows"))
+        dealt = _dealt_further(sized, chance, overlap, leaf_points)
     tasks = _in_tile_pairs(dealt, tile_rows).groupBy("shard", "first_tile", "second_tile")
     return tasks.applyInArrow(search, "left long, right long")
 
 
+def _dealt(batches: Batches, forest: np.ndarray, overlap: int, roots: int) -> Iterator:
+    """Each fingerprint once for every leaf that it reaches, with the half which that leaf parts."""
+    for batch in batches:
+        points = batch["fingerprint"].to_numpy()
+        for rows, leaves in route(forest, points.view(np.uint64), overlap, roots):
+            masks = forest["mask"][leaves].view(np.int64)
+            yield pa.record_batch({"fingerprint": points[rows], "mask": masks, "shard": leaves})
+
+
+def _dealt_further(sized: DataFrame, chance: Column, overlap: int, leaf_points: float) -> DataFrame:
+    """Grow a tree from a sample of each shard, and send the shard down it tile by tile."""
+
+    def grow(sample: pa.Table) -> pa.Table:
+        masks = sample["mask"].to_numpy()[:1].view(np.uint64)
+        tree = grow_forest(np.sort(_unsigned(sample)), overlap, leaf_points, masks)
+        return sample.select(["shard", "mask", "tiles"])[:1].append_column("tree", [[bytes(tree)]])
+
+    def descend(tile: pa.Table, grown: pa.Table) -> pa.Table:
+        if grown.num_rows and tile.num_rows:
+            tree = np.frombuffer(grown["tree"][0].as_py(), _NODE)
+            leaves = pa.Table.from_batches(_dealt(tile.to_batches(), tree, overlap, roots=1))
+            return leaves.append_column("parent", pa.repeat(grown["shard"][0], leaves.num_rows))
+        return tile.select(["fingerprint", "mask", "shard"]).append_column("parent", tile["shard"])
+
+    samples = sized.where(uniform_draw("shard", "fingerprint") < chance).groupBy("shard", "mask")
+    trees = samples.applyInArrow(grow, "shard long, mask long, tiles long, tree binary")
+    copies = materialize(trees).withColumn("own", _every_tile()).groupBy("shard", "mask", "own")
+    tiles = sized.groupBy("shard", "mask", "own")
+    leaves = tiles.cogroup(copies).applyInArrow(descend, f"{_DEALT_SCHEMA}, parent long")
+    return leaves.withColumn("shard", F.xxhash64("parent", "shard")).drop("parent")
+
+
+def _with_tiles(dealt: DataFrame, tile_rows: int) -> DataFrame:
+    """Add the ``rows`` and ``tiles`` of each fingerprint's shard, and its ``own`` tile."""
+    sizes = dealt.groupBy("shard").agg(F.count("*").alias("rows"))
+    sized = lookup(dealt, sizes, ["shard"]).withColumn("tiles", F.ceil(F.col("rows") / tile_rows))
+    return sized.withColumn("own", F.pmod(F.xxhash64("fingerprint"), "tiles"))
+
+
+def _every_tile() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+
+
 def _in_tile_pairs(dealt: DataFrame, tile_rows: int) -> DataFrame:
-    # One row per leaf of the forest, whose size the sample bounds.
-    tiling = dealt.groupBy("shard").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    paired = dealt.join(F.broadcast(tiling), "shard").select(
-        "*",
-        F.pmod(F.xxhash64("fingerprint"), "tiles").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"),
-    )
+    paired = _with_tiles(dealt, tile_rows).withColumn("other", _every_tile())
     return paired.where("own != other OR tiles = 1").select(
         "fingerprint",
         "shard",
@@ -86,11 +132,13 @@ def _in_tile_pairs(dealt: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def grow_forest(sample: np.ndarray, overlap: int, leaf_points: float) -> np.ndarray:
+def grow_forest(
+    sample: np.ndarray, overlap: int, leaf_points: float, halves: Sequence[int] = _HALVES
+) -> np.ndarray:
     """The nodes of one tree per half, roots first. An outer child follows the ``inner`` one."""
     random = np.random.default_rng(0)
-    nodes = [_LEAF] * len(_HALVES)
-    pending = [(root, mask, sample & np.uint64(mask)) for root, mask in enumerate(_HALVES)]
+    nodes = [(mask, 0, 0, -1) for mask in halves]
+    pending = [(root, mask, sample & np.uint64(mask)) for root, mask in enumerate(halves)]
     while pending:
         node, mask, points = pending.pop()
         if len(points) <= leaf_points:
@@ -104,16 +152,16 @@ def grow_forest(sample: np.ndarray, overlap: int, leaf_points: float) -> np.ndar
             nodes[node] = (mask, vantage, radius, len(nodes))
             pending.append((len(nodes), mask, points[distance <= radius]))
             pending.append((len(nodes) + 1, mask, points[distance > radius - overlap]))
-            nodes += [_LEAF, _LEAF]
+            nodes += [(mask, 0, 0, -1)] * 2
     return np.array(nodes, _NODE)
 
 
 def route(
-    forest: np.ndarray, points: np.ndarray, overlap: int
+    forest: np.ndarray, points: np.ndarray, overlap: int, roots: int = len(_HALVES)
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Level by level: the indices of the points that reach a leaf, and those leaves."""
-    rows = np.tile(np.arange(len(points)), len(_HALVES))
-    at = np.repeat(np.arange(len(_HALVES)), len(points))
+    rows = np.tile(np.arange(len(points)), roots)
+    at = np.repeat(np.arange(roots), len(points))
     while len(rows):
         node = forest[at]
         is_leaf = node["inner"] < 0

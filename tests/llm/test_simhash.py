@@ -1,12 +1,14 @@
 """SimHash groups equal those of comparing all pairs."""
 
 import re
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 
+from larder.llm import vantage_trees
 from larder.llm.components import connected_components
 from larder.llm.queries import read_documents, simhash_groups
 from larder.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -83,6 +85,20 @@ def test_small_shards_and_tiles_lose_no_link(spark):
     assert smallest_reachable(signed, links) == smallest_reachable(signed, expected)
 
 
+def test_trees_that_tasks_grow_below_a_small_top_make_small_shards_and_lose_no_link(large):
+    points = clustered_points(500)
+    signed = points.view(np.int64).tolist()
+    fingerprints = large.createDataFrame(pa.table({"fingerprint": signed}))
+    paired = mock.Mock(wraps=vantage_trees._in_tile_pairs)
+    with mock.patch.object(vantage_trees, "_in_tile_pairs", paired):
+        links = rows(close_links(fingerprints, 3, shard_rows=64, tile_rows=200, max_sample=400))
+    sizes = rows(paired.call_args.args[0].groupBy("shard").count(), "count")
+    # The few larger ones hold the dense cluster, which no vantage point parts.
+    assert np.quantile(sizes, 0.9) <= 64
+    expected = [(signed[a], signed[b]) for a, b in all_close_pairs(points, 3)]
+    assert smallest_reachable(signed, links) == smallest_reachable(signed, expected)
+
+
 def test_a_long_chain_and_a_star_each_become_one_component(spark):
     links = [(n, n + 1) for n in range(40)] + [(500, n) for n in range(100, 400)] + [(-2, -1)] * 2
     labels = dict(rows(connected_components(spark.createDataFrame(links, "left long, right long"))))
