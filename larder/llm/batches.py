@@ -70,7 +70,7 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each stretch of bytes. Short ones are hashed together, eight bytes a step."""
+    """A 64-bit hash of each stretch of bytes. Short ones go together, eight bytes a step."""
     padded = np.append(data, np.zeros(8, np.uint8))
     eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
     hashes, going = lengths.astype(np.uint64) * _MIXERS[0], slice(None)

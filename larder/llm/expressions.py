@@ -1,7 +1,5 @@
 """Column expressions that several corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +34,3 @@ def document_key() -> Column:
 def uniform_draw(*inputs: Column | str) -> Column:
     """A number in [0, 1) that looks random but is the same whenever a task is run again."""
     return F.shiftrightunsigned(F.xxhash64(*inputs), 11) / float(2**53)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body mentions it.
-
-    Spark shares no subexpressions inside lambdas, and copies aliases into pushed-down filters.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -40,8 +40,9 @@ def plan_mixture(
     ``copies``. What a source gives is within half a document of its target, and the same on every
     run and partitioning.
 
-    Null is a source of its own, and a null text has size 0. Rows that are equal in id, source and
-    text are one document of their joint size. Other columns are ignored; no rows give no rows.
+    Null is a source of its own, a null text has size 0, and a long one is taken whole or not at
+    all. Rows that are equal in id, source and text are one document of their joint size; other
+    documents of equal size meet in a seeded order. Other columns are ignored; no rows give no rows.
 
     Args:
         docs: Rows with ``doc_id``, ``source`` and ``text``.

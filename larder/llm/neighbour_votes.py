@@ -33,7 +33,7 @@ class Weighting:
     lift_power: float = 12.0
 
     def relevance(self, holders: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """From the clean and the toxic ``holders`` of each term, and the ``sizes`` of both classes."""
+        """From each term's clean and toxic ``holders``, and the ``sizes`` of both classes."""
 
         def log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
             counts = (hits, trials - hits)
@@ -60,7 +60,7 @@ class Examples:
     counts: np.ndarray
 
     def entries(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For all terms of some examples: the example's place among them, the term and its count."""
+        """For all terms of some examples: the example's place, the term and its count."""
         lengths = self.bounds[chosen + 1] - self.bounds[chosen]
         at = ranges(self.bounds[chosen], lengths)
         return np.arange(len(chosen)).repeat(lengths), self.terms[at], self.counts[at]
@@ -79,8 +79,8 @@ class Voters:
         # Vectors of like lengths share blocks, which keeps the maxima close to the other weights.
         norms = np.concatenate([self._vectors(examples, part)[2] for part in _portions(chosen)])
         order = chosen[np.argsort(norms, kind="stable")]
-        terms, weights, _ = zip(*(self._vectors(examples, p) for p in _portions(order)), strict=True)
-        terms, weights = np.concatenate(terms), np.concatenate(weights)
+        vectors = (self._vectors(examples, part)[:2] for part in _portions(order))
+        terms, weights = map(np.concatenate, zip(*vectors, strict=True))
         bounds = bounds_of(np.diff(examples.bounds)[order])
         self._index = BlockMaxIndex(bounds, terms, weights, len(idf))
         self.doc_id, self.toxic = examples.doc_id[order], examples.toxic[order]
@@ -104,7 +104,8 @@ class Voters:
         so that a few distant examples cannot convict.
         """
         weights = self._weights(terms, counts)
-        found, cosines = self._index.nearest(terms, weights / np.sqrt(weights @ weights), neighbours)
+        weights /= np.sqrt(weights @ weights)
+        found, cosines = self._index.nearest(terms, weights, neighbours)
         votes = cosines**2
         return votes @ self.toxic[found] / (votes.sum() + 1), found, cosines
 

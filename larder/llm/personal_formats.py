@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.llm.expressions import let
+from larder.functions.parsing import let
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
@@ -345,7 +345,7 @@ def _is_written_date(value: Column) -> Column:
     return ~value.rlike(_FEBRUARY) | in_february.isNotNull()
 
 
-# Of valid values that overlap, that of the earlier format is replaced, and else the one further left.
+# Of valid values that overlap, that of the earlier format is replaced, or else the leftmost.
 FORMATS = (
     Format(
         "email",

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.expressions import WORD, let, whole_text
+from larder.functions.parsing import let
+from larder.llm.expressions import WORD, whole_text
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = tuple(

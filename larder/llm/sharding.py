@@ -22,7 +22,7 @@ def assign_shards(
     columns travel through two sorts, so select the needed ones first; any named ``shard`` or
     ``slot`` are replaced. Null is a stratum of its own. Rows with the same stratum and ``doc_id``,
     null included, each get a place, in an order drawn from their other columns; beyond that, texts
-    play no part. With fewer rows than shards, some shards stay empty.
+    play no part. With fewer rows than shards, some shards stay empty, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -97,7 +97,7 @@ def describe_counted_sets(
 
 
 def _first_copies(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Leave out the texts that this task has seen, so that a group of copies cannot fill a block."""
+    """Leave out the texts that this task has seen, so that copies of one cannot fill a block."""
     seen = set()
     for batch in batches:
         places = {digest: at for at, digest in enumerate(batch["digest"].to_pylist())}

@@ -56,7 +56,7 @@ class ToxicitySettings:
     folds: int = 5
 
 
-class Vocabulary:
+class KnownTerms:
     """Distinct terms, numbered in their order, which are looked up by their 64-bit hashes."""
 
     def __init__(self, known: pa.Array):
@@ -94,7 +94,7 @@ class ToxicityModel:
     """
 
     settings: ToxicitySettings
-    vocabulary: Vocabulary
+    vocabulary: KnownTerms
     idf: np.ndarray
     examples: Examples
     calibration: tuple[float, float] = (0.0, -np.inf)
@@ -118,7 +118,7 @@ class ToxicityModel:
         examples = (saved[part.name].to_numpy(zero_copy_only=False) for part in fields(Examples))
         return cls(
             ToxicitySettings(**settings | {"weighting": Weighting(**settings["weighting"])}),
-            Vocabulary(saved["vocabulary"]),
+            KnownTerms(saved["vocabulary"]),
             saved["idf"].to_numpy(),
             Examples(*examples),
             tuple(saved["curve"].to_pylist()),
@@ -137,7 +137,7 @@ def fit_toxicity(
     texts = texts_of(docs)
     with materialized_meanwhile(_sample(texts, labels, settings), docs.sparkSession) as sample:
         found = sample.mapInArrow(_distinct_terms, "term string").distinct().toArrow()
-        vocabulary = Vocabulary(found["term"].combine_chunks().sort())
+        vocabulary = KnownTerms(found["term"].combine_chunks().sort())
         shared = PerWorker(docs.sparkSession, lambda: vocabulary)
         examples = _examples(sample, shared)
     idf = _inverse_document_frequencies(texts, shared, len(vocabulary.known))
@@ -150,19 +150,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score depends on the whole text and on nothing else, so repeated rows agree and ids may be
     null. Only a text that shares no term with any example, as null and empty ones do, has no
-    evidence, and it has the score of a vote of 0. Equally near examples rank in a fixed order. Other
-    columns are ignored, and no rows give no rows.
+    evidence, and it has the score of a vote of 0. Equally near examples rank in a fixed order.
+    Other columns are ignored, and no rows give no rows.
     """
     shared = PerWorker(docs.sparkSession, lambda: (model.vocabulary, model.voters()))
-    settings, calibration = model.settings, model.calibration
+    neighbours, shown = model.settings.neighbours, slice(model.settings.evidence)
+    calibration = model.calibration
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        (vocabulary, voters), shown = shared.get(), slice(settings.evidence)
+        vocabulary, voters = shared.get()
         for batch in slices(batches, "text", _SCORED_BYTES):
             bounds, held, counts = vocabulary.vectors(batch["text"])
             votes, evidence = np.zeros(batch.num_rows), [[]] * batch.num_rows
             for row, own in enumerate(map(slice, bounds[:-1], bounds[1:])):
-                votes[row], found, cosines = voters.vote(held[own], counts[own], settings.neighbours)
+                votes[row], found, cosines = voters.vote(held[own], counts[own], neighbours)
                 columns = (voters.doc_id[found], cosines, voters.toxic[found])
                 evidence[row] = list(zip(*(part[shown].tolist() for part in columns), strict=True))
             yield pa.record_batch(
@@ -203,7 +204,7 @@ def _distinct_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": found.unique()})
 
 
-def _examples(sample: DataFrame, vocabulary: PerWorker[Vocabulary]) -> Examples:
+def _examples(sample: DataFrame, vocabulary: PerWorker[KnownTerms]) -> Examples:
     def vectorize(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             bounds, *flat = vocabulary.get().vectors(batch["text"])
@@ -222,7 +223,7 @@ def _examples(sample: DataFrame, vocabulary: PerWorker[Vocabulary]) -> Examples:
 
 
 def _inverse_document_frequencies(
-    texts: DataFrame, vocabulary: PerWorker[Vocabulary], n_terms: int
+    texts: DataFrame, vocabulary: PerWorker[KnownTerms], n_terms: int
 ) -> np.ndarray:
     """Smoothed, over all documents. An extra term that every document holds counts them."""
 
@@ -250,8 +251,8 @@ def _votes_across_folds(spark: SparkSession, model: ToxicityModel) -> pa.Table:
             is_own = np.arange(len(examples.toxic)) % folds == fold
             voters = fitted.voters(~is_own)
             spans = map(slice, examples.bounds[:-1][is_own], examples.bounds[1:][is_own])
-            votes = (voters.vote(examples.terms[at], examples.counts[at], neighbours) for at in spans)
-            shares = np.fromiter((share for share, _, _ in votes), float)
+            vectors = ((examples.terms[span], examples.counts[span]) for span in spans)
+            shares = np.fromiter((voters.vote(*vector, neighbours)[0] for vector in vectors), float)
             yield pa.record_batch({"vote": shares, "toxic": examples.toxic[is_own]})
 
     each = spark.range(folds, numPartitions=folds)

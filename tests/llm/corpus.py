@@ -4,8 +4,10 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,6 +118,21 @@ def read_corpus(data_dir: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
 
 
+def spark_hash(*values: str | np.integer | None) -> int:
+    """What Spark's ``xxhash64`` makes of some strings and typed integers."""
+    state = 42
+    for value in values:
+        if value is not None:
+            encoded = value.encode() if isinstance(value, str) else value.tobytes()
+            state = xxhash.xxh64_intdigest(encoded, state)
+    return (state + 2**63) % 2**64 - 2**63
+
+
+def spark_draw(*values: str | np.integer | None) -> float:
+    """The number in [0, 1) that the operators draw for some values."""
+    return (spark_hash(*values) % 2**64 >> 11) / 2**53
+
+
 def by_id(result: DataFrame) -> dict:
     """The rows of a result that has each ``doc_id`` once."""
     found = result.collect()

@@ -1,6 +1,7 @@
 """Mixtures reach their targets, and pivotal rounding keeps each document's chances."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.mixing import apply_mixture, pivotal_rounding, plan_mixture
 from larder.llm.queries import pivotal_mixture
-from tests.llm.corpus import by_id, document, frame, read_corpus
+from tests.llm.corpus import by_id, document, frame, read_corpus, spark_draw, spark_hash
 from tests.support import rows
 
 
@@ -26,6 +27,50 @@ def plain_targets(sizes: dict) -> dict:
         full |= above
 
 
+def plain_copies(own: list[dict], target: float, leaves: int, fan_in: int) -> dict[int, int]:
+    """One source's copies, by duels in exact fractions, level by level and with the same coins."""
+
+    def key(row: dict) -> tuple:
+        return row["source"], np.int32(0), *np.array([row["doc_id"], spark_hash(row["text"])])
+
+    keys = {row["doc_id"]: key(row) for row in own}
+    size = {row["doc_id"]: len(row["text"].split()) for row in own}
+    whole, part = divmod(Fraction(target).limit_denominator(100) / sum(size.values()), 1)
+    mass = {doc: part * size[doc] for doc in size}
+    node = {doc: spark_hash(np.int32(42), *keys[doc]) % -(-len(own) // fan_in) for doc in size}
+    while True:
+        turn, coin = (
+            {doc: spark_draw(f"42 {name} {leaves}", *keys[doc]) for doc in size}
+            for name in ("turn", "coin")
+        )
+        undecided = [doc for doc in size if 0 < mass[doc] < size[doc]]
+        holders = {}
+        for _, _, doc in sorted((-size[doc], turn[doc], doc) for doc in undecided):
+            holder = holders.pop(node[doc], doc)
+            if holder != doc:
+                joint = mass[holder] + mass[doc]
+                low, high = max(joint - size[doc], 0), min(joint, size[holder])
+                mass[holder] = high if coin[doc] < (mass[holder] - low) / (high - low) else low
+                mass[doc] = joint - mass[holder]
+            holders |= {node[doc]: left for left in (holder, doc) if 0 < mass[left] < size[left]}
+        if leaves == 1:
+            return {doc: whole + (2 * mass[doc] >= size[doc]) for doc in size}
+        node, leaves = {doc: at // fan_in for doc, at in node.items()}, -(-leaves // fan_in)
+
+
+def test_the_copies_are_those_of_plain_duels_up_the_tree(large):
+    sources = {
+        name: [document(first + n, "word " * (1 + n * n % 23), name) for n in range(count)]
+        for name, first, count in (("a", 0, 50), ("b", 100, 72), (None, 200, 9))
+    }
+    words = {name: sum(row["n_chars"] for row in own) // 5 for name, own in sources.items()}
+    expected = {}
+    for name, target in plain_targets(words).items():
+        expected |= plain_copies(sources[name], target, leaves=72 // 4, fan_in=4)
+    plan = plan_mixture(frame(large, sum(sources.values(), [])), (5, 2, 1), fan_in=4)
+    assert dict(rows(plan, "doc_id", "copies")) == expected
+
+
 def test_each_source_comes_within_half_a_document_of_its_target(spark, corpus_dir):
     found = by_id(pivotal_mixture(spark, corpus_dir))
     members = defaultdict(list)

@@ -83,7 +83,7 @@ def by_plain_forward_pass(model: MaskedModel, words: list[str]) -> float:
             total += log_share(hidden @ to_member[branch], row - 1)
         if tier == 2:
             total += log_share(hidden @ to_cell + biases[branch], row - 9)
-            sharing = [uses[other] + 1 for other in uses.keys() - own_ids if not (other - key) % 512]
+            sharing = [uses[rare] + 1 for rare in uses.keys() - own_ids if not (rare - key) % 512]
             total += np.log((uses.get(key, 0) + 1) / (sum(sharing) + 1))
     return total
 

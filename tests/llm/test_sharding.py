@@ -3,11 +3,12 @@
 import zlib
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from larder.llm.queries import stratified_shards
 from larder.llm.sharding import assign_shards, write_shards
-from tests.llm.corpus import by_id, document, frame, read_corpus
+from tests.llm.corpus import by_id, document, frame, read_corpus, spark_draw, spark_hash
 from tests.support import rows
 
 
@@ -26,6 +27,21 @@ def test_every_document_gets_one_place(spark, corpus_dir):
     assert_even_and_gapless([(row.shard, row.slot) for row in found.values()], 8)
 
 
+def test_the_places_are_those_of_a_plain_rank_sort_and_cut(large, odd_corpus):
+    documents, seed, spread = read_corpus(odd_corpus), np.int32(42), []
+    for source in {row["source"] for row in documents}:
+        ids = [row["doc_id"] for row in documents if row["source"] == source]
+        ids.sort(key=lambda doc_id: spark_hash(seed, np.int64(doc_id)))
+        phase = spark_draw(seed, source)
+        spread += [((rank + phase) / len(ids), doc_id) for rank, doc_id in enumerate(ids)]
+    expected, filled = [], Counter()
+    for position, (_, doc_id) in enumerate(sorted(spread)):
+        shard = position * 8 // len(spread)
+        expected.append((shard, filled[shard], doc_id))
+        filled[shard] += 1
+    assert rows(stratified_shards(large, odd_corpus), "shard", "slot", "doc_id") == expected
+
+
 def test_every_stretch_of_a_shard_has_the_mixture_of_the_corpus(spark):
     sources = ["hot"] * 600 + ["warm"] * 300 + [None] * 100
     docs = frame(spark, (document(n, "", source) for n, source in enumerate(sources)))
