@@ -20,27 +20,46 @@ from larder.storage.scratch import materialize, materialized_meanwhile
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, as null and empty texts do."""
+    """Drop the documents that fail a quality rule, as null and empty texts do.
+
+    Long texts are judged in full, and each repeated row alike. Other columns stay as they are, and
+    no rows give no rows.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of repeated rows and near copies."""
+    """Keep one row, that with the smallest id, of each group of repeated rows and near copies.
+
+    Null and empty texts are one group, and long ones are read in full. Of rows that tie in their
+    id, one stays. It keeps its other columns, and no rows give no rows.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same length. Every row stays, null texts too."""
+    """Replace personal data by pseudonyms of the same length. Every row stays, null texts too.
+
+    Long texts are searched in full, and repeated rows change alike. Other columns stay as they are,
+    and no rows give no rows.
+    """
     return pseudonymize(docs, pseudonym_secret(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat rows until the sources, null too, have their weights. Copies keep the id."""
+    """Drop and repeat rows until the sources, null too, have their weights. Copies keep the id.
+
+    A null or empty text weighs nothing, a long one is never cut, and repeated rows are taken
+    equally often. Other columns stay as they are, and no rows give no rows.
+    """
     return apply_mixture(docs, plan_mixture(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, each copy too, into training sequences. A null text gives the end id alone."""
+    """Cut every row, each copy too, into training sequences. A null text gives the end id alone.
+
+    A long text fills as many sequences as it needs. Other columns go, and no rows give no rows.
+    """
     return training_sequences(docs)
 
 
