@@ -288,14 +288,12 @@ def _train_stage(
 
     copies = rows.groupBy("shard").applyInArrow(train_copy, _COPY_SCHEMA)
     span = 1
-    while shards > span * settings.fan_in:
+    while shards > span:
         span *= settings.fan_in
         by_node = copies.withColumn("node", F.floor(F.col("shard") / span)).groupBy("node")
         copies = by_node.applyInArrow(_average, _COPY_SCHEMA)
-    last_copies = copies.toArrow()
-    if not last_copies.num_rows:
-        return state
-    return np.frombuffer(_average(last_copies)["state"][0].as_py(), "<f4").reshape(state.shape)
+    root = copies.toArrow()["state"]
+    return np.frombuffer(root[0].as_py(), "<f4").reshape(state.shape) if len(root) else state
 
 
 def _average(copies: pa.Table) -> pa.Table:
