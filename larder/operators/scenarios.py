@@ -14,6 +14,8 @@ from larder.settings import OrderPolicy, PolicyMode, ReplaySettings
 
 logger = logging.getLogger(__name__)
 
+_UNKNOWN_MODES = "policy %s has the unknown mode %r; all %d such policies count as balanced"
+
 
 @dataclass(frozen=True)
 class Scenario:
@@ -36,24 +38,47 @@ class Scenario:
         return {name: F.lit(value) for name, value in settings.items()}
 
 
-# A few scenarios that a caller spells out, or any number of them from :func:`read_scenarios`.
-Scenarios = Sequence[Scenario] | DataFrame
+# A few scenarios that a caller spells out, an array of them, or a table of any number.
+Scenarios = Sequence[Scenario] | Column | DataFrame
+
+
+def configured_scenarios(policies: DataFrame, max_listed: int = 256) -> Scenarios:
+    """Those of :func:`read_scenarios`, in the form that is cheapest to apply.
+
+    Up to ``max_listed`` become one constant array, which needs no join. More stay a table, with
+    the same results.
+    """
+    scenario = F.struct(*_configured_columns())
+    head = policies.select(F.to_json(scenario), _unknown_mode()).take(max_listed + 1)
+    if len(head) > max_listed:
+        return read_scenarios(policies)
+    unknown = [policy for _, policy in head if policy is not None]
+    if unknown:
+        logger.warning(_UNKNOWN_MODES, *unknown[0], len(unknown))
+    [listed] = policies.select(F.array(scenario)).schema
+    return F.from_json(F.lit(f"[{','.join(text for text, _ in head)}]"), listed.dataType)
 
 
 def read_scenarios(policies: DataFrame) -> DataFrame:
     """The scenarios of a policy table. Nulls take the defaults; unknown modes are balanced."""
-    mode = F.lower("policy_mode")
-    is_known = mode.isin([str(known) for known in PolicyMode])
-    unknown = policies.where(~is_known)
-    count, first = unknown.agg(F.count("*"), F.min(F.struct("policy_id", "policy_mode"))).first()
+    count, first = policies.agg(F.count(_unknown_mode()), F.min(_unknown_mode())).first()
     if count:
-        logger.warning(
-            "policy %s has the unknown mode %r; all %d such policies count as balanced",
-            *first,
-            count,
-        )
-    settings = {name: F.coalesce(name, value) for name, value in Scenario().literals().items()}
-    return policies.withColumn("policy_mode", F.when(is_known, mode)).select(_columns(settings))
+        logger.warning(_UNKNOWN_MODES, *first, count)
+    return policies.select(_configured_columns())
+
+
+def _has_known_mode() -> Column:
+    return F.lower("policy_mode").isin([str(known) for known in PolicyMode])
+
+
+def _unknown_mode() -> Column:
+    return F.when(~_has_known_mode(), F.struct("policy_id", "policy_mode"))
+
+
+def _configured_columns() -> list[Column]:
+    given = {"policy_mode": F.when(_has_known_mode(), F.lower("policy_mode"))}
+    defaults = Scenario().literals().items()
+    return _columns({name: F.coalesce(given.get(name, name), value) for name, value in defaults})
 
 
 def under_scenarios(rows: DataFrame, scenarios: Scenarios) -> DataFrame:
@@ -63,6 +88,8 @@ def under_scenarios(rows: DataFrame, scenarios: Scenarios) -> DataFrame:
     """
     if isinstance(scenarios, DataFrame):
         return _under_table(rows, scenarios)
+    if isinstance(scenarios, Column):
+        return rows.select("*", F.inline(scenarios))
     if not scenarios:
         return under_scenarios(rows, [Scenario()]).limit(0)
     each = [_columns(scenario.literals()) for scenario in scenarios]

@@ -12,7 +12,7 @@ from larder.operators.demand import series_in_date_order
 from larder.operators.features import longest_mean_column
 from larder.operators.keyed import union_all
 from larder.operators.products import with_category, with_shelf_life
-from larder.operators.scenarios import Scenario, Scenarios, read_scenarios
+from larder.operators.scenarios import Scenario, Scenarios, configured_scenarios
 from larder.plans.deliveries import demand_series_import
 from larder.plans.outside_forecasts import forecast_attach
 from larder.plans.retail import RetailTables
@@ -107,7 +107,7 @@ def imported_series_backtest(
 
 def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service level, waste and turnover of every configured policy over all series."""
-    scenarios = read_scenarios(read_table(spark, data_dir, ORDER_POLICIES))
+    scenarios = configured_scenarios(read_table(spark, data_dir, ORDER_POLICIES))
     per_series = _scenario_scores(RetailTables(spark, data_dir), scenarios, "policy_id")
     pooled = scores.pooled_scores(per_series, ["policy_id"])
     return pooled.select("policy_id", "series", *_TOTALS, "units_ordered", *_RATIOS)
@@ -115,7 +115,7 @@ def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_policy_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each SKU, the configured policy that loses the fewest units to stockouts and waste."""
-    scenarios = read_scenarios(read_table(spark, data_dir, ORDER_POLICIES))
+    scenarios = configured_scenarios(read_table(spark, data_dir, ORDER_POLICIES))
     per_series = _scenario_scores(RetailTables(spark, data_dir), scenarios, "policy_id")
     best = scores.best_policy(per_series, ["sku"])
     return best.select("sku", "policy_id", *_LOSSES, "service_level")

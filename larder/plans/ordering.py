@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.metrics import total
 from larder.operators import demand, ordering
-from larder.operators.scenarios import read_scenarios
+from larder.operators.scenarios import configured_scenarios
 from larder.plans.outside_forecasts import latest_external_forecast
 from larder.plans.progress import report
 from larder.plans.retail import RetailTables
@@ -53,7 +53,7 @@ def order_qty_by_mode(
 
 def orders_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders under every configured policy, with its own mode, limits and pallets."""
-    scenarios = read_scenarios(read_table(spark, data_dir, ORDER_POLICIES))
+    scenarios = configured_scenarios(read_table(spark, data_dir, ORDER_POLICIES))
     return ordering.orders_by_policy(order_inputs(spark, data_dir), scenarios)
 
 
@@ -80,7 +80,7 @@ def safety_stock_policy_orders(
         demand.demand_profile(tables.daily_demand),
         tables.stock_on_hand,
         tables.products,
-        read_scenarios(read_table(spark, data_dir, ORDER_POLICIES)),
+        configured_scenarios(read_table(spark, data_dir, ORDER_POLICIES)),
         settings.safety_stock,
     )
 

@@ -2,11 +2,17 @@
 
 import logging
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators import ordering
 from larder.operators.demand import demand_profile
-from larder.operators.scenarios import Scenario, read_scenarios, under_scenarios
+from larder.operators.scenarios import (
+    Scenario,
+    configured_scenarios,
+    read_scenarios,
+    under_scenarios,
+)
 from larder.plans.backtest import policy_comparison
 from larder.settings import OrderPolicy, PolicyMode, SafetyStock
 from tests.support import raw_table, rows, sale, series, write_tables
@@ -111,6 +117,22 @@ def test_unknown_modes_warn_and_nulls_take_the_defaults(spark, caplog):
     assert "policy 4 has the unknown mode 'lean'" in caplog.text
 
 
+def test_policies_apply_alike_as_a_constant_and_as_a_table(spark, caplog):
+    settings = [
+        {"policy_id": 4, "policy_mode": 'le"an', "initial_stock": 0.1 + 0.2},
+        {"policy_id": 5, "policy_mode": "Service_First", "initial_stock": float("nan")},
+        {"policy_id": 2**62 + 1, "round_to_pallet": True, "lead_time_days": -1},
+    ]
+    policies, days = spark.createDataFrame(raw_table("order_policies", settings)), series(spark, 1)
+    with caplog.at_level(logging.WARNING):
+        listed, joined = (configured_scenarios(policies, max_listed) for max_listed in (3, 2))
+    assert isinstance(listed, Column) and isinstance(joined, DataFrame)
+    found = rows(under_scenarios(days, listed))
+    assert len(found) == 3 and found == rows(under_scenarios(days, joined))
+    assert caplog.text.count("policy 4 has the unknown mode") == 2
+    assert under_scenarios(days, configured_scenarios(policies.limit(0))).isEmpty()
+
+
 def test_any_number_of_policies_is_compared(spark, tmp_path):
     policies = [{"policy_id": n, "initial_stock": n} for n in range(1001)]
     sales = [sale(number, 5) for number in range(1, 7)]

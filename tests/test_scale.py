@@ -59,6 +59,15 @@ def test_attaching_forecasts_reuses_the_partitions_of_both_sides(large, given_di
     assert plan_of(outside_forecasts.forecast_attach(large, given_dir)).count("Exchange ") <= 4
 
 
+def test_a_few_policies_add_no_shuffle_and_many_are_not_broadcast(large, given_dir, tmp_path):
+    one = plan_of(ordering.order_recommendations(large, given_dir))
+    few = plan_of(ordering.orders_by_policy(large, given_dir))
+    assert few.count("Exchange ") == one.count("Exchange ") and "from_json" not in few
+    data_dir = write_tables(tmp_path, order_policies=[{"policy_id": n} for n in range(300)])
+    many = plan_of(ordering.orders_by_policy(large, data_dir))
+    assert "_share" in many and "Broadcast" not in many and "Cartesian" not in many
+
+
 def test_one_huge_array_is_shared_out_whole(spark):
     sizes = spark.createDataFrame([(1, 100_001), (2, 1), (3, None)], "file_id int, size int")
     files = sizes.select("file_id", F.sequence(F.lit(1), "size").alias("records"))
