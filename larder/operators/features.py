@@ -112,10 +112,13 @@ def sku_codes_within(demand: DataFrame, by: Sequence[str]) -> DataFrame:
     return numbered.select(*by, "sku", F.col("before").cast("int").alias("sku_code"))
 
 
-def recent_means(demand: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each series' ``recent_mean`` over its last six rows, to hold a forecast against."""
-    recent = latest_rows(demand, _RECENT_ROWS, by)
-    return recent.groupBy(*by, *SERIES).agg(F.avg("demand").alias("recent_mean"))
+def with_recent_mean(demand: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the ``recent_mean`` of each row and the five before it, to hold a forecast against.
+
+    It includes the row's own demand, and so is no feature, but it shares the features' shuffle.
+    """
+    recent = series_in_date_order(by).rowsBetween(1 - _RECENT_ROWS, 0)
+    return demand.withColumn("recent_mean", F.avg("demand").over(recent))
 
 
 def with_sku_code(rows: DataFrame, codes: DataFrame) -> DataFrame:

@@ -179,13 +179,22 @@ class RetailTables:
         """The days of ``history`` with all their features, except the SKU code."""
         return features.complete_features(self.history, self.settings.features)
 
+    def training_rows(self) -> DataFrame:
+        """The ``feature_rows``, each with its ``recent_mean``."""
+        days = features.with_recent_mean(self.history)
+        return features.complete_features(days, self.settings.features)
+
     def counted_feature_rows(self) -> DataFrame:
-        """The ``feature_rows`` for one write, which completes the ``tally`` of all steps so far."""
+        """The ``training_rows`` for one write, which completes the ``tally`` so far."""
+
+        def described(days: DataFrame) -> DataFrame:
+            return features.with_all_features(features.with_recent_mean(days), spec)
+
         spec = self.settings.features
         if self._stock_changes_demand:
-            days = features.with_all_features(self.history, spec)
+            days = described(self.history)
         else:
-            days = self._counted(features.with_all_features(self._flagged_days, spec))
+            days = self._counted(described(self._flagged_days))
         rows = days.where("is_complete").drop("is_complete", "filled", "censored")
         return self.tally.count(rows, feature_rows=F.count("*"))
 

@@ -87,7 +87,7 @@ def load_replenishment_job(
             learnt = [
                 (MODELS, models.table),
                 (METRICS, _metrics(predictions)),
-                (FORECASTS, _forecasts(predictions, history)),
+                (FORECASTS, _forecasts(predictions)),
                 (LEDGER, mean_demand_ledger(replayed, settings, _LOAD_SERIES)),
             ]
             _, metrics, forecasts, ledger = loads.add_to_loads(commit, learnt)
@@ -116,7 +116,8 @@ def _flagged_demand(rows: DataFrame, options: DemandSettings) -> DataFrame:
 
 def _train(history: DataFrame, settings: Settings) -> tuple[GroupModels, DataFrame]:
     """A model for each load with enough feature rows, and those rows with its predictions."""
-    rows = features.complete_features(history, settings.features, _LOAD)
+    days = features.with_recent_mean(history, _LOAD)
+    rows = features.complete_features(days, settings.features, _LOAD)
     coded = lookup(rows, features.sku_codes_within(history, _LOAD), [*_LOAD, "sku"])
     split = time_split_within(coded, _LOAD, settings.model.train_fraction)
     split = materialize(split.where(F.col("group_rows") >= MIN_TRAINING_ROWS))
@@ -136,9 +137,8 @@ def _metrics(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _forecasts(predictions: DataFrame, history: DataFrame) -> DataFrame:
-    latest = features.latest_rows(predictions, by=_LOAD).withColumnRenamed("date", "last_date")
-    return latest.join(features.recent_means(history, _LOAD), _LOAD_SERIES)
+def _forecasts(predictions: DataFrame) -> DataFrame:
+    return features.latest_rows(predictions, by=_LOAD).withColumnRenamed("date", "last_date")
 
 
 def _orders(forecasts: DataFrame, rows: DataFrame, settings: Settings) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from larder.errors import InputError, StageFailed
+from larder.operators.features import latest_rows
 from larder.plans import nightly
 from larder.plans.backtest_sql import BACKTEST_LEDGER, POLICY_BACKTEST_JOB
 from larder.plans.features_sql import FEATURE_TABLE
@@ -82,6 +83,17 @@ def test_the_summary_is_counted_on_the_way_and_reads_no_demand_or_features(spark
     assert min(recounted.values()) > 0 and recounted.items() <= dict(figures.collect()).items()
 
 
+def test_forecasts_take_their_recent_mean_from_the_stored_features(spark, odd_dir, store, result):
+    tables = RetailTables(spark, odd_dir, FEW_TREES)
+    expected = """
+    SELECT store_id, sku, list_avg(list(demand ORDER BY date DESC)[:6]) AS recent_mean
+    FROM history GROUP BY ALL HAVING count(*) > 3
+    """
+    expected = run_sql(expected, odd_dir, history=tables.history.toArrow())
+    for found in (store.latest().read("forecasts"), latest_rows(Training(tables).features)):
+        assert_same_rows(found.select(expected.column_names).toArrow(), expected)
+
+
 def test_a_failed_stage_is_named_and_the_last_results_stay(spark, odd_dir, store, result):
     last_run = store.latest()
     with mock.patch.object(nightly, "publish_backtest", side_effect=OSError("disk full")):
