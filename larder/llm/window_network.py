@@ -20,9 +20,11 @@ from larder.llm.batches import runs
 
 _COMMON, _FREQUENT, _RARE = _TIERS = range(3)
 _LARGEST_LOGIT = 40
-_SORTED_AT_ONCE = 65_536
+_SORTED_AT_ONCE = 32_768
 # With so few rows, a layer stays in the processor's cache and BLAS skips repacking it.
-_COMPUTED_AT_ONCE = 456
+_COMPUTED_AT_ONCE = 480
+_UPDATED_AT_ONCE = 32_768
+_CACHE_LINE = 64
 
 
 class _Layers(NamedTuple):
@@ -50,17 +52,80 @@ class _Choice(NamedTuple):
     right: np.ndarray
     biased_by: np.ndarray | None = None
 
-    def odds(self, layers: _Layers, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
+
+class _Pass:
+    """Takes one run of tokens after another through the layers, in arrays that it reuses."""
+
+    def __init__(self, layers: _Layers):
+        self._layers = layers
+        n_inputs, n_hidden = layers.to_hidden.shape
+        widths = {stack.shape[-1] for stack in (layers.to_tier, layers.to_branch, layers.to_cell)}
+        self._inputs, self._hidden = self._room(n_inputs), self._room(n_hidden)
+        self._odds = {width: self._room(width) for width in widths}
+        self._row_starts = {width: np.arange(_COMPUTED_AT_ONCE) * width for width in widths}
+        self._ones = np.ones(max(widths), layers.to_hidden.dtype)
+
+    def forward(self, windows: np.ndarray) -> np.ndarray:
+        """The hidden layer."""
+        inputs, hidden = self._inputs[: len(windows)], self._hidden[: len(windows)]
+        self._layers.embeddings.take(windows, 0, inputs.reshape(*windows.shape, -1), "clip")
+        np.tanh(np.matmul(inputs, self._layers.to_hidden, out=hidden), out=hidden)
+        # The last unit is always on, which makes its outgoing weights the biases.
+        hidden[:, -1] = 1
+        return hidden
+
+    def odds(self, choice: _Choice, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
         """The odds of every choice, their totals, and the flat places of the right ones."""
-        matrices = getattr(layers, self.layer)
-        odds = np.empty((len(hidden), matrices.shape[-1]), hidden.dtype)
-        for number, rows in self.stretches:
-            np.dot(hidden[rows], matrices[number], out=odds[rows])
-        if self.biased_by is not None:
-            odds += layers.cell_biases.take(self.biased_by, axis=0)
+        matrices = getattr(self._layers, choice.layer)
+        n_rows, width = len(hidden), matrices.shape[-1]
+        odds = self._odds[width][:n_rows]
+        _multiply(hidden, matrices, choice.stretches, odds)
+        if choice.biased_by is not None:
+            odds += self._layers.cell_biases.take(choice.biased_by, axis=0)
         np.exp(odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
-        width = odds.shape[1]
-        return odds, odds @ np.ones(width, odds.dtype), np.arange(0, odds.size, width) + self.right
+        return odds, odds.dot(self._ones[:width]), self._row_starts[width][:n_rows] + choice.right
+
+    def _room(self, width: int) -> np.ndarray:
+        return _aligned_zeros((_COMPUTED_AT_ONCE, width), self._layers.to_hidden.dtype)
+
+
+class _LearningPass(_Pass):
+    """A pass that also goes backward, and adds the gradient to ``slopes``."""
+
+    def __init__(self, layers: _Layers, slopes: _Layers):
+        super().__init__(layers)
+        self._slopes = slopes
+        self._blame, self._spare = (self._room(layers.to_hidden.shape[1]) for _ in range(2))
+        # Scattered additions are fast only on flat arrays, and a complex one adds two numbers.
+        pairs = slopes.embeddings.view(np.result_type(slopes.embeddings, np.complex64))
+        self._pairs = pairs.ravel()
+        self._pair_places = np.arange(pairs.size).reshape(pairs.shape)
+
+    def learn(self, windows: np.ndarray, choices: list[_Choice]) -> None:
+        """Add the gradient of one run."""
+        hidden = self.forward(windows)
+        rows = slice(len(hidden))
+        inputs, blame, spare = self._inputs[rows], self._blame[rows], self._spare[rows]
+        self._backward(choices[0], hidden, blame)
+        for choice in choices[1:]:
+            blame += self._backward(choice, hidden, spare)
+        blame *= np.subtract(1, np.square(hidden, out=spare), out=spare)
+        self._slopes.to_hidden[:] += inputs.T @ blame
+        of_inputs = np.matmul(blame, self._layers.to_hidden.T.copy(), out=inputs)
+        seen = self._pair_places.take(windows, axis=0).ravel()
+        np.add.at(self._pairs, seen, of_inputs.view(self._pairs.dtype).ravel())
+
+    def _backward(self, choice: _Choice, hidden: np.ndarray, blame: np.ndarray) -> np.ndarray:
+        """Add a softmax's gradient, and put that of the hidden layer into ``blame``."""
+        transposed = getattr(self._layers, choice.layer).swapaxes(1, 2)
+        slopes = getattr(self._slopes, choice.layer)
+        errors, totals, right = self.odds(choice, hidden)
+        errors.reshape(-1)[right] -= totals
+        errors *= np.reciprocal(totals, out=totals)[:, None]
+        for number, rows in choice.stretches:
+            own = slopes[number]
+            own += hidden[rows].T.dot(errors[rows])
+        return _multiply(errors, transposed, choice.stretches, blame)
 
 
 @dataclass(frozen=True)
@@ -112,13 +177,13 @@ class WindowNetwork:
         self, weights: np.ndarray, ids: np.ndarray, bounds: np.ndarray
     ) -> np.ndarray:
         """For every token of the texts between ``bounds``: its log-probability given its window."""
-        layers, found = self._layers(weights), np.empty(len(ids))
-        for at, windows in self._batches(ids, bounds, np.arange(len(ids)), _SORTED_AT_ONCE):
+        through, found = _Pass(self._layers(_aligned_copy(weights))), np.empty(len(ids))
+        for at, targets, windows in self._batches(*self._spans(ids, bounds), _SORTED_AT_ONCE):
             shares = np.ones(len(at))
-            for rows, choices in self._runs(ids[at]):
-                _, hidden = _forward(layers, windows[rows])
+            for rows, choices in self._runs(targets):
+                hidden = through.forward(windows[rows])
                 for choice in choices:
-                    odds, totals, right = choice.odds(layers, hidden)
+                    odds, totals, right = through.odds(choice, hidden)
                     shares[rows] *= odds.take(right) / totals
             found[at] = np.log(shares)
         return found
@@ -132,13 +197,16 @@ class WindowNetwork:
         learning_rate: float,
     ) -> None:
         """Take AdaGrad steps over every token once, on the weights and squares in ``state``."""
-        weights, squares = state
-        order, step = np.random.default_rng(len(ids)).permutation(len(ids)), np.empty_like(weights)
-        for at, windows in self._batches(ids, bounds, order, batch_tokens):
-            gradient = self.gradient(weights, windows, ids[at])
-            squares += np.square(gradient, out=step)
-            np.divide(gradient, np.sqrt(squares, out=step), out=step)
-            weights -= np.multiply(step, learning_rate, out=step)
+        weights, squares = map(_aligned_copy, state)
+        gradient = _aligned_zeros(weights.shape, weights.dtype)
+        through = _LearningPass(self._layers(weights), self._layers(gradient))
+        spans, order = self._spans(ids, bounds)
+        np.random.default_rng(len(ids)).shuffle(order)
+        for _, targets, windows in self._batches(spans, order, batch_tokens):
+            for rows, choices in self._runs(targets):
+                through.learn(windows[rows], choices)
+            _take_step(weights, squares, gradient, learning_rate)
+        state[:] = weights, squares
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of the summed negative log-probability of ``targets``, sorted by tier and branch.
@@ -146,44 +214,42 @@ class WindowNetwork:
         The biases of the cells are their counted shares, and are not trained.
         """
         gradient = np.zeros_like(weights)
-        layers, slopes = self._layers(weights), self._layers(gradient)
-        from_hidden = layers.to_hidden.T.copy()
-        # Scattered additions are fast only on flat arrays, and a complex one adds two numbers.
-        pairs = slopes.embeddings.view(np.result_type(weights, np.complex64))
+        through = _LearningPass(self._layers(weights), self._layers(gradient))
         for rows, choices in self._runs(targets):
-            inputs, hidden = _forward(layers, windows[rows])
-            blame = sum(_backward(choice, layers, slopes, hidden) for choice in choices)
-            blame *= 1 - hidden * hidden
-            slopes.to_hidden[:] += inputs.T @ blame
-            seen = self._pair_places.take(windows[rows], axis=0).ravel()
-            np.add.at(pairs.ravel(), seen, (blame @ from_hidden).view(pairs.dtype).ravel())
+            through.learn(windows[rows], choices)
         return gradient
 
-    @cached_property
-    def _pair_places(self) -> np.ndarray:
-        return np.arange((self.n_ids + 1) * self.embedding // 2).reshape(self.n_ids + 1, -1)
-
     @cached_property
     def _paths(self) -> np.ndarray:
         """Three rows: each id's tier, its branch, and its place in that class or group."""
         place, branch = np.divmod(np.arange(self.n_ids), self.branches)
         firsts = np.array([0, 1, 1 + self.branches])
         tier = firsts.searchsorted(place, side="right") - 1
-        return np.stack([tier, branch, place - firsts[tier]])
+        return np.stack([tier, branch, place - firsts[tier]]).astype(np.uint16)
 
-    def _batches(
-        self, ids: np.ndarray, bounds: np.ndarray, order: np.ndarray, size: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Stretches of ``order``, sorted by tier and branch, with the window around each token."""
+    def _spans(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Overlapping spans of the padded texts, and the number of the one around each token.
+
+        A span is a single item, so that a token and its window are fetched in one access.
+        """
         padded = np.insert(ids.astype(np.uint16), np.repeat(bounds, self.reach), self.n_ids)
-        places = np.flatnonzero(padded != self.n_ids)
-        around = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
+        item = np.dtype((np.void, (2 * self.reach + 1) * padded.itemsize))
+        count = max(len(padded) - 2 * self.reach, 0)
+        spans = np.ndarray(count, item, padded, strides=padded.strides)
+        return spans, np.flatnonzero(padded[self.reach :] != self.n_ids)
+
+    def _batches(
+        self, spans: np.ndarray, order: np.ndarray, size: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Stretches of ``order``, sorted by tier and branch: places in it, ids and windows."""
+        around = np.delete(np.arange(2 * self.reach + 1), self.reach)
         tier, branch, _ = self._paths
         keys = (tier * self.branches + branch).astype(np.min_scalar_type(3 * self.branches))
         for start in range(0, len(order), size):
-            at = order[start : start + size]
-            at = at[np.argsort(keys.take(ids.take(at)), kind="stable")]
-            yield at, padded.take(around[:, None] + places[at]).T.astype(np.intp, order="C")
+            seen = spans[order[start : start + size]].view(np.uint16).reshape(-1, len(around) + 1)
+            at = np.argsort(keys.take(seen[:, self.reach]), kind="stable")
+            seen = seen.take(at, axis=0)
+            yield start + at, seen[:, self.reach], seen[:, around].astype(np.intp, order="C")
 
     def _runs(self, targets: np.ndarray) -> Iterator[tuple[slice, list[_Choice]]]:
         """Short runs of targets of one tier, and the choices that lead to them."""
@@ -220,26 +286,45 @@ class WindowNetwork:
         return _Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)))
 
 
-def _forward(layers: _Layers, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The inputs and the hidden layer."""
-    inputs = layers.embeddings.take(windows, axis=0).reshape(len(windows), -1)
-    hidden = np.tanh(inputs @ layers.to_hidden)
-    # The last unit is always on, which makes its outgoing weights the biases.
-    hidden[:, -1] = 1
-    return inputs, hidden
-
-
-def _backward(choice: _Choice, layers: _Layers, slopes: _Layers, hidden: np.ndarray) -> np.ndarray:
-    """Add a softmax's gradient to ``slopes``, and return that of the hidden layer."""
-    matrices, own_slopes = getattr(layers, choice.layer), getattr(slopes, choice.layer)
-    errors, totals, right = choice.odds(layers, hidden)
-    errors.reshape(-1)[right] -= totals
-    errors *= (1 / totals)[:, None]
-    blame = np.empty_like(hidden)
-    for number, rows in choice.stretches:
-        own_slopes[number] += hidden[rows].T @ errors[rows]
-        np.dot(errors[rows], matrices[number].T, out=blame[rows])
-    return blame
+def _multiply(
+    values: np.ndarray, matrices: np.ndarray, stretches: list[tuple[int, slice]], out: np.ndarray
+) -> np.ndarray:
+    """Each stretch of rows times its matrix. A matrix for all rows is worth a contiguous copy."""
+    if len(stretches) == 1:
+        return np.matmul(values, np.ascontiguousarray(matrices[stretches[0][0]]), out=out)
+    for number, rows in stretches:
+        values[rows].dot(matrices[number], out[rows])
+    return out
+
+
+def _take_step(
+    weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, learning_rate: float
+) -> None:
+    """One AdaGrad step, which leaves the ``gradient`` zero. Each part is fetched only once."""
+    room = _aligned_zeros((min(len(weights), _UPDATED_AT_ONCE),), weights.dtype)
+    for start in range(0, len(weights), _UPDATED_AT_ONCE):
+        part = slice(start, start + _UPDATED_AT_ONCE)
+        own, summed, step = weights[part], squares[part], gradient[part]
+        spare = room[: len(step)]
+        summed += np.multiply(step, step, out=spare)
+        step /= np.sqrt(summed, out=spare)
+        step *= learning_rate
+        own -= step
+        step.view(np.uint8).fill(0)
+
+
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An array that starts on a cache line, so that no vector instruction straddles two."""
+    size = prod(shape) * dtype.itemsize
+    room = np.zeros(size + _CACHE_LINE, np.uint8)
+    start = -room.ctypes.data % _CACHE_LINE
+    return room[start : start + size].view(dtype).reshape(shape)
+
+
+def _aligned_copy(values: np.ndarray) -> np.ndarray:
+    copy = _aligned_zeros(values.shape, values.dtype)
+    copy[:] = values
+    return copy
 
 
 def _stretches(classes: np.ndarray) -> list[tuple[int, slice]]:

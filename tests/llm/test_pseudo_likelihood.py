@@ -127,6 +127,26 @@ def test_the_gradient_is_the_slope_of_the_loss():
         assert gradient @ nudge == pytest.approx((low - high) / 2, rel=1e-4)
 
 
+def test_training_takes_plain_adagrad_steps_over_every_token():
+    network, bounds = WindowNetwork(), np.array([0, 0, 1, 1700, 5000])
+    ids = np.random.default_rng(0).zipf(1.2, 5000) % network.n_ids
+    weights = network.initial_weights(np.bincount(ids, minlength=network.n_ids), 0).astype(float)
+    squares = np.ones_like(weights)
+    state = np.stack([weights, squares])
+    network.train(state, ids, bounds, batch_tokens=2048, learning_rate=0.1)
+
+    texts = (np.pad(text, 2, constant_values=network.n_ids) for text in np.split(ids, bounds))
+    around = np.array([0, 1, 3, 4])
+    windows = np.array([text[at + around] for text in texts for at in range(len(text) - 4)])
+    tiers = np.searchsorted([network.branches, network.n_own_ids], ids, side="right")
+    for batch in np.split(np.random.default_rng(5000).permutation(5000), [2048, 4096]):
+        batch = batch[np.lexsort((ids[batch] % network.branches, tiers[batch]))]
+        gradient = network.gradient(weights, windows[batch], ids[batch])
+        squares += gradient**2
+        weights -= 0.1 * gradient / np.sqrt(squares)
+    np.testing.assert_allclose(state, [weights, squares], rtol=1e-9, atol=1e-12)
+
+
 def test_unseen_texts_of_the_language_score_far_better_than_shuffled_ones(spark, model):
     unseen = [counting_text(seed) for seed in range(1000, 1020)]
     shuffled = [" ".join(random.Random(0).sample(text.split(), 60)) for text in unseen]
