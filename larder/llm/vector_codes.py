@@ -28,6 +28,12 @@ _SUM_SCHEMA = "cell long, total long, members long"
 _GATHERED_AT_ONCE = 256
 
 
+def _check_block_rows(block_rows: int) -> None:
+    """A larger block could have more distinct values than its two-byte codes tell apart."""
+    if not 1 <= block_rows <= 2**16:
+        raise ValueError("block_rows must be from 1 to 65,536")
+
+
 @dataclass(frozen=True)
 class CodeSettings:
     """How codebooks are learnt.
@@ -47,8 +53,9 @@ class CodeSettings:
     block_rows: int = 8192
 
     def __post_init__(self):
-        if not (1 <= self.entries <= 2**8 and 1 <= self.block_rows <= 2**16):
-            raise ValueError("entries must be from 1 to 256, and block_rows from 1 to 65,536")
+        if not 1 <= self.entries <= 2**8:
+            raise ValueError("entries must be from 1 to 256")
+        _check_block_rows(self.block_rows)
 
 
 @dataclass(frozen=True)
@@ -121,6 +128,7 @@ def encode_vectors(
     Raises:
         InputError: A vector is too long or too large, or the codebooks have no entries for it.
     """
+    _check_block_rows(block_rows)
     usable = embeddings.drop("code", "error").where(_is_usable())
     if _checked_length(usable, codebooks.scale) > codebooks.width:
         raise InputError(f"the codebooks encode at most {codebooks.width} components")
@@ -135,23 +143,33 @@ def encode_vectors(
             errors = distances.sum(axis=0)
             yield pa.record_batch({"others": rows["others"], "code": codes, "error": errors})
 
-    others = F.struct(*(F.col(f"`{name}`") for name in usable.drop("embedding").columns))
+    escaped = (name.replace("`", "``") for name in usable.drop("embedding").columns)
+    others = F.struct(*(F.col(f"`{name}`") for name in escaped))
     points = usable.select(others.alias("others"), _integers(width, codebooks.scale).alias("point"))
     schema = points.drop("point").schema.toNullable().add("code", "binary").add("error", "long")
     return points.mapInArrow(encode, schema).select("others.*", "code", "error")
 
 
 def decode_vectors(coded: DataFrame, codebooks: Codebooks) -> DataFrame:
-    """Set ``embedding`` to the vector that each ``code`` stands for."""
+    """Set ``embedding`` to the vector that each ``code`` stands for.
+
+    It is null where the code is null, has the wrong length or names an entry that the codebooks
+    lack. Each row is decoded alone and keeps its other columns, and no rows give no rows.
+    """
     # Integers were rounded down, so the middle of a step is the best guess.
     entries = ((codebooks.entries + 0.5) / codebooks.scale).astype(np.float32)
     parts, width = len(entries), codebooks.width
 
     @F.arrow_udf("array<float>")
     def decode(codes: pa.Array) -> pa.Array:
-        indexes, _ = flat_values(codes)
-        vectors = entries[np.arange(parts), indexes.reshape(-1, parts)]
-        return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * width, vectors.ravel())
+        flat, bounds = flat_values(codes.fill_null(b""))
+        is_known = np.diff(bounds) == parts
+        indexes = flat[bounds[:-1][is_known, None] + np.arange(parts)]
+        has_entries = (indexes < entries.shape[1]).all(axis=1)
+        is_known[np.flatnonzero(is_known)] = has_entries
+        vectors = entries[np.arange(parts), indexes[has_entries]].ravel()
+        starts = bounds_of(is_known * width)
+        return pa.ListArray.from_arrays(starts, vectors, mask=pa.array(~is_known))
 
     return coded.withColumn("embedding", decode("code"))
 

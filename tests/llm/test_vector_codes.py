@@ -109,6 +109,27 @@ def test_short_vectors_are_padded_other_columns_stay_and_codes_decode(spark):
         encode_vectors(spark.createDataFrame(table_of([[0.0] * 9])), codebooks)
 
 
+def test_null_and_foreign_codes_decode_to_null_and_leave_their_neighbours_whole(spark):
+    codebooks = Codebooks(np.array([[[1], [2]], [[3], [4]]]), scale=1)
+    # Made up for the test: codes that are too short or too long, or name a third entry.
+    codes = [None, b"\0\1", b"\1", b"\1\1\1", b"", b"\2\0", b"\1\0"]
+    coded = spark.createDataFrame(list(enumerate(codes)), "vec_id long, code binary").coalesce(1)
+    decoded = [vector for *_, vector in rows(decode_vectors(coded, codebooks))]
+    assert decoded == [None, [1.5, 4.5], None, None, None, None, [2.5, 3.5]]
+    unlearnt = Codebooks(np.zeros((2, 0, 0), np.int64), scale=1)
+    assert rows(decode_vectors(coded, unlearnt), "embedding") == [(None,)] * len(codes)
+
+
+def test_vectors_are_encoded_alone_or_beside_a_column_of_any_name(spark):
+    codebooks = Codebooks(np.array([[[1], [2]], [[3], [4]]]), scale=1)
+    embeddings = spark.createDataFrame(table_of([[2.0, 1.0]])).drop("label")
+    assert rows(encode_vectors(embeddings.drop("vec_id"), codebooks)) == [(b"\1\0", 4)]
+    quoted = embeddings.withColumnRenamed("vec_id", "a`b")
+    assert rows(encode_vectors(quoted, codebooks)) == [(1, b"\1\0", 4)]
+    with pytest.raises(ValueError, match="block_rows"):
+        encode_vectors(embeddings, codebooks, block_rows=2**16 + 1)
+
+
 def test_components_whose_distances_would_overflow_are_refused(spark):
     with pytest.raises(InputError, match="too large"):
         train_codebooks(spark.createDataFrame(table_of([[1e30, 0.0, 0.0, 0.0]])))
