@@ -121,6 +121,6 @@ def with_recent_mean(demand: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return demand.withColumn("recent_mean", F.avg("demand").over(recent))
 
 
-def with_sku_code(rows: DataFrame, codes: DataFrame) -> DataFrame:
+def with_sku_code(rows: DataFrame, codes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``sku_code``."""
-    return lookup(rows, codes, ["sku"], {"sku_code": UNSEEN_SKU_CODE})
+    return lookup(rows, codes, [*by, "sku"], {"sku_code": UNSEEN_SKU_CODE})

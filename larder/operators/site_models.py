@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.boosting import BINS, Block, Step, binned, schedule
+from larder.functions.boosting import BINS, Block, Step, binned, schedule, steps_behind
 from larder.operators.keyed import lookup
 from larder.operators.ranking import ranked_values
 from larder.schemas import SERIES_DAY
@@ -45,14 +45,15 @@ class GroupModels:
     Attributes:
         by: The columns that name a group.
         features: The columns that the models read.
-        settings: How they were fitted.
+        block_rows: About how many of a group's rows a task predicts at once.
         table: Per group: its ``train_rows``, the ``unit`` of its whole-numbered predictions, the
-            ``edges`` of each feature's bins, and the ``splits`` of all its trees.
+            names of its ``features``, the ``edges`` of their bins, and the ``depth`` and ``splits``
+            of its trees. A row describes its model in full, so those of several fits can be mixed.
     """
 
     by: Sequence[str]
     features: Sequence[str]
-    settings: ModelSettings
+    block_rows: int
     table: DataFrame
 
     @classmethod
@@ -76,22 +77,24 @@ class GroupModels:
         splits = _per_block(whole, by, fit_whole, "splits binary")
         if not layouts.where(F.col("train_rows") > settings.block_rows).isEmpty():
             splits = splits.union(_fit_across_blocks(blocks.where("blocks > 1"), by, steps))
-        return cls(by, features, settings, materialize(layouts.join(splits, list(by))))
+        shape = {"features": F.lit(list(features)), "depth": F.lit(settings.max_depth)}
+        table = layouts.join(splits, list(by)).withColumns(shape)
+        return cls(by, features, settings.block_rows, materialize(table))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The stored ``rows`` of the groups that have a model, with their ``predicted_demand``."""
-        steps = _steps(self.settings)
 
         def predict_block(cells: _Cells) -> dict:
             own = cells["rows"].values
             values = own.field("_values").flatten().to_numpy().reshape(len(own), -1)
             block = Block(binned(values.T, cells["edges"].as_py()), np.zeros(len(own), np.int64))
-            units = -block.follow(steps, cells["splits"].as_py()).residuals
+            splits = cells["splits"].as_py()
+            units = -block.follow(steps_behind(splits, cells["depth"].as_py()), splits).residuals
             return {"row": own, "predicted_demand": units * cells["unit"].as_py()}
 
         valued = rows.withColumn("_values", _numbers(self.features))
         listed = F.collect_list(F.struct(*valued.columns)).alias("rows")
-        blocks = _in_blocks(valued, self.table, self.by, self.settings.block_rows, listed)
+        blocks = _in_blocks(valued, self.table, self.by, self.block_rows, listed)
         schema = f"row {valued.schema.simpleString()}, predicted_demand double"
         predicted = _per_block(blocks, [], predict_block, schema)
         return predicted.select("row.*", "predicted_demand").drop("_values")

@@ -1,12 +1,14 @@
 """The nightly run for every site at once: from landed deliveries to model-based orders.
 
 ``load_id`` is part of every key, so loads never mix and all share the same Spark jobs. No step
-needs a whole load in one task, so one site may well hold most of the rows.
+needs a whole load in one task, so one site may well hold most of the rows. Between two
+trainings, the stored models can order for later deliveries.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.errors import InputError
 from larder.functions.metrics import bias, wape
 from larder.operators import features
 from larder.operators.censoring import correct_censored, flag_censored
@@ -27,15 +29,18 @@ from larder.settings import DEFAULTS, DemandSettings, Settings
 from larder.sources import loads
 from larder.sources.feeds import DEFAULT_PERIOD, Period
 from larder.storage.scratch import materialize
-from larder.storage.store import Store
+from larder.storage.store import Commit, Store
 
 _LOAD = ["load_id"]
 _LOAD_SERIES = [*_LOAD, *SERIES]
 _COUNTS = ("clean_rows", "demand_rows", "censored_rows", "order_rows", "order_units")
 
 MODELS = loads.load_table(
-    "models", "train_rows bigint, unit double, edges array<array<double>>, splits binary"
+    "models",
+    "train_rows bigint, unit double, features array<string>, edges array<array<double>>, "
+    "depth int, splits binary",
 )
+SKU_CODES = loads.load_table("sku_codes", "sku string, sku_code int")
 METRICS = loads.load_table(
     "metrics", "train_rows bigint, test_rows bigint, wape double, bias double"
 )
@@ -65,24 +70,24 @@ def load_replenishment_job(
 ) -> DataFrame:
     """Ingest each load from its feed or CSV files, train its own model, and return its orders.
 
-    Beside ``loads`` and the four clean tables, it writes each load's ``models``, ``metrics``,
-    ``forecasts``, ``orders``, ``ledger``, ``scores`` and ``summary``. A rerun replaces the loads
-    that it is given. ``unserved_loads`` and ``untrained_loads`` list those without a source or with
-    too few rows.
+    Beside ``loads`` and the four clean tables, it writes each load's ``models``, ``sku_codes``,
+    ``metrics``, ``forecasts``, ``orders``, ``ledger``, ``scores`` and ``summary``. A rerun replaces
+    the loads that it is given. ``unserved_loads`` and ``untrained_loads`` list those without a
+    source or with too few rows.
 
     Raises:
         StageFailed: With the name of the stage at which the run stopped.
     """
     store = Store(spark, output_dir)
     with store.commit() as commit:
-        with stage(spark, "ingest"):
-            sources, delivered = loads.read_deliveries(spark, data_dir, period)
-            rows = loads.publish_clean_tables(commit, sources, delivered)
+        sources, rows = _ingest(commit, data_dir, period)
         with stage(spark, "correct demand"):
             flagged = materialize(_flagged_demand(rows, settings.demand))
             history = correct_censored(flagged, settings.demand.censoring_method, _LOAD)
         with stage(spark, "train and replay"):
-            models, predictions = _train(history, settings)
+            numbered = features.sku_codes_within(history, _LOAD)
+            [codes] = loads.add_to_loads(commit, [(SKU_CODES, numbered)])
+            models, predictions = _train(history, codes, settings)
             replayed = predictions.where(F.lit(settings.replay.enabled))
             learnt = [
                 (MODELS, models.table),
@@ -97,12 +102,79 @@ def load_replenishment_job(
             orders, _ = loads.add_to_loads(commit, [(ORDERS, orders), (SCORES, scores)])
         with stage(spark, "summarize"):
             loads.add_to_loads(commit, [(SUMMARY, _summary(sources, rows, flagged, orders))])
-            served = sources.dropna(subset="source").select(*_LOAD, "source")
-            set_aside(commit, "unserved_loads", loads.unserved(sources))
-            set_aside(commit, "untrained_loads", served.join(metrics, _LOAD, "left_anti"))
+            set_aside(commit, "untrained_loads", _served_without(sources, metrics))
     return loads.current_rows(store, ORDERS)
 
 
+def load_scoring_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+    settings: Settings = DEFAULTS,
+    *,
+    model_dir: str,
+) -> DataFrame:
+    """Ingest each load and return its orders by its stored model, without training.
+
+    ``model_dir`` is the output folder of ``load_replenishment_job``. Each load gets the model and
+    SKU codes of its latest run there, and a SKU that is new since then the code for unseen ones.
+    Beside ``loads`` and the clean tables, it writes ``forecasts`` and ``orders``, and a rerun
+    replaces the loads that it is given. ``unserved_loads`` lists those without a source, and
+    ``unscored_loads`` the others that get no orders, each with the ``reason``.
+
+    Raises:
+        InputError: ``model_dir`` holds no finished training, or is also the output folder.
+        StageFailed: With the name of the stage at which the run stopped.
+    """
+    trained, store = Store(spark, model_dir), Store(spark, output_dir)
+    if store.root.rstrip("/") == model_dir.rstrip("/"):
+        raise InputError("scoring into the models' own folder would retire the models")
+    trained.latest(having=SKU_CODES.name)
+    stored, codes = (loads.current_rows(trained, table) for table in (MODELS, SKU_CODES))
+    columns = features.feature_columns(settings.features)
+    fits = F.col("features").eqNullSafe(F.lit(columns))
+    with store.commit() as commit:
+        sources, rows = _ingest(commit, data_dir, period)
+        with stage(spark, "forecast"):
+            flagged = _flagged_demand(rows, settings.demand)
+            history = correct_censored(flagged, settings.demand.censoring_method, _LOAD)
+            latest = features.latest_rows(_feature_rows(history, settings), by=_LOAD)
+            models = GroupModels(_LOAD, columns, settings.model.block_rows, stored.where(fits))
+            predicted = models.predict(materialize(features.with_sku_code(latest, codes, _LOAD)))
+            dated = predicted.withColumnRenamed("date", "last_date")
+            [forecasts] = loads.add_to_loads(commit, [(FORECASTS, dated)])
+        with stage(spark, "order"):
+            about = stored.select(*_LOAD, "train_rows", fits.alias("fits"))
+            orders = lookup_all(_orders(forecasts, rows, settings), [sources, about], _LOAD)
+            loads.add_to_loads(commit, [(ORDERS, orders)])
+            unscored = lookup(_served_without(sources, forecasts), about, _LOAD)
+            set_aside(commit, "unscored_loads", _with_reason(unscored))
+    return loads.current_rows(store, ORDERS)
+
+
+def _ingest(commit: Commit, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame]:
+    """Publish the deliveries, and return each load's source and the clean rows."""
+    with stage(commit.spark, "ingest"):
+        sources, delivered = loads.read_deliveries(commit.spark, data_dir, period)
+        set_aside(commit, "unserved_loads", loads.unserved(sources))
+        return sources, loads.publish_clean_tables(commit, sources, delivered)
+
+
+def _served_without(sources: DataFrame, results: DataFrame) -> DataFrame:
+    served = sources.dropna(subset="source").select(*_LOAD, "source")
+    return served.join(results.select(_LOAD).distinct(), _LOAD, "left_anti")
+
+
+def _with_reason(unscored: DataFrame) -> DataFrame:
+    reason = (
+        F.when(F.col("fits").isNull(), "no model")
+        .when(F.col("fits"), "too little history")
+        .otherwise("trained on other features")
+    )
+    return unscored.select(*_LOAD, "source", reason.alias("reason"))
+
+
 def _flagged_demand(rows: DataFrame, options: DemandSettings) -> DataFrame:
     demand = loads.load_demand(rows).drop("measure")
     if options.remove_outliers:
@@ -114,11 +186,16 @@ def _flagged_demand(rows: DataFrame, options: DemandSettings) -> DataFrame:
     return flag_censored(demand, stockout_days(counts, _LOAD), [*_LOAD, *SKU_DAY])
 
 
-def _train(history: DataFrame, settings: Settings) -> tuple[GroupModels, DataFrame]:
-    """A model for each load with enough feature rows, and those rows with its predictions."""
+def _feature_rows(history: DataFrame, settings: Settings) -> DataFrame:
     days = features.with_recent_mean(history, _LOAD)
-    rows = features.complete_features(days, settings.features, _LOAD)
-    coded = lookup(rows, features.sku_codes_within(history, _LOAD), [*_LOAD, "sku"])
+    return features.complete_features(days, settings.features, _LOAD)
+
+
+def _train(
+    history: DataFrame, codes: DataFrame, settings: Settings
+) -> tuple[GroupModels, DataFrame]:
+    """A model for each load with enough feature rows, and those rows with its predictions."""
+    coded = features.with_sku_code(_feature_rows(history, settings), codes, _LOAD)
     split = time_split_within(coded, _LOAD, settings.model.train_fraction)
     split = materialize(split.where(F.col("group_rows") >= MIN_TRAINING_ROWS))
     columns = features.feature_columns(settings.features)

@@ -69,6 +69,18 @@ def test_no_block_size_or_partitioning_changes_a_forecast(spark):
     assert summed.call_count == 1 + SMALL.trees * SMALL.max_depth
 
 
+def test_models_of_different_shapes_predict_from_one_table(spark):
+    sites = [spark.createDataFrame(varied_site(load_id, 60)) for load_id in (1, 2)]
+    shapes = [SMALL, replace(SMALL, trees=2, max_depth=3)]
+    one, other = (
+        GroupModels.fit(own, ["load_id"], FEATURES, shape)
+        for own, shape in zip(sites, shapes, strict=True)
+    )
+    mixed = replace(one, table=one.table.union(other.table))
+    apart = rows(one.predict(sites[0])) + rows(other.predict(sites[1]))
+    assert rows(mixed.predict(sites[0].union(sites[1]))) == apart
+
+
 def test_boosting_learns_an_interaction_that_holds_on_later_rows(spark):
     features = np.random.default_rng(0).integers(0, 7, (1000, 3)).astype(float)
     demand = features[:, 0] * np.where(features[:, 1] >= 5, 3, 1)

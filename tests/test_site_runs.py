@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from larder.errors import InputError
 from larder.plans import site_runs
 from larder.plans.site_runs_sql import LOAD_ORDERS_OF_FORECASTS
 from larder.sources.loads import current_rows
@@ -25,13 +26,15 @@ def steady_load(load_id: int, quantity: int, days: range, **bodies: object) -> l
     return feed_replies(load_id, sales=sales, **bodies)
 
 
-def test_orders_follow_the_rules_and_forecasts_the_recent_demand(spark):
+def test_orders_follow_the_rules_and_forecasts_the_recent_demand(spark, output_dir):
     data_dir = given_tables("sf0.01")
-    orders = site_runs.load_replenishment_job(spark, data_dir).toArrow()
+    orders = site_runs.load_replenishment_job(spark, data_dir, output_dir).toArrow()
     assert_same_rows(orders, run_sql(LOAD_ORDERS_OF_FORECASTS, data_dir, forecasts=orders))
     forecast, recent = orders["forecast_demand"].to_numpy(), orders["recent_mean"].to_numpy()
     assert np.isfinite(forecast).all() and len(set(forecast)) > len(forecast) / 2
     assert np.mean(np.abs(forecast - recent) <= 0.5 * np.abs(recent)) >= 0.65
+    by_stored_models = site_runs.load_scoring_job(spark, data_dir, model_dir=output_dir)
+    assert_same_rows(by_stored_models.toArrow(), orders)
 
 
 def test_loads_never_mix_and_a_rerun_replaces_only_its_own(spark, tmp_path, output_dir):
@@ -76,5 +79,47 @@ def test_gaps_and_stockouts_are_corrected_within_each_load(spark, tmp_path, outp
     assert rows(summary, "demand_rows", "censored_rows") == [(13, 1), (23, 0)]
 
 
+def test_stored_models_order_for_later_deliveries_or_tell_why_not(spark, tmp_path, output_dir):
+    def assorted(**quantities: int) -> list[dict]:
+        sales = [
+            {"date": str(day(number)), "sku": sku, "qty": quantity}
+            for sku, quantity in quantities.items()
+            for number in range(1, 14)
+        ]
+        return feed_replies(1, sales=sales)
+
+    def train(name: str, replies: list[dict], changes: dict) -> None:
+        data_dir = write_tables(tmp_path / name, feed_responses=replies)
+        settings = FEW_TREES.override(changes)
+        site_runs.load_replenishment_job(spark, data_dir, model_dir, settings=settings)
+
+    model_dir, days = str(tmp_path / "models"), range(1, 14)
+    train("old", assorted(C=1, D=1) + steady_load(2, 5, days), {"features": {"windows": [3, 5]}})
+    # One split, by the first of the features that tell B from C: the SKU code.
+    stump = {"model": {"trees": 1, "max_depth": 1, "learning_rate": 1.0}}
+    train("new", assorted(B=4, C=8) + steady_load(3, 5, days), stump)
+
+    others = [*steady_load(2, 5, days), *steady_load(3, 5, days[:2]), *steady_load(4, 5, days)]
+    later = write_tables(tmp_path / "later", feed_responses=assorted(A=6, B=6, C=6) + others)
+    orders = site_runs.load_scoring_job(spark, later, output_dir, model_dir=model_dir)
+    assert rows(orders, "load_id", "sku", "train_rows", "recent_mean", "order_qty") == [
+        (1, "A", 16, 6, 4),
+        (1, "B", 16, 6, 4),
+        (1, "C", 16, 6, 8),
+    ]
+    assert rows(Store(spark, output_dir).latest().read("unscored_loads"), "load_id", "reason") == [
+        (2, "trained on other features"),
+        (3, "too little history"),
+        (4, "no model"),
+    ]
+
+
+def test_scoring_needs_a_training_and_a_folder_of_its_own(spark, empty_dir, output_dir):
+    with pytest.raises(InputError, match="no finished run"):
+        site_runs.load_scoring_job(spark, empty_dir, model_dir=output_dir)
+    with pytest.raises(InputError, match="own folder"):
+        site_runs.load_scoring_job(spark, empty_dir, output_dir, model_dir=f"{output_dir}/")
+
+
 def test_no_deliveries_give_no_orders(spark, empty_dir):
     assert site_runs.load_replenishment_job(spark, empty_dir).collect() == []
