@@ -8,6 +8,7 @@ import random
 import pytest
 
 from larder.errors import InputError
+from larder.sources import csv_splits
 from larder.sources.csv_splits import read_records
 from tests.support import rows
 
@@ -64,3 +65,18 @@ def test_a_quote_that_is_never_closed_is_an_error(small_splits, tmp_path):
     (tmp_path / "cut.csv").write_text('a,b\n1,"open\n' + "2,3\n" * 700)
     with pytest.raises(InputError, match="cut.csv ends inside a quoted field"):
         read_records(small_splits, str(tmp_path))
+
+
+def test_only_the_lines_around_a_break_are_regrouped(spark, tmp_path, monkeypatch):
+    regrouped, rejoined = [], csv_splits._rejoined
+
+    def counted(lines, pieces):
+        regrouped.append(lines.count())
+        return rejoined(lines, pieces)
+
+    monkeypatch.setattr(csv_splits, "_rejoined", counted)
+    text = '1,"a, b"\n' + "2,c\n" * 25_000 + '3,"d\ne"\n' + '4,"f"\n' * 500
+    (tmp_path / "export.csv").write_text(text)
+    found = [fields for *_, fields in rows(read_records(spark, str(tmp_path)))]
+    assert found == by_python(text)
+    assert regrouped == [3]
