@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.censoring import flag_censored
 from larder.operators.demand import MIN_FORECAST_DAYS, dates_of
-from larder.operators.keyed import lookup
+from larder.operators.keyed import lookup, tasks_for
 from larder.operators.ordering import order_inputs, recommend_orders
 from larder.operators.stock import is_sold_out, latest_stock
 from larder.plans.retail import RetailTables
@@ -73,14 +73,12 @@ def stream_censor_flag(
         stock = revised_stock(store, commit, counts)
         recounted = commit.merge(STOCK_DAYS, stock.withColumn("stockout", is_sold_out(stock.stock)))
         revised = revised_demand(store, commit, lines).select(*SERIES_DAY, "demand")
-        days = _touched(
-            commit.write("revised_days", revised),
-            store.read(FLAGGED_DEMAND, dates=dates),
-            key=SERIES_DAY,
-            revised=recounted.select(*SKU_DAY),
-        )
+        changed = commit.write("revised_days", revised)
+        stored = store.read(FLAGGED_DEMAND, dates=dates)
+        days = _touched(changed, stored, key=SERIES_DAY, revised=recounted.select(*SKU_DAY))
         stock_days = store.read(STOCK_DAYS, including=commit, dates=dates)
-        commit.merge(FLAGGED_DEMAND, flag_censored(days, stock_days))
+        tasks = tasks_for(spark, changed.count() + stored.count())
+        commit.merge(FLAGGED_DEMAND, flag_censored(days, stock_days).repartition(tasks, *SERIES))
 
     job.run(_movements(job), update, [SALE_LINES, STOCK_COUNTS, STOCK_DAYS, FLAGGED_DEMAND])
     return job.store.read(FLAGGED_DEMAND)
