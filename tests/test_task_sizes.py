@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from larder.operators import upserts
 from larder.operators.keyed import tasks_for
+from larder.plans import incremental
 from larder.storage.store import Commit, Store, Table
 from larder.streaming import stock
-from tests.support import day
+from tests.support import day, sale, write_tables
 from tests.test_scale import plan_of
 
 
@@ -55,3 +56,10 @@ def test_late_rows_meet_only_the_stored_rows_of_their_own_days(spark, output_dir
         met = known.limit(100).collect()
     assert set(late) <= set(map(tuple, met)) and len(met) < 10
     assert store.read(table).count() == 510_002
+
+
+def test_features_and_look_backs_share_one_reading_of_demand(spark, tmp_path, merged):
+    data_dir = write_tables(tmp_path, till_sales=[sale(number, number) for number in range(1, 9)])
+    assert incremental.feature_refresh(spark, data_dir).count() == 8
+    assert plan_of(merged["features"]).count("Exchange ") == 1
+    assert "Exchange " not in plan_of(merged["look_backs"])
