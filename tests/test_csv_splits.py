@@ -8,7 +8,8 @@ import random
 import pytest
 
 from larder.errors import InputError
-from larder.sources import csv_splits
+from larder.schemas import SALES
+from larder.sources import csv_folder, csv_splits
 from larder.sources.csv_splits import read_records
 from tests.support import rows
 
@@ -80,3 +81,16 @@ def test_only_the_lines_around_a_break_are_regrouped(spark, tmp_path, monkeypatc
     found = [fields for *_, fields in rows(read_records(spark, str(tmp_path)))]
     assert found == by_python(text)
     assert regrouped == [3]
+
+
+def test_the_header_is_found_without_ranking_all_records(spark, tmp_path, monkeypatch):
+    ranked, top_rows = [], csv_folder.top_rows
+
+    def counted(records, *order):
+        ranked.append(records.count())
+        return top_rows(records, *order)
+
+    monkeypatch.setattr(csv_folder, "top_rows", counted)
+    (tmp_path / "sales.csv").write_text("\nsku,quantity\n" + '"A",1\n' * 500)
+    sales = csv_folder.read_csv_input(spark, str(tmp_path), SALES)
+    assert (sales.columns, sales.count(), ranked) == (["sku", "quantity"], 500, [1])
