@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import upserts
 from larder.operators.keyed import tasks_for
-from larder.plans import incremental
+from larder.plans import incremental, intake
 from larder.storage.store import Commit, Store, Table
 from larder.streaming import stock
 from tests.support import day, sale, write_tables
@@ -63,3 +63,9 @@ def test_features_and_look_backs_share_one_reading_of_demand(spark, tmp_path, me
     assert incremental.feature_refresh(spark, data_dir).count() == 8
     assert plan_of(merged["features"]).count("Exchange ") == 1
     assert "Exchange " not in plan_of(merged["look_backs"])
+
+
+def test_whole_sale_lines_are_dealt_out_before_their_repeats_are_dropped(spark, given_dir):
+    lines = intake.clean_sales(spark, given_dir)
+    assert not groups_days_before_shuffle(lines)
+    assert plan_of(lines).count("Exchange ") == 1
