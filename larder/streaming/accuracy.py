@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from larder.operators.accuracy import accuracy
 from larder.operators.demand import dates_of
-from larder.schemas import SERIES_DAY, ddl
+from larder.operators.keyed import tasks_for
+from larder.schemas import SERIES, SERIES_DAY, ddl
 from larder.sources.forecast_service import RECENCY, advance_forecasts, forecast_points
 from larder.sources.tables import FORECAST_RESPONSES
 from larder.storage.store import Commit, Table
@@ -47,9 +48,11 @@ def stream_forecast_accuracy(
         news = demand.select(*SERIES_DAY, F.col("demand").alias("new_demand")).unionByName(
             arrivals.where(~is_sale).select(*SERIES_DAY, "newest"), allowMissingColumns=True
         )
+        before = store.read(FORECAST_DAYS, dates=weeks)
         days = (
             news.select("*", week_start, F.lit(True).alias("is_touched"))
-            .unionByName(store.read(FORECAST_DAYS, dates=weeks), allowMissingColumns=True)
+            .unionByName(before, allowMissingColumns=True)
+            .repartition(tasks_for(spark, arrivals.count() + before.count()), *SERIES)
             .groupBy(*FORECAST_DAYS.key)
             .agg(
                 F.coalesce(F.max("new_demand"), F.max("demand")).alias("demand"),

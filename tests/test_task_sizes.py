@@ -9,7 +9,7 @@ from larder.operators import upserts
 from larder.operators.keyed import tasks_for
 from larder.plans import incremental, intake
 from larder.storage.store import Commit, Store, Table
-from larder.streaming import stock
+from larder.streaming import accuracy, stock
 from tests.support import day, sale, write_tables
 from tests.test_scale import plan_of
 
@@ -69,3 +69,8 @@ def test_whole_sale_lines_are_dealt_out_before_their_repeats_are_dropped(spark,
     lines = intake.clean_sales(spark, given_dir)
     assert not groups_days_before_shuffle(lines)
     assert plan_of(lines).count("Exchange ") == 1
+
+
+def test_forecast_days_are_dealt_out_before_they_are_grouped(spark, given_dir, merged):
+    accuracy.stream_forecast_accuracy(spark, given_dir)
+    assert not groups_days_before_shuffle(merged["forecast_days"])
