@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.metrics import wape
-from larder.operators.features import feature_columns
+from larder.operators.features import feature_columns, with_sku_code
 from larder.operators.forecaster import Forecaster
 from larder.operators.ranking import number_rows
 from larder.schemas import SERIES_DAY
@@ -16,24 +16,25 @@ def permutation_importance(model: Forecaster, rows: DataFrame, seed: int) -> Dat
     Nothing is fitted again. All features share one rearrangement of the rows and one pass over it,
     in which each row is predicted once as it is and once with each feature of its donor.
     """
-    # The model looks up the code of a row's SKU itself, so that feature moves with the SKU.
-    moved = {name: "sku" if name == "sku_code" else name for name in feature_columns(model.spec)}
-    paired = model.predict(with_donors(rows, list(moved.values()), seed))
+    # SKUs are looked up before each row turns into one per feature, so those are never shuffled.
+    names = feature_columns(model.spec)
+    coded = with_sku_code(rows.drop("sku_code"), model.sku_codes)
+    paired = model.predict_coded(with_donors(coded, names, seed))
 
     def variant(feature: str) -> Column:
-        own = F.struct(F.lit(feature).alias("feature"), *moved.values())
-        return own.withField(moved[feature], F.col("donor")[moved[feature]])
+        own = F.struct(F.lit(feature).alias("feature"), *names)
+        return own.withField(feature, F.col("donor")[feature])
 
     demand = F.col("demand")
     variants = paired.select(
         demand,
         F.col("predicted_demand").alias("unshuffled"),
         F.col("lag_1").alias("naive"),
-        F.inline(F.array(*map(variant, moved))),
+        F.inline(F.array(*map(variant, names))),
     )
     errors = {"wape": "unshuffled", "naive_wape": "naive", "shuffled_wape": "predicted_demand"}
     ratios = (wape(demand, F.col(forecast)).alias(name) for name, forecast in errors.items())
-    features = model.predict(variants).groupBy("feature")
+    features = model.predict_coded(variants).groupBy("feature")
     scores = features.agg(F.count("*").alias("test_rows"), *ratios)
     return scores.withColumn("importance", F.col("shuffled_wape") - F.col("wape"))
 
