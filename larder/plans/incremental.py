@@ -95,6 +95,9 @@ def _apply_deliveries(
     rows = rows.where(is_one_of(_DELIVERY, pending))
     if kind == SALES:
         rows = slim_lines(rows, keep=[_DELIVERY]).where(has_series_day())
+        # The write has to sort by delivery anyway. A SKU's lines mostly share their fingerprint,
+        # so side by side they compress well in that sort's spills and in the later shuffles.
+        rows = rows.sortWithinPartitions(_DELIVERY, "sku", "store_id")
     with materialized_meanwhile(rows, store.spark, partition_by=_DELIVERY) as stored:
         for start, label in pending.items():
             delivery = stored.where(F.col(_DELIVERY) == start).drop(_DELIVERY)

@@ -74,3 +74,18 @@ def test_whole_sale_lines_are_dealt_out_before_their_repeats_are_dropped(spark,
 def test_forecast_days_are_dealt_out_before_they_are_grouped(spark, given_dir, merged):
     accuracy.stream_forecast_accuracy(spark, given_dir)
     assert not groups_days_before_shuffle(merged["forecast_days"])
+
+
+def test_the_lines_of_a_delivery_are_stored_sku_by_sku(spark, tmp_path, monkeypatch):
+    found, merge_sales = [], upserts.merge_sales
+
+    def recorded(store, commit, lines, batch):
+        files = lines.withColumn("file", F.input_file_name()).groupBy("file")
+        found.extend(skus for _, skus in files.agg(F.collect_list("sku")).collect())
+        merge_sales(store, commit, lines, batch)
+
+    monkeypatch.setattr(upserts, "merge_sales", recorded)
+    lines = [sale(number, 1, sku) for number in range(1, 9) for sku in "cab"]
+    demand = incremental.daily_demand_upsert(spark, write_tables(tmp_path, till_sales=lines))
+    assert demand.count() == sum(map(len, found)) == 24
+    assert found == list(map(sorted, found))
