@@ -89,3 +89,20 @@ def test_the_lines_of_a_delivery_are_stored_sku_by_sku(spark, tmp_path, monkeypa
     demand = incremental.daily_demand_upsert(spark, write_tables(tmp_path, till_sales=lines))
     assert demand.count() == sum(map(len, found)) == 24
     assert found == list(map(sorted, found))
+
+
+def test_a_long_backlog_meets_only_the_stored_rows_of_its_series(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(upserts, "_DAY_BUCKETS", 256)
+    table = Table("lines", "store_id string, sku string, date date", dated_by="date")
+    store = Store(spark, output_dir)
+    lines = spark.range(510_000).select(
+        F.floor(F.col("id") / 100).cast("string").alias("store_id"),
+        F.lit("milk").alias("sku"),
+        F.date_add(F.lit(day(1)), (F.col("id") % 100).cast("int")).alias("date"),
+    )
+    with store.commit() as commit:
+        commit.merge(table, lines.where("store_id != '0'"))
+    with store.commit() as commit:
+        backlog = lines.where(F.col("store_id").isin(*"01234"))
+        assert 500 <= upserts.add_unseen(store, commit, table, backlog).count() < 20_000
+    assert store.read(table).count() == 510_000
