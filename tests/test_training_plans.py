@@ -1,8 +1,14 @@
 """On its way to a model and its forecasts, demand is shuffled and sorted by series only once."""
 
+from unittest import mock
+
 import pytest
 
+from larder.operators import forecaster
+from larder.operators.block_trees import BlockTrees
+from larder.plans import training
 from larder.plans.retail import RetailTables
+from larder.schemas import SERIES_DAY
 from tests.support import FEW_TREES, day, rows, sale, write_tables
 from tests.test_scale import plan_of
 
@@ -31,3 +37,21 @@ def test_stockouts_are_flagged_without_shuffling_demand_again(tables):
     assert above_the_scan_of_demand.count("Sort ") == 1
     assert len(rows(features)) == 15
     assert tables.tally["censored_rows"] == tables.flagged_demand.where("censored").count() == 6
+
+
+def test_feature_rows_are_never_shuffled_for_their_sku_codes(tables, monkeypatch):
+    monkeypatch.setattr(forecaster, "_MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(training, "materialize", stored := mock.Mock(wraps=training.materialize))
+    monkeypatch.setattr(BlockTrees, "fit_all", fitted := mock.Mock(wraps=BlockTrees.fit_all))
+    run = training.Training(tables)
+    assert "Join" not in plan_of(run.holdout)
+    assert "Join" not in plan_of(fitted.call_args.args[0])
+    assert plan_of(stored.call_args.args[0]).split("FileScan")[0].count("Exchange ") == 1
+    assert set(rows(run.features, "sku", "sku_code")) == {("A", 0), ("C", 2)}
+
+    uncoded, split = tables.feature_rows, run.split
+    model = run.untrained.fit(uncoded.where(split.is_train), split.train_rows, run.settings)
+    expected = model.predict(uncoded.where(~split.is_train))
+    columns = [*SERIES_DAY, "predicted_demand"]
+    assert model.trees == run.model.trees
+    assert rows(run.holdout, *columns) == rows(expected, *columns)
