@@ -6,6 +6,7 @@ import pytest
 
 from larder.operators import forecaster
 from larder.operators.block_trees import BlockTrees
+from larder.operators.features import latest_rows
 from larder.plans import training
 from larder.plans.retail import RetailTables
 from larder.schemas import SERIES_DAY
@@ -55,3 +56,12 @@ def test_feature_rows_are_never_shuffled_for_their_sku_codes(tables, monkeypatch
     columns = [*SERIES_DAY, "predicted_demand"]
     assert model.trees == run.model.trees
     assert rows(run.holdout, *columns) == rows(expected, *columns)
+
+
+def test_only_the_latest_feature_rows_leave_the_scan_for_tomorrow(tables, monkeypatch):
+    monkeypatch.setattr(forecaster, "_MAX_MLLIB_ROWS", 0)
+    run = training.Training(tables)
+    assert "EqualTo(is_latest,true)" in plan_of(run.tomorrow)
+    expected = [("north", "A", day(9)), ("south", "A", day(7)), ("south", "C", day(8))]
+    assert rows(run.tomorrow, *SERIES_DAY) == expected
+    assert rows(run.tomorrow) == rows(run.predict(latest_rows(run.features)))
