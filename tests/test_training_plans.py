@@ -7,7 +7,7 @@ import pytest
 from larder.operators import forecaster
 from larder.operators.block_trees import BlockTrees
 from larder.operators.features import latest_rows
-from larder.plans import training
+from larder.plans import backtest, training
 from larder.plans.retail import RetailTables
 from larder.schemas import SERIES_DAY
 from tests.support import FEW_TREES, day, rows, sale, write_tables
@@ -65,3 +65,11 @@ def test_only_the_latest_feature_rows_leave_the_scan_for_tomorrow(tables, monkey
     expected = [("north", "A", day(9)), ("south", "A", day(7)), ("south", "C", day(8))]
     assert rows(run.tomorrow, *SERIES_DAY) == expected
     assert rows(run.tomorrow) == rows(run.predict(latest_rows(run.features)))
+
+
+def test_held_out_rows_are_shuffled_only_for_their_replay(tables, monkeypatch):
+    monkeypatch.setattr(forecaster, "_MAX_MLLIB_ROWS", 0)
+    ledger = backtest.model_forecast_backtest(tables.spark, tables.data_dir, FEW_TREES)
+    assert plan_of(ledger).count("Exchange ") == 1
+    held_out = [("north", "A", day(8), 3), ("north", "A", day(9), 1), ("south", "C", day(8), 3)]
+    assert rows(ledger, *SERIES_DAY, "actual_sales") == held_out
