@@ -1,16 +1,18 @@
 """On its way to a model and its forecasts, demand is shuffled and sorted by series only once."""
 
+from itertools import groupby
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from larder.operators import forecaster
+from larder.operators import demand, forecaster, keyed
 from larder.operators.block_trees import BlockTrees
 from larder.operators.features import latest_rows
-from larder.plans import backtest, training
+from larder.plans import backtest, retail, training
 from larder.plans.retail import RetailTables
 from larder.schemas import SERIES_DAY
-from tests.support import FEW_TREES, day, rows, sale, write_tables
+from tests.support import FEW_TREES, assert_same_rows, day, rows, sale, write_tables
 from tests.test_scale import plan_of
 
 
@@ -31,6 +33,26 @@ def tables(spark, tmp_path):
     return RetailTables(session, data_dir, FEW_TREES)
 
 
+def test_repeats_are_dropped_and_days_summed_after_one_shuffle(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(keyed, "_MAX_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(retail, "materialize", stored := mock.Mock(wraps=retail.materialize))
+    tables = RetailTables(spark, odd_dir)
+    assert_same_rows(tables.sale_totals.toArrow(), demand.sale_totals(tables.sale_lines).toArrow())
+    after_the_shuffle, before_it = plan_of(stored.call_args.args[0]).split("Exchange ")
+    assert "Aggregate" in after_the_shuffle and "Aggregate" not in before_it
+
+
+def test_best_sellers_are_shared_among_tasks_and_stored_in_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "_MAX_ROWS_PER_TASK", 200)
+    lines = [sale(number, 1, sku) for number in range(730, 0, -1) for sku in "AB"]
+    totals = RetailTables(spark, write_tables(tmp_path, till_sales=lines)).sale_totals
+    stored = totals.withColumn("file", F.input_file_name()).collect()
+    runs = [[row.date for row in run] for _, run in groupby(stored, lambda at: (at.file, at.sku))]
+    assert len(stored) == len(lines) and max(map(len, runs)) < 365
+    assert len(runs) == len({(row.file, row.sku) for row in stored})
+    assert runs == list(map(sorted, runs))
+
+
 def test_stockouts_are_flagged_without_shuffling_demand_again(tables):
     features = tables.counted_feature_rows()
     above_the_scan_of_demand = plan_of(features).split("FileScan")[0]
